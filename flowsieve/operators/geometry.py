@@ -1,0 +1,108 @@
+"""The arithmetic that one task of the neighbour search does on its block of points.
+
+This module is sent to the executors with each job, so it imports nothing from the package.
+"""
+
+import numpy as np
+import pyarrow as pa
+
+CLUSTERING_PASSES = 5
+# Points compared at a time, which bounds the size of a distance matrix.
+CHUNK_ROWS = 256
+# Squared distances from a matrix product are trusted to this share of the squared lengths.
+ROUNDING_SLACK = 1e-12
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _squared_distances(points: np.ndarray, others: np.ndarray):
+    """Per chunk of points: its slice, its squared distances, and bounds on their rounding error."""
+    origin = others.mean(axis=0)
+    other_lengths = np.square(others - origin).sum(axis=1)
+    factors = -2 * (others - origin).T
+    for start in range(0, len(points), CHUNK_ROWS):
+        chunk = slice(start, start + CHUNK_ROWS)
+        centred = points[chunk] - origin
+        lengths = np.square(centred).sum(axis=1, keepdims=True)
+        squared = centred @ factors
+        squared += lengths
+        squared += other_lengths
+        yield chunk, squared, ROUNDING_SLACK * (lengths + other_lengths.max())
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    chunks = _squared_distances(points, centres)
+    return np.concatenate([squared.argmin(axis=1) for _, squared, _ in chunks])
+
+
+def choose_centres(sample: pa.Table, min_rows: int) -> pa.Table:
+    """Cluster the sample of one ``cell`` into at most its ``parts``, of ``min_rows`` or more."""
+    points = _matrix(sample.sort_by("draw")["features"])
+    centres = points[: sample["parts"][0].as_py()]
+    for _ in range(CLUSTERING_PASSES):
+        nearest = _nearest(points, centres)
+        centres = np.array([points[nearest == part].mean(axis=0) for part in np.unique(nearest)])
+    rows = np.bincount(_nearest(points, centres), minlength=len(centres))
+    centres = centres[rows >= min(min_rows, rows.max())]
+    columns = [sample["cell"][: len(centres)], np.arange(len(centres)), list(centres)]
+    return pa.table(columns, names=["cell", "part", "centre"])
+
+
+def enter_parts(visitors: pa.Table, parts: pa.Table, max_parts: int) -> pa.Table:
+    """Repeat each visitor for every part of its cell that comes within its ``radius``.
+
+    A point belongs to the part with the nearest centre. Any other part lies behind the plane midway
+    between the two centres, so the distance to that plane bounds the distance to all its points.
+    A null radius asks for the nearest part alone.
+    """
+    centres, points = _matrix(parts.sort_by("part")["centre"]), _matrix(visitors["features"])
+    gaps = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
+    radius = visitors["radius"].to_numpy()[:, None]
+    entered = np.empty((len(points), len(centres)), dtype=bool)
+    for chunk, squared, slack in _squared_distances(points, centres):
+        nearest = squared.argmin(axis=1)
+        farther = squared - squared.min(axis=1, keepdims=True)
+        entered[chunk] = farther <= 2 * gaps[nearest] * radius[chunk] + slack
+        entered[chunk][np.arange(len(nearest)), nearest] = True
+    rows, part = np.nonzero(entered)
+    cells = visitors["cell"].to_numpy()[rows] * max_parts + part
+    position = visitors.column_names.index("cell")
+    return visitors.take(rows).set_column(position, visitors.field(position), [cells])
+
+
+def closest_members(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """For each visitor, in order, up to ``count`` nearest other members within its ``limit``.
+
+    A matrix product finds the few members that can qualify. Their distances are then taken from the
+    coordinate differences, so copies are at exactly 0. Ties go to the lower id.
+    """
+    points, others = _matrix(visitors["features"]), _matrix(members["features"])
+    ids, other_ids = visitors["row_id"].to_numpy(), members["row_id"].to_numpy()
+    limits = np.square(visitors["limit"].to_numpy())[:, None]
+    last = min(count, len(others) - 1)
+    found = []
+    for chunk, squared, slack in _squared_distances(points, others):
+        bound = np.minimum(np.partition(squared, last, axis=1)[:, [last]], limits[chunk])
+        rows, columns = np.nonzero(squared <= bound + slack)
+        is_other = ids[chunk][rows] != other_ids[columns]
+        rows, columns = rows[is_other], columns[is_other]
+        distances = np.linalg.norm(points[chunk][rows] - others[columns], axis=1)
+        order = np.lexsort((other_ids[columns], distances, rows))
+        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+        found.append((ids[chunk][rows[kept]], other_ids[columns[kept]], distances[kept]))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    return pa.table(columns, names=["row_id", "neighbour_row_id", "distance"])
+
+
+def search_own_block(block: pa.Table, count: int) -> pa.Table:
+    """Add what each point has ``found`` in its own block, and lower its ``limit`` to match."""
+    pairs = closest_members(block, block, count).drop_columns("row_id")
+    each = len(pairs) // len(block)
+    if each == count:
+        limits = pairs["distance"].to_numpy()[count - 1 :: count]
+        block = block.set_column(block.column_names.index("limit"), "limit", [limits])
+    entries = pa.StructArray.from_arrays([c.combine_chunks() for c in pairs], pairs.column_names)
+    found = pa.ListArray.from_arrays(np.arange(len(block) + 1) * each, entries)
+    return block.append_column("found", found)

@@ -1,0 +1,180 @@
+"""Fitting one seasonal ARIMA model to one short series, inside a task.
+
+The likelihood is the exact Gaussian one of the differenced series, with the values before its start
+integrated out (Ljung and Box, Biometrika 66, 1979). Lag polynomials are arrays of coefficients, one
+row per candidate model, so that many candidates are rated at once.
+
+This module is sent to the executors with each job, so it imports nothing from the package.
+"""
+
+from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations, product
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+MAX_NEWTON_STEPS = 60
+DEVIANCE_TOLERANCE = 1e-3
+DERIVATIVE_STEP = 1e-3
+STEP_LENGTHS = np.array([2.0, 1.0, 0.4, 0.1, 0.02])[:, None]
+START_VALUES = (-1.0, 0.1, 1.2)
+MAX_STARTS = 81
+# Autoregressive roots may come this close to the unit circle, where the likelihood is undefined.
+MAX_AUTOCORRELATION = 1 - 1e-6
+
+
+@dataclass(frozen=True)
+class Sarima:
+    """The orders (p, d, q) and (P, D, Q, period) of a model without intercept."""
+
+    order: tuple[int, int, int]
+    seasonal_order: tuple[int, int, int, int] = (0, 0, 0, 0)
+
+    @property
+    def parameter_counts(self) -> list[int]:
+        return [self.order[0], self.seasonal_order[0], self.order[2], self.seasonal_order[2]]
+
+    def differencing(self) -> np.ndarray:
+        _, seasonal_differences, _, period = self.seasonal_order
+        lags = [1] * self.order[1] + [period] * seasonal_differences
+        return reduce(np.convolve, (np.r_[1, np.zeros(lag - 1), -1] for lag in lags), np.ones(1))
+
+    def polynomials(self, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The AR and MA polynomials, of equal length, for rows of unconstrained parameters.
+
+        MA roots may lie on the unit circle. Roots inside it need no search: mirroring them gives a
+        model with the same likelihood and forecasts.
+        """
+        p, seasonal_p, q, seasonal_q = counts = self.parameter_counts
+        period = self.seasonal_order[3]
+        length = max(p + seasonal_p * period, q + seasonal_q * period, 1) + 1
+        ar, seasonal_ar, ma, seasonal_ma = np.split(free, np.cumsum(counts)[:-1], axis=1)
+        ar, seasonal_ar = (MAX_AUTOCORRELATION * np.tanh(part) for part in (ar, seasonal_ar))
+        return (
+            _seasonal_product(-ar, -seasonal_ar, period, length),
+            _seasonal_product(np.sin(ma), np.sin(seasonal_ma), period, length),
+        )
+
+
+def _stable_polynomial(reflections: np.ndarray) -> np.ndarray:
+    """Levinson's recursion: values in [-1, 1] give a polynomial with no root inside the circle."""
+    polynomial = np.zeros((len(reflections), reflections.shape[1] + 1))
+    polynomial[:, 0] = 1
+    for degree, reflection in enumerate(reflections.T, start=1):
+        polynomial[:, : degree + 1] += reflection[:, None] * polynomial[:, degree::-1]
+    return polynomial
+
+
+def _seasonal_product(plain: np.ndarray, seasonal: np.ndarray, period: int, length: int):
+    plain, result = _stable_polynomial(plain), np.zeros((len(plain), length))
+    for power, factor in enumerate(_stable_polynomial(seasonal).T):
+        result[:, power * period : power * period + plain.shape[1]] += factor[:, None] * plain
+    return result
+
+
+def _filter(signal: np.ndarray, numerator: np.ndarray, denominator: np.ndarray, length: int):
+    """The first terms of signal * numerator / denominator, as power series.
+
+    The transform is taken on a smaller circle, where unit roots do no harm and the tail that wraps
+    around has died away.
+    """
+    size = 1 << (4 * length - 1).bit_length()
+    damping = 1e-12 ** (np.arange(length) / size)
+    signal, numerator, denominator = (
+        np.fft.rfft(series[..., :length] * damping[: series.shape[-1]], size)
+        for series in (signal, numerator, denominator)
+    )
+    return np.fft.irfft(signal * numerator / denominator, size)[..., :length] / damping
+
+
+def _delayed(series: np.ndarray, delays: int) -> np.ndarray:
+    """Per row, the matrix whose column j is the series delayed by j steps."""
+    padded = np.concatenate([np.zeros((len(series), delays - 1)), series], axis=1)
+    return np.ascontiguousarray(sliding_window_view(padded, delays, axis=1)[..., ::-1])
+
+
+def _start_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """The covariance of what the unseen past adds to the first values, summed by doubling."""
+    size = ar.shape[1] - 1
+    transition = np.tile(np.eye(size, k=1), (len(ar), 1, 1))
+    transition[:, :, 0] = -ar[:, 1:]
+    gain = (ma - ar)[:, 1:, None]
+    covariance = gain @ gain.mT
+    for _ in range(40):
+        covariance += transition @ covariance @ transition.mT
+        transition = transition @ transition
+        if np.abs(transition).max() < 1e-8:
+            break
+    return covariance
+
+
+def _evaluate(values: np.ndarray, ar: np.ndarray, ma: np.ndarray):
+    """Per candidate: its deviance, its innovation variance and its estimated innovations."""
+    count, size, one = len(values), ar.shape[1] - 1, np.ones(1)
+    from_rest = _filter(values, ar, ma, count)[..., None]
+    response = _delayed(_filter(one, one, ma, count), size)
+    covariance = _start_covariance(ar, ma)
+    system = np.eye(size) + response.mT @ response @ covariance
+    start = covariance @ np.linalg.solve(system, response.mT @ from_rest)
+    innovations = from_rest - response @ start
+    variance = (from_rest * innovations).mean(axis=(1, 2))
+    deviance = count * np.log(variance) + np.linalg.slogdet(system).logabsdet
+    return np.where(np.isfinite(deviance), deviance, np.inf), variance, innovations[..., 0]
+
+
+def _minimise(deviance, dimensions: int) -> np.ndarray:
+    """Newton's method with numerical derivatives, from the best point of a coarse grid."""
+    starts = np.array(list(product(START_VALUES, repeat=dimensions)))
+    starts = starts[:: len(starts) // (MAX_STARTS + 1) + 1]
+    point = starts[deviance(starts).argmin()]
+    axes = np.eye(dimensions) * DERIVATIVE_STEP
+    pairs = list(combinations(range(dimensions), 2))
+    probes = np.vstack([np.zeros(dimensions), axes, -axes, *(axes[i] + axes[j] for i, j in pairs)])
+    for _ in range(MAX_NEWTON_STEPS if dimensions else 0):
+        here, up, down, mixed = np.split(deviance(point + probes), 1 + dimensions * np.arange(3))
+        curvature = np.diag(up + down - 2 * here)
+        for (i, j), value in zip(pairs, mixed):
+            curvature[i, j] = curvature[j, i] = value - up[i] - up[j] + here[0]
+        scales, directions = np.linalg.eigh(curvature / DERIVATIVE_STEP**2)
+        slope = directions.T @ (up - down) / (2 * DERIVATIVE_STEP)
+        step = directions @ np.clip(slope / (np.abs(scales) + 1e-6), -1, 1)
+        candidates = point - STEP_LENGTHS * step
+        gains = here - deviance(candidates)
+        if gains.max() > 0:
+            point = candidates[gains.argmax()]
+        if gains.max() < DEVIANCE_TOLERANCE:
+            break
+    return point
+
+
+def _fit_and_forecast(series: np.ndarray, model: Sarima, steps: int):
+    differencing = model.differencing()
+    dimensions = sum(model.parameter_counts)
+    values = np.convolve(series, differencing, "valid")
+    best = np.zeros(dimensions)
+    if values.any():
+        best = _minimise(lambda free: _evaluate(values, *model.polynomials(free))[0], dimensions)
+    ar, ma = model.polynomials(best[None])
+    _, (variance,), (innovations,) = _evaluate(values, ar, ma)
+    ar, ma = np.convolve(ar[0], differencing), ma[0]
+    path = np.r_[np.zeros(len(ar)), series, np.zeros(steps)]
+    shocks = np.r_[np.zeros(len(path) - steps - len(values)), innovations, np.zeros(steps)]
+    moving_average = np.convolve(shocks, ma)
+    for now in range(len(path) - steps, len(path)):
+        path[now] = moving_average[now] - ar[:0:-1] @ path[now - len(ar) + 1 : now]
+    weights = _filter(np.ones(1), ma, ar, steps)
+    return path[-steps:], np.sqrt(variance * np.cumsum(weights**2))
+
+
+def fit_and_forecast(series, model: Sarima, steps: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """The next ``steps`` means and their standard errors, or None if no model can be fitted."""
+    series = np.asarray(series, dtype=float)
+    if len(series) < len(model.differencing()) + sum(model.parameter_counts):
+        return None
+    try:
+        with np.errstate(all="ignore"):
+            result = _fit_and_forecast(series, model, steps)
+    except np.linalg.LinAlgError:
+        return None
+    return result if np.isfinite(result).all() else None

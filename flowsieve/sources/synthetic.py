@@ -1,0 +1,171 @@
+"""Made-up flows for trying out a deployment before real traffic is loaded.
+
+Values are uniform and unrelated to the label, so these flows test volume and plumbing, not
+detection. Every value is a hash of the flow's day and number: any task can make any flow, and the
+same seed gives the same table.
+"""
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowsieve.functions.draws import DEFAULT_SEED, random_below, random_fraction
+from flowsieve.functions.flow_measures import packet_lengths, rates
+from flowsieve.runtime import task_count
+
+FLOWS_PER_DAY = 100_000
+# A day has up to this much more than its least number of flows.
+DAILY_SURPLUS = 0.2
+ATTACK_SHARE = 0.1
+FLOWS_PER_CHUNK = 50_000
+
+# The labels of made-up attacks.
+ATTACK_LABELS = (
+    "Brute Force",
+    "DDoS",
+    "DoS GoldenEye",
+    "DoS Hulk",
+    "DoS Slowhttptest",
+    "DoS slowloris",
+    "Heartbleed",
+    "Infiltration",
+    "PortScan",
+    "Web Attack Brute Force",
+    "Web Attack Sql Injection",
+    "Web Attack XSS",
+)
+TCP_AND_UDP = (6, 17)
+
+# The inclusive range of each drawn measure; whole bounds give whole values. A name with {way} stands
+# for the measure in both directions.
+MEASURE_RANGES = {
+    "dst_port": (1, 65_535),
+    "flow_duration": (1_000, 100_000_000),
+    "tot_{way}_pkts": (1, 2_000),
+    "totlen_{way}_pkts": (50, 50_000),
+    "{way}_pkt_len_max": (20, 1_500),
+    "{way}_pkt_len_min": (10, 100),
+    "{way}_pkt_len_std": (1.0, 50.0),
+    "flow_iat_mean": (100.0, 100_000.0),
+    "flow_iat_std": (10.0, 5_000.0),
+    "flow_iat_max": (5_000, 500_000),
+    "flow_iat_min": (1, 100),
+    "{way}_iat_tot": (1_000, 100_000_000),
+    "{way}_iat_mean": (100.0, 100_000.0),
+    "{way}_iat_std": (10.0, 5_000.0),
+    "{way}_iat_max": (5_000, 500_000),
+    "{way}_iat_min": (1, 100),
+    "fwd_psh_flags": (0, 1),
+    "bwd_psh_flags": (0, 0),
+    "{way}_urg_flags": (0, 0),
+    "{way}_header_len": (20, 1_000),
+    "pkt_len_std": (1.0, 50.0),
+    "fin_flag_cnt": (0, 2),
+    "syn_flag_cnt": (0, 2),
+    "rst_flag_cnt": (0, 2),
+    "psh_flag_cnt": (0, 2),
+    "ack_flag_cnt": (0, 2),
+    "urg_flag_cnt": (0, 2),
+    "cwe_flag_count": (0, 0),
+    "ece_flag_cnt": (0, 0),
+    "down_up_ratio": (0.1, 10.0),
+    "pkt_size_avg": (100.0, 1_000.0),
+    "{way}_seg_size_avg": (100.0, 1_000.0),
+    "{way}_byts_b_avg": (10.0, 500.0),
+    "{way}_pkts_b_avg": (1.0, 10.0),
+    "{way}_blk_rate_avg": (0.1, 1.0),
+    "subflow_{way}_pkts": (1, 100),
+    "subflow_{way}_byts": (100, 10_000),
+    "init_{way}_win_byts": (100, 65_535),
+    "fwd_act_data_pkts": (1, 100),
+    "fwd_seg_size_min": (10, 100),
+    "active_mean": (1_000.0, 1_000_000.0),
+    "active_std": (100.0, 50_000.0),
+    "active_max": (5_000, 1_000_000),
+    "active_min": (100, 5_000),
+    "idle_mean": (10_000.0, 10_000_000.0),
+    "idle_std": (1_000.0, 500_000.0),
+    "idle_max": (50_000, 10_000_000),
+    "idle_min": (5_000, 100_000),
+}
+SOURCE_FILE = "fictitious_data.csv"
+# Text columns: a fixed prefix and the inclusive range of the number that follows it.
+NUMBERED_TEXTS = {
+    "flow_id": ("fictitious_", 1, 999_999_999),
+    "src_ip": ("192.168.1.", 1, 254),
+    "src_port": ("", 49_152, 65_535),
+    "dst_ip": ("10.0.0.", 1, 254),
+}
+
+SECONDS_PER_DAY = 86_400
+
+
+def calendar(
+    spark: SparkSession,
+    first_day: date,
+    last_day: date,
+    min_flows: int = FLOWS_PER_DAY,
+    spike_days: Collection[date] = (),
+) -> DataFrame:
+    """The days to generate, both ends included, in the form that ``generate_flows`` takes."""
+    day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
+    return spark.range((last_day - first_day).days + 1).select(
+        day.alias("flow_date"),
+        F.lit(min_flows).cast("bigint").alias("min_flows"),
+        day.isin(*spike_days).alias("is_spike"),
+    )
+
+
+def _numbered_flows(days: DataFrame, seed: int) -> DataFrame:
+    """A row per flow. Days are cut into chunks first, so a busy day is made by many tasks."""
+    surplus_limit = F.floor(F.col("min_flows") * DAILY_SURPLUS) + 1
+    flows = F.col("min_flows") + random_below(surplus_limit, "flow_date", "volume", seed)
+    chunk_starts = F.sequence(F.lit(1).cast("bigint"), "flows", F.lit(FLOWS_PER_CHUNK))
+    chunk_end = F.least(F.col("start") + FLOWS_PER_CHUNK - 1, "flows")
+    return (
+        days.withColumn("flows", flows)
+        .where(F.col("flows") > 0)
+        .withColumn("start", F.explode(chunk_starts))
+        .repartition(task_count(days.sparkSession), "flow_date", "start")
+        .withColumn("number", F.explode(F.sequence("start", chunk_end)))
+        .select("flow_date", "is_spike", F.xxhash64("flow_date", "number").alias("key"))
+    )
+
+
+def generate_flows(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Flows with all 85 columns for each ``flow_date`` of ``days``.
+
+    A day gets between its ``min_flows`` and a fifth more. One flow in ten is an attack, and all are
+    where ``is_spike`` is set.
+    """
+
+    def uniform(name: str, low: float, high: float) -> Column:
+        if isinstance(low, int):
+            return low + random_below(high - low + 1, "key", name, seed)
+        return low + (high - low) * random_fraction("key", name, seed)
+
+    def one_of(name: str, choices: Collection) -> Column:
+        return F.get(F.lit(list(choices)), uniform(name, 0, len(choices) - 1).cast("int"))
+
+    ranges = {
+        template.format(way=way): bounds
+        for template, bounds in MEASURE_RANGES.items()
+        for way in ("fwd", "bwd")
+    }
+    second = uniform("timestamp", 0, SECONDS_PER_DAY - 1)
+    is_attack = F.col("is_spike") | (uniform("attack", 0.0, 1.0) < ATTACK_SHARE)
+    columns = {
+        "timestamp": F.timestamp_add("SECOND", second, F.col("flow_date").cast("timestamp_ntz")),
+        "protocol": one_of("protocol", TCP_AND_UDP).cast("bigint"),
+        **{name: uniform(name, *bounds) for name, bounds in ranges.items()},
+        "label": F.when(is_attack, one_of("label", ATTACK_LABELS)).otherwise("Benign"),
+        "source_file": F.lit(SOURCE_FILE),
+        **{
+            name: F.concat(F.lit(prefix), uniform(name, *bounds).cast("string"))
+            for name, (prefix, *bounds) in NUMBERED_TEXTS.items()
+        },
+    }
+    drawn = _numbered_flows(days, seed).select([value.alias(name) for name, value in columns.items()])
+    return drawn.withColumns(rates() | packet_lengths())
