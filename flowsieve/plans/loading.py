@@ -41,7 +41,7 @@ def _steps(
     yield step
 
 
-def _load_schema(target: Table) -> StructType:
+def load_schema(target: Table) -> StructType:
     """The columns to fill. A ``row_id`` is the store's to give."""
     return target.read().drop("row_id").schema
 
@@ -60,7 +60,7 @@ def load_folder(folder: str, target: Table) -> DataFrame:
 
     A file with any bad line stores nothing. Nothing is remembered: a second run appends again.
     """
-    spark, schema, reports = target.spark, _load_schema(target), []
+    spark, schema, reports = target.spark, load_schema(target), []
     for step in _steps(spark, csv_files_in(spark, folder)):
         with csv_flows.checked(read_delivery(spark, folder, step), schema) as checked:
             target.append(checked.flows)
@@ -81,7 +81,7 @@ def load_unfinished(
     stops between the two loads those files again, which replaces their rows and doubles nothing.
     A file that has changed since it was finished, say to mend it, counts as unfinished.
     """
-    spark, schema = target.spark, _load_schema(target)
+    spark, schema = target.spark, load_schema(target)
     entries = csv_files_in(spark, folder) if entries is None else entries
     listed = small_frame(spark, entries, _ENTRY_COLUMNS)
     unfinished = listed.join(ledger.read_as(listed.schema), listed.columns, "left_anti")
@@ -98,7 +98,7 @@ def reload_files(folder: str, target: FlowsByFile) -> DataFrame:
 
     A file that fails keeps its old rows, and no other file's rows are read or rewritten.
     """
-    spark, schema, reports = target.spark, _load_schema(target), []
+    spark, schema, reports = target.spark, load_schema(target), []
     for step in _steps(spark, csv_files_in(spark, folder)):
         with csv_flows.checked(read_delivery(spark, folder, step), schema) as checked:
             _replace_files(target, checked)
@@ -132,7 +132,7 @@ def reload_and_reconcile(folder: str, target: FlowsByFile) -> DataFrame:
 
 def load_with_quarantine(folder: str, target: Table, quarantine: Table) -> None:
     """Append every good line to the target, and every bad one, unchanged, to the quarantine."""
-    spark, schema = target.spark, _load_schema(target)
+    spark, schema = target.spark, load_schema(target)
     is_good = F.col("outcome") == "loaded"
     for step in _steps(spark, csv_files_in(spark, folder)):
         with cached(csv_flows.parse_lines(read_delivery(spark, folder, step), schema)) as parsed:

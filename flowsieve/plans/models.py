@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowsieve.functions.labels import CLASSES, ClassNames, attack_type, is_attack
 from flowsieve.operators import classifiers, metrics
@@ -56,13 +57,13 @@ def evaluate_and_save(
 
 
 def screen_delivery(
-    model: PipelineModel, delivery: CsvDelivery, like: DataFrame, target: Table
+    model: PipelineModel, delivery: CsvDelivery, schema: StructType, target: Table
 ) -> DataFrame:
-    """Score the sound files of a delivery, read with the columns of ``like``, into ``target``.
+    """Score the sound files of a delivery, read with ``schema``, into ``target``.
 
     Returns per file how many flows were flagged and how many verdicts agree with the file's labels.
     """
-    with csv_flows.checked(delivery, like.drop("row_id").schema) as checked:
+    with csv_flows.checked(delivery, schema) as checked:
         target.replace(classifiers.score(model, checked.flows))
     return (
         target.read()
@@ -200,6 +201,6 @@ def score_csv_with_saved_model(
     return screen_delivery(
         PipelineModel.load(f"{out_dir}/detector_model"),
         csv_archive(spark, data_dir),
-        like=flows,
-        target=ParquetTable(spark, f"{out_dir}/scored_flows"),
+        flows.drop("row_id").schema,
+        ParquetTable(spark, f"{out_dir}/scored_flows"),
     )

@@ -112,3 +112,8 @@ def read_delivery(spark: SparkSession, folder: str, entries: Sequence[FileEntry]
     )
     others = marked.where(~like_header).select("file_id", "line_text")
     return CsvDelivery(files, _data_lines(others.unionByName(repeats)), len(names))
+
+
+def read_folder(spark: SparkSession, folder: str) -> CsvDelivery:
+    """All files of a drop folder that are to be loaded."""
+    return read_delivery(spark, folder, csv_files_in(spark, folder))

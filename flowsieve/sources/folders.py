@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_entry(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """Whether a folder holds anything whose name starts with ``prefix``."""
+    file_system, pattern = _locate(spark, literal_path(f"{folder}/{prefix}") + "*")
+    return bool(file_system.globStatus(pattern))
+
+
 def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
     """The files directly in a folder, by name. Unlike Spark's scans, this sees empty files."""
     file_system, location = _locate(spark, folder)

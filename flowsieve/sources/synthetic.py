@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowsieve.functions.draws import DEFAULT_SEED, random_below, random_fraction
 from flowsieve.functions.flow_measures import packet_lengths, rates
@@ -169,3 +170,9 @@ def generate_flows(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     }
     drawn = _numbered_flows(days, seed).select([value.alias(name) for name, value in columns.items()])
     return drawn.withColumns(rates() | packet_lengths())
+
+
+def meter_schema(spark: SparkSession) -> StructType:
+    """The 85 columns that the flow meter exports, with their types."""
+    any_day = date(2000, 1, 1)
+    return generate_flows(calendar(spark, any_day, any_day)).schema.toNullable()

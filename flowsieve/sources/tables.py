@@ -126,3 +126,11 @@ class FlowsByFile(ParquetTable):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return super()._writer(rows.withColumn(self.partition_by, self._key()))
+
+
+def open_parquet_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table at ``path`` in the layout that it has; a plain one if it is new."""
+    for layout in (FlowsByFile, FlowsByDay):
+        if folders.has_entry(spark, path, prefix=f"{layout.partition_by}="):
+            return layout(spark, path)
+    return ParquetTable(spark, path)
