@@ -83,7 +83,7 @@ class Logistic(Estimator):
                     step = step / 2
                     continue
                 best, lowest, gradient = trial, objective, gradient + penalty * trial
-                step = np.linalg.lstsq(hessian + np.diag(penalty), gradient)[0]
+                step = np.linalg.solve(hessian + np.diag(penalty), gradient)
                 if gradient @ step / 2 <= TOLERANCE * max(objective, 1):
                     break
         return LogisticModel(coefficients=best[:-1], intercept=best[-1])
