@@ -14,17 +14,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.arrays import text_array
 from flowsieve.functions.draws import DEFAULT_SEED
 from flowsieve.functions.labels import attack_type, is_attack
 from flowsieve.operators.features import FeatureSet, feature_table
 from flowsieve.operators.forest import Forest, importances
 from flowsieve.operators.stages import PrepareFeatures
-from flowsieve.runtime import cached, small_frame
+from flowsieve.runtime import materialize, small_frame
 
-# Every pass of a fit costs a fixed amount per task, which for a forest includes a histogram of
-# every open node. Tasks are therefore kept large: about 60 MB of features each.
-TRAINING_ROWS_PER_TASK = 100_000
-MIN_TRAINING_TASKS = 2
+MIN_TRAINING_ROWS_PER_TASK = 10_000
+MAX_TRAINING_ROWS_PER_TASK = 1_000_000
 
 TOP_FEATURES = 20
 
@@ -40,6 +39,17 @@ def screening_forest(seed: int = DEFAULT_SEED) -> Forest:
     return Forest(SCREENING_TREES, SCREENING_DEPTH, seed)
 
 
+def _training_tasks(spark: SparkSession, classifier: Estimator, rows: int) -> int:
+    """As few tasks as keep the cores busy.
+
+    Every pass of a fit costs a fixed amount per task, for a forest a histogram of each open node.
+    """
+    fits_at_once = classifier.groves if isinstance(classifier, Forest) else 1
+    cores = spark.sparkContext.defaultParallelism / fits_at_once
+    wanted = min(cores, rows / MIN_TRAINING_ROWS_PER_TASK)
+    return math.ceil(max(wanted, rows / MAX_TRAINING_ROWS_PER_TASK, 2))
+
+
 def fit(
     classifier: Estimator,
     examples: DataFrame,
@@ -50,12 +60,12 @@ def fit(
     """Fit a classifier to examples whose ``features`` arrays were made by ``features``.
 
     Examples are placed and ordered by their content. MLlib draws bootstraps by position, so this
-    gives the same model for any layout of the input and after any lost executor.
+    gives a cluster the same model for any layout of the input and after any lost executor.
     """
     rows = examples.count()
     if rows == 0:
         raise ValueError("There are no flows to train on")
-    tasks = max(math.ceil(rows / TRAINING_ROWS_PER_TASK), MIN_TRAINING_TASKS)
+    tasks = _training_tasks(examples.sparkSession, classifier, rows)
     identity = [name for name in ("row_id", "gap") if name in examples.columns]
     classes = {"ml_attr": {"type": "nominal", "num_vals": class_count}}
     training = (
@@ -67,8 +77,7 @@ def fit(
             F.col(target).cast("double").alias("label", metadata=classes),
         )
     )
-    with cached(training):
-        model = classifier.fit(training)
+    model = classifier.fit(materialize(training))
     stages = model.stages if isinstance(model, PipelineModel) else [model]
     return PipelineModel(
         [PrepareFeatures(names=features.names, divisors=features.divisors), *stages]
@@ -113,7 +122,7 @@ def fit_attack_types(
     features = FeatureSet.of(attacks)
     examples = attacks.select(
         "row_id",
-        (F.array_position(F.lit(types), attack_type()) - 1).alias("type_index"),
+        (F.array_position(text_array(types), attack_type()) - 1).alias("type_index"),
         features.values().alias("features"),
     ).where(F.col("type_index") >= 0)
     classifier = classifier or RandomForestClassifier(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowsieve.functions.arrays import computed_array, text_array
 from flowsieve.functions.labels import CLASSES, is_attack
 from flowsieve.functions.names import quoted
 from flowsieve.functions.numbers import finite_or_null, is_finite, population_deviation
@@ -18,10 +19,13 @@ CATEGORICAL_COLUMNS = ("protocol",)
 _NEVER_FEATURES = ("row_id", "label", "timestamp")
 
 
-def as_doubles(names: Sequence[str]) -> Column:
-    """The named columns as one array of doubles."""
+def feature_values(flows: DataFrame, names: Sequence[str], *keys: str) -> DataFrame:
+    """One row per flow and named column: its ``position`` in ``names`` and its ``value``.
+
+    One small aggregate over these rows is faster than hundreds of aggregates side by side.
+    """
     values = ", ".join(f"double({quoted(name)})" for name in names)
-    return F.expr(f"cast(array({values}) as array<double>)")
+    return flows.select(*keys, F.posexplode(F.expr(f"array({values})")).alias("position", "value"))
 
 
 @dataclass(frozen=True)
@@ -63,11 +67,10 @@ class FeatureSet:
 
     def values(self) -> Column:
         """A flow's features as an array, with 0 for null, NaN and infinities."""
-        divisors = F.expr(f"array({', '.join(f'{divisor!r}D' for divisor in self.divisors)})")
-        return F.zip_with(
-            as_doubles(self.names),
-            divisors,
-            lambda value, divisor: F.when(is_finite(value), value / divisor).otherwise(0.0),
+        values = (f"double({quoted(name)})" for name in self.names)
+        return computed_array(
+            f"if(abs({value}) < double('Infinity'), {value} / {divisor!r}D, 0D)"
+            for value, divisor in zip(values, self.divisors)
         )
 
     def scaled_to(
@@ -78,11 +81,11 @@ class FeatureSet:
         Constant and categorical columns stay as they are. MLlib's scaler is not used because it
         takes the sample deviation and turns constant columns into zeros.
         """
-        filled = FeatureSet.named(self.names).values()
+        filled = F.coalesce(finite_or_null(F.col("value")), F.lit(0.0))
         deviations = dict(
-            flows.select(F.posexplode(filled).alias("position", "value"))
+            feature_values(flows, self.names)
             .groupBy("position")
-            .agg(finite_or_null(population_deviation(F.col("value"))))
+            .agg(finite_or_null(population_deviation(filled)))
             .collect()
         )
         divisors = (
@@ -115,7 +118,7 @@ def feature_table(flows: DataFrame, features: FeatureSet) -> DataFrame:
 
 def feature_name(names: Sequence[str], position: Column | str) -> Column:
     """The name of the feature at a position counted from 0."""
-    return F.get(F.lit(list(names)), position)
+    return F.get(text_array(names), position)
 
 
 def feature_profile(
@@ -128,8 +131,7 @@ def feature_profile(
     value = F.col("value")
     finite = finite_or_null(value)
     profile = (
-        flows.select(is_attack().alias("is_attack"), as_doubles(names).alias("values"))
-        .select("is_attack", F.posexplode("values").alias("position", "value"))
+        feature_values(flows.withColumn("is_attack", is_attack()), names, "is_attack")
         .groupBy("is_attack", "position")
         .agg(
             F.count_if(value.isNull()).alias("null_count"),

@@ -16,6 +16,7 @@ from pyspark.ml.param import TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.arrays import number_array
 from flowsieve.operators.stages import StoredStage, stage_param, with_verdict
 from flowsieve.runtime import cached
 
@@ -31,7 +32,7 @@ class LogisticModel(StoredStage):
     intercept = stage_param("intercept", "log-odds at all zeros", TypeConverters.toFloat)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        coefficients = F.lit(self.getOrDefault("coefficients"))
+        coefficients = number_array(self.getOrDefault("coefficients"))
         terms = F.zip_with(vector_to_array(F.col("features")), coefficients, lambda x, w: x * w)
         log_odds = F.aggregate(terms, F.lit(self.getOrDefault("intercept")), lambda a, b: a + b)
         return with_verdict(dataset, 1 / (1 + F.exp(-log_odds)))

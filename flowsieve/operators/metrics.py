@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.functions.arrays import number_array
 from flowsieve.functions.labels import CLASSES, ClassNames, attack_type, is_attack
 from flowsieve.functions.numbers import finite_or_null, is_finite, ratio_or_zero
 from flowsieve.operators.ranking import top_per_group
@@ -189,11 +190,11 @@ def approx_roc_auc(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Unlike fixed bins, quantiles keep their accuracy when the probabilities crowd together.
     """
     probability = finite_or_null(F.col("probability"))
-    levels = ", ".join(f"{(point + 0.5) / SUMMARY_POINTS}D" for point in range(SUMMARY_POINTS))
+    levels = number_array((point + 0.5) / SUMMARY_POINTS for point in range(SUMMARY_POINTS))
     summaries = scores.groupBy(*keys, "is_attack").agg(
         F.count("*").alias("scores"),
         F.every(probability.isNotNull()).alias("usable"),
-        F.percentile_approx(probability, F.expr(f"array({levels})"), SUMMARY_ACCURACY).alias("points"),
+        F.percentile_approx(probability, levels, SUMMARY_ACCURACY).alias("points"),
     )
     is_benign = (~F.col("is_attack")).cast("int")
     rising = Window.partitionBy(*keys).orderBy("point")

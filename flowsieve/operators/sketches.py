@@ -9,19 +9,21 @@ from flowsieve.functions.labels import CLASSES, attack_type, is_attack
 from flowsieve.functions.names import quoted
 from flowsieve.functions.numbers import finite_or_null
 from flowsieve.operators.cleaning import dated, present_columns
-from flowsieve.operators.features import FeatureSet, as_doubles, feature_name
+from flowsieve.operators.features import FeatureSet, feature_name, feature_values
 from flowsieve.operators.ranking import TOP_PLACES, top_per_group
 from flowsieve.operators.summaries import PORT_COLUMNS, column_values
-from flowsieve.runtime import small_frame
+from flowsieve.runtime import small_frame, spread
 
 # Counters per frequent-items sketch. This many keep a count's error below 1 in 2,000 of the flows.
 TRACKED_PORTS = 4_000
+# The tasks' sketches are merged in this many groups first, not all by one task.
+MERGE_GROUPS = 256
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 HLL_PRECISION = 14
 
 # Ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 4_000
+QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
@@ -42,9 +44,16 @@ def approx_top_ports(flows: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """
     columns = present_columns(flows, PORT_COLUMNS)
     ports = column_values(flows, columns).toDF("port_column", "port").dropna()
-    sketch = F.expr(f"approx_top_k(port, {places}, {max(TRACKED_PORTS, places)})")
+    tracked = max(TRACKED_PORTS, places)
+    lists = (
+        ports.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("port_column", "merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(port, {tracked})").alias("sketch"))
+        .groupBy("port_column")
+        .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {places})"))
+    )
     estimates = []
-    for column, frequent in ports.groupBy("port_column").agg(sketch).collect():
+    for column, frequent in lists.collect():
         counts = dict(frequent)
         if len(counts) < places:
             counts = dict.fromkeys(_some_values(flows, column, places), 1) | counts
@@ -86,26 +95,29 @@ def approx_feature_quantiles(
 ) -> DataFrame:
     """Per class and feature: the number of finite values and their approximate quantiles.
 
-    The sketches sit side by side in one row per class. With a group per feature, Spark would give
-    up hashing at 128 groups and sort every value.
+    Both classes' sketches share a group. With a group per class and feature, Spark would give up
+    hashing at 128 groups and sort every value.
     """
     names = FeatureSet.of(flows, id_like).names
-    levels = ", ".join(f"{level!r}D" for level in quantiles.values())
-    sketches = ", ".join(
-        f"struct(count(values[{position}]) finite_count,"
-        f" percentile_approx(values[{position}], array({levels}), {QUANTILE_ACCURACY}) quantiles)"
-        for position in range(len(names))
-    )
-    finite = F.transform(as_doubles(names), finite_or_null)
-    return (
-        flows.select(is_attack().alias("is_attack"), finite.alias("values"))
-        .groupBy("is_attack")
-        .agg(F.expr(f"array({sketches})").alias("sketches"))
-        .select("is_attack", F.posexplode("sketches").alias("position", "sketch"))
-        .select(
-            CLASSES.name(F.col("is_attack")).alias("label"),
+
+    def summary(of_attacks: bool) -> Column:
+        value = F.when(F.col("is_attack") == of_attacks, F.col("finite"))
+        points = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
+        return F.struct(
+            CLASSES.name(F.lit(of_attacks)).alias("label"),
             feature_name(names, "position").alias("feature"),
-            "sketch.finite_count",
-            *(F.get("sketch.quantiles", index).alias(name) for index, name in enumerate(quantiles)),
+            F.count(value).alias("finite_count"),
+            *(F.get(points, index).alias(name) for index, name in enumerate(quantiles)),
+            F.some(F.col("is_attack") == of_attacks).alias("occurs"),
         )
+
+    classified = spread(flows.select(is_attack().alias("is_attack"), *map(quoted, names)))
+    return (
+        feature_values(classified, names, "is_attack")
+        .withColumn("finite", finite_or_null(F.col("value")))
+        .groupBy("position")
+        .agg(F.array(summary(True), summary(False)).alias("classes"))
+        .select(F.inline("classes"))
+        .where("occurs")
+        .drop("occurs")
     )

@@ -76,6 +76,15 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan with fewer partitions than cores out to all cores, ahead of costly per-row work.
+
+    A large table has partitions enough and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once, in the caller's job group, and wait for them all."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

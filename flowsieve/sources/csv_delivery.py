@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.csv_text import split_fields, without_line_ending
 from flowsieve.functions.names import clean_column_name
 from flowsieve.operators.joins import join_lookup
-from flowsieve.runtime import materialize, small_frame
+from flowsieve.runtime import materialize, small_frame, spread
 from flowsieve.sources.folders import FileEntry, list_files, literal_path
 
 CSV_SUFFIX = ".csv"
@@ -67,7 +67,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 def archived_delivery(files: DataFrame, lines: DataFrame) -> CsvDelivery:
     """A delivery whose files and lines are kept as tables."""
     files = files.select("file_id", "file_path", "header_line")
-    return CsvDelivery(files, _data_lines(lines), files.count())
+    return CsvDelivery(files, spread(_data_lines(lines)), files.count())
 
 
 def is_scanned(entry: FileEntry) -> bool:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from flowsieve.functions.arrays import text_array
 from flowsieve.functions.csv_text import is_filled, must_fit, split_fields, typed_value
 from flowsieve.functions.names import quoted
 from flowsieve.runtime import cached, materialize
@@ -43,7 +44,7 @@ class _TypeGroup:
     def locate(self) -> Column:
         """Each column's place in a header, from 0; -1 if absent. The first of equal names wins."""
         return F.transform(
-            F.lit(self.names),
+            text_array(self.names),
             lambda name: (F.array_position("column_names", name) - 1).cast("int"),
         ).alias(self.positions)
 
@@ -72,7 +73,7 @@ def _leftmost_unfit_column(groups: list[_TypeGroup]) -> Column:
         return F.lit(None).cast("string")
     leftmost = F.array_min(F.concat(*(group.unfit_positions() for group in strict)))
     place = F.array_position(F.concat(*(group.positions for group in strict)), leftmost)
-    names = F.lit([name for group in strict for name in group.names])
+    names = text_array(name for group in strict for name in group.names)
     return F.get(names, (place - 1).cast("int"))
 
 

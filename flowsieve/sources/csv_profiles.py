@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.arrays import text_array
 from flowsieve.functions.csv_text import FIELD_KINDS, field_kind, is_filled, split_fields
 from flowsieve.functions.timestamps import parse_day_first
 from flowsieve.sources.csv_delivery import CsvDelivery
@@ -28,7 +29,7 @@ def schema_drift(delivery: CsvDelivery, table_columns: Sequence[str]) -> DataFra
     )
     name, number = F.col("column_name"), F.col("position") + 1
     fate = (
-        F.when(~name.isin(*table_columns), "unknown")
+        F.when(~F.array_contains(text_array(table_columns), name), "unknown")
         .when(F.array_position("column_names", name) < number, "repeated")
         .otherwise("known")
     )
@@ -41,7 +42,7 @@ def schema_drift(delivery: CsvDelivery, table_columns: Sequence[str]) -> DataFra
             "column_name",
             "fate",
             F.coalesce("filled", F.lit(0)).alias("filled"),
-            F.get(F.lit(list(FIELD_KINDS)), F.coalesce("kind", F.lit(0))).alias("inferred_type"),
+            F.get(text_array(FIELD_KINDS), F.coalesce("kind", F.lit(0))).alias("inferred_type"),
         )
     )
 
