@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flowsieve.plans import loading, storage
@@ -46,6 +47,23 @@ def test_files_load_into_a_database_table(spark, database, tmp_path):
     assert rows(database.read()) == [(1, "old.csv"), (80, "new.csv")]
 
 
+@pytest.mark.parametrize("write", ["append", "replace"])
+def test_a_task_that_commits_twice_doubles_no_row(spark, database, monkeypatch, write):
+    database.replace(spark.range(-2, 0))
+    insert, doubled = DataFrameWriter.jdbc, []
+
+    def insert_some_rows_twice(writer, url, table, mode, properties):
+        insert(writer, url, table, mode, properties)
+        if not doubled:
+            doubled.append(table)
+            insert(spark.range(3).write, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_some_rows_twice)
+    getattr(database, write)(spark.range(20))
+    assert doubled
+    assert rows(database.read()) == rows(spark.range(-2 if write == "append" else 0, 20))
+
+
 def test_credentials_never_appear_in_a_table_s_text(spark):
     # The host, user and password are made up for the test.
     url = postgres_url("db.example", "ids")
