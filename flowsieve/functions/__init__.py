@@ -1 +1 @@
-"""Column expressions. None of them starts a job or leaves the JVM."""
+"""Column expressions. None of them starts a job."""

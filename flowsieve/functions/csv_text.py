@@ -1,30 +1,20 @@
 """Fields and values of raw CSV lines.
 
 Spark's CSV reader binds all files of a scan to one header, cannot tell a short line from a long one
-and rejects ``6.0`` as an integer. Meter exports need all three, so they are read as text lines.
+and rejects ``6.0`` as an integer. Meter exports need all three, so they are read as text lines. The
+fields are read with Arrow, since Spark interprets lambdas over arrays and takes far longer for it.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowsieve.functions.timestamps import parse_day_first
+from flowsieve.kernels import csv_fields
+from flowsieve.kernels.vectors import matrix
 
-# Possessive quantifiers keep the regex engine off the stack on very long fields.
-_FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
-_QUOTED_PART = r'^"((?:[^"]++|"")*+)"?'
-
-_INTEGER = r"^[+-]?\d++\z"
-_NUMBER = r"^[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)\z"
-_DECIMAL_WITH_SHORT_EXPONENT = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
-
-# Field texts that stand for a missing value.
-MISSING_MARKERS = ("", "NaN")
-
-# What a field can hold, each kind including the ones before it.
-FIELD_KINDS = ("empty", "integer", "float", "text")
-
-_TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
+# The arrays in which ``read_columns`` gives values, in the order of their positions.
+VALUE_ARRAYS = {"whole_numbers": T.LongType(), "floats": T.DoubleType(), "texts": T.StringType()}
 
 
 def without_line_ending(line: Column) -> Column:
@@ -33,53 +23,32 @@ def without_line_ending(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line. Lines without quotes take a plain split."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, _QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+    """The unquoted fields of a line."""
 
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw_fields, unquote)).otherwise(
-        F.split(line, ",")
-    )
+    @F.arrow_udf("array<string>")
+    def split(lines: pa.Array) -> pa.Array:
+        return csv_fields.split(lines)
 
+    return split(F.make_valid_utf8(line))
 
-def is_filled(field: Column) -> Column:
-    """Whether a field holds a value; null if the line has no such field."""
-    return ~field.isin(*MISSING_MARKERS)
-
-
-def field_kind(field: Column) -> Column:
-    """The position in ``FIELD_KINDS`` of the narrowest kind that holds the field."""
-    return (
-        F.when(~is_filled(field), 0)
-        .when(field.rlike(_INTEGER) & field.try_cast("bigint").isNotNull(), 1)
-        .when(field.rlike(_NUMBER), 2)
-        .otherwise(3)
-    )
 
+def value_array(data_type: T.DataType) -> str:
+    """Which of the ``VALUE_ARRAYS`` a column of this type is read into."""
+    if isinstance(data_type, T.IntegralType):
+        return "whole_numbers"
+    return "floats" if isinstance(data_type, (T.DoubleType, T.FloatType)) else "texts"
 
-def _whole_number(text: Column, data_type: T.DataType) -> Column:
-    """Read ``6``, ``6.0`` or ``1.5E+04`` without losing a digit; ``6.5`` gives null."""
-    exact = text.try_cast("decimal(38,18)")
-    is_whole = (exact == F.floor(exact)) & (exact.cast("double") == text.try_cast("double"))
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type)).when(
-        text.rlike(_DECIMAL_WITH_SHORT_EXPONENT) & is_whole, exact.try_cast(data_type)
-    )
 
+def read_columns(line: Column, positions: Column, whole_numbers: int, floats: int) -> Column:
+    """A struct of the line's values at ``positions``, which count from 0, in ``VALUE_ARRAYS``.
 
-def typed_value(field: Column, data_type: T.DataType) -> Column:
-    """The field as a value of a column's type; null if it is missing or does not fit."""
-    if isinstance(data_type, T.IntegralType):
-        return _whole_number(F.trim(field), data_type)
-    if isinstance(data_type, T.NumericType):
-        return F.when(F.trim(field).rlike(_NUMBER), field.try_cast(data_type))
-    if isinstance(data_type, _TIME_TYPES):
-        return parse_day_first(field).cast(data_type)
-    return F.when(is_filled(field), field.try_cast(data_type))
+    Values that are missing or are no number of their kind are null. The struct also has the line's
+    ``field_count`` and the ``unfit_position`` of the leftmost of the latter.
+    """
+    arrays = ", ".join(f"{name} array<{kind.simpleString()}>" for name, kind in VALUE_ARRAYS.items())
 
+    @F.arrow_udf(f"{arrays}, field_count int, unfit_position int")
+    def read(lines: pa.Array, places: pa.Array) -> pa.Array:
+        return csv_fields.read_columns(lines, matrix(places), (whole_numbers, floats))
 
-def must_fit(data_type: T.DataType) -> bool:
-    """Whether a value that does not fit this type spoils its line. A bad time is only lost."""
-    return not isinstance(data_type, (T.StringType, *_TIME_TYPES))
+    return read(F.make_valid_utf8(line), positions)

@@ -24,3 +24,8 @@ def random_fraction(key: Column | str, purpose: str, seed: int) -> Column:
 def random_below(limit: Column | int, key: Column | str, purpose: str, seed: int) -> Column:
     """A uniform integer from 0 up to, not including, ``limit``."""
     return F.pmod(random_bits(key, purpose, seed), limit)
+
+
+def fingerprint(*content: Column | str) -> Column:
+    """128 bits that stand for some values, so that copies can be found without shuffling them."""
+    return F.struct(*(F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")))

@@ -1,20 +1,17 @@
-"""The arithmetic that one task of the neighbour search does on its block of points.
-
-This module is sent to the executors with each job, so it imports nothing from the package.
-"""
+"""The arithmetic that one task of the neighbour search does on its block of points."""
 
 import numpy as np
 import pyarrow as pa
 
+from flowsieve.kernels.vectors import matrix
+
 CLUSTERING_PASSES = 5
 # Points compared at a time, which bounds the size of a distance matrix.
 CHUNK_ROWS = 256
 # Squared distances from a matrix product are trusted to this share of the squared lengths.
 ROUNDING_SLACK = 1e-12
 
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+_PAIRS = pa.schema({"row_id": pa.int64(), "neighbour_row_id": pa.int64(), "distance": pa.float64()})
 
 
 def _squared_distances(points: np.ndarray, others: np.ndarray):
@@ -39,7 +36,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def choose_centres(sample: pa.Table, min_rows: int) -> pa.Table:
     """Cluster the sample of one ``cell`` into at most its ``parts``, of ``min_rows`` or more."""
-    points = _matrix(sample.sort_by("draw")["features"])
+    points = matrix(sample.sort_by("draw")["features"])
     centres = points[: sample["parts"][0].as_py()]
     for _ in range(CLUSTERING_PASSES):
         nearest = _nearest(points, centres)
@@ -57,7 +54,7 @@ def enter_parts(visitors: pa.Table, parts: pa.Table, max_parts: int) -> pa.Table
     between the two centres, so the distance to that plane bounds the distance to all its points.
     A null radius asks for the nearest part alone.
     """
-    centres, points = _matrix(parts.sort_by("part")["centre"]), _matrix(visitors["features"])
+    centres, points = matrix(parts.sort_by("part")["centre"]), matrix(visitors["features"])
     gaps = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
     radius = visitors["radius"].to_numpy()[:, None]
     entered = np.empty((len(points), len(centres)), dtype=bool)
@@ -78,7 +75,9 @@ def closest_members(visitors: pa.Table, members: pa.Table, count: int) -> pa.Tab
     A matrix product finds the few members that can qualify. Their distances are then taken from the
     coordinate differences, so copies are at exactly 0. Ties go to the lower id.
     """
-    points, others = _matrix(visitors["features"]), _matrix(members["features"])
+    if not len(members):
+        return _PAIRS.empty_table()
+    points, others = matrix(visitors["features"]), matrix(members["features"])
     ids, other_ids = visitors["row_id"].to_numpy(), members["row_id"].to_numpy()
     limits = np.square(visitors["limit"].to_numpy())[:, None]
     last = min(count, len(others) - 1)
@@ -93,7 +92,7 @@ def closest_members(visitors: pa.Table, members: pa.Table, count: int) -> pa.Tab
         kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
         found.append((ids[chunk][rows[kept]], other_ids[columns[kept]], distances[kept]))
     columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, names=["row_id", "neighbour_row_id", "distance"])
+    return pa.table(columns, schema=_PAIRS)
 
 
 def search_own_block(block: pa.Table, count: int) -> pa.Table:

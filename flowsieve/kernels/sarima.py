@@ -3,8 +3,6 @@
 The likelihood is the exact Gaussian one of the differenced series, with the values before its start
 integrated out (Ljung and Box, Biometrika 66, 1979). Lag polynomials are arrays of coefficients, one
 row per candidate model, so that many candidates are rated at once.
-
-This module is sent to the executors with each job, so it imports nothing from the package.
 """
 
 from dataclasses import dataclass

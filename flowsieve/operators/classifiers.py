@@ -1,27 +1,30 @@
 """Training classifiers on flows and scoring flows with them.
 
-A classifier is any MLlib estimator that learns ``label`` from ``features``. The fitted model is a
-``PipelineModel`` that starts with the feature preparation, so it is saved, loaded and applied to
-raw flows, streaming ones included, as one piece.
+A classifier is this package's ``Forest`` or ``Logistic``, or any MLlib estimator that learns
+``label`` from ``features``. The fitted model is a ``PipelineModel`` that starts with the feature
+preparation, so it is saved, loaded and applied to raw flows as one piece.
 """
 
+import logging
 import math
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.arrays import text_array
 from flowsieve.functions.draws import DEFAULT_SEED
 from flowsieve.functions.labels import attack_type, is_attack
 from flowsieve.operators.features import FeatureSet, feature_table
-from flowsieve.operators.forest import Forest, importances
-from flowsieve.operators.stages import PrepareFeatures
+from flowsieve.operators.forest import ForestModel
+from flowsieve.operators.stages import NO_EXAMPLES, ArrayClassifier, PrepareFeatures
 from flowsieve.runtime import materialize, small_frame
 
+log = logging.getLogger(__name__)
+
 MIN_TRAINING_ROWS_PER_TASK = 10_000
 MAX_TRAINING_ROWS_PER_TASK = 1_000_000
 
@@ -34,54 +37,49 @@ SCREENING_DEPTH = 12
 MAX_LEARNT_TYPES = 256
 
 
-def screening_forest(seed: int = DEFAULT_SEED) -> Forest:
+def screening_forest(seed: int = DEFAULT_SEED) -> RandomForestClassifier:
     """A forest of bounded depth, whose size stays the same however many flows it learns from."""
-    return Forest(SCREENING_TREES, SCREENING_DEPTH, seed)
+    return RandomForestClassifier(numTrees=SCREENING_TREES, maxDepth=SCREENING_DEPTH, seed=seed)
 
 
-def _training_tasks(spark: SparkSession, classifier: Estimator, rows: int) -> int:
+def _training_tasks(spark: SparkSession, rows: int) -> int:
     """As few tasks as keep the cores busy.
 
     Every pass of a fit costs a fixed amount per task, for a forest a histogram of each open node.
     """
-    fits_at_once = classifier.groves if isinstance(classifier, Forest) else 1
-    cores = spark.sparkContext.defaultParallelism / fits_at_once
-    wanted = min(cores, rows / MIN_TRAINING_ROWS_PER_TASK)
+    wanted = min(spark.sparkContext.defaultParallelism, rows / MIN_TRAINING_ROWS_PER_TASK)
     return math.ceil(max(wanted, rows / MAX_TRAINING_ROWS_PER_TASK, 2))
 
 
-def fit(
-    classifier: Estimator,
-    examples: DataFrame,
-    features: FeatureSet,
-    target: str = "is_attack",
-    class_count: int = 2,
-) -> PipelineModel:
-    """Fit a classifier to examples whose ``features`` arrays were made by ``features``.
+def _preparation(features: FeatureSet, as_vector: bool) -> PrepareFeatures:
+    return PrepareFeatures(names=features.names, divisors=features.divisors, asVector=as_vector)
+
 
-    Examples are placed and ordered by their content. MLlib draws bootstraps by position, so this
-    gives a cluster the same model for any layout of the input and after any lost executor.
+def _fit_with_mllib(
+    classifier: Estimator, examples: DataFrame, target: str, class_count: int
+) -> Transformer:
+    """MLlib reads its input several times and draws bootstraps by position, so it gets a copy
+    that stays the same when an executor is lost.
     """
-    rows = examples.count()
-    if rows == 0:
-        raise ValueError("There are no flows to train on")
-    tasks = _training_tasks(examples.sparkSession, classifier, rows)
-    identity = [name for name in ("row_id", "gap") if name in examples.columns]
     classes = {"ml_attr": {"type": "nominal", "num_vals": class_count}}
-    training = (
-        examples.select("features", target, F.xxhash64(*identity).alias("position"))
-        .repartition(tasks, "position")
-        .sortWithinPartitions("position")
-        .select(
+    training = materialize(
+        examples.select(
             array_to_vector(F.col("features")).alias("features"),
             F.col(target).cast("double").alias("label", metadata=classes),
         )
     )
-    model = classifier.fit(materialize(training))
-    stages = model.stages if isinstance(model, PipelineModel) else [model]
-    return PipelineModel(
-        [PrepareFeatures(names=features.names, divisors=features.divisors), *stages]
-    )
+    rows = training.count()
+    if rows == 0:
+        raise ValueError(NO_EXAMPLES)
+    return classifier.fit(training.coalesce(_training_tasks(examples.sparkSession, rows)))
+
+
+def fit(classifier: Estimator, examples: DataFrame, features: FeatureSet) -> PipelineModel:
+    """Fit a classifier to examples whose ``features`` arrays were made by ``features``."""
+    if isinstance(classifier, ArrayClassifier):
+        return PipelineModel([_preparation(features, as_vector=False), classifier.fit(examples)])
+    fitted = _fit_with_mllib(classifier, examples, "is_attack", class_count=2)
+    return PipelineModel([_preparation(features, as_vector=True), fitted])
 
 
 def fit_detector(
@@ -92,16 +90,20 @@ def fit_detector(
     return fit(classifier, feature_table(flows, features), features)
 
 
+def _attack_probability(scored: DataFrame) -> Column:
+    kind = dict(scored.dtypes).get("probability")
+    if kind == "vector":
+        return vector_to_array(F.col("probability"))[1]
+    return F.col("probability") if kind else F.lit(None).cast("double")
+
+
 def score(model: PipelineModel, flows: DataFrame) -> DataFrame:
     """Add a detector's attack ``probability`` (null if it gives none) and its verdict ``flagged``.
 
     Labelled flows also get the true ``is_attack``, which makes them input for ``metrics``.
     """
     scored = model.transform(flows)
-    probability = F.lit(None).cast("double")
-    if "probability" in scored.columns:
-        probability = vector_to_array(F.col("probability"))[1]
-    added = {"probability": probability, "flagged": F.col("prediction") == 1}
+    added = {"probability": _attack_probability(scored), "flagged": F.col("prediction") == 1}
     if "label" in flows.columns:
         added["is_attack"] = is_attack()
     return scored.withColumns(added).drop(*(set(scored.columns) - {*flows.columns, *added}))
@@ -115,8 +117,10 @@ def fit_attack_types(
     It can name the ``MAX_LEARNT_TYPES`` most frequent types, however rare those are.
     """
     counts = attacks.groupBy(attack_type().alias("attack_type")).count()
-    frequent = counts.orderBy(F.desc("count"), "attack_type").take(MAX_LEARNT_TYPES)
-    types = [name for name, _ in frequent]
+    frequent = counts.orderBy(F.desc("count"), "attack_type").take(MAX_LEARNT_TYPES + 1)
+    types = [name for name, _ in frequent[:MAX_LEARNT_TYPES]]
+    if len(frequent) > len(types):
+        log.warning("Only the %d most frequent attack types can be predicted", len(types))
     if not types:
         raise ValueError("There are no attacks to train on")
     features = FeatureSet.of(attacks)
@@ -125,20 +129,22 @@ def fit_attack_types(
         (F.array_position(text_array(types), attack_type()) - 1).alias("type_index"),
         features.values().alias("features"),
     ).where(F.col("type_index") >= 0)
-    classifier = classifier or RandomForestClassifier(
-        numTrees=SCREENING_TREES, maxDepth=SCREENING_DEPTH, seed=seed
-    )
-    model = fit(classifier, examples, features, "type_index", max(len(types), 2))
+    classifier = classifier or screening_forest(seed)
+    fitted = _fit_with_mllib(classifier, examples, "type_index", max(len(types), 2))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-    return PipelineModel([*model.stages, naming])
+    return PipelineModel([_preparation(features, as_vector=True), fitted, naming])
 
 
 def top_features(
     spark: SparkSession, model: PipelineModel, places: int = TOP_FEATURES
 ) -> DataFrame | None:
-    """The features that a forest relies on most; None for another kind of model."""
-    shares = importances(model)
-    if shares is None:
+    """The features that a model of trees relies on most; None for another kind of model."""
+    fitted = model.stages[-1]
+    if isinstance(fitted, ForestModel):
+        shares = fitted.importances()
+    elif hasattr(fitted, "featureImportances"):
+        shares = fitted.featureImportances.toArray()
+    else:
         return None
     ranked = sorted(zip(-shares, model.stages[0].features.names))[:places]
     rows = [(place, name, abs(share)) for place, (share, name) in enumerate(ranked, start=1)]

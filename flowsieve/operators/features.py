@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowsieve.functions.arrays import computed_array, text_array
+from flowsieve.functions.arrays import in_small_methods, text_array
 from flowsieve.functions.labels import CLASSES, is_attack
 from flowsieve.functions.names import quoted
 from flowsieve.functions.numbers import finite_or_null, is_finite, population_deviation
@@ -68,10 +68,11 @@ class FeatureSet:
     def values(self) -> Column:
         """A flow's features as an array, with 0 for null, NaN and infinities."""
         values = (f"double({quoted(name)})" for name in self.names)
-        return computed_array(
+        scaled = ", ".join(
             f"if(abs({value}) < double('Infinity'), {value} / {divisor!r}D, 0D)"
             for value, divisor in zip(values, self.divisors)
         )
+        return in_small_methods(F.expr(f"array({scaled})"))
 
     def scaled_to(
         self, flows: DataFrame, categorical: Collection[str] = CATEGORICAL_COLUMNS

@@ -11,18 +11,15 @@ from dataclasses import dataclass
 from statistics import NormalDist
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.timestamps import period_length
-from flowsieve.operators import sarima
-from flowsieve.operators.sarima import Sarima
+from flowsieve.kernels import sarima
+from flowsieve.kernels.sarima import Sarima
 from flowsieve.operators.series import MIN_FORECAST_PERIODS
 from flowsieve.runtime import task_count
 
-cloudpickle.register_pickle_by_value(sarima)
-
 HOURS_PER_DAY = 24
 
 

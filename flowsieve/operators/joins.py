@@ -1,31 +1,94 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from flowsieve.functions.draws import DEFAULT_SEED, random_below
+from flowsieve.runtime import materialize, task_count
 
 MAX_BROADCAST_ROWS = 20_000
+MAX_BROADCAST_KEYS = 1_000_000
 SALTS = 256
 
 
+def each_below(limit: Column | int) -> Column:
+    """Generator: repeats a row for each bigint from 0 up to, not including, a positive limit."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(limit) - 1))
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, lookup_rows: int, spread_by: Column | str
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    lookup_rows: int,
+    spread_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join with a table of at most ``lookup_rows`` short rows, one per key.
+    """Inner or left join with a table of at most ``lookup_rows`` short rows, one per key.
 
     A small lookup is broadcast, so ``rows`` is not shuffled. A larger one is repeated once per
     salt, and the rows of each key are spread over the salts by the value of ``spread_by``.
     """
     if lookup_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), key)
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), SALTS))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [key, "salt"]).drop("salt")
+        return rows.join(F.broadcast(lookup), key, how)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    repeated = lookup.withColumn("salt", each_below(SALTS))
+    return salted.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
+
+
+def in_lanes(
+    visitors: DataFrame, hosts: DataFrame, key: str, identity: str, lane_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Salt each key with as many values of ``lane`` as its visitors fill, and repeat its hosts in
+    each. The column ``identity`` tells the visitors of a key apart.
+    """
+    lanes = F.ceil(F.count("*") / lane_rows).alias("lanes")
+    crowded = materialize(visitors.groupBy(key).agg(lanes).where(F.col("lanes") > 1))
+    crowded_keys, lanes = crowded.count(), F.coalesce("lanes", F.lit(1))
+    visitors = join_lookup(visitors, crowded, key, crowded_keys, identity, "left")
+    hosts = join_lookup(hosts, crowded, key, crowded_keys, F.struct("*"), "left")
+    lane = random_below(lanes, identity, "lane", DEFAULT_SEED)
+    return (
+        visitors.withColumn("lane", lane).drop("lanes"),
+        hosts.withColumn("lane", each_below(lanes)).drop("lanes"),
+    )
+
+
+def meet(
+    visitors: DataFrame,
+    hosts: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Run ``work`` on the visitors of each key that has any, and on the hosts of that key."""
+    nothing = to_arrow_schema(schema).empty_table()
+    tasks = task_count(visitors.sparkSession)
+
+    def work_if_visited(left: pa.Table, right: pa.Table) -> pa.Table:
+        return work(left, right) if len(left) else nothing
+
+    return (
+        visitors.repartition(tasks, *keys)
+        .groupBy(*keys)
+        .cogroup(hosts.repartition(tasks, *keys).groupBy(*keys))
+        .applyInArrow(work_if_visited, schema)
+    )
 
 
-def within_key_range(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The part of a large table that can match ``wanted``, as a filter that reaches the scan.
+def rows_that_may_match(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table before it is joined to a batch by a numeric key.
 
-    Keys that rise with time let Parquet skip everything but the recent row groups.
+    The batch's range of keys reaches the scan, so keys that rise with time let Parquet skip all but
+    the recent row groups. The keys of a batch that is small enough also spare the rest a shuffle.
     """
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    lowest, highest, rows = batch.agg(F.min(key), F.max(key), F.count("*")).first()
+    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if rows > MAX_BROADCAST_KEYS:
+        return in_range
+    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")

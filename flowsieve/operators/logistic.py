@@ -7,22 +7,32 @@ passes reach the optimum. Each pass is one Spark aggregate.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.arrays import number_array
-from flowsieve.operators.stages import StoredStage, stage_param, with_verdict
-from flowsieve.runtime import cached
+from flowsieve.kernels import log_loss
+from flowsieve.operators.stages import (
+    NO_EXAMPLES,
+    ArrayClassifier,
+    StoredStage,
+    stage_param,
+    with_verdict,
+)
+from flowsieve.runtime import materialize
 
 MAX_ITERATIONS = 200
 # Fitting ends when a further step promises less than this share of the objective.
 TOLERANCE = 1e-6
+# Outliers make a full Newton step overshoot, so each pass tries several lengths. It works out one
+# Hessian only, for the lengths around 1.
+STEP_LENGTHS = np.array([2.0, 1.4, 1.0, 0.6, 0.3, 0.1])
+_AROUND_ONE = slice(1, 4)
 
 
 class LogisticModel(StoredStage):
@@ -33,58 +43,69 @@ class LogisticModel(StoredStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         coefficients = number_array(self.getOrDefault("coefficients"))
-        terms = F.zip_with(vector_to_array(F.col("features")), coefficients, lambda x, w: x * w)
+        terms = F.zip_with("features", coefficients, lambda x, w: x * w)
         log_odds = F.aggregate(terms, F.lit(self.getOrDefault("intercept")), lambda a, b: a + b)
         return with_verdict(dataset, 1 / (1 + F.exp(-log_odds)))
 
 
-def _loss_and_derivatives(examples: DataFrame, weights: np.ndarray):
-    """The summed log loss at ``weights`` (intercept last), its gradient and its Hessian."""
-    size = len(weights)
+def _in_blocks(examples: DataFrame) -> DataFrame:
+    """One row per batch of examples, which later passes read without converting any value."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            width = len(batch["features"][0])
+            yield pa.record_batch({"width": [width], "block": [log_loss.packed(batch)]})
+
+    columns = "width bigint, block binary"
+    return materialize(examples.select("features", "is_attack").mapInArrow(pack, columns))
+
+
+def _losses_and_derivatives(blocks: DataFrame, trials: np.ndarray):
+    """The summed log loss and its gradient at each trial (intercept last), and their Hessian."""
+    count, size = trials.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size**2)
+        sums = np.zeros(count + trials.size + size**2)
         for batch in batches:
-            features = batch["features"].flatten().to_numpy().reshape(len(batch), size - 1)
-            design, target = np.c_[features, np.ones(len(batch))], batch["label"].to_numpy()
-            log_odds = design @ weights
-            probability = (1 + np.tanh(log_odds / 2)) / 2
-            loss = np.sum(np.logaddexp(0, log_odds) - target * log_odds)
-            hessian = (design.T * (probability * (1 - probability))) @ design
-            sums += np.r_[loss, (probability - target) @ design, hessian.ravel()]
+            for block in batch["block"]:
+                sums += log_loss.sums(block.as_buffer(), trials, _AROUND_ONE)
         yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
 
     totals = (
-        examples.mapInArrow(add_up, "position bigint, value double")
+        blocks.mapInArrow(add_up, "position bigint, value double")
         .groupBy("position")
         .agg(F.sum("value").alias("value"))
     )
     sums = totals.toArrow().sort_by("position")["value"].to_numpy()
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
+    losses, gradients, hessian = np.split(sums, [count, count + trials.size])
+    return losses, gradients.reshape(count, size), hessian.reshape(size, size)
 
 
-class Logistic(Estimator):
+@dataclass
+class Logistic(ArrayClassifier):
     """Minimises the summed log loss plus ``|coefficients|^2 / (2 c)``; the intercept is free."""
 
-    def __init__(self, c: float = 1.0, max_iterations: int = MAX_ITERATIONS) -> None:
-        super().__init__()
-        self.c, self.max_iterations = c, max_iterations
+    c: float = 1.0
+    max_iterations: int = MAX_ITERATIONS
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        as_arrays = dataset.select(vector_to_array(F.col("features")).alias("features"), "label")
-        with cached(as_arrays) as examples:
-            (width,) = examples.select(F.size("features")).first()
-            penalty = np.r_[np.full(width, 1 / self.c), 0]
-            best, lowest, step = np.zeros(width + 1), math.inf, np.zeros(width + 1)
-            for _ in range(self.max_iterations):
-                trial = best - step
-                loss, gradient, hessian = _loss_and_derivatives(examples, trial)
-                objective = loss + penalty @ trial**2 / 2
-                if not objective <= lowest:
-                    step = step / 2
-                    continue
-                best, lowest, gradient = trial, objective, gradient + penalty * trial
-                step = np.linalg.solve(hessian + np.diag(penalty), gradient)
-                if gradient @ step / 2 <= TOLERANCE * max(objective, 1):
-                    break
+        blocks = _in_blocks(dataset)
+        any_block = blocks.select("width").first()
+        if any_block is None:
+            raise ValueError(NO_EXAMPLES)
+        penalty = np.r_[np.full(any_block.width, 1 / self.c), 0]
+        best, lowest, step = np.zeros_like(penalty), math.inf, np.zeros_like(penalty)
+        for _ in range(self.max_iterations):
+            trials = best - STEP_LENGTHS[:, None] * step
+            losses, gradients, hessian = _losses_and_derivatives(blocks, trials)
+            objectives = losses + trials**2 @ penalty / 2
+            chosen = objectives.argmin()
+            if not objectives[chosen] <= lowest:
+                step = step * STEP_LENGTHS.min() / STEP_LENGTHS.max()
+                continue
+            best, lowest = trials[chosen], objectives[chosen]
+            gradient = gradients[chosen] + penalty * best
+            step = np.linalg.solve(hessian + np.diag(penalty), gradient)
+            if gradient @ step / 2 <= TOLERANCE * max(lowest, 1):
+                break
         return LogisticModel(coefficients=best[:-1], intercept=best[-1])

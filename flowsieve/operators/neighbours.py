@@ -10,24 +10,20 @@ MapReduce", VLDB 2012.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowsieve.functions.draws import DEFAULT_SEED, random_below, random_fraction
-from flowsieve.operators import geometry
-from flowsieve.operators.joins import join_lookup
+from flowsieve.functions.draws import DEFAULT_SEED, fingerprint, random_below, random_fraction
+from flowsieve.kernels import geometry
+from flowsieve.operators.joins import each_below, in_lanes, join_lookup, meet
 from flowsieve.operators.ranking import top_per_group
 from flowsieve.runtime import materialize, small_frame, task_count
 
-cloudpickle.register_pickle_by_value(geometry)
-
 NEIGHBOURS = 5
 
 # The share of a point's limit within which other cells are visited. In many dimensions little of a
@@ -60,53 +56,11 @@ class _Level:
     cells: int
 
 
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-
-
 def _with_cell_rows(points: DataFrame, cells: int) -> DataFrame:
     cell_rows = points.groupBy("cell").agg(F.count("*").alias("cell_rows"))
     return join_lookup(points, cell_rows, "cell", cells, spread_by="row_id")
 
 
-def _in_lanes(
-    visitors: DataFrame, hosts: DataFrame, cells: int, sizes: CellSizes
-) -> tuple[DataFrame, DataFrame]:
-    """Salt each cell with as many lanes as its visitors fill, and repeat its hosts in each."""
-    lanes = visitors.groupBy("cell").agg(
-        F.ceil(F.count("*") / sizes.visitors_per_lane).alias("lanes")
-    )
-    visitors = join_lookup(visitors, lanes, "cell", cells, spread_by="row_id")
-    hosts = join_lookup(hosts, lanes, "cell", cells, spread_by=F.struct("*"))
-    lane = random_below(F.col("lanes"), "row_id", "lane", DEFAULT_SEED)
-    return (
-        visitors.withColumn("lane", lane).drop("lanes"),
-        hosts.withColumn("lane", _each_below("lanes")).drop("lanes"),
-    )
-
-
-def _meet(
-    visitors: DataFrame,
-    hosts: DataFrame,
-    keys: list[str],
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-) -> DataFrame:
-    """Run ``work`` on the visitors and the hosts of each key that has both."""
-    nothing = to_arrow_schema(schema).empty_table()
-    tasks = task_count(visitors.sparkSession)
-
-    def work_if_both(left: pa.Table, right: pa.Table) -> pa.Table:
-        return work(left, right) if len(left) and len(right) else nothing
-
-    return (
-        visitors.repartition(tasks, *keys)
-        .groupBy(*keys)
-        .cogroup(hosts.repartition(tasks, *keys).groupBy(*keys))
-        .applyInArrow(work_if_both, schema)
-    )
-
-
 def _descend(points: DataFrame, level: _Level, sizes: CellSizes) -> DataFrame:
     """Move points from their ``cell`` into those of its parts that their ``radius`` reaches."""
     max_parts = sizes.max_parts
@@ -123,8 +77,8 @@ def _descend(points: DataFrame, level: _Level, sizes: CellSizes) -> DataFrame:
     def enter_lane(lane: pa.Table, parts: pa.Table) -> pa.Table:
         return geometry.enter_parts(lane.drop_columns("lane"), parts, max_parts)
 
-    visitors, hosts = _in_lanes(points, level.centres, level.parent_cells, sizes)
-    return _meet(visitors, hosts, ["cell", "lane"], enter_lane, points.schema)
+    visitors, hosts = in_lanes(points, level.centres, "cell", "row_id", sizes.visitors_per_lane)
+    return meet(visitors, hosts, ["cell", "lane"], enter_lane, points.schema)
 
 
 def _divide(
@@ -193,14 +147,14 @@ def _search(points: DataFrame, rows: int, count: int, reach: float, sizes: CellS
     visitors = materialize(_descend(visitors, levels[-1], sizes).where(has_unseen_block))
 
     hosts = at_home.select("cell", "block", "row_id", "features")
-    visitors, hosts = _in_lanes(visitors, hosts, cells, sizes)
+    visitors, hosts = in_lanes(visitors, hosts, "cell", "row_id", sizes.visitors_per_lane)
     visitors = (
         join_lookup(visitors, at_home.select("cell", "blocks").distinct(), "cell", cells, "row_id")
-        .withColumn("block", _each_below("blocks"))
+        .withColumn("block", each_below(F.col("blocks")))
         .where((F.col("cell") != F.col("home.cell")) | (F.col("block") != F.col("home.block")))
         .select("cell", "block", "lane", "row_id", "features", "limit")
     )
-    abroad = _meet(
+    abroad = meet(
         visitors,
         hosts,
         ["cell", "block", "lane"],
@@ -225,8 +179,7 @@ def nearest_neighbours(
     Only ``count + 1`` copies of any point enter the search. That is enough for every other point,
     and the further copies have their neighbours among those, at distance 0.
     """
-    fingerprint = F.struct(*(F.xxhash64(F.lit(half), "features") for half in ("high", "low")))
-    points = points.select("row_id", "features", fingerprint.alias("fingerprint"))
+    points = points.select("row_id", "features", fingerprint("features").alias("fingerprint"))
     searched = materialize(top_per_group(points, ["fingerprint"], ["row_id"], count + 1))
     rows = searched.count()
     if rows < 2:

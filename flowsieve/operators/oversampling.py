@@ -56,24 +56,25 @@ def synthetic_examples(
 
     ids = minority.points.select("row_id")
     numbers = lottery(ids, F.lit(True), "base order", seed).numbered(ids, "number")
-    # A neighbour at distance 0 equals its base. Looking up the base instead keeps the first few
-    # of a great many copies from becoming hot keys.
-    far_end = F.when(F.col("distance") > 0, F.col("neighbour_row_id")).otherwise(F.col("row_id"))
-    segments = (
-        nearest_neighbours(minority.points, neighbours, reach)
-        .withColumn("far_end", far_end)
-        .join(minority.points.toDF("far_end", "neighbour"), "far_end")
-        .join(minority.points.toDF("row_id", "base"), "row_id")
-        .join(numbers, "row_id")
-    )
     places = min(neighbours, minority.rows - 1)
     draws = spark.range(minority.shortfall).select(
         (random_below(minority.rows, "id", "base", seed) + 1).alias("number"),
         (random_below(places, "id", "neighbour", seed) + 1).cast("int").alias("place"),
         random_fraction("id", "gap", seed).alias("gap"),
     )
+    # A neighbour at distance 0 equals its base. Looking up the base instead keeps the first few
+    # of a great many copies from becoming hot keys.
+    far_end = F.when(F.col("distance") > 0, F.col("neighbour_row_id")).otherwise(F.col("row_id"))
+    segments = nearest_neighbours(minority.points, neighbours, reach).join(numbers, "row_id")
+    # Spark takes an array for one number when it estimates sizes, and would broadcast too much.
+    points = minority.points.hint("merge")
+    drawn = (
+        draws.join(segments.withColumn("far_end", far_end), ["number", "place"])
+        .join(points.toDF("far_end", "neighbour"), "far_end")
+        .join(points.toDF("row_id", "base"), "row_id")
+    )
     between = F.zip_with("base", "neighbour", lambda near, far: near + F.col("gap") * (far - near))
-    return draws.join(segments, ["number", "place"]).select(
+    return drawn.select(
         F.lit(minority.is_attack).alias("is_attack"),
         F.col("row_id").alias("base_row_id"),
         "neighbour_row_id",

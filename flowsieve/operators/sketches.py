@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import CLASSES, attack_type, is_attack
 from flowsieve.functions.names import quoted
-from flowsieve.functions.numbers import finite_or_null
 from flowsieve.operators.cleaning import dated, present_columns
-from flowsieve.operators.features import FeatureSet, feature_name, feature_values
+from flowsieve.operators.features import FeatureSet, feature_name
 from flowsieve.operators.ranking import TOP_PLACES, top_per_group
 from flowsieve.operators.summaries import PORT_COLUMNS, column_values
-from flowsieve.runtime import small_frame, spread
+from flowsieve.runtime import small_frame
 
 # Counters per frequent-items sketch. This many keep a count's error below 1 in 2,000 of the flows.
 TRACKED_PORTS = 4_000
@@ -22,11 +21,15 @@ MERGE_GROUPS = 256
 # 2**14 registers give distinct counts a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# Ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# A quantile sketch of this size gets 99% of ranks right to within 1 in 2,700.
+KLL_SIZE = 8_000
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+
+
 def _some_values(flows: DataFrame, column: str, count: int) -> list[str]:
     """Any ``count`` distinct values of a column. Its first rows nearly always hold enough."""
     values = flows.select(F.col(quoted(column)).cast("string")).dropna()
@@ -46,7 +49,7 @@ def approx_top_ports(flows: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     ports = column_values(flows, columns).toDF("port_column", "port").dropna()
     tracked = max(TRACKED_PORTS, places)
     lists = (
-        ports.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        _in_merge_groups(ports)
         .groupBy("port_column", "merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(port, {tracked})").alias("sketch"))
         .groupBy("port_column")
@@ -93,31 +96,28 @@ def approx_attack_sources(flows: DataFrame) -> DataFrame:
 def approx_feature_quantiles(
     flows: DataFrame, quantiles: Mapping[str, float] = QUANTILES, id_like: Collection[str] = ()
 ) -> DataFrame:
-    """Per class and feature: the number of finite values and their approximate quantiles.
-
-    Both classes' sketches share a group. With a group per class and feature, Spark would give up
-    hashing at 128 groups and sort every value.
-    """
+    """Per class and feature: the number of finite values and their approximate quantiles."""
     names = FeatureSet.of(flows, id_like).names
-
-    def summary(of_attacks: bool) -> Column:
-        value = F.when(F.col("is_attack") == of_attacks, F.col("finite"))
-        points = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
-        return F.struct(
-            CLASSES.name(F.lit(of_attacks)).alias("label"),
+    values = (f"double({quoted(name)})" for name in names)
+    sketches = ", ".join(
+        f"kll_sketch_agg_double(if(abs({value}) < double('Infinity'), {value}, null), {KLL_SIZE})"
+        for value in values
+    )
+    count = F.kll_sketch_get_n_double("sketch")
+    levels = F.lit(list(quantiles.values()))
+    points = F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", levels))
+    return (
+        _in_merge_groups(flows)
+        .groupBy(CLASSES.of_label().alias("label"), "merge_group")
+        .agg(F.expr(f"array({sketches})").alias("sketches"))
+        .select("label", F.posexplode("sketches").alias("position", "sketch"))
+        .groupBy("label", "position")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {KLL_SIZE})").alias("sketch"))
+        .withColumn("points", points)
+        .select(
+            "label",
             feature_name(names, "position").alias("feature"),
-            F.count(value).alias("finite_count"),
-            *(F.get(points, index).alias(name) for index, name in enumerate(quantiles)),
-            F.some(F.col("is_attack") == of_attacks).alias("occurs"),
+            count.alias("finite_count"),
+            *(F.get("points", index).alias(name) for index, name in enumerate(quantiles)),
         )
-
-    classified = spread(flows.select(is_attack().alias("is_attack"), *map(quoted, names)))
-    return (
-        feature_values(classified, names, "is_attack")
-        .withColumn("finite", finite_or_null(F.col("value")))
-        .groupBy("position")
-        .agg(F.array(summary(True), summary(False)).alias("classes"))
-        .select(F.inline("classes"))
-        .where("occurs")
-        .drop("occurs")
     )

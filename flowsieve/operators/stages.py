@@ -1,6 +1,6 @@
 """What this package's MLlib pipeline stages have in common."""
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowsieve.operators.features import FeatureSet
 
 ALERT_THRESHOLD = 0.5
+NO_EXAMPLES = "There are no flows to train on"
 
 
 def stage_param(name: str, doc: str, converter) -> Param:
@@ -25,26 +26,31 @@ class StoredStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**params)
 
 
+class ArrayClassifier(Estimator):
+    """A dataclass of settings that learns from a ``feature_table`` as it is, without vectors."""
+
+    def __post_init__(self) -> None:
+        super().__init__()
+
+
 def with_verdict(frame: DataFrame, attack_probability: Column) -> DataFrame:
-    """Add the ``probability`` vector and the ``prediction`` that MLlib's classifiers give."""
-    probability = F.col("probability")
-    return frame.withColumn("probability", attack_probability).withColumns(
-        {
-            "prediction": (probability > ALERT_THRESHOLD).cast("double"),
-            "probability": array_to_vector(F.array(1 - probability, probability)),
-        }
-    )
+    """Add the ``probability`` of an attack and the 0/1 ``prediction`` that follows from it."""
+    prediction = (F.col("probability") > ALERT_THRESHOLD).cast("double")
+    return frame.withColumn("probability", attack_probability).withColumn("prediction", prediction)
 
 
 class PrepareFeatures(StoredStage):
-    """Fills and scales a flow's columns into its ``features`` vector, as in training."""
+    """Fills and scales a flow's columns into its ``features``, as in training."""
 
     names = stage_param("names", "the feature columns, in order", TypeConverters.toListString)
     divisors = stage_param("divisors", "what each is divided by", TypeConverters.toListFloat)
+    asVector = stage_param("asVector", "whether MLlib reads them next", TypeConverters.toBoolean)
 
     @property
     def features(self) -> FeatureSet:
         return FeatureSet(tuple(self.getOrDefault("names")), tuple(self.getOrDefault("divisors")))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", array_to_vector(self.features.values()))
+        values = self.features.values()
+        as_vector = self.getOrDefault("asVector")
+        return dataset.withColumn("features", array_to_vector(values) if as_vector else values)

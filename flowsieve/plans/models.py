@@ -97,7 +97,7 @@ def logistic_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow's score from a logistic regression on a scaled and rebalanced 80% of the flows."""
     split = stratified_split(network_flows(spark, data_dir))
     scaling = fit_scaling(training_rows(split))
-    balanced = materialize(balance(feature_table(training_rows(split), scaling)))
+    balanced = balance(feature_table(training_rows(split), scaling))
     return _verdicts(classifiers.fit(Logistic(), balanced, scaling), split)
 
 

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.arrays import text_array
 from flowsieve.functions.csv_text import split_fields, without_line_ending
 from flowsieve.functions.names import clean_column_name
 from flowsieve.operators.joins import join_lookup
-from flowsieve.runtime import materialize, small_frame, spread
-from flowsieve.sources.folders import FileEntry, list_files, literal_path
+from flowsieve.runtime import materialize, new_folder, small_frame, spread
+from flowsieve.sources.folders import FileEntry, copy_file, list_files, literal_path
 
 CSV_SUFFIX = ".csv"
 BYTE_ORDER_MARK = "\ufeff"
@@ -36,9 +37,23 @@ class CsvDelivery:
         wanted = is_csv_file(F.col("file_path")) & F.col("header_line").isNotNull()
         return self.files.where(wanted).select("file_id", "file_path", names.alias("column_names"))
 
-    def attach(self, per_file: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    def lines_with_layout(self, columns: Sequence[str]) -> DataFrame:
+        """The lines of the files to load, with their header's ``width`` and the ``positions`` of
+        some columns in it, from 0. An absent column has -1, and the first of equal names wins.
+        """
+        positions = F.transform(
+            text_array(columns), lambda name: F.array_position("column_names", name) - 1
+        )
+        layouts = self.headers().select(
+            "file_id",
+            "file_path",
+            F.size("column_names").alias("width"),
+            positions.cast("array<int>").alias("positions"),
+        )
+        return self.attach(layouts, self.lines)
+
+    def attach(self, per_file: DataFrame, rows: DataFrame) -> DataFrame:
         """Join one short row per file to the lines, or to ``rows`` derived from them."""
-        rows = self.lines if rows is None else rows
         return join_lookup(rows, per_file, "file_id", self.file_count, spread_by=F.struct("*"))
 
 
@@ -75,11 +90,20 @@ def is_scanned(entry: FileEntry) -> bool:
     return entry.size > 0 and not entry.name.startswith(("_", ".")) and ":" not in entry.name
 
 
-def _text_lines(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> DataFrame:
-    paths = [literal_path(f"{folder}/{entry.name}") for entry in entries if is_scanned(entry)]
+def _scannable_paths(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> list[str]:
+    """Where to read each file. One whose name Spark cannot open is copied to the shared folder."""
+    paths = []
+    for entry in entries:
+        paths.append(f"{folder}/{entry.name}")
+        if entry.size > 0 and not is_scanned(entry):
+            paths[-1] = copy_file(spark, paths[-1], new_folder(spark, "renamed"))
+    return paths
+
+
+def _text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return small_frame(spark, [], "file_id string, line_text string, first_split boolean")
-    return spark.read.text(paths, lineSep="\n").select(
+    return spark.read.text([*map(literal_path, paths)], lineSep="\n").select(
         scanned_file_name().alias("file_id"),
         F.col("value").alias("line_text"),
         (F.col("_metadata.file_block_start") == 0).alias("first_split"),
@@ -87,18 +111,17 @@ def _text_lines(spark: SparkSession, folder: str, entries: Sequence[FileEntry])
 
 
 def read_delivery(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> CsvDelivery:
-    """The listed files of a folder, read as splittable text in one scan for all layouts.
-
-    A file that Spark cannot open by its name appears without a header, and so is reported.
-    """
-    text, names = _text_lines(spark, folder, entries), [entry.name for entry in entries]
+    """The listed files of a folder, read as splittable text in one scan for all layouts."""
+    located = dict(zip(_scannable_paths(spark, folder, entries), entries))
+    text = _text_lines(spark, [path for path, entry in located.items() if entry.size > 0])
+    names = [(path.rpartition("/")[2], entry.name) for path, entry in located.items()]
     first_lines = (
         text.where("first_split")
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_id")
         .agg(F.min_by("line_text", "position").alias("header_line"))
     )
-    listed = small_frame(spark, list(zip(names, names)), "file_id string, file_path string")
+    listed = small_frame(spark, names, "file_id string, file_path string")
     files = materialize(listed.join(first_lines, "file_id", "left"))
 
     # A header that is repeated among the data is a data line, so exactly one copy is taken out.

@@ -5,17 +5,18 @@ that layout to the lines, so one plan parses any number of layouts.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import types as T
 
 from flowsieve.functions.arrays import text_array
-from flowsieve.functions.csv_text import is_filled, must_fit, split_fields, typed_value
-from flowsieve.functions.names import quoted
+from flowsieve.functions.csv_text import VALUE_ARRAYS, read_columns, value_array
+from flowsieve.functions.timestamps import parse_day_first
 from flowsieve.runtime import cached, materialize
 from flowsieve.sources.csv_delivery import CsvDelivery, is_csv_file
 
@@ -24,103 +25,90 @@ log = logging.getLogger(__name__)
 SOURCE_COLUMN = "source_file"
 MAX_LOGGED_FAILURES = 100
 
+# A value that is no time is only lost. One that does not fit any other type spoils its line.
+_TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
+
 
 @dataclass(frozen=True)
-class _TypeGroup:
-    """The table's columns of one type. They are parsed as one array, which keeps the plan small."""
+class _Slot:
+    """A table column, and where a parsed line holds its value."""
 
+    name: str
+    data_type: T.DataType
+    array: str
     index: int
-    data_type: DataType
-    names: list[str]
-
-    @property
-    def positions(self) -> str:
-        return f"positions_{self.index}"
 
     @property
-    def values(self) -> str:
-        return f"values_{self.index}"
-
-    def locate(self) -> Column:
-        """Each column's place in a header, from 0; -1 if absent. The first of equal names wins."""
-        return F.transform(
-            text_array(self.names),
-            lambda name: (F.array_position("column_names", name) - 1).cast("int"),
-        ).alias(self.positions)
+    def is_narrowed(self) -> bool:
+        """Whether a value can be read and still not fit, as with a 32-bit or a decimal column."""
+        is_time = isinstance(self.data_type, _TIME_TYPES)
+        return not is_time and self.data_type != VALUE_ARRAYS[self.array]
 
-    def parse(self) -> Column:
-        fields = F.transform(self.positions, lambda position: F.get("fields", position))
-        return F.transform(fields, lambda field: typed_value(field, self.data_type))
+    def as_read(self) -> Column:
+        return F.expr(f"{self.array}[{self.index}]")
 
-    def unfit_positions(self) -> Column:
-        def if_unfit(position: Column, value: Column) -> Column:
-            return F.when(value.isNull() & is_filled(F.get("fields", position)), position)
+    def value(self) -> Column:
+        if isinstance(self.data_type, _TIME_TYPES):
+            return parse_day_first(self.as_read()).cast(self.data_type)
+        return self.as_read().try_cast(self.data_type) if self.is_narrowed else self.as_read()
 
-        return F.zip_with(self.positions, self.values, if_unfit)
 
+def _slots(schema: T.StructType) -> list[_Slot]:
+    columns = [column for column in schema if column.name != SOURCE_COLUMN]
+    return [
+        _Slot(column.name, column.dataType, array, index)
+        for array in VALUE_ARRAYS
+        for index, column in enumerate(c for c in columns if value_array(c.dataType) == array)
+    ]
 
-def _type_groups(schema: StructType) -> list[_TypeGroup]:
-    names_by_type: dict[DataType, list[str]] = {}
-    for column in schema:
-        if column.name != SOURCE_COLUMN:
-            names_by_type.setdefault(column.dataType, []).append(column.name)
-    return [_TypeGroup(index, *group) for index, group in enumerate(names_by_type.items())]
 
+def _leftmost_unfit_column(slots: list[_Slot]) -> Column:
+    too_wide = [
+        F.when(slot.as_read().isNotNull() & slot.value().isNull(), F.get("positions", place))
+        for place, slot in enumerate(slots)
+        if slot.is_narrowed
+    ]
+    place = F.array_position("positions", F.array_min(F.array("unfit_position", *too_wide)))
+    return F.get(text_array(slot.name for slot in slots), (place - 1).cast("int"))
 
-def _leftmost_unfit_column(groups: list[_TypeGroup]) -> Column:
-    strict = [group for group in groups if must_fit(group.data_type)]
-    if not strict:
-        return F.lit(None).cast("string")
-    leftmost = F.array_min(F.concat(*(group.unfit_positions() for group in strict)))
-    place = F.array_position(F.concat(*(group.positions for group in strict)), leftmost)
-    names = text_array(name for group in strict for name in group.names)
-    return F.get(names, (place - 1).cast("int"))
 
-
-def parse_lines(delivery: CsvDelivery, schema: StructType) -> DataFrame:
+def parse_lines(delivery: CsvDelivery, schema: T.StructType) -> DataFrame:
     """Parse and judge every data line of the files to load; ``table_rows`` unpacks the values.
 
     ``outcome`` is ``surplus_fields`` for a line longer than its header, else ``bad_number`` if a
     value does not fit its column (the leftmost is the ``bad_column``), else ``loaded``. Short lines
     and unreadable times only give nulls. Lines that are not loaded keep their ``line_text``.
     """
-    groups = _type_groups(schema)
-    layouts = delivery.headers().select(
-        "file_id",
-        "file_path",
-        F.size("column_names").alias("width"),
-        *(group.locate() for group in groups),
-    )
-    has_surplus = F.size("fields") > F.col("width")
+    slots = _slots(schema)
+    sizes = Counter(slot.array for slot in slots)
+    line_text = F.col("line_text")
+    values = read_columns(line_text, F.col("positions"), sizes["whole_numbers"], sizes["floats"])
+    has_surplus = F.col("field_count") > F.col("width")
     outcome = (
         F.when(has_surplus, "surplus_fields")
         .when(F.isnotnull("bad_column"), "bad_number")
         .otherwise("loaded")
     )
     return (
-        delivery.attach(layouts)
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns({group.values: group.parse() for group in groups})
-        .withColumn("bad_column", F.when(~has_surplus, _leftmost_unfit_column(groups)))
+        delivery.lines_with_layout([slot.name for slot in slots])
+        .withColumn("values", values)
+        .select("*", "values.*")
+        .withColumn("bad_column", F.when(~has_surplus, _leftmost_unfit_column(slots)))
         .select(
             "file_id",
             "file_path",
             outcome.alias("outcome"),
             "bad_column",
-            F.when(outcome != "loaded", F.col("line_text")).alias("line_text"),
-            *(group.values for group in groups),
+            F.when(outcome != "loaded", line_text).alias("line_text"),
+            *VALUE_ARRAYS,
         )
     )
 
 
-def table_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
+def table_rows(parsed: DataFrame, schema: T.StructType) -> DataFrame:
     """Parsed lines with the table's columns. ``source_file`` is always the file's own name."""
-    sources = {SOURCE_COLUMN: "file_path"} | {
-        name: f"{group.values}[{index}]"
-        for group in _type_groups(schema)
-        for index, name in enumerate(group.names)
-    }
-    return parsed.selectExpr(*(f"{sources[name]} as {quoted(name)}" for name in schema.names))
+    values = {slot.name: slot.value() for slot in _slots(schema)} | {SOURCE_COLUMN: "file_path"}
+    return parsed.select([values[name] for name in schema.names]).toDF(*schema.names)
 
 
 def file_status(delivery: CsvDelivery, parsed: DataFrame) -> DataFrame:
@@ -158,7 +146,7 @@ class CheckedDelivery:
 
 
 @contextmanager
-def checked(delivery: CsvDelivery, schema: StructType) -> Iterator[CheckedDelivery]:
+def checked(delivery: CsvDelivery, schema: T.StructType) -> Iterator[CheckedDelivery]:
     """Validate whole files before any of their rows is used. Lines are parsed once."""
     with cached(parse_lines(delivery, schema).drop("line_text", "bad_column")) as parsed:
         report = materialize(file_status(delivery, parsed))

@@ -1,29 +1,52 @@
 """Describing a CSV delivery before it is loaded, files that would fail included."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.arrays import text_array
-from flowsieve.functions.csv_text import FIELD_KINDS, field_kind, is_filled, split_fields
+from flowsieve.functions.csv_text import read_columns
 from flowsieve.functions.timestamps import parse_day_first
+from flowsieve.kernels import csv_fields
+from flowsieve.kernels.csv_fields import FIELD_KINDS
 from flowsieve.sources.csv_delivery import CsvDelivery
 
 
+def _field_kinds(lines: DataFrame) -> DataFrame:
+    """Per file and ``position``: how many lines have it ``filled``, and the widest ``kind``."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = csv_fields.split(batch["line_text"])
+            line, kinds = fields.value_parent_indices(), csv_fields.kinds(fields.flatten())
+            cells = {
+                "file_id": batch["file_id"].take(line),
+                "position": np.arange(len(line), dtype=np.int32) - fields.offsets.take(line),
+                "filled": np.sign(kinds),
+                "kind": kinds,
+            }
+            per_field = pa.table(cells).group_by(["file_id", "position"], use_threads=False)
+            tallies = per_field.aggregate([("filled", "sum"), ("kind", "max")])
+            yield from tallies.rename_columns(list(cells)).to_batches()
+
+    id_type = lines.schema["file_id"].dataType.simpleString()
+    return (
+        lines.withColumn("line_text", F.make_valid_utf8("line_text"))
+        .mapInArrow(tally, f"file_id {id_type}, position int, filled bigint, kind bigint")
+        .groupBy("file_id", "position")
+        .agg(F.sum("filled").alias("filled"), F.max("kind").cast("int").alias("kind"))
+    )
+
+
 def schema_drift(delivery: CsvDelivery, table_columns: Sequence[str]) -> DataFrame:
     """Per header field: its cleaned name, its ``fate`` in a load, and its type over the whole file.
 
     The fate is ``unknown`` if the table lacks the column, ``repeated`` if an earlier field already
     fills it, and else ``known``.
     """
-    kinds = (
-        delivery.lines.select("file_id", split_fields(F.col("line_text")).alias("fields"))
-        .select("file_id", F.posexplode_outer("fields").alias("position", "field"))
-        .select("file_id", "position", field_kind(F.col("field")).alias("kind"))
-        .groupBy("file_id", "position")
-        .agg(F.count_if(F.col("kind") > 0).alias("filled"), F.max("kind").alias("kind"))
-    )
     fields = delivery.headers().select(
         "*", F.posexplode("column_names").alias("position", "column_name")
     )
@@ -35,7 +58,7 @@ def schema_drift(delivery: CsvDelivery, table_columns: Sequence[str]) -> DataFra
     )
     return (
         fields.withColumn("fate", fate)
-        .join(kinds, ["file_id", "position"], "left")
+        .join(_field_kinds(delivery.lines), ["file_id", "position"], "left")
         .select(
             "file_path",
             number.alias("field_number"),
@@ -49,12 +72,11 @@ def schema_drift(delivery: CsvDelivery, table_columns: Sequence[str]) -> DataFra
 
 def timestamp_coverage(delivery: CsvDelivery) -> DataFrame:
     """Per file with data: the period it covers, and how many flows would lose their time."""
-    position = (F.array_position("column_names", "timestamp") - 1).cast("int")
-    layouts = delivery.headers().select("file_id", "file_path", position.alias("position"))
-    filled, parsed = F.count_if(is_filled(F.col("field"))), F.count("time")
+    values = read_columns(F.col("line_text"), F.col("positions"), whole_numbers=0, floats=0)
+    filled, parsed = F.count("field"), F.count("time")
     return (
-        delivery.attach(layouts)
-        .withColumn("field", F.get(split_fields(F.col("line_text")), "position"))
+        delivery.lines_with_layout(["timestamp"])
+        .withColumn("field", values["texts"][0])
         .withColumn("time", parse_day_first(F.col("field")))
         .groupBy("file_path")
         .agg(

@@ -44,3 +44,14 @@ def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
         for status in file_system.listStatus(location)
         if status.isFile()
     )
+
+
+def copy_file(spark: SparkSession, source: str, destination: str) -> str:
+    """Stream a file to a new path, and give that path."""
+    (reading, origin), (writing, copy) = _locate(spark, source), _locate(spark, destination)
+    if reading.getUri().getScheme() == "file":
+        # Looking for a local file's checksum fails if its name holds a colon.
+        reading = reading.getRawFileSystem()
+    streams = reading.open(origin), writing.create(copy, False)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, reading.getConf())
+    return destination

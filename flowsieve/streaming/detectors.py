@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowsieve.operators import metrics
-from flowsieve.operators.joins import within_key_range
+from flowsieve.operators.joins import rows_that_may_match
 from flowsieve.sources.tables import Table
 from flowsieve.streaming.sinks import running_summary
 
@@ -15,11 +15,11 @@ def confusion_totals(
 ) -> DataStreamWriter:
     """Keep each detector's hits, misses and false alarms current, against the stored ``flows``.
 
-    A batch looks up only the range of flows that it scored, not the whole table.
+    A batch looks up only the flows that it scored, not the whole table.
     """
 
     def count(batch: DataFrame) -> DataFrame:
-        judged = metrics.with_truth(batch, within_key_range(flows, batch, "row_id"))
+        judged = metrics.with_truth(batch, rows_that_may_match(flows, batch, "row_id"))
         return judged.groupBy("detector_id").agg(
             *metrics.outcome_counts(), F.max("scored_at").alias("last_scored")
         )

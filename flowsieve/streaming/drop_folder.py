@@ -31,7 +31,10 @@ def watch(
         .option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         .option("maxFileAge", "36500d")
-        .load(f"{literal_path(folder)}/*{CSV_SUFFIX}")
+        .option("pathGlobFilter", f"*{CSV_SUFFIX}")
+        # Without this a subfolder named like a partition would hide the top-level files.
+        .option("recursiveFileLookup", True)
+        .load(literal_path(folder))
         .select(scanned_file_name())
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowsieve.operators.joins import within_key_range
+from flowsieve.operators.joins import rows_that_may_match
 from flowsieve.sources.tables import ParquetTable, Table
 
 
@@ -23,7 +23,7 @@ def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     The table itself is the memory, so a copy is recognised however late it comes and no state grows
     on the executors. Copies within the batch are folded before they are shuffled.
     """
-    stored_keys = within_key_range(stored.select(key), batch, key)
+    stored_keys = rows_that_may_match(stored.select(key), batch, key)
     return batch.dropDuplicates([key]).join(stored_keys, key, "left_anti")
 
 

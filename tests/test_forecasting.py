@@ -7,7 +7,7 @@ import pytest
 
 from flowsieve.operators import forecasting
 from flowsieve.operators.forecasting import ONE_WEEK, TWO_DAYS, Outlook
-from flowsieve.operators.sarima import Sarima, fit_and_forecast
+from flowsieve.kernels.sarima import Sarima, fit_and_forecast
 from flowsieve.plans import forecasts
 from flowsieve.plans.trends_sql import ATTACKS_PER_HOUR, ATTACKS_PER_HOUR_BY_TYPE
 from flowsieve.runtime import small_frame

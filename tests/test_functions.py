@@ -1,6 +1,7 @@
 import csv
 import io
 import math
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from flowsieve.functions import csv_text, labels, names, timestamps
-from tests.helpers import at, evaluate
+from flowsieve.runtime import small_frame
+from flowsieve.sources import csv_flows
+from flowsieve.sources.csv_delivery import archived_delivery
+from tests.helpers import at, evaluate, rows
 
 
 def test_only_benign_spellings_are_benign(spark):
@@ -115,9 +119,21 @@ def test_splitting_copes_with_long_and_cut_off_fields(spark):
             | dict.fromkeys(["NaN", "1d", "2f", "0x1p3", "1,5", "e", ""]),
         ),
         (T.StringType(), {" a ": " a ", "nan": "nan", "NaN": None, "": None}),
+        (T.DecimalType(4, 2), {"12.5": Decimal("12.50"), "123": None, "x": None, "": None}),
+        (T.LongType(), {"007": 7, "0" * 30 + "1": 1, "9" * 5_000: None, "\u0663": None, "-": None}),
+        (T.DoubleType(), {"0.1": 0.1, "1" + "0" * 400: math.inf, ".": None, "1.2.3": None}),
     ],
-    ids=["bigint", "int", "double", "string"],
+    ids=["bigint", "int", "double", "string", "decimal", "odd digits", "odd points"],
 )
 def test_fields_are_read_exactly_or_not_at_all(spark, data_type, cases):
-    values = evaluate(spark, lambda field: csv_text.typed_value(field, data_type), list(cases))
-    assert dict(zip(cases, values)) == cases
+    files = [(1, "a.csv", "Number,Value")]
+    lines = [(1, f'{number},"{field}"') for number, field in enumerate(cases)]
+    delivery = archived_delivery(
+        small_frame(spark, files, "file_id int, file_path string, header_line string"),
+        small_frame(spark, lines, "file_id int, line_text string"),
+    )
+    schema = T.StructType().add("number", "long").add("value", data_type)
+    parsed = csv_flows.parse_lines(delivery, schema)
+    assert rows(csv_flows.table_rows(parsed, schema)) == list(enumerate(cases.values()))
+    unfit = [field for field, value in cases.items() if value is None and field not in ("", "NaN")]
+    assert rows(parsed.where("outcome != 'loaded'"), "bad_column") == [("value",)] * len(unfit)

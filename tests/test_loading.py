@@ -17,6 +17,7 @@ from tests.helpers import at, rows, write_files
 COLUMNS = """dst_port bigint, protocol bigint, timestamp timestamp_ntz, tot_fwd_pkts bigint,
     flow_byts_s double, label string, source_file string"""
 ODD_NAME = "day+2 [copy] 100%25 {a,b}.csv"
+UNSCANNED_NAMES = [".dot.csv", "_underscore.csv", "flows 12:00.csv"]
 
 LOADED_ROWS = [
     (80, 6, at("2024-03-10 02:30"), 3, 1.5, "Benign", "plain.csv"),
@@ -79,13 +80,24 @@ def test_sound_files_are_appended_and_the_others_reported(spark, folder, tmp_pat
     assert "Skipping surplus.csv: bad_lines" in caplog.text
 
 
-def test_an_empty_folder_loads_nothing_and_hidden_names_are_reported(spark, tmp_path):
+def test_a_folder_without_csv_files_loads_nothing(spark, tmp_path):
     target = new_table(spark, ParquetTable, tmp_path / "flows")
     folder = write_files(tmp_path / "drop", {"notes.txt": "x"})
     assert rows(loading.load_folder(folder, target)) == []
-    write_files(folder, {"_hidden.csv": CSV_FILES["plain.csv"]})
-    assert rows(loading.load_folder(folder, target), "status") == [("failed",)]
-    assert target.read().count() == 0
+
+
+def test_names_that_spark_cannot_open_load_like_any_other(spark, tmp_path):
+    target = new_table(spark, ParquetTable, tmp_path / "flows")
+    folder = write_files(tmp_path / "drop", dict.fromkeys(UNSCANNED_NAMES, CSV_FILES["plain.csv"]))
+    assert set(rows(loading.load_folder(folder, target), "status")) == {("loaded",)}
+    assert rows(target.read().groupBy("source_file").count()) == [(n, 6) for n in UNSCANNED_NAMES]
+
+
+def test_bytes_that_are_no_utf8_spoil_only_their_own_character(spark, tmp_path):
+    target = new_table(spark, ParquetTable, tmp_path / "flows")
+    (tmp_path / "latin.csv").write_bytes('Duração,Label,Protocol\n1,"é",6\n'.encode("latin-1"))
+    loading.load_folder(str(tmp_path), target)
+    assert rows(target.read(), "label", "protocol") == [("\N{REPLACEMENT CHARACTER}", 6)]
 
 
 def test_a_large_file_is_split_over_tasks_and_loses_only_its_header(spark, tmp_path):

@@ -35,11 +35,11 @@ def probabilities(model, flows):
     return np.array(rows(classifiers.score(model, flows), "row_id", "probability"))[:, 1]
 
 
-def test_groves_make_one_forest_of_distinct_trees(spark, flows):
+def test_a_forest_has_distinct_trees_and_ranks_its_features(spark, flows):
     model = classifiers.fit_detector(Forest(trees=60), flows)
-    groves = model.stages[1:-1]
-    assert [grove.getNumTrees for grove in groves] == [25, 25, 10]
-    assert len({tuple(grove.featureImportances.toArray()) for grove in groves}) == 3
+    (layer,) = model.stages[-1].layers
+    numbers, nodes = zip(*rows(layer.table, "number", "nodes"))
+    assert numbers == tuple(range(60)) and len(set(nodes)) == 60
     ranking = rows(classifiers.top_features(spark, model))
     assert [feature for _, feature, _ in ranking] == ["packets", "noise", "constant"]
     assert sum(share for *_, share in ranking) == pytest.approx(1) and ranking[-1][2] == 0

@@ -133,3 +133,14 @@ def test_a_watched_folder_loads_like_a_batch(spark, tmp_path, run):
         run(lambda: drop_folder.watch(folder, str(tmp_path / "progress"), table, ledger))
     assert rows(table.read()) == test_loading.sorted_rows(spark, test_loading.LOADED_ROWS)
     assert rows(ledger.read(), *test_loading.REPORT_COLUMNS) == test_loading.FILE_REPORT
+
+
+def test_a_watched_folder_copes_with_odd_names_and_subfolders(spark, tmp_path):
+    table = test_loading.new_table(spark, FlowsByFile, tmp_path / "flows")
+    ledger = ParquetTable(spark, str(tmp_path / "ledger"))
+    names = [*test_loading.UNSCANNED_NAMES, "plain.csv"]
+    texts = dict.fromkeys([*names, "day=1/nested.csv"], CSV_FILES["plain.csv"])
+    folder = write_files(tmp_path / "drop", texts)
+    writer = drop_folder.watch(folder, str(tmp_path / "progress"), table, ledger)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert rows(table.read().groupBy("source_file").count()) == [(name, 6) for name in names]
