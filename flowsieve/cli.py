@@ -35,9 +35,11 @@ from flowsieve.session import build_session
 from flowsieve.sources import csv_flows, synthetic
 from flowsieve.sources.csv_delivery import read_folder
 from flowsieve.sources.database import DatabaseTable
+from flowsieve.sources.folders import exists
 from flowsieve.sources.sensors import read_feed
 from flowsieve.sources.tables import FlowsByFile, ParquetTable, Table, open_parquet_table
-from flowsieve.streaming import drop_folder, sensors
+from flowsieve.streaming import drop_folder, flows, sensors
+from flowsieve.streaming.detectors import confusion_totals
 
 CREDENTIAL_VARIABLES = {"user": "FLOWSIEVE_DB_USER", "password": "FLOWSIEVE_DB_PASSWORD"}
 
@@ -98,6 +100,11 @@ def _run_stream(writer: DataStreamWriter, args: argparse.Namespace) -> None:
     writer.trigger(**trigger).start().awaitTermination()
 
 
+def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet files that land in a folder. Those already there say what columns to expect."""
+    return spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
+
+
 def report(spark, args):
     """Run a report on a data folder."""
     function = reports()[args.name]
@@ -139,6 +146,26 @@ def reload(spark, args):
     return loading.reload_files(args.folder, _table_by_file(spark, args.table))
 
 
+def merge_hours(spark, args):
+    """Add a drop folder to stored hourly counts, which on first use start from a flow table."""
+    table, counts = _table(spark, args.table, args), loading.HourlyCounts(spark, args.path)
+    if not exists(spark, counts.totals.path):
+        counts.start_from(table.read())
+    return counts.merge_folder(args.folder, loading.load_schema(table))
+
+
+def append_sensors(spark, args):
+    """Append sensor records to a flow table, under its columns and types."""
+    records = _table(spark, args.source, args).read()
+    storage.append_sensor_records(records, _table(spark, args.target, args))
+
+
+def label(spark, args):
+    """Replace a table by the dated flows of another, labelled benign or attack."""
+    source = _table(spark, args.source, args).read_with_row_ids()
+    storage.store_labelled(source, _table(spark, args.target, args))
+
+
 def watch(spark, args):
     """Load files as they land in a drop folder."""
     target, ledger = _table_by_file(spark, args.table), ParquetTable(spark, args.ledger)
@@ -151,6 +178,36 @@ def ingest_sensors(spark, args):
     _run_stream(sensors.ingest(feed, args.progress_dir, target), args)
 
 
+def track_ports(spark, args):
+    """Keep each day's most attacked ports current from the sensor feed."""
+    feed = read_feed(spark, args.feed)
+    _run_stream(sensors.top_attacked_ports(feed, args.progress_dir, args.path), args)
+
+
+def track_hours(spark, args):
+    """Keep hourly counts current while flows land in a folder."""
+    feed, target = _arrivals(spark, args.feed), _table(spark, args.target, args)
+    _run_stream(flows.hourly_counts(feed, args.progress_dir, target), args)
+
+
+def track_sample(spark, args):
+    """Keep a sample of each class current while flows land in a folder."""
+    feed, target = _arrivals(spark, args.feed), _table(spark, args.target, args)
+    _run_stream(flows.class_sample(feed, args.progress_dir, target), args)
+
+
+def track_detectors(spark, args):
+    """Keep each detector's hits and misses current while its scores land in a folder."""
+    feed, target = _arrivals(spark, args.feed), _table(spark, args.target, args)
+    stored = _table(spark, args.table, args).read()
+    _run_stream(confusion_totals(feed, stored, args.progress_dir, target), args)
+
+
+def train_sensor_model(spark, args):
+    """Train and save a model that needs only the measures that sensors send."""
+    sensors.train_sensor_model(_table(spark, args.source, args).read_with_row_ids(), args.model)
+
+
 def alert(spark, args):
     """Score the sensor feed with a saved model."""
     feed, target = read_feed(spark, args.feed), ParquetTable(spark, args.path)
@@ -178,8 +235,8 @@ def basic(spark, args):
 
 def full(spark, args):
     """Run the full analysis of a table."""
-    flows = _table(spark, args.source, args).read_with_row_ids()
-    return analysis.run_full_analysis(flows, args.out_dir, _settings(analysis.FULL, args))
+    source = _table(spark, args.source, args).read_with_row_ids()
+    return analysis.run_full_analysis(source, args.out_dir, _settings(analysis.FULL, args))
 
 
 def screen(spark, args):
@@ -218,7 +275,11 @@ def _parser() -> argparse.ArgumentParser:
     command(load, "folder", "table").add_argument("--quarantine", metavar="TABLE")
     command(resume, "folder", "table", "ledger")
     command(reload, "folder", "table")
+    command(merge_hours, "folder", "table", "path")
+    command(append_sensors, "source", "target")
     command(copy, "source", "target")
+    command(label, "source", "target")
+    command(train_sensor_model, "source", "model")
     command(screen, "model", "folder", "target")
 
     made_up = command(generate, "table")
@@ -228,7 +289,10 @@ def _parser() -> argparse.ArgumentParser:
     made_up.add_argument("--spike-day", type=date.fromisoformat, action="append", default=[])
     made_up.add_argument("--seed", type=int, default=analysis.BASIC.seed)
 
-    for study in (command(basic, "source", "out_dir", "target"), command(full, "source", "out_dir")):
+    for study in (
+        command(basic, "source", "out_dir", "target"),
+        command(full, "source", "out_dir"),
+    ):
         study.add_argument("--settings", type=Path, help="JSON file of settings to change")
         study.add_argument("--all-rows", action="store_true", help="switch sampling off")
 
@@ -236,6 +300,10 @@ def _parser() -> argparse.ArgumentParser:
         command(watch, "folder", "table", "ledger", "progress_dir"),
         command(ingest_sensors, "feed", "path", "progress_dir"),
         command(alert, "model", "feed", "path", "progress_dir"),
+        command(track_ports, "feed", "path", "progress_dir"),
+        command(track_hours, "feed", "target", "progress_dir"),
+        command(track_sample, "feed", "target", "progress_dir"),
+        command(track_detectors, "feed", "table", "target", "progress_dir"),
     ):
         stream.add_argument("--every", default="1 minute", help="how often to look for new files")
         stream.add_argument("--once", action="store_true", help="catch up, then stop")

@@ -45,7 +45,7 @@ def read_columns(line: Column, positions: Column, whole_numbers: int, floats: in
     Values that are missing or are no number of their kind are null. The struct also has the line's
     ``field_count`` and the ``unfit_position`` of the leftmost of the latter.
     """
-    arrays = ", ".join(f"{name} array<{kind.simpleString()}>" for name, kind in VALUE_ARRAYS.items())
+    arrays = ", ".join(f"{name} array<{kind.typeName()}>" for name, kind in VALUE_ARRAYS.items())
 
     @F.arrow_udf(f"{arrays}, field_count int, unfit_position int")
     def read(lines: pa.Array, places: pa.Array) -> pa.Array:

@@ -13,16 +13,17 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_VISIBLE_ASCII = ("!", "~")
 
 
 def attack_type(label: Column | str = "label") -> Column:
-    """The label in upper case without outer white space; empty text where it is missing."""
-    return F.coalesce(F.upper(F.btrim(label, F.lit(WHITE_SPACE))), F.lit(""))
+    """The label in upper case without outer white space; empty text where it is missing.
 
-
-def is_attack(label: Column | str = "label") -> Column:
-    """Whether the label is anything but a benign spelling. Never null."""
-    return ~attack_type(label).isin(*BENIGN_SPELLINGS)
+    Trimming costs several times as much as reading a label, so it is left to the few that need it.
+    """
+    first, last = (F.substring(label, end, 1).between(*_VISIBLE_ASCII) for end in (1, -1))
+    trimmed = F.upper(F.btrim(label, F.lit(WHITE_SPACE)))
+    return F.when(first & last, F.upper(label)).otherwise(F.coalesce(trimmed, F.lit("")))
 
 
 def is_benign_as_written(label: Column | str = "label") -> Column:
@@ -30,6 +31,12 @@ def is_benign_as_written(label: Column | str = "label") -> Column:
     return F.upper(label).isin(*BENIGN_SPELLINGS)
 
 
+def is_attack(label: Column | str = "label") -> Column:
+    """Whether the label is anything but a benign spelling. Never null."""
+    is_benign = attack_type(label).isin(*BENIGN_SPELLINGS)
+    return F.when(is_benign_as_written(label), False).otherwise(~is_benign)
+
+
 @dataclass(frozen=True)
 class ClassNames:
     """What the two classes are called in results."""

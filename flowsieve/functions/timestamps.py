@@ -34,7 +34,7 @@ def parse_day_first(text: Column) -> Column:
 
 
 def parse_month_first(text: Column) -> Column:
-    """Read ``M/d/yyyy H:mm[:ss]`` or ``yyyy-MM-dd HH:mm:ss`` (space or T); anything else is null."""
+    """Read ``M/d/yyyy H:mm[:ss]`` or ``yyyy-MM-dd HH:mm:ss`` (space or T); all else is null."""
     return _parse(text, _ISO_TIME_WITH_T, "$3-$1-$2 $4")
 
 

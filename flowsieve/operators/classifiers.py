@@ -30,8 +30,8 @@ MAX_TRAINING_ROWS_PER_TASK = 1_000_000
 
 TOP_FEATURES = 20
 
-SCREENING_TREES = 25
-SCREENING_DEPTH = 12
+SCREENING_TREES = 10
+SCREENING_DEPTH = 10
 
 # Labels are free text, and a tree keeps a count per class in every node.
 MAX_LEARNT_TYPES = 256

@@ -115,7 +115,5 @@ def pack_numbers(flows: DataFrame) -> DataFrame:
         for kind in ("bigint", "double")
     }
     others = [name for name in flows.columns if name not in packed["bigint"] + packed["double"]]
-    return flows.selectExpr(
-        *map(quoted, others),
-        *(f"array({', '.join(map(quoted, names))}) {kind}_values" for kind, names in packed.items()),
-    )
+    arrays = (f"array({', '.join(map(quoted, packed[kind]))}) {kind}_values" for kind in packed)
+    return flows.selectExpr(*map(quoted, others), *arrays)

@@ -15,7 +15,7 @@ from pyspark.ml.param import TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.arrays import number_array
+from flowsieve.functions.arrays import in_small_methods
 from flowsieve.kernels import log_loss
 from flowsieve.operators.stages import (
     NO_EXAMPLES,
@@ -27,6 +27,7 @@ from flowsieve.operators.stages import (
 from flowsieve.runtime import materialize
 
 MAX_ITERATIONS = 200
+BLOCK_ROWS = 1_000
 # Fitting ends when a further step promises less than this share of the objective.
 TOLERANCE = 1e-6
 # Outliers make a full Newton step overshoot, so each pass tries several lengths. It works out one
@@ -42,19 +43,20 @@ class LogisticModel(StoredStage):
     intercept = stage_param("intercept", "log-odds at all zeros", TypeConverters.toFloat)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        coefficients = number_array(self.getOrDefault("coefficients"))
-        terms = F.zip_with("features", coefficients, lambda x, w: x * w)
-        log_odds = F.aggregate(terms, F.lit(self.getOrDefault("intercept")), lambda a, b: a + b)
+        weights = enumerate(self.getOrDefault("coefficients"))
+        terms = " + ".join(f"features[{position}] * {weight!r}D" for position, weight in weights)
+        log_odds = in_small_methods(F.expr(terms)) + self.getOrDefault("intercept")
         return with_verdict(dataset, 1 / (1 + F.exp(-log_odds)))
 
 
 def _in_blocks(examples: DataFrame) -> DataFrame:
-    """One row per batch of examples, which later passes read without converting any value."""
+    """One row per block of examples, which later passes read without converting any value."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            width = len(batch["features"][0])
-            yield pa.record_batch({"width": [width], "block": [log_loss.packed(batch)]})
+            for first in range(0, len(batch), BLOCK_ROWS):
+                block = log_loss.packed(batch.slice(first, BLOCK_ROWS))
+                yield pa.record_batch({"width": [len(batch["features"][0])], "block": [block]})
 
     columns = "width bigint, block binary"
     return materialize(examples.select("features", "is_attack").mapInArrow(pack, columns))

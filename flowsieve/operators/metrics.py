@@ -179,7 +179,9 @@ def quality(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         attacks.alias("attack_scores"),
         benign.alias("benign_scores"),
         _total("true_positives", "false_positives").alias("flagged"),
-        *(measures[name].alias(f"attack_{name.removesuffix('_score')}") for name in REPORT_MEASURES),
+        measures["precision"].alias("attack_precision"),
+        measures["recall"].alias("attack_recall"),
+        measures["f1_score"].alias("attack_f1"),
         F.try_divide("wins", attacks.cast("double") * benign).alias("roc_auc"),
     )
 
@@ -264,7 +266,7 @@ def recall_by_attack_type(scores: DataFrame, keys: Sequence[str] = ()) -> DataFr
 def best_models(qualities: DataFrame, contests: Sequence[str], position: str) -> DataFrame:
     """The row of ``quality`` with the highest ``merit`` in each contest.
 
-    Merit is the AUC, or the attack F1 of a model without one. A tie goes to the lowest ``position``.
+    Merit is the AUC, or the attack F1 of a model without one. Ties go to the lowest ``position``.
     """
     rated = qualities.withColumn("merit", F.coalesce("roc_auc", "attack_f1"))
     order = [F.round("merit", MERIT_DECIMALS).desc(), F.col(position)]

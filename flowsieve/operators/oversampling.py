@@ -91,6 +91,5 @@ def balance(
 ) -> DataFrame:
     """All real examples and the ``synthetic_examples``, told apart by the ``synthetic`` column."""
     made_up = synthetic_examples(examples, neighbours, reach, seed)
-    return stack(
-        [examples.withColumn("synthetic", F.lit(False)), made_up.withColumn("synthetic", F.lit(True))]
-    )
+    real = examples.withColumn("synthetic", F.lit(False))
+    return stack([real, made_up.withColumn("synthetic", F.lit(True))])

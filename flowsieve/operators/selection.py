@@ -64,26 +64,16 @@ class KeyRanks:
         }
 
     def lowest(self, quotas: Mapping[Hashable, int]) -> Column:
-        """A condition that holds for each stratum's quota of lowest keys, or all if it has fewer."""
-        ranks = {
-            stratum: min(quotas[stratum], size)
-            for stratum, size in self.sizes.items()
-            if quotas.get(stratum, 0) > 0
-        }
-        histograms, conditions = self._coarse, {}
-        while ranks:
-            finer = {}
-            for stratum in list(ranks):
-                bucket, ranks[stratum] = _locate(histograms.get(stratum, []), ranks[stratum])
-                if ranks[stratum] == bucket.rows or bucket.low == bucket.high:
-                    conditions[stratum] = self._key <= bucket.high
-                    del ranks[stratum]
-                else:
-                    inside = self._key.between(bucket.low, bucket.high)
-                    finer[stratum] = F.when(inside, F.shiftright(self._key, bucket.finer_shift))
-            if finer:
-                histograms = self._histograms(self._by_stratum(finer))
-        return F.coalesce(self._by_stratum(conditions), F.lit(False))
+        """A condition for each stratum's quota of lowest keys, or all of them if it has fewer."""
+        last_keys = self._last_keys(quotas)
+        if not last_keys:
+            return F.lit(False)
+        own_last_key = self._by_stratum({stratum: F.lit(key) for stratum, key in last_keys.items()})
+        picked = F.coalesce(self._key <= own_last_key, F.lit(False))
+        # The key alone decides most rows, and is far cheaper to work out than the stratum.
+        if len(last_keys) == len(self._coarse):
+            picked = (self._key <= min(last_keys.values())) | picked
+        return (self._key <= max(last_keys.values())) & picked
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's rank in its stratum, from 1, to all rows or to those ``lowest`` picked.
@@ -108,6 +98,29 @@ class KeyRanks:
             .drop("_slot", "_below")
         )
 
+    def _last_keys(self, quotas: Mapping[Hashable, int]) -> dict[Hashable, int]:
+        """The highest key within the quota of each stratum that has one."""
+        ranks = {
+            stratum: min(quotas[stratum], size)
+            for stratum, size in self.sizes.items()
+            if quotas.get(stratum, 0) > 0
+        }
+        histograms, found = self._coarse, {}
+        while ranks:
+            finer, in_doubt = {}, F.lit(False)
+            for stratum in list(ranks):
+                bucket, ranks[stratum] = _locate(histograms.get(stratum, []), ranks[stratum])
+                if ranks[stratum] == bucket.rows or bucket.low == bucket.high:
+                    found[stratum] = bucket.high
+                    del ranks[stratum]
+                else:
+                    inside = self._key.between(bucket.low, bucket.high)
+                    finer[stratum] = F.when(inside, F.shiftright(self._key, bucket.finer_shift))
+                    in_doubt |= inside
+            if finer:
+                histograms = self._histograms(F.when(in_doubt, self._by_stratum(finer)))
+        return found
+
     def _by_stratum(self, values: Mapping[Hashable, Column]) -> Column:
         choice = F.lit(None)
         for stratum, value in values.items():

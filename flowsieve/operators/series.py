@@ -6,7 +6,7 @@ every later window holds at most one row per period, however many flows a key ha
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.draws import DEFAULT_SEED, random_fraction
@@ -18,15 +18,24 @@ from flowsieve.runtime import materialize
 
 # Two daily cycles: the shortest hourly series worth a seasonal forecast.
 MIN_FORECAST_PERIODS = 48
+# A day with more than this many times the median attacks is a spike.
+SPIKE_FACTOR = 2.0
 
 _MEASURES = ("flows", "attacks")
 
 
+def _flow_period(grain: str) -> Column:
+    """A dated flow's ``period``. Short ones need no calendar, and a window finds them faster."""
+    if grain in ("minute", "hour", "day"):
+        return F.window("timestamp", f"1 {grain}").start.alias("period")
+    return period_start("timestamp", grain).alias("period")
+
+
 def period_counts(flows: DataFrame, grain: str = "hour", keys: Sequence[str] = ()) -> DataFrame:
     """Flows and attacks per key and period, for the periods that have a flow."""
     return (
         dated(flows)
-        .groupBy(*keys, period_start("timestamp", grain).alias("period"))
+        .groupBy(*keys, _flow_period(grain))
         .agg(F.count("*").alias("flows"), F.count_if(is_attack()).alias("attacks"))
     )
 
@@ -130,7 +139,7 @@ def daily_cycle(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def spike_days(flows: DataFrame, keys: Sequence[str], factor: float = 2.0) -> DataFrame:
+def spike_days(flows: DataFrame, keys: Sequence[str], factor: float = SPIKE_FACTOR) -> DataFrame:
     """Days on which a key had over ``factor`` times its median attacks, with their peak hour.
 
     Quiet days count towards the median as zeros. Of equal peaks the earliest is reported.
@@ -182,7 +191,7 @@ def estimate_daily_attacks(
     kept = random_fraction("row_id", "daily estimate", seed) < 1 / one_in
     counts = (
         dated(flows)
-        .groupBy(period_start("timestamp", "day").alias("period"))
+        .groupBy(_flow_period("day"))
         .agg(F.count_if(kept).alias("flows"), F.count_if(kept & is_attack()).alias("attacks"))
     )
     sampled = F.col("attacks")

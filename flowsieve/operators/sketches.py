@@ -5,12 +5,13 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.arrays import text_array
 from flowsieve.functions.labels import CLASSES, attack_type, is_attack
 from flowsieve.functions.names import quoted
 from flowsieve.operators.cleaning import dated, present_columns
 from flowsieve.operators.features import FeatureSet, feature_name
 from flowsieve.operators.ranking import TOP_PLACES, top_per_group
-from flowsieve.operators.summaries import PORT_COLUMNS, column_values
+from flowsieve.operators.summaries import PORT_COLUMNS
 from flowsieve.runtime import small_frame
 
 # Counters per frequent-items sketch. This many keep a count's error below 1 in 2,000 of the flows.
@@ -30,6 +31,14 @@ def _in_merge_groups(rows: DataFrame) -> DataFrame:
     return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
 
 
+def _ports(flows: DataFrame) -> DataFrame:
+    """One row per flow and filled ``port_column``, with the ``port`` as text."""
+    names = present_columns(flows, PORT_COLUMNS)
+    ports = F.array(*(F.col(quoted(name)).cast("string") for name in names)).cast("array<string>")
+    numbered = flows.select(F.posexplode(ports).alias("position", "port")).dropna()
+    return numbered.select(F.get(text_array(names), "position").alias("port_column"), "port")
+
+
 def _some_values(flows: DataFrame, column: str, count: int) -> list[str]:
     """Any ``count`` distinct values of a column. Its first rows nearly always hold enough."""
     values = flows.select(F.col(quoted(column)).cast("string")).dropna()
@@ -45,11 +54,9 @@ def approx_top_ports(flows: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     A sketch only names ports that stand out from its error. Where too few do, all the others are
     equally rare as far as it can tell, and any of them fill the list with an estimate of 1.
     """
-    columns = present_columns(flows, PORT_COLUMNS)
-    ports = column_values(flows, columns).toDF("port_column", "port").dropna()
     tracked = max(TRACKED_PORTS, places)
     lists = (
-        _in_merge_groups(ports)
+        _in_merge_groups(_ports(flows))
         .groupBy("port_column", "merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(port, {tracked})").alias("sketch"))
         .groupBy("port_column")

@@ -56,11 +56,20 @@ def class_balance(flows: DataFrame, classes: ClassNames = CLASSES) -> DataFrame:
     )
 
 
-def column_values(flows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """One row per flow and named column: ``column_name`` and the value as ``value_text``."""
-    pairs = [(F.lit(name), F.col(quoted(name)).cast("string")) for name in columns]
-    values = F.create_map(*(part for pair in pairs for part in pair)).cast("map<string,string>")
-    return flows.select(*keys, F.explode(values).alias("column_name", "value_text"))
+def _value_counts(flows: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The ``flows`` per key, ``column_name`` and ``value_text``, all from one scan."""
+    if not names:
+        nothing = ("string(null) column_name", "string(null) value_text", "0L flows")
+        return flows.limit(0).select(*keys, *map(F.expr, nothing))
+    columns = {name: F.col(quoted(name)) for name in names}
+    counted = (F.when(F.grouping(column) == 0, name) for name, column in columns.items())
+    texts = (column.cast("string") for column in columns.values())
+    groupings = [[*keys, column] for column in columns.values()]
+    return (
+        flows.groupingSets(groupings, *keys, *columns.values())
+        .agg(F.coalesce(*counted).alias("column_name"), F.count("*").alias("flows"))
+        .select(*keys, "column_name", F.coalesce(*texts).alias("value_text"), "flows")
+    )
 
 
 def top_values(
@@ -74,11 +83,8 @@ def top_values(
     A missing port says nothing and is left out. A missing protocol is worth seeing and is counted.
     Ties are ordered by the value's text.
     """
-    counts = (
-        column_values(flows, present_columns(flows, columns), keys)
-        .where(F.col("value_text").isNotNull() | F.col("column_name").isin(*PROTOCOL_COLUMNS))
-        .groupBy(*keys, "column_name", "value_text")
-        .agg(F.count("*").alias("flows"))
+    counts = _value_counts(flows, present_columns(flows, columns), keys).where(
+        F.col("value_text").isNotNull() | F.col("column_name").isin(*PROTOCOL_COLUMNS)
     )
     order = [F.desc("flows"), F.asc_nulls_last("value_text")]
     ranked = top_per_group(counts, [*keys, "column_name"], order, places)

@@ -63,7 +63,8 @@ loaded AS (
            {day_first("any_value(field) FILTER (column_name = 'timestamp')")} AS timestamp,
            any_value(field) FILTER (column_name = 'label') AS label,
            (any_value(field) FILTER (column_name = 'tot_fwd_pkts'))::BIGINT AS tot_fwd_pkts
-    FROM (SELECT * FROM judged QUALIFY bool_and(outcome = 'loaded') OVER (PARTITION BY file_id)) sound
+    FROM (SELECT * FROM judged
+          QUALIFY bool_and(outcome = 'loaded') OVER (PARTITION BY file_id)) sound
     LEFT JOIN kept USING (line_id) GROUP BY line_id)"""
 
 CSV_FILE_STATUS = f"""
@@ -76,7 +77,8 @@ counts AS (
                 WHEN spoilt_lines > 0 THEN 'bad_lines' END AS fault
     FROM csv_files LEFT JOIN judged USING (file_id) GROUP BY csv_files.file_path)
 SELECT file_path,
-       CASE WHEN NOT wanted THEN 'ignored' WHEN fault IS NULL THEN 'loaded' ELSE 'failed' END AS status,
+       CASE WHEN NOT wanted THEN 'ignored' WHEN fault IS NULL THEN 'loaded' ELSE 'failed' END
+           AS status,
        if(wanted, fault, NULL) AS reason, if(wanted, all_lines, NULL) AS data_lines,
        if(wanted, spoilt_lines, NULL) AS bad_lines
 FROM counts"""

@@ -83,7 +83,8 @@ FROM alarms GROUP BY detector_id, threshold_pct"""
 RECALL_BY_ATTACK_TYPE = f"""
 WITH {SCORES}
 SELECT detector_id, attack_type, count(*) AS attacks, count(*) FILTER (flagged) AS caught,
-       caught / attacks AS recall, avg(probability) FILTER (isfinite(probability)) AS mean_probability
+       caught / attacks AS recall,
+       avg(probability) FILTER (isfinite(probability)) AS mean_probability
 FROM scores WHERE is_attack GROUP BY detector_id, attack_type"""
 
 DETECTOR_QUALITY_BY_DAY = f"""

@@ -5,7 +5,8 @@ from flowsieve.plans.trends_sql import TYPE_HOURS
 SEASONAL_BASELINE_FORECAST = f"""
 WITH {TYPE_HOURS},
 changes AS (
-    SELECT *, attacks - lag(attacks, 24) OVER (PARTITION BY attack_type ORDER BY hour_start) AS change
+    SELECT *,
+           attacks - lag(attacks, 24) OVER (PARTITION BY attack_type ORDER BY hour_start) AS change
     FROM type_hours),
 steps AS (
     SELECT attack_type, max(hour_start) AS last_hour, avg(change * change) AS variance,

@@ -168,7 +168,7 @@ class HourlyCounts:
         self._add_up()
 
     def merge_folder(self, folder: str, schema: StructType) -> DataFrame:
-        """Add the sound files of a drop folder, read with ``schema``. Returns each file's status."""
+        """Add the sound files of a drop folder, read with ``schema``. Returns their status."""
         spark, reports = self.totals.spark, []
         for step in _steps(spark, csv_files_in(spark, folder)):
             with csv_flows.checked(read_delivery(spark, folder, step), schema) as checked:

@@ -40,7 +40,10 @@ def held_out_scores(model: PipelineModel, split: DataFrame) -> DataFrame:
 def evaluate_and_save(
     model: PipelineModel, name: str, split: DataFrame, out_dir: str, classes: ClassNames = CLASSES
 ) -> DataFrame:
-    """Write ``<name>_model``, ``<name>_report`` and ``<name>_confusion_matrix``; give the report."""
+    """Write ``<name>_model``, ``<name>_report`` and ``<name>_confusion_matrix``.
+
+    Returns the report.
+    """
 
     def evaluate() -> DataFrame:
         counts = metrics.outcomes(held_out_scores(model, split))
@@ -194,7 +197,7 @@ def later_days_evaluation(spark: SparkSession, data_dir: str, days: int = LATER_
 def score_csv_with_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train on the stored flows, save the model, and screen the archived CSV files with its copy."""
+    """Train on the stored flows, save the model, and screen the archived files with its copy."""
     out_dir, flows = output_folder(spark, out_dir), network_flows(spark, data_dir)
     fitted = classifiers.fit_detector(classifiers.screening_forest(), flows)
     fitted.write().overwrite().save(f"{out_dir}/detector_model")

@@ -47,7 +47,8 @@ def scaled_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     flows = network_flows(spark, data_dir)
     scaling = features.fit_scaling(flows)
-    ParquetTable(spark, f"{output_folder(spark, out_dir)}/divisors").replace(scaling.to_frame(spark))
+    divisors = ParquetTable(spark, f"{output_folder(spark, out_dir)}/divisors")
+    divisors.replace(scaling.to_frame(spark))
     return flows.select("row_id", scaling.values().alias("features"))
 
 

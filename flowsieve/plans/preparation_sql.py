@@ -45,7 +45,9 @@ SCALED_FEATURES = f"""
 WITH {_FILLED},
 divisors AS (
     SELECT column_name,
-           if(column_name = 'protocol' OR min(number) = max(number), 1, stddev_pop(number)) AS divisor
+           if(column_name = 'protocol' OR min(number) = max(number), 1, stddev_pop(number))
+               AS divisor
     FROM filled GROUP BY column_name)
-SELECT row_id, list(number / divisor ORDER BY column_name = 'protocol', ordinal_position) AS features
+SELECT row_id,
+       list(number / divisor ORDER BY column_name = 'protocol', ordinal_position) AS features
 FROM filled JOIN divisors USING (column_name) GROUP BY row_id"""

@@ -14,7 +14,10 @@ from flowsieve.sources.catalog import network_flows
 
 
 def _at_each_size(
-    flows: DataFrame, draw: Callable[[DataFrame, int], DataFrame], sizes: Sequence[int], column: str
+    flows: DataFrame,
+    draw: Callable[[DataFrame, int], DataFrame],
+    sizes: Sequence[int],
+    column: str = "target_rows",
 ) -> DataFrame:
     samples = in_parallel(flows.sparkSession, [partial(draw, flows, size) for size in sizes])
     return stack(
@@ -25,35 +28,32 @@ def _at_each_size(
     )
 
 
-def _classified(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return with_class_labels(network_flows(spark, data_dir)).select("row_id", *columns, "label")
+def _classified(flows: DataFrame, *columns: str) -> DataFrame:
+    return with_class_labels(flows).select(*columns)
 
 
 def working_sample(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1_000, 50_000)
 ) -> DataFrame:
     """The dated, class-proportional sample that the analyses work on."""
-    flows = _classified(spark, data_dir, "timestamp")
-    drawn = _at_each_size(flows, sampling.working_sample, sizes, "target_rows")
-    return drawn.select("target_rows", *flows.columns)
+    drawn = _at_each_size(network_flows(spark, data_dir), sampling.working_sample, sizes)
+    return _classified(drawn, "target_rows", "row_id", "timestamp", "label")
 
 
 def stratified_fraction_sample(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1_000, 50_000)
 ) -> DataFrame:
     """The same fraction of benign flows and of attacks, never under 5%."""
-    flows = _classified(spark, data_dir)
-    drawn = _at_each_size(flows, sampling.fraction_sample, sizes, "target_rows")
-    return drawn.select("target_rows", *flows.columns)
+    drawn = _at_each_size(network_flows(spark, data_dir), sampling.fraction_sample, sizes)
+    return _classified(drawn, "target_rows", "row_id", "label")
 
 
 def stratified_quota_sample(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1_000, 200_000)
 ) -> DataFrame:
     """The flow table cut down to a target size with its class shares kept."""
-    flows = _classified(spark, data_dir)
-    drawn = _at_each_size(flows, sampling.quota_sample, sizes, "target_rows")
-    return drawn.select("target_rows", *flows.columns)
+    drawn = _at_each_size(network_flows(spark, data_dir), sampling.quota_sample, sizes)
+    return _classified(drawn, "target_rows", "row_id", "label")
 
 
 def cap_per_class(
@@ -77,9 +77,11 @@ def cap_per_class(
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow's side in a random split of exactly 70% to 30%."""
-    return sampling.random_split(_classified(spark, data_dir))
+    split = sampling.random_split(network_flows(spark, data_dir))
+    return _classified(split, "row_id", "label", "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow's side in a split of 80% to 20% with equal class shares."""
-    return sampling.stratified_split(_classified(spark, data_dir))
+    split = sampling.stratified_split(network_flows(spark, data_dir))
+    return _classified(split, "row_id", "label", "split")

@@ -24,7 +24,8 @@ SELECT port_column,
 FROM ports WHERE port IS NOT NULL GROUP BY port_column, port QUALIFY place <= 15"""
 
 TOP_PROTOCOLS = """
-WITH counts AS (SELECT protocol::VARCHAR AS protocol, count(*) AS flows FROM network_flows GROUP BY 1)
+WITH counts AS (
+    SELECT protocol::VARCHAR AS protocol, count(*) AS flows FROM network_flows GROUP BY 1)
 SELECT row_number() OVER (ORDER BY flows DESC, protocol NULLS LAST)::INT AS place, protocol, flows
 FROM counts QUALIFY place <= 15"""
 
@@ -69,7 +70,8 @@ SELECT dst_ip, count(*) AS flows, count(*) FILTER (is_attack) AS attacks,
        count(DISTINCT src_ip) FILTER (is_attack) AS attack_sources,
        min(timestamp) FILTER (is_attack) AS first_attack,
        max(timestamp) FILTER (is_attack) AS last_attack, main_type
-FROM flows LEFT JOIN main_types USING (dst_ip) WHERE dst_ip IS NOT NULL GROUP BY dst_ip, main_type"""
+FROM flows LEFT JOIN main_types USING (dst_ip)
+WHERE dst_ip IS NOT NULL GROUP BY dst_ip, main_type"""
 
 SOURCE_FILE_AUDIT = """
 WITH contents AS (SELECT * EXCLUDE (row_id), count(*) AS copies FROM network_flows GROUP BY ALL)
@@ -84,7 +86,8 @@ WITH rates AS (
     SELECT source_file, flow_duration, unnest([
         {rate_name: 'flow_byts_s', stored: flow_byts_s,
          amount: totlen_fwd_pkts::DOUBLE + totlen_bwd_pkts},
-        {rate_name: 'flow_pkts_s', stored: flow_pkts_s, amount: tot_fwd_pkts::DOUBLE + tot_bwd_pkts},
+        {rate_name: 'flow_pkts_s', stored: flow_pkts_s,
+         amount: tot_fwd_pkts::DOUBLE + tot_bwd_pkts},
         {rate_name: 'fwd_pkts_s', stored: fwd_pkts_s, amount: tot_fwd_pkts::DOUBLE},
         {rate_name: 'bwd_pkts_s', stored: bwd_pkts_s, amount: tot_bwd_pkts::DOUBLE}
     ], recursive := true) FROM network_flows),

@@ -1,4 +1,4 @@
-"""The tables of a data folder. Each is stored as ``<name>.parquet``, a file or a folder of files."""
+"""The tables of a data folder. Each is a file or a folder of files named ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType

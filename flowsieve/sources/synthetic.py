@@ -39,8 +39,8 @@ ATTACK_LABELS = (
 )
 TCP_AND_UDP = (6, 17)
 
-# The inclusive range of each drawn measure; whole bounds give whole values. A name with {way} stands
-# for the measure in both directions.
+# The inclusive range of each drawn measure; whole bounds give whole values. A name with {way}
+# stands for the measure in both directions.
 MEASURE_RANGES = {
     "dst_port": (1, 65_535),
     "flow_duration": (1_000, 100_000_000),
@@ -168,7 +168,7 @@ def generate_flows(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             for name, (prefix, *bounds) in NUMBERED_TEXTS.items()
         },
     }
-    drawn = _numbered_flows(days, seed).select([value.alias(name) for name, value in columns.items()])
+    drawn = _numbered_flows(days, seed).select(*columns.values()).toDF(*columns)
     return drawn.withColumns(rates() | packet_lengths())
 
 

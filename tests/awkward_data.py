@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All of it, the corrupted files included, is made up for the tests."""
+"""Small tables full of edge cases. All of it, corrupted files too, is made up for the tests."""
 
 import math
 import random
@@ -25,7 +25,10 @@ LABELS = [
     None,
 ]
 HOSTS = [*["10.0.0.1"] * 4, "10.0.0.2", "10.0.0.2 ", "fe80::1", "FE80::1", "", None]
-SOURCE_FILES = ["plain.csv", "PLAIN.csv", "header_only.csv", "surplus.csv", "007", "a/b=c", "", None]
+SOURCE_FILES = [
+    *["plain.csv", "PLAIN.csv", "header_only.csv", "surplus.csv"],
+    *["007", "a/b=c", "", None],
+]
 SENSOR_TIMES = [
     "2024-03-10 02:30:00",
     "2024-03-10T02:59:59",
@@ -57,7 +60,9 @@ CSV_FILES = {
         '"Web, ""stored""","' + "long, " * 5000 + '",02/25/2024 10:00,"53",other.bin,"",443.0\n'
         'normal,,9/3/2024 1:02:03,7,,"cut sho\n'
     ),
-    "windows.csv": '\ufeff"DST PORT", PROTOCOL ,protocol,LABEL\r\n1,6,TCP,Flood\r\n\r\n2,17,UDP,\r\n',
+    "windows.csv": (
+        '\ufeff"DST PORT", PROTOCOL ,protocol,LABEL\r\n1,6,TCP,Flood\r\n\r\n2,17,UDP,\r\n'
+    ),
     "texts_only.csv": ",Label,Duração\n0,Flood,x\n,Label,Duração\n \n",
     "header_only.csv": f"{HEADER}\n",
     "empty.csv": "",
@@ -79,7 +84,9 @@ def _numbers(draw, schema):
         pa.int32(): [*range(18), 443, 443, 443, None, None],
         pa.float64(): [0.0, 0.5, 1.0, 1.5, 1 / 3, 1e-7, 1e18, math.nan, math.inf, -math.inf, None],
     }
-    return {field.name: draw.choice(choices[field.type]) for field in schema if field.type in choices}
+    return {
+        field.name: draw.choice(choices[field.type]) for field in schema if field.type in choices
+    }
 
 
 def _flows(draw, schema):

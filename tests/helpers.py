@@ -67,7 +67,8 @@ def at(text):
 def evaluate(spark, expression, values, data_type="string"):
     """Apply a column function to each value, in order."""
     frame = small_frame(spark, list(enumerate(values)), f"position int, value {data_type}")
-    return [result for _, result in rows(frame, "position", expression(frame["value"]).alias("out"))]
+    results = rows(frame, "position", expression(frame["value"]).alias("result"))
+    return [result for _, result in results]
 
 
 def matrix(frame, key="row_id", column="features"):

@@ -1,10 +1,11 @@
 import json
+import shutil
 
 import pytest
 
 from flowsieve.cli import main, reports
 from tests.awkward_data import CSV_FILES
-from tests.helpers import exported_text, write_files
+from tests.helpers import exported_text, rows, write_files
 
 
 def test_every_report_says_what_it_is_for():
@@ -32,9 +33,10 @@ def test_from_an_empty_table_to_an_analysis(spark, tmp_path, capsys):
 
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps({"trees": 2, "max_depth": 3, "outlook": {"steps": 5}}))
-    main(["basic", table, str(tmp_path / "out"), str(tmp_path / "sample"), "--settings", str(settings)])
-    assert len(exported_text(tmp_path / "out" / "forecast").splitlines()) == 6
-    main(["screen", str(tmp_path / "out" / "random_forest_model"), folder, str(tmp_path / "scored")])
+    out = tmp_path / "out"
+    main(["basic", table, str(out), str(tmp_path / "sample"), "--settings", str(settings)])
+    assert len(exported_text(out / "forecast").splitlines()) == 6
+    main(["screen", str(out / "random_forest_model"), folder, str(tmp_path / "scored")])
     assert spark.read.parquet(str(tmp_path / "scored")).count() == 13
 
 
@@ -42,3 +44,31 @@ def test_reloading_needs_a_table_with_a_folder_per_file(spark, tmp_path):
     main(["create-table", str(tmp_path / "flows")])
     with pytest.raises(ValueError, match="--by-file"):
         main(["reload", str(tmp_path), str(tmp_path / "flows")])
+
+
+def test_stored_flows_are_labelled_extended_and_counted(spark, tiny_dir, tmp_path):
+    table, hours = str(tmp_path / "labelled"), str(tmp_path / "hours")
+    main(["label", f"{tiny_dir}/network_flows.parquet", table])
+    main(["append-sensors", f"{tiny_dir}/sensor_flows.parquet", table])
+    main(["merge-hours", write_files(tmp_path / "drop", CSV_FILES), table, hours])
+    dated = spark.read.parquet(table).where("timestamp is not null").count()
+    totals = spark.read.parquet(f"{hours}/totals").groupBy().sum("flows", "added_flows")
+    assert rows(totals) == [(dated + 5, 5)]
+
+
+@pytest.mark.parametrize(
+    ("command", "feed", "lookups"),
+    [
+        ("track-hours", "network_flows", []),
+        ("track-sample", "network_flows", []),
+        ("track-ports", "sensor_flows", []),
+        ("track-detectors", "detector_scores", ["network_flows"]),
+    ],
+)
+def test_a_stream_catches_up_and_stops(spark, tiny_dir, tmp_path, command, feed, lookups):
+    folder, target = tmp_path / "feed", str(tmp_path / "target")
+    folder.mkdir()
+    shutil.copy(f"{tiny_dir}/{feed}.parquet", folder)
+    tables = [f"{tiny_dir}/{name}.parquet" for name in lookups]
+    main([command, str(folder), *tables, target, str(tmp_path / "progress"), "--once"])
+    assert spark.read.parquet(target).count() > 0

@@ -8,7 +8,8 @@ from flowsieve.runtime import small_frame
 from flowsieve.sources.catalog import network_flows
 from tests.helpers import rows
 
-COLUMNS = "row_id bigint, protocol int, `pkt.size` double, flat int, ticket bigint, ok boolean, ip string"
+COLUMNS = """row_id bigint, protocol int, `pkt.size` double, flat int, ticket bigint, ok boolean,
+    ip string"""
 
 
 @pytest.fixture

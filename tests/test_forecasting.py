@@ -34,7 +34,8 @@ def by_full_covariance(series, ar, ma, differencing, steps):
     spectrum = np.abs(np.fft.rfft(ma, 2**16) / np.fft.rfft(ar, 2**16)) ** 2
     times = np.arange(count + steps)
     covariance = np.fft.irfft(spectrum)[np.abs(times[:, None] - times)]
-    past, across, future = covariance[:count, :count], covariance[count:, :count], covariance[count:, count:]
+    past, future = covariance[:count, :count], covariance[count:, count:]
+    across = covariance[count:, :count]
     weights = np.linalg.solve(past, values)
     variance = values @ weights / count
     path = list(series)
@@ -125,7 +126,8 @@ def test_each_key_is_fitted_alone_and_a_failure_stops_nothing(spark):
     assert [row[:3] for row in result["a"]] == [
         [step, START + timedelta(hours=47 + step), "ok"] for step in range(1, 49)
     ]
-    assert [row[3] for row in result["a"]] == pytest.approx(fit_and_forecast(counts, TWO_DAYS.model, 48)[0])
+    means, _ = fit_and_forecast(counts, TWO_DAYS.model, 48)
+    assert [row[3] for row in result["a"]] == pytest.approx(means)
     assert [row[2:] for row in result["broken"]] == [["failed", None, None, None, None]] * 48
 
 
@@ -139,7 +141,10 @@ def test_the_baseline_is_the_seasonal_random_walk(spark):
 
 @pytest.mark.parametrize(
     ("report", "outlook", "z"),
-    [(forecasts.forecast_two_days, TWO_DAYS, 1.959964), (forecasts.forecast_week, ONE_WEEK, 1.281552)],
+    [
+        (forecasts.forecast_two_days, TWO_DAYS, 1.959964),
+        (forecasts.forecast_week, ONE_WEEK, 1.281552),
+    ],
     ids=["two days", "week"],
 )
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
@@ -151,7 +156,8 @@ def test_total_forecasts_and_their_exports(spark, request, tmp_path, report, out
     steps, times, mean, low, high = map(np.array, zip(*rows(result)))
 
     assert list(times) == [hours[-1] + timedelta(hours=n) for n in range(1, outlook.steps + 1)]
-    assert np.allclose([mean, low, high], [expected, expected - z * error, expected + z * error], atol=0.02)
+    bounds = expected - z * error, expected + z * error
+    assert np.allclose([mean, low, high], [expected, *bounds], atol=0.02)
     assert (np.diff(high - low) >= -1e-12).all()
     header, *lines = exported_text(tmp_path / "forecast").splitlines()
     assert header == ",".join(result.columns)
@@ -160,8 +166,9 @@ def test_total_forecasts_and_their_exports(spark, request, tmp_path, report, out
 
 def test_every_attack_type_and_host_is_forecast(spark, data_dir):
     types = {name for name, *_ in sql_rows(ATTACKS_PER_HOUR_BY_TYPE, data_dir)}
-    by_type = rows(forecasts.forecast_by_attack_type(spark, data_dir), "attack_type", "step", "status")
-    assert by_type == sorted(product(types, range(1, 49), ["ok"]))
+    by_type = forecasts.forecast_by_attack_type(spark, data_dir)
+    expected = sorted(product(types, range(1, 49), ["ok"]))
+    assert rows(by_type, "attack_type", "step", "status") == expected
     by_host = forecasts.forecast_by_host(spark, data_dir)
     assert set(rows(by_host.groupBy("dst_ip", "status").count(), "status", "count")) == {("ok", 48)}
 
@@ -174,7 +181,7 @@ def test_the_backtest_sees_only_the_earlier_hours(spark, data_dir):
         "full": fit_and_forecast(counts[:-48], ONE_WEEK.model, 48)[0],
     }
     assert rows(forecasts.forecast_backtest(spark, data_dir)) == [
-        (name, hour, actual, pytest.approx(mean, abs=0.02), pytest.approx(abs(actual - mean), abs=0.02))
+        (name, hour, actual, *(pytest.approx(n, abs=0.02) for n in (mean, abs(actual - mean))))
         for name, means in expected.items()
         for hour, actual, mean in zip(hours[-48:], counts[-48:], means)
     ]
@@ -182,5 +189,6 @@ def test_the_backtest_sees_only_the_earlier_hours(spark, data_dir):
 
 
 def test_no_flows_give_no_forecast(spark, empty_dir):
-    for report in (forecasts.forecast_week, forecasts.forecast_by_host, forecasts.forecast_backtest):
+    reports = forecasts.forecast_week, forecasts.forecast_by_host, forecasts.forecast_backtest
+    for report in reports:
         assert report(spark, empty_dir).count() == 0

@@ -86,10 +86,11 @@ def test_an_unknown_grain_is_refused(spark):
 
 
 FIELDS = st.lists(st.text(alphabet='ab," \\é', max_size=6), min_size=2, max_size=5)
+QUOTING = st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(FIELDS, min_size=40, max_size=40), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(st.lists(FIELDS, min_size=40, max_size=40), QUOTING)
 def test_splitting_undoes_a_csv_writer(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)

@@ -125,8 +125,9 @@ class LedgerThatBreaks(ParquetTable):
 def test_a_stopped_load_resumes_without_losing_or_doubling(spark, folder, tmp_path):
     target = new_table(spark, FlowsByFile, tmp_path / "flows")
     ledger = ParquetTable(spark, str(tmp_path / "ledger"))
+    breaking = LedgerThatBreaks(spark, ledger.path)
     with pytest.raises(OSError, match="stopped"):
-        loading.load_unfinished(folder, target, LedgerThatBreaks(spark, ledger.path), files_per_step=3)
+        loading.load_unfinished(folder, target, breaking, files_per_step=3)
     assert rows(ledger.read(), *REPORT_COLUMNS) == FILE_REPORT[:3]
     assert target.read().where("source_file = 'plain.csv'").count() == 6
 
@@ -148,7 +149,8 @@ def test_resent_files_replace_their_rows_and_nothing_else(spark, folder, tmp_pat
     kept = [earlier_row(name) for name in ("surplus.csv", "PLAIN.csv", "", None)]
     target.replace(small_frame(spark, kept, COLUMNS))
     untouched = data_files(target)
-    target.append(small_frame(spark, [earlier_row("plain.csv"), earlier_row("header_only.csv")], COLUMNS))
+    outdated = [earlier_row("plain.csv"), earlier_row("header_only.csv")]
+    target.append(small_frame(spark, outdated, COLUMNS))
 
     outcomes = dict(rows(loading.reload_and_reconcile(folder, target), "source_file", "outcome"))
     assert outcomes == {
@@ -181,7 +183,8 @@ def test_bad_lines_are_set_aside_unchanged(spark, folder, tmp_path):
 
 
 def test_merging_a_delivery_twice_counts_it_once(spark, folder, tmp_path):
-    counts, schema = loading.HourlyCounts(spark, str(tmp_path / "hourly")), StructType.fromDDL(COLUMNS)
+    counts = loading.HourlyCounts(spark, str(tmp_path / "hourly"))
+    schema = StructType.fromDDL(COLUMNS)
     counts.start_from(small_frame(spark, [earlier_row("plain.csv")], COLUMNS))
     for _ in range(2):
         counts.merge_folder(folder, schema)

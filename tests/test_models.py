@@ -78,7 +78,8 @@ def test_one_class_gives_a_model_and_no_flows_a_plain_error(flows, classifier):
 
 
 def test_any_mllib_classifier_can_be_evaluated_on_awkward_flows(spark, awkward_dir, tmp_path):
-    report = models.train_and_evaluate(spark, awkward_dir, str(tmp_path), LinearSVC(maxIter=3), "svm")
+    classifier = LinearSVC(maxIter=3)
+    report = models.train_and_evaluate(spark, awkward_dir, str(tmp_path), classifier, "svm")
     entries = [line.split(",")[0] for line in exported_text(tmp_path / "svm_report").splitlines()]
     assert entries == ["entry", "ATTACK", "BENIGN", "accuracy", "macro avg", "weighted avg"]
     assert len(exported_text(tmp_path / "svm_confusion_matrix").splitlines()) == 5
@@ -170,8 +171,11 @@ def test_a_model_of_earlier_days_holds_up_in_the_last_week(spark, data_dir):
 def test_a_saved_model_screens_every_sound_file(spark, data_dir, tmp_path):
     files = rows(models.score_csv_with_saved_model(spark, data_dir, str(tmp_path)))
     statuses = sql_rows(CSV_FILE_STATUS, data_dir)
-    expected = {path: lines for path, status, _, lines, _ in statuses if status == "loaded" and lines}
+    expected = {
+        path: lines for path, status, _, lines, _ in statuses if status == "loaded" and lines
+    }
     assert {name: flows for name, flows, *_ in files} == expected
     assert sum(agreeing for *_, agreeing in files) >= 0.86 * sum(expected.values())
     stored = spark.read.parquet(str(tmp_path / "scored_flows"))
-    assert Counter(name for name, *_ in rows(stored, "source_file", "flagged", "probability")) == expected
+    verdicts = rows(stored, "source_file", "flagged", "probability")
+    assert Counter(name for name, *_ in verdicts) == expected

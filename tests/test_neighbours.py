@@ -17,7 +17,8 @@ TINY_CELLS = CellSizes(cell_rows=12, block_rows=16, visitors_per_lane=50, min_pa
 
 
 def as_points(spark, points):
-    return small_frame(spark, list(enumerate(points.tolist())), "row_id bigint, features array<double>")
+    records = list(enumerate(points.tolist()))
+    return small_frame(spark, records, "row_id bigint, features array<double>")
 
 
 def distances_between(points):
@@ -75,7 +76,8 @@ def test_minority_neighbours_of_stored_flows(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     ids, points, _ = scaled_minority(spark, data_dir)
     found = rows(preparation.minority_neighbours(spark, data_dir), "row_id", "place", "distance")
-    assert found == [(row_id, place, distance) for row_id, place, _, distance in brute_force(ids, points)]
+    expected = brute_force(ids, points)
+    assert found == [(row_id, place, distance) for row_id, place, _, distance in expected]
 
 
 def test_the_quick_search_finds_nearly_all_neighbours(spark, data_dir):
@@ -125,4 +127,5 @@ def test_how_many_examples_are_made_and_of_which_class(spark, benign, attacks, e
 
 def test_oversampling_is_repeatable_for_any_layout(spark):
     examples = make_examples(spark, 60, 15)
-    assert rows(oversampling.balance(examples)) == rows(oversampling.balance(examples.repartition(3)))
+    reshuffled = examples.repartition(3)
+    assert rows(oversampling.balance(examples)) == rows(oversampling.balance(reshuffled))

@@ -12,11 +12,11 @@ from tests.helpers import rows, sql_rows
 
 
 def make_flows(spark, benign, attacks, undated=0):
-    number = F.col("id")
+    number, day = F.col("id"), F.lit("2024-03-01").cast("timestamp_ntz")
     return spark.range(benign + attacks + undated).select(
         number.alias("row_id"),
         F.when(number < benign, " Benign").otherwise("Flood").alias("label"),
-        F.when(number < benign + attacks, F.lit("2024-03-01").cast("timestamp_ntz")).alias("timestamp"),
+        F.when(number < benign + attacks, day).alias("timestamp"),
     )
 
 
@@ -58,7 +58,8 @@ def test_selection_picks_what_a_full_sort_would(spark, monkeypatch, key):
     ranks = selection.KeyRanks(frame, F.col("key"), F.col("kind"))
     picked = ranks.numbered(frame.where(ranks.lowest(quotas)), "rank")
 
-    by_sorting = frame.withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy("key")))
+    in_order = Window.partitionBy("kind").orderBy("key")
+    by_sorting = frame.withColumn("rank", F.row_number().over(in_order))
     assert rows(picked) == [row for row in rows(by_sorting) if row[2] <= quotas[row[1]]]
 
 
@@ -132,7 +133,9 @@ def test_sample_reports_draw_real_flows_in_the_right_numbers(spark, request, fol
     sizes = Counter(class_of.values())
     dated_sizes = Counter(label for _, time, label in flows if time)
     expectations = {
-        samples.stratified_fraction_sample: lambda n: sampling.fraction_quotas(sizes, n, len(flows)),
+        samples.stratified_fraction_sample: lambda n: sampling.fraction_quotas(
+            sizes, n, len(flows)
+        ),
         samples.stratified_quota_sample: lambda n: sampling.proportional_quotas(sizes, n),
         samples.working_sample: lambda n: sampling.proportional_quotas(
             sampling.fraction_quotas(dated_sizes, n, len(flows)), n

@@ -75,7 +75,8 @@ def test_quantiles_are_values_near_the_right_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     truth = sql_rows(
         f"""WITH {FLOWS}, {FLOW_NUMBERS}
-        SELECT class, column_name, coalesce(list(number ORDER BY number) FILTER (isfinite(number)), [])
+        SELECT class, column_name,
+               coalesce(list(number ORDER BY number) FILTER (isfinite(number)), [])
         FROM numbers JOIN flows USING (row_id) GROUP BY 1, 2""",
         data_dir,
     )

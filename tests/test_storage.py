@@ -2,6 +2,7 @@ import math
 import uuid
 from datetime import date
 from pathlib import Path
+from statistics import median
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -32,12 +33,15 @@ def test_a_database_returns_every_value_but_the_non_finite_ones(spark, awkward_d
         return None if isinstance(value, float) and not math.isfinite(value) else value
 
     assert rows(database.read_in_parallel()) == [tuple(map(storable, row)) for row in rows(flows)]
-    assert rows(summary, "source_file", "distinct_ids") == rows(flows.groupBy("source_file").count())
+    per_file = flows.groupBy("source_file").count()
+    assert rows(summary, "source_file", "distinct_ids") == rows(per_file)
 
 
 def test_a_parallel_read_stays_balanced_across_a_huge_gap_in_the_ids(spark, database):
-    database.replace(spark.range(4_000).selectExpr("case id when 0 then null when 1 then 1L << 60 else id end row_id"))
-    sizes = [n for _, n in rows(database.read_in_parallel().groupBy(F.spark_partition_id()).count())]
+    row_id = "case id when 0 then null when 1 then 1L << 60 else id end as row_id"
+    database.replace(spark.range(4_000).selectExpr(row_id))
+    per_task = database.read_in_parallel().groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in rows(per_task)]
     assert len(sizes) == 8 and sum(sizes) == 4_000 and max(sizes) < 550
 
 
@@ -92,9 +96,10 @@ def test_sensor_records_take_the_columns_of_the_target(spark, awkward_dir, tmp_p
     target.replace(small_frame(spark, [earlier], columns))
     records = sensor_flows(spark, awkward_dir)
     storage.append_sensor_records(records, target)
+    ports = rows(records, "source_port", "destination_port", "sensor")
     expected = [
         (None if source is None else str(source), destination, None, sensor)
-        for source, destination, sensor in rows(records, "source_port", "destination_port", "sensor")
+        for source, destination, sensor in ports
     ]
     assert rows(target.read()) == rows(small_frame(spark, [earlier, *expected], columns))
 
@@ -138,7 +143,8 @@ def test_csv_exports_keep_every_character_and_digit(spark, tmp_path):
 
 
 def test_generated_flows_fill_the_flow_table_within_their_ranges(spark, tiny_dir, monkeypatch):
-    days = synthetic.calendar(spark, date(2024, 3, 9), date(2024, 3, 11), 1_000, [date(2024, 3, 10)])
+    first, spike, last = (date(2024, 3, day) for day in (9, 10, 11))
+    days = synthetic.calendar(spark, first, last, 1_000, [spike])
     generated = synthetic.generate_flows(days)
     stored = flow_schema(spark, tiny_dir)
     assert dict(generated.dtypes) == {field.name: field.dataType.simpleString() for field in stored}
@@ -151,7 +157,8 @@ def test_generated_flows_fill_the_flow_table_within_their_ranges(spark, tiny_dir
     assert set(flows.protocol) == {6, 17} and set(flows.syn_flag_cnt) == {0, 1, 2}
     for template, (low, high) in synthetic.MEASURE_RANGES.items():
         assert flows[template.format(way="bwd")].between(low, high).all()
-    assert list(flows.fwd_pkts_s) == pytest.approx(list(flows.tot_fwd_pkts * 1e6 / flows.flow_duration))
+    per_second = flows.tot_fwd_pkts * 1e6 / flows.flow_duration
+    assert list(flows.fwd_pkts_s) == pytest.approx(list(per_second))
 
     monkeypatch.setattr(synthetic, "FLOWS_PER_CHUNK", 70)
     assert rows(synthetic.generate_flows(days), "flow_id") == rows(generated, "flow_id")
@@ -164,3 +171,11 @@ def test_stand_in_flows_follow_the_real_daily_volume(spark, awkward_dir, tmp_pat
     made_up = rows(storage.generate_stand_in_flows(spark, awkward_dir, str(tmp_path)))
     assert [day for day, *_ in made_up] == list(real)
     assert all(real[day] <= flows <= 1.2 * real[day] for day, flows, _ in made_up)
+
+
+def test_the_days_of_real_surges_hold_only_made_up_attacks(spark, data_dir, tmp_path):
+    periods = sql_rows(ATTACKS_PER_PERIOD, data_dir)
+    real = {day: attacks for grain, day, _, attacks in periods if grain == "day"}
+    surges = [day for day in real if real[day] > 2 * median(real.values())]
+    made_up = rows(storage.inject_attack_days(spark, data_dir, str(tmp_path)))
+    assert surges and [day for day, flows, attacks in made_up if attacks == flows] == surges

@@ -51,7 +51,8 @@ def replay(spark, tmp_path, run):
     def play(table, job):
         feed = str(tmp_path / "feed")
         for number in range(3):
-            table.where(F.col("_metadata.row_index") % 3 == number).write.mode("append").parquet(feed)
+            batch = table.where(F.col("_metadata.row_index") % 3 == number)
+            batch.write.mode("append").parquet(feed)
             stream = spark.readStream.schema(table.schema).parquet(feed)
             run(lambda: job(stream, str(tmp_path / "progress")))
 
@@ -82,7 +83,7 @@ def test_the_running_sample_is_the_sample_of_all_flows(spark, awkward_dir, repla
 def test_confusion_totals_count_every_score_once(spark, awkward_dir, replay, target):
     scores = catalog.detector_scores(spark, awkward_dir)
     stored = catalog.network_flows(spark, awkward_dir)
-    replay(scores, lambda stream, progress: detectors.confusion_totals(stream, stored, progress, target))
+    replay(scores, lambda feed, folder: detectors.confusion_totals(feed, stored, folder, target))
     at_once = metrics.outcomes(metrics.with_truth(scores, stored), ["detector_id"])
     assert rows(target.read().drop("last_scored")) == rows(at_once)
 
@@ -98,7 +99,7 @@ def test_each_sensor_record_is_stored_once(spark, awkward_dir, replay, target):
 
 def test_daily_port_lists_count_copies_once(spark, awkward_dir, replay, target):
     records = catalog.sensor_flows(spark, awkward_dir)
-    replay(records, lambda stream, progress: sensors.top_attacked_ports(stream, progress, target.path))
+    replay(records, lambda feed, progress: sensors.top_attacked_ports(feed, progress, target.path))
     counts = (
         records.where(is_attack() & F.col("destination_port").isNotNull())
         .groupBy(F.to_date("sent_at").alias("day"), "destination_port")
@@ -108,7 +109,9 @@ def test_daily_port_lists_count_copies_once(spark, awkward_dir, replay, target):
     for day, port, attacks in sorted(rows(counts), key=lambda row: (row[0], -row[2], row[1])):
         lists.setdefault(day, []).append((port, attacks))
     assert rows(target.read(), "sent_date", "place", "destination_port", "attacks") == [
-        (day, place, *entry) for day in lists for place, entry in enumerate(lists[day][:15], start=1)
+        (day, place, *entry)
+        for day in lists
+        for place, entry in enumerate(lists[day][:15], start=1)
     ]
 
 
@@ -129,7 +132,8 @@ def test_a_watched_folder_loads_like_a_batch(spark, tmp_path, run):
     table.create(StructType.fromDDL(test_loading.COLUMNS))
     ledger, names = ParquetTable(spark, str(tmp_path / "ledger")), list(CSV_FILES)
     for number in range(3):
-        folder = write_files(tmp_path / "drop [1]", {name: CSV_FILES[name] for name in names[number::3]})
+        arrivals = {name: CSV_FILES[name] for name in names[number::3]}
+        folder = write_files(tmp_path / "drop [1]", arrivals)
         run(lambda: drop_folder.watch(folder, str(tmp_path / "progress"), table, ledger))
     assert rows(table.read()) == test_loading.sorted_rows(spark, test_loading.LOADED_ROWS)
     assert rows(ledger.read(), *test_loading.REPORT_COLUMNS) == test_loading.FILE_REPORT
