@@ -6,11 +6,12 @@ import pyarrow as pa
 from flowsieve.kernels.vectors import matrix
 
 CLUSTERING_PASSES = 5
-# Points compared at a time, which bounds the size of a distance matrix.
-CHUNK_ROWS = 256
+# Pairs compared at a time, which keeps a distance matrix in the processor's cache.
+CHUNK_PAIRS = 2**18
 # Squared distances from a matrix product are trusted to this share of the squared lengths.
 ROUNDING_SLACK = 1e-12
 
+_GROUPS_PER_PLACE = 32
 _PAIRS = pa.schema({"row_id": pa.int64(), "neighbour_row_id": pa.int64(), "distance": pa.float64()})
 
 
@@ -18,15 +19,24 @@ def _squared_distances(points: np.ndarray, others: np.ndarray):
     """Per chunk of points: its slice, its squared distances, and bounds on their rounding error."""
     origin = others.mean(axis=0)
     other_lengths = np.square(others - origin).sum(axis=1)
-    factors = -2 * (others - origin).T
-    for start in range(0, len(points), CHUNK_ROWS):
-        chunk = slice(start, start + CHUNK_ROWS)
+    factors = np.vstack([-2 * (others - origin).T, np.ones(len(others)), other_lengths])
+    longest, chunk_rows = other_lengths.max(), max(CHUNK_PAIRS // max(factors.shape), 1)
+    for start in range(0, len(points), chunk_rows):
+        chunk = slice(start, start + chunk_rows)
         centred = points[chunk] - origin
         lengths = np.square(centred).sum(axis=1, keepdims=True)
-        squared = centred @ factors
-        squared += lengths
-        squared += other_lengths
-        yield chunk, squared, ROUNDING_SLACK * (lengths + other_lengths.max())
+        squared = np.hstack([centred, lengths, np.ones_like(lengths)]) @ factors
+        yield chunk, squared, ROUNDING_SLACK * (lengths + longest)
+
+
+def _bound_on_smallest(values: np.ndarray, count: int) -> np.ndarray:
+    """Per row, a value that its ``count`` smallest do not exceed. Minima of groups find it fast."""
+    groups = _GROUPS_PER_PLACE * count
+    if values.shape[1] >= 2 * groups:
+        whole = values.shape[1] // groups * groups
+        values = values[:, :whole].reshape(len(values), -1, groups).min(axis=1)
+    last = min(count, values.shape[1]) - 1
+    return np.partition(values, last, axis=1)[:, [last]]
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -75,16 +85,13 @@ def closest_members(visitors: pa.Table, members: pa.Table, count: int) -> pa.Tab
     A matrix product finds the few members that can qualify. Their distances are then taken from the
     coordinate differences, so copies are at exactly 0. Ties go to the lower id.
     """
-    if not len(members):
-        return _PAIRS.empty_table()
     points, others = matrix(visitors["features"]), matrix(members["features"])
     ids, other_ids = visitors["row_id"].to_numpy(), members["row_id"].to_numpy()
     limits = np.square(visitors["limit"].to_numpy())[:, None]
-    last = min(count, len(others) - 1)
     found = []
     for chunk, squared, slack in _squared_distances(points, others):
-        bound = np.minimum(np.partition(squared, last, axis=1)[:, [last]], limits[chunk])
-        rows, columns = np.nonzero(squared <= bound + slack)
+        bound = np.minimum(_bound_on_smallest(squared, count + 1), limits[chunk])
+        rows, columns = np.divmod(np.flatnonzero(squared <= bound + slack), len(others))
         is_other = ids[chunk][rows] != other_ids[columns]
         rows, columns = rows[is_other], columns[is_other]
         distances = np.linalg.norm(points[chunk][rows] - others[columns], axis=1)
@@ -95,6 +102,16 @@ def closest_members(visitors: pa.Table, members: pa.Table, count: int) -> pa.Tab
     return pa.table(columns, schema=_PAIRS)
 
 
+def search_other_block(visitors: pa.Table, block: pa.Table, count: int) -> pa.Table:
+    """``closest_members`` for the visitors whose ``limit`` reaches the box around a block."""
+    if not len(block):
+        return _PAIRS.empty_table()
+    points, others = matrix(visitors["features"]), matrix(block["features"])
+    to_box = np.linalg.norm(points - points.clip(others.min(axis=0), others.max(axis=0)), axis=1)
+    near = visitors.filter(to_box <= visitors["limit"].to_numpy())
+    return closest_members(near, block, count) if len(near) else _PAIRS.empty_table()
+
+
 def search_own_block(block: pa.Table, count: int) -> pa.Table:
     """Add what each point has ``found`` in its own block, and lower its ``limit`` to match."""
     pairs = closest_members(block, block, count).drop_columns("row_id")

@@ -71,19 +71,23 @@ def _seasonal_product(plain: np.ndarray, seasonal: np.ndarray, period: int, leng
     return result
 
 
-def _filter(signal: np.ndarray, numerator: np.ndarray, denominator: np.ndarray, length: int):
-    """The first terms of signal * numerator / denominator, as power series.
+class _PowerSeries:
+    """Transforms under which the first ``length`` terms of series can be multiplied and divided.
 
-    The transform is taken on a smaller circle, where unit roots do no harm and the tail that wraps
-    around has died away.
+    They are taken on a smaller circle, where unit roots do no harm and the tail that wraps around
+    has died away.
     """
-    size = 1 << (4 * length - 1).bit_length()
-    damping = 1e-12 ** (np.arange(length) / size)
-    signal, numerator, denominator = (
-        np.fft.rfft(series[..., :length] * damping[: series.shape[-1]], size)
-        for series in (signal, numerator, denominator)
-    )
-    return np.fft.irfft(signal * numerator / denominator, size)[..., :length] / damping
+
+    def __init__(self, length: int) -> None:
+        self._size = 3 << (length - 1).bit_length()
+        self._damping = 1e-12 ** (np.arange(length) / self._size)
+
+    def transform(self, series: np.ndarray) -> np.ndarray:
+        series = series[..., : len(self._damping)]
+        return np.fft.rfft(series * self._damping[: series.shape[-1]], self._size)
+
+    def terms(self, transformed: np.ndarray) -> np.ndarray:
+        return np.fft.irfft(transformed, self._size)[..., : len(self._damping)] / self._damping
 
 
 def _delayed(series: np.ndarray, delays: int) -> np.ndarray:
@@ -95,6 +99,9 @@ def _delayed(series: np.ndarray, delays: int) -> np.ndarray:
 def _start_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """The covariance of what the unseen past adds to the first values, summed by doubling."""
     size = ar.shape[1] - 1
+    if not ar[:, 1:].any():
+        lingering = _delayed(ma[:, :0:-1], size)[:, ::-1]
+        return lingering @ lingering.mT
     transition = np.tile(np.eye(size, k=1), (len(ar), 1, 1))
     transition[:, :, 0] = -ar[:, 1:]
     gain = (ma - ar)[:, 1:, None]
@@ -109,9 +116,11 @@ def _start_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
 
 def _evaluate(values: np.ndarray, ar: np.ndarray, ma: np.ndarray):
     """Per candidate: its deviance, its innovation variance and its estimated innovations."""
-    count, size, one = len(values), ar.shape[1] - 1, np.ones(1)
-    from_rest = _filter(values, ar, ma, count)[..., None]
-    response = _delayed(_filter(one, one, ma, count), size)
+    count, size, series = len(values), ar.shape[1] - 1, _PowerSeries(len(values))
+    inverse_ma = 1 / series.transform(ma)
+    whitening = inverse_ma * series.transform(ar) if ar[:, 1:].any() else inverse_ma
+    from_rest = series.terms(whitening * series.transform(values))[..., None]
+    response = _delayed(series.terms(inverse_ma), size)
     covariance = _start_covariance(ar, ma)
     system = np.eye(size) + response.mT @ response @ covariance
     start = covariance @ np.linalg.solve(system, response.mT @ from_rest)
@@ -161,7 +170,8 @@ def _fit_and_forecast(series: np.ndarray, model: Sarima, steps: int):
     moving_average = np.convolve(shocks, ma)
     for now in range(len(path) - steps, len(path)):
         path[now] = moving_average[now] - ar[:0:-1] @ path[now - len(ar) + 1 : now]
-    weights = _filter(np.ones(1), ma, ar, steps)
+    ahead = _PowerSeries(steps)
+    weights = ahead.terms(ahead.transform(ma) / ahead.transform(ar))
     return path[-steps:], np.sqrt(variance * np.cumsum(weights**2))
 
 

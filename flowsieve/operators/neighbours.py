@@ -158,7 +158,7 @@ def _search(points: DataFrame, rows: int, count: int, reach: float, sizes: CellS
         visitors,
         hosts,
         ["cell", "block", "lane"],
-        lambda guests, block: geometry.closest_members(guests, block, count),
+        lambda guests, block: geometry.search_other_block(guests, block, count),
         StructType.fromDDL(f"row_id bigint, {_PAIR}"),
     )
     return at_home.select("row_id", F.inline("found")).unionByName(abroad)

@@ -1,8 +1,11 @@
 """A delivery of raw CSV files, as a table of files and a table of their data lines."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +113,22 @@ def _text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def _after_first_lines(text: DataFrame) -> DataFrame:
+    """Drop the line that a file's first split begins with. A later copy of it is a data line."""
+
+    def skip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = {None}
+        for batch in batches:
+            opening = pc.if_else(batch["first_split"], batch["file_id"], None)
+            is_data = np.ones(len(batch), dtype=bool)
+            for file_id in set(opening.unique().to_pylist()) - begun:
+                is_data[opening.index(file_id).as_py()] = False
+                begun.add(file_id)
+            yield batch.filter(is_data)
+
+    return text.mapInArrow(skip, text.schema)
+
+
 def read_delivery(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> CsvDelivery:
     """The listed files of a folder, read as splittable text in one scan for all layouts."""
     located = dict(zip(_scannable_paths(spark, folder, entries), entries))
@@ -123,18 +142,7 @@ def read_delivery(spark: SparkSession, folder: str, entries: Sequence[FileEntry]
     )
     listed = small_frame(spark, names, "file_id string, file_path string")
     files = materialize(listed.join(first_lines, "file_id", "left"))
-
-    # A header that is repeated among the data is a data line, so exactly one copy is taken out.
-    header_hashes = files.select("file_id", F.xxhash64("header_line").alias("header_hash"))
-    marked = join_lookup(text, header_hashes, "file_id", len(names), spread_by="line_text")
-    like_header = F.xxhash64("line_text") == F.col("header_hash")
-    repeats = (
-        marked.where(like_header)
-        .select("file_id", "line_text")
-        .exceptAll(files.select("file_id", "header_line"))
-    )
-    others = marked.where(~like_header).select("file_id", "line_text")
-    return CsvDelivery(files, _data_lines(others.unionByName(repeats)), len(names))
+    return CsvDelivery(files, _data_lines(_after_first_lines(text)), len(names))
 
 
 def read_folder(spark: SparkSession, folder: str) -> CsvDelivery:
