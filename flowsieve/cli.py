@@ -251,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print")
     parser.add_argument("--save", metavar="TABLE", help="replace this table by the whole result")
-    parser.add_argument("--split-by", default="row_id", help="integer column to read a database by")
+    parser.add_argument("--split-by", help="integer column to read a database by")
     parser.add_argument("--connections", type=int, default=8, help="database connections at once")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 

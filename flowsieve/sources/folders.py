@@ -1,7 +1,9 @@
 """Looking into folders on whatever file system the session is configured for."""
 
 import re
+from collections.abc import Iterable
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,13 @@ def has_entry(spark: SparkSession, folder: str, prefix: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
+def holds_any(spark: SparkSession, folder: str, file_uris: Iterable[str]) -> bool:
+    """Whether any of some files lies in a folder or below it."""
+    file_system, location = _locate(spark, folder)
+    inside = file_system.makeQualified(location).toUri().getPath() + "/"
+    return any(f"{unquote(urlparse(uri).path)}/".startswith(inside) for uri in file_uris)
+
+
 def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
     """The files directly in a folder, by name. Unlike Spark's scans, this sees empty files."""
     file_system, location = _locate(spark, folder)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve.operators.cleaning import conform
+from flowsieve.runtime import materialize
 from flowsieve.sources import folders
 
 
@@ -65,7 +66,12 @@ class ParquetTable:
         self._writer(rows).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows, and the schema with them."""
+        """Replace all rows, and the schema with them.
+
+        Spark empties the folder first, so rows that come from this very table are saved beforehand.
+        """
+        if folders.holds_any(self.spark, self.path, rows.inputFiles()):
+            rows = materialize(rows)
         self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:

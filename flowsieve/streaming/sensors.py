@@ -61,10 +61,10 @@ def top_attacked_ports(records: DataFrame, progress_dir: str, path: str) -> Data
 
 
 def train_sensor_model(flows: DataFrame, path: str) -> None:
-    """Save a forest that was trained on stored flows, using only the measures sensors also send."""
+    """Train a forest on the measures that sensors also send, and save it to a new folder."""
     features = FeatureSet.named(sensors.SENSOR_FEATURES)
     model = classifiers.fit_detector(classifiers.screening_forest(), flows, features)
-    model.write().overwrite().save(path)
+    model.save(path)
 
 
 def alerts(

@@ -45,6 +45,15 @@ def test_a_parallel_read_stays_balanced_across_a_huge_gap_in_the_ids(spark, data
     assert len(sizes) == 8 and sum(sizes) == 4_000 and max(sizes) < 550
 
 
+def test_a_database_table_without_ids_is_read_in_parallel_and_given_some(spark, database):
+    database.replace(spark.range(400).selectExpr("int(id div 2) as flow_duration"))
+    keyed = database.read_with_row_ids()
+    assert keyed.rdd.getNumPartitions() == 8 and len(set(rows(keyed, "row_id"))) == 400
+    database.replace(spark.range(1))
+    with pytest.raises(ValueError, match="Name an integer column"):
+        database.read_in_parallel()
+
+
 def test_files_load_into_a_database_table(spark, database, tmp_path):
     database.replace(small_frame(spark, [(1, "old.csv")], "dst_port int, source_file string"))
     loading.load_folder(write_files(tmp_path, {"new.csv": "Label,Dst Port\nx,80.0\n"}), database)
@@ -119,6 +128,13 @@ def test_the_labelled_table_replaces_rows_and_schema(spark, tmp_path):
     assert rows(target.read()) == [(noon, "ATTACK", math.inf), (noon, "BENIGN", None)]
 
 
+def test_a_table_can_be_replaced_by_rows_read_from_itself(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "my flows"))
+    table.replace(spark.range(10))
+    table.replace(table.read().where("id < 4"))
+    assert rows(table.read()) == rows(spark.range(4))
+
+
 def test_rewriting_a_day_leaves_the_files_of_other_days(spark, awkward_dir, tmp_path):
     flows, target = network_flows(spark, awkward_dir), FlowsByDay(spark, str(tmp_path / "days"))
     target.replace(flows)
