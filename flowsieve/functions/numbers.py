@@ -11,6 +11,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
+def is_finite_sql(value: str) -> str:
+    """``is_finite`` as SQL text, which is much quicker to build for many columns at once."""
+    return f"abs({value}) < double('Infinity')"
+
+
 def finite_or_null(value: Column) -> Column:
     """The value where it is finite, else null."""
     return F.when(is_finite(value), value)

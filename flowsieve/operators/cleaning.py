@@ -1,6 +1,6 @@
 """Bringing tables of flows into the shape that the other operators expect."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from flowsieve.functions.labels import CLASSES, ClassNames
 from flowsieve.functions.names import quoted
+from flowsieve.functions.numbers import is_finite_sql
 from flowsieve.functions.timestamps import parse_month_first
 
 
@@ -67,10 +68,10 @@ def with_class_labels(flows: DataFrame, classes: ClassNames = CLASSES) -> DataFr
     return flows.withColumn("label", classes.of_label())
 
 
-def _rewrite_floats(frame: DataFrame, template: str) -> DataFrame:
+def _rewrite_floats(frame: DataFrame, rewrite: Callable[[str], str]) -> DataFrame:
     return frame.withColumns(
         {
-            field.name: F.expr(template.format(quoted(field.name)))
+            field.name: F.expr(rewrite(quoted(field.name)))
             for field in frame.schema
             if isinstance(field.dataType, (T.DoubleType, T.FloatType))
         }
@@ -79,12 +80,12 @@ def _rewrite_floats(frame: DataFrame, template: str) -> DataFrame:
 
 def nan_as_null(frame: DataFrame) -> DataFrame:
     """Store NaN as the missing value it stands for. Infinities stay."""
-    return _rewrite_floats(frame, "if(isnan({0}), null, {0})")
+    return _rewrite_floats(frame, lambda value: f"if(isnan({value}), null, {value})")
 
 
 def non_finite_as_null(frame: DataFrame) -> DataFrame:
     """Replace NaN and infinities, which many databases cannot store, by null."""
-    return _rewrite_floats(frame, "if(abs({0}) < double('Infinity'), {0}, null)")
+    return _rewrite_floats(frame, lambda value: f"if({is_finite_sql(value)}, {value}, null)")
 
 
 def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:

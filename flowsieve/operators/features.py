@@ -10,7 +10,12 @@ from pyspark.sql import types as T
 from flowsieve.functions.arrays import in_small_methods, text_array
 from flowsieve.functions.labels import CLASSES, is_attack
 from flowsieve.functions.names import quoted
-from flowsieve.functions.numbers import finite_or_null, is_finite, population_deviation
+from flowsieve.functions.numbers import (
+    finite_or_null,
+    is_finite,
+    is_finite_sql,
+    population_deviation,
+)
 from flowsieve.runtime import small_frame
 
 # Numbers that name a category. They are features, but are never scaled.
@@ -69,7 +74,7 @@ class FeatureSet:
         """A flow's features as an array, with 0 for null, NaN and infinities."""
         values = (f"double({quoted(name)})" for name in self.names)
         scaled = ", ".join(
-            f"if(abs({value}) < double('Infinity'), {value} / {divisor!r}D, 0D)"
+            f"if({is_finite_sql(value)}, {value} / {divisor!r}D, 0D)"
             for value, divisor in zip(values, self.divisors)
         )
         return in_small_methods(F.expr(f"array({scaled})"))

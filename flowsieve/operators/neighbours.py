@@ -12,6 +12,7 @@ MapReduce", VLDB 2012.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,21 +54,29 @@ class _Level:
 
     centres: DataFrame
     parent_cells: int
-    cells: int
 
+    @cached_property
+    def local_centres(self) -> pa.Table | None:
+        """The centres of a single cell, which are at most ``max_parts``; None for more cells."""
+        return self.centres.toArrow() if self.parent_cells == 1 else None
 
-def _with_cell_rows(points: DataFrame, cells: int) -> DataFrame:
+    @cached_property
+    def cells(self) -> int:
+        return self.centres.count() if self.local_centres is None else len(self.local_centres)
+
+
+def _with_cell_rows(points: DataFrame, cells: int, rows: int) -> DataFrame:
+    if cells == 1:
+        return points.withColumn("cell_rows", F.lit(rows))
     cell_rows = points.groupBy("cell").agg(F.count("*").alias("cell_rows"))
     return join_lookup(points, cell_rows, "cell", cells, spread_by="row_id")
 
 
 def _descend(points: DataFrame, level: _Level, sizes: CellSizes) -> DataFrame:
     """Move points from their ``cell`` into those of its parts that their ``radius`` reaches."""
-    max_parts = sizes.max_parts
-    if level.parent_cells == 1:
-        # At most max_parts centres: they travel with the tasks, and nothing is shuffled.
-        centres = level.centres.toArrow()
-
+    max_parts, centres = sizes.max_parts, level.local_centres
+    if centres is not None:
+        # These few centres travel with the tasks, so nothing is shuffled.
         def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from geometry.enter_parts(pa.table(batch), centres, max_parts).to_batches()
@@ -96,7 +105,7 @@ def _divide(
         parts = F.least(F.greatest(wanted, F.lit(fewest)), F.lit(sizes.max_parts))
         draw = random_fraction("row_id", f"centres {remaining}", DEFAULT_SEED)
         centres = materialize(
-            _with_cell_rows(members, cells)
+            _with_cell_rows(members, cells, rows)
             .where(draw * F.col("cell_rows") < parts * sizes.sample_rows_per_part)
             .select("cell", "features", parts.alias("parts"), draw.alias("draw"))
             .repartition(task_count(points.sparkSession), "cell")
@@ -106,7 +115,7 @@ def _divide(
                 "cell bigint, part bigint, centre array<double>",
             )
         )
-        levels.append(_Level(centres, parent_cells=cells, cells=centres.count()))
+        levels.append(_Level(centres, parent_cells=cells))
         members, cells = materialize(_descend(members, levels[-1], sizes)), levels[-1].cells
     return members.drop("radius"), levels
 
@@ -116,7 +125,7 @@ def _search(points: DataFrame, rows: int, count: int, reach: float, sizes: CellS
     members, levels = _divide(points, rows, count + 1, sizes)
     cells = levels[-1].cells
     blocks = F.ceil(F.col("cell_rows") / sizes.block_rows)
-    members = _with_cell_rows(members, cells).select(
+    members = _with_cell_rows(members, cells, rows).select(
         "row_id",
         "features",
         "cell",

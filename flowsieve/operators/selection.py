@@ -53,7 +53,7 @@ class KeyRanks:
     def __init__(self, frame: DataFrame, key: Column, stratum: Column) -> None:
         self._frame, self._key, self._stratum = frame, key.cast("bigint"), stratum
         self._coarse_shift = 64 - HISTOGRAM_BITS
-        self._coarse = self._histograms(F.shiftright(self._key, self._coarse_shift))
+        self._coarse = self._histograms(frame, F.shiftright(self._key, self._coarse_shift))
 
     @property
     def sizes(self) -> dict[Hashable, int]:
@@ -118,7 +118,7 @@ class KeyRanks:
                     finer[stratum] = F.when(inside, F.shiftright(self._key, bucket.finer_shift))
                     in_doubt |= inside
             if finer:
-                histograms = self._histograms(F.when(in_doubt, self._by_stratum(finer)))
+                histograms = self._histograms(self._frame.where(in_doubt), self._by_stratum(finer))
         return found
 
     def _by_stratum(self, values: Mapping[Hashable, Column]) -> Column:
@@ -127,8 +127,8 @@ class KeyRanks:
             choice = F.when(self._stratum.eqNullSafe(stratum), value).otherwise(choice)
         return choice
 
-    def _histograms(self, bucket: Column) -> dict[Hashable, list[_Bucket]]:
-        keys = self._frame.select(
+    def _histograms(self, rows: DataFrame, bucket: Column) -> dict[Hashable, list[_Bucket]]:
+        keys = rows.select(
             self._stratum.alias("stratum"), bucket.alias("bucket"), self._key.alias("key")
         )
         counts = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.arrays import text_array
 from flowsieve.functions.labels import CLASSES, attack_type, is_attack
 from flowsieve.functions.names import quoted
+from flowsieve.functions.numbers import is_finite_sql
 from flowsieve.operators.cleaning import dated, present_columns
 from flowsieve.operators.features import FeatureSet, feature_name
 from flowsieve.operators.ranking import TOP_PLACES, top_per_group
@@ -107,7 +108,7 @@ def approx_feature_quantiles(
     names = FeatureSet.of(flows, id_like).names
     values = (f"double({quoted(name)})" for name in names)
     sketches = ", ".join(
-        f"kll_sketch_agg_double(if(abs({value}) < double('Infinity'), {value}, null), {KLL_SIZE})"
+        f"kll_sketch_agg_double(if({is_finite_sql(value)}, {value}, null), {KLL_SIZE})"
         for value in values
     )
     count = F.kll_sketch_get_n_double("sketch")

@@ -4,7 +4,8 @@ All of them take the top-level ``.csv`` files, match fields to the target's colu
 own header, and work through the folder in steps that the executors can hold once parsed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,17 +56,25 @@ def _replace_files(target: FlowsByFile, checked: CheckedDelivery) -> None:
     target.replace_files(checked.flows, emptied=[row.file_path for row in header_only.collect()])
 
 
+def _store_sound_files(
+    spark: SparkSession, folder: str, schema: StructType, store: Callable[[CheckedDelivery], None]
+) -> DataFrame:
+    """Validate a folder step by step and ``store`` each step. Returns each file's status."""
+    reports = []
+    for step in _steps(spark, csv_files_in(spark, folder)):
+        with csv_flows.checked(read_delivery(spark, folder, step), schema) as checked:
+            store(checked)
+            reports.append(checked.report)
+    return stack(reports)
+
+
 def load_folder(folder: str, target: Table) -> DataFrame:
     """Append every sound file to the target. Returns each file's status, with the reason.
 
     A file with any bad line stores nothing. Nothing is remembered: a second run appends again.
     """
-    spark, schema, reports = target.spark, load_schema(target), []
-    for step in _steps(spark, csv_files_in(spark, folder)):
-        with csv_flows.checked(read_delivery(spark, folder, step), schema) as checked:
-            target.append(checked.flows)
-            reports.append(checked.report)
-    return stack(reports)
+    schema = load_schema(target)
+    return _store_sound_files(target.spark, folder, schema, lambda step: target.append(step.flows))
 
 
 def load_unfinished(
@@ -98,12 +107,8 @@ def reload_files(folder: str, target: FlowsByFile) -> DataFrame:
 
     A file that fails keeps its old rows, and no other file's rows are read or rewritten.
     """
-    spark, schema, reports = target.spark, load_schema(target), []
-    for step in _steps(spark, csv_files_in(spark, folder)):
-        with csv_flows.checked(read_delivery(spark, folder, step), schema) as checked:
-            _replace_files(target, checked)
-            reports.append(checked.report)
-    return stack(reports)
+    schema = load_schema(target)
+    return _store_sound_files(target.spark, folder, schema, partial(_replace_files, target))
 
 
 def reload_and_reconcile(folder: str, target: FlowsByFile) -> DataFrame:
@@ -169,16 +174,15 @@ class HourlyCounts:
 
     def merge_folder(self, folder: str, schema: StructType) -> DataFrame:
         """Add the sound files of a drop folder, read with ``schema``. Returns their status."""
-        spark, reports = self.totals.spark, []
-        for step in _steps(spark, csv_files_in(spark, folder)):
-            with csv_flows.checked(read_delivery(spark, folder, step), schema) as checked:
-                counts = materialize(period_counts(checked.flows, keys=["source_file"]))
-                loaded = _loaded(checked.report).select("file_path")
-                undated = loaded.subtract(counts.select("source_file")).collect()
-                self._contributions.replace_files(counts, [name for (name,) in undated])
-                reports.append(checked.report)
+        report = _store_sound_files(self.totals.spark, folder, schema, self._replace_contributions)
         self._add_up()
-        return stack(reports)
+        return report
+
+    def _replace_contributions(self, checked: CheckedDelivery) -> None:
+        counts = materialize(period_counts(checked.flows, keys=["source_file"]))
+        loaded = _loaded(checked.report).select("file_path")
+        undated = loaded.subtract(counts.select("source_file")).collect()
+        self._contributions.replace_files(counts, [name for (name,) in undated])
 
     def _add_up(self) -> None:
         from_files = F.when(F.isnull("source_file"), 0).otherwise(F.col("flows"))

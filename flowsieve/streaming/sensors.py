@@ -22,12 +22,12 @@ def _new_records(batch: DataFrame, target: ParquetTable) -> DataFrame:
 def ingest(records: DataFrame, progress_dir: str, target: ParquetTable) -> DataStreamWriter:
     """Store every record once, with a parsed time and its class. The text it came with is kept."""
     as_sent = {"raw_timestamp": F.col("timestamp"), "raw_label": F.col("label")}
-    flows = with_class_labels(sensors.as_flows(records.withColumns(as_sent)))
 
     def store(batch: DataFrame, _: int) -> None:
-        target.append(_new_records(batch, target))
+        flows = sensors.as_flows(_new_records(batch, target).withColumns(as_sent))
+        target.append(with_class_labels(flows))
 
-    return each_batch(flows, progress_dir, store)
+    return each_batch(records, progress_dir, store)
 
 
 def top_attacked_ports(records: DataFrame, progress_dir: str, path: str) -> DataStreamWriter:

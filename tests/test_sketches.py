@@ -92,6 +92,14 @@ def test_quantiles_are_values_near_the_right_rank(spark, request, folder):
             assert first - (count / 1_000 + 1) <= level * count <= last + count / 1_000 + 1
 
 
+def test_quantiles_of_far_more_values_than_a_sketch_keeps(spark):
+    count = 600_000
+    flows = spark.range(count).selectExpr("'Flood' label", f"id * 7919 % {count} as rank")
+    ((_, _, finite_count, *quantiles),) = rows(sketches.approx_feature_quantiles(flows))
+    expected = [level * count for level in sketches.QUANTILES.values()]
+    assert finite_count == count and quantiles == pytest.approx(expected, abs=count / 1_000)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_summarised_auc_is_close_even_for_crowded_scores(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
