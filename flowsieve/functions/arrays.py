@@ -1,7 +1,7 @@
 """Expressions over many columns or constants, built to stay cheap to plan and to run."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,10 +18,16 @@ def number_array(numbers: Iterable[float]) -> Column:
 
 
 def in_small_methods(wide: Column) -> Column:
-    """The same value, for an expression over very many columns.
+    """The same value, for a projection or a filter of very many columns.
 
     Whole-stage code generation would put it into one method, too large for the JVM to compile.
-    Spark keeps a projection with a lambda out of that and splits it into small methods, so an idle
-    lambda is added. On the 85 columns of a flow this runs three to four times as fast.
+    Spark keeps a step with a lambda out of that and splits it into small methods, so an idle
+    lambda is added. On the 85 columns of a flow this runs up to four times as fast.
     """
     return F.when(F.forall(F.array(), lambda _: F.lit(True)), wide)
+
+
+def wide_projection(columns: Mapping[str, Column]) -> dict[str, Column]:
+    """The same columns, for a projection of whole flows. One ``in_small_methods`` serves all."""
+    last = {name: in_small_methods(columns[name]) for name in list(columns)[-1:]}
+    return {**columns, **last}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowsieve.functions.arrays import wide_projection
 from flowsieve.functions.labels import CLASSES, ClassNames
 from flowsieve.functions.names import quoted
 from flowsieve.functions.numbers import is_finite_sql
@@ -69,13 +70,12 @@ def with_class_labels(flows: DataFrame, classes: ClassNames = CLASSES) -> DataFr
 
 
 def _rewrite_floats(frame: DataFrame, rewrite: Callable[[str], str]) -> DataFrame:
-    return frame.withColumns(
-        {
-            field.name: F.expr(rewrite(quoted(field.name)))
-            for field in frame.schema
-            if isinstance(field.dataType, (T.DoubleType, T.FloatType))
-        }
-    )
+    rewritten = {
+        field.name: F.expr(rewrite(quoted(field.name)))
+        for field in frame.schema
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType))
+    }
+    return frame.withColumns(wide_projection(rewritten))
 
 
 def nan_as_null(frame: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.functions.arrays import in_small_methods
 from flowsieve.runtime import small_frame
 
 HISTOGRAM_BITS = 12
@@ -69,7 +70,7 @@ class KeyRanks:
         if not last_keys:
             return F.lit(False)
         own_last_key = self._by_stratum({stratum: F.lit(key) for stratum, key in last_keys.items()})
-        picked = F.coalesce(self._key <= own_last_key, F.lit(False))
+        picked = F.coalesce(in_small_methods(self._key <= own_last_key), F.lit(False))
         # The key alone decides most rows, and is far cheaper to work out than the stratum.
         if len(last_keys) == len(self._coarse):
             picked = (self._key <= min(last_keys.values())) | picked

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowsieve.functions.arrays import text_array
+from flowsieve.functions.arrays import text_array, wide_projection
 from flowsieve.functions.csv_text import VALUE_ARRAYS, read_columns, value_array
 from flowsieve.functions.timestamps import parse_day_first
 from flowsieve.runtime import cached, materialize
@@ -107,7 +107,8 @@ def parse_lines(delivery: CsvDelivery, schema: T.StructType) -> DataFrame:
 
 def table_rows(parsed: DataFrame, schema: T.StructType) -> DataFrame:
     """Parsed lines with the table's columns. ``source_file`` is always the file's own name."""
-    values = {slot.name: slot.value() for slot in _slots(schema)} | {SOURCE_COLUMN: "file_path"}
+    values = wide_projection({slot.name: slot.value() for slot in _slots(schema)})
+    values[SOURCE_COLUMN] = F.col("file_path")
     return parsed.select([values[name] for name in schema.names]).toDF(*schema.names)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowsieve.functions.arrays import wide_projection
 from flowsieve.functions.draws import DEFAULT_SEED, random_below, random_fraction
 from flowsieve.functions.flow_measures import packet_lengths, rates
 from flowsieve.runtime import task_count
@@ -129,7 +130,7 @@ def _numbered_flows(days: DataFrame, seed: int) -> DataFrame:
         days.withColumn("flows", flows)
         .where(F.col("flows") > 0)
         .withColumn("start", F.explode(chunk_starts))
-        .repartition(task_count(days.sparkSession), "flow_date", "start")
+        .repartition(task_count(days.sparkSession))
         .withColumn("number", F.explode(F.sequence("start", chunk_end)))
         .select("flow_date", "is_spike", F.xxhash64("flow_date", "number").alias("key"))
     )
@@ -168,8 +169,8 @@ def generate_flows(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             for name, (prefix, *bounds) in NUMBERED_TEXTS.items()
         },
     }
-    drawn = _numbered_flows(days, seed).select(*columns.values()).toDF(*columns)
-    return drawn.withColumns(rates() | packet_lengths())
+    drawn = _numbered_flows(days, seed).select(*wide_projection(columns).values()).toDF(*columns)
+    return drawn.withColumns(wide_projection(rates() | packet_lengths()))
 
 
 def meter_schema(spark: SparkSession) -> StructType:

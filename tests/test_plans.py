@@ -5,10 +5,19 @@ import re
 import pytest
 from pyspark import TaskContext
 
-from flowsieve.operators import classifiers, oversampling, sampling
+from flowsieve.operators import audits, classifiers, oversampling, sampling
 from flowsieve.operators.features import FeatureSet, feature_table
 from flowsieve.operators.forest import Forest
-from flowsieve.plans import deliveries, detectors, forecasts, preparation, samples, traffic, trends
+from flowsieve.plans import (
+    deliveries,
+    detectors,
+    forecasts,
+    preparation,
+    samples,
+    storage,
+    traffic,
+    trends,
+)
 from flowsieve.sources.catalog import network_flows
 from tests.helpers import rows
 
@@ -69,6 +78,27 @@ def test_nothing_is_paired_up_or_computed_twice(spark, tiny_dir, report, python_
     assert steps.count("ArrowEvalPython") == python_steps
 
 
+@pytest.mark.parametrize(
+    "step",
+    [
+        storage.labelled,
+        audits.source_file_audit,
+        lambda flows: feature_table(flows, FeatureSet.of(flows)),
+        lambda flows: sampling.training_rows(sampling.stratified_split(flows)),
+        lambda flows: sampling.working_sample(flows, 100),
+    ],
+    ids=["labelled", "audit", "features", "split", "sample"],
+)
+def test_code_for_whole_flows_is_small_enough_for_the_jvm_to_compile(spark, tiny_dir, capsys, step):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        step(network_flows(spark, tiny_dir)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_results_are_the_same_when_every_scan_fails_halfway_once(spark, tiny_dir):
     def fail_once(batches):
         for batch in batches:
