@@ -5,7 +5,6 @@ A classifier is this package's ``Forest`` or ``Logistic``, or any MLlib estimato
 preparation, so it is saved, loaded and applied to raw flows as one piece.
 """
 
-import logging
 import math
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -23,31 +22,27 @@ from flowsieve.operators.forest import ForestModel
 from flowsieve.operators.stages import NO_EXAMPLES, ArrayClassifier, PrepareFeatures
 from flowsieve.runtime import materialize, small_frame
 
-log = logging.getLogger(__name__)
-
 MIN_TRAINING_ROWS_PER_TASK = 10_000
 MAX_TRAINING_ROWS_PER_TASK = 1_000_000
+USUAL_TRAINING_TASKS = 16
 
 TOP_FEATURES = 20
 
 SCREENING_TREES = 10
 SCREENING_DEPTH = 10
 
-# Labels are free text, and a tree keeps a count per class in every node.
-MAX_LEARNT_TYPES = 256
-
 
 def screening_forest(seed: int = DEFAULT_SEED) -> RandomForestClassifier:
     """A forest of bounded depth, whose size stays the same however many flows it learns from."""
     return RandomForestClassifier(numTrees=SCREENING_TREES, maxDepth=SCREENING_DEPTH, seed=seed)
 
 
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    """As few tasks as keep the cores busy.
+def _training_tasks(rows: int) -> int:
+    """Few tasks, and as many on any cluster.
 
     Every pass of a fit costs a fixed amount per task, for a forest a histogram of each open node.
     """
-    wanted = min(spark.sparkContext.defaultParallelism, rows / MIN_TRAINING_ROWS_PER_TASK)
+    wanted = min(USUAL_TRAINING_TASKS, rows / MIN_TRAINING_ROWS_PER_TASK)
     return math.ceil(max(wanted, rows / MAX_TRAINING_ROWS_PER_TASK, 2))
 
 
@@ -58,20 +53,23 @@ def _preparation(features: FeatureSet, as_vector: bool) -> PrepareFeatures:
 def _fit_with_mllib(
     classifier: Estimator, examples: DataFrame, target: str, class_count: int
 ) -> Transformer:
-    """MLlib reads its input several times and draws bootstraps by position, so it gets a copy
-    that stays the same when an executor is lost.
+    """MLlib reads its input several times and draws bootstraps by position. So it gets a stored
+    copy whose layout depends on nothing but the examples.
     """
+    rows = examples.count()
+    if rows == 0:
+        raise ValueError(NO_EXAMPLES)
     classes = {"ml_attr": {"type": "nominal", "num_vals": class_count}}
-    training = materialize(
-        examples.select(
+    training = (
+        examples.withColumn("place", F.xxhash64("row_id", "features"))
+        .repartition(_training_tasks(rows), "place")
+        .sortWithinPartitions("place")
+        .select(
             array_to_vector(F.col("features")).alias("features"),
             F.col(target).cast("double").alias("label", metadata=classes),
         )
     )
-    rows = training.count()
-    if rows == 0:
-        raise ValueError(NO_EXAMPLES)
-    return classifier.fit(training.coalesce(_training_tasks(examples.sparkSession, rows)))
+    return classifier.fit(materialize(training))
 
 
 def fit(classifier: Estimator, examples: DataFrame, features: FeatureSet) -> PipelineModel:
@@ -114,13 +112,9 @@ def fit_attack_types(
 ) -> PipelineModel:
     """Learn to name the type of an attack. The model adds the column ``predicted_type``.
 
-    It can name the ``MAX_LEARNT_TYPES`` most frequent types, however rare those are.
+    It learns from every attack and knows every type, however rare.
     """
-    counts = attacks.groupBy(attack_type().alias("attack_type")).count()
-    frequent = counts.orderBy(F.desc("count"), "attack_type").take(MAX_LEARNT_TYPES + 1)
-    types = [name for name, _ in frequent[:MAX_LEARNT_TYPES]]
-    if len(frequent) > len(types):
-        log.warning("Only the %d most frequent attack types can be predicted", len(types))
+    types = sorted(name for (name,) in attacks.select(attack_type()).distinct().collect())
     if not types:
         raise ValueError("There are no attacks to train on")
     features = FeatureSet.of(attacks)
@@ -128,7 +122,7 @@ def fit_attack_types(
         "row_id",
         (F.array_position(text_array(types), attack_type()) - 1).alias("type_index"),
         features.values().alias("features"),
-    ).where(F.col("type_index") >= 0)
+    )
     classifier = classifier or screening_forest(seed)
     fitted = _fit_with_mllib(classifier, examples, "type_index", max(len(types), 2))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
