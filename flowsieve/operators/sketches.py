@@ -19,6 +19,7 @@ from flowsieve.runtime import small_frame
 TRACKED_PORTS = 4_000
 # The tasks' sketches are merged in this many groups first, not all by one task.
 MERGE_GROUPS = 256
+BUCKETS_PER_PLACE = 16
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -40,20 +41,18 @@ def _ports(flows: DataFrame) -> DataFrame:
     return numbered.select(F.get(text_array(names), "position").alias("port_column"), "port")
 
 
-def _some_values(flows: DataFrame, column: str, count: int) -> list[str]:
-    """Any ``count`` distinct values of a column. Its first rows nearly always hold enough."""
-    values = flows.select(F.col(quoted(column)).cast("string")).dropna()
-    found = set(values.take(TRACKED_PORTS))
-    if len(found) < count:
-        found = values.distinct().take(count)
-    return sorted(value for (value,) in found)[:count]
+def _rare_ports(ports: DataFrame, places: int) -> DataFrame:
+    """Exact counts of a few ports per column: the smallest of each of some hash buckets."""
+    bucket = F.pmod(F.xxhash64("port"), F.lit(BUCKETS_PER_PLACE * places)).alias("bucket")
+    picked = ports.groupBy("port_column", bucket).agg(F.min("port").alias("port")).drop("bucket")
+    return ports.join(F.broadcast(picked), picked.columns).groupBy(*picked.columns).count()
 
 
 def approx_top_ports(flows: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The most used ports of each port column, from mergeable frequent-items sketches.
 
     A sketch only names ports that stand out from its error. Where too few do, all the others are
-    equally rare as far as it can tell, and any of them fill the list with an estimate of 1.
+    equally rare as far as it can tell, so a few are counted exactly to fill the list.
     """
     tracked = max(TRACKED_PORTS, places)
     lists = (
@@ -63,12 +62,12 @@ def approx_top_ports(flows: DataFrame, places: int = TOP_PLACES) -> DataFrame:
         .groupBy("port_column")
         .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {places})"))
     )
-    estimates = []
-    for column, frequent in lists.collect():
-        counts = dict(frequent)
-        if len(counts) < places:
-            counts = dict.fromkeys(_some_values(flows, column, places), 1) | counts
-        estimates += [(column, port, count) for port, count in counts.items()]
+    named = dict(lists.collect())
+    counts = {(column, port): count for column in named for port, count in named[column]}
+    if short := [column for column in named if len(named[column]) < places]:
+        rare = _rare_ports(_ports(flows).where(F.col("port_column").isin(short)), places)
+        counts |= {(column, port): count for column, port, count in rare.collect()}
+    estimates = [(*key, count) for key, count in counts.items()]
     listed = small_frame(
         flows.sparkSession, estimates, "port_column string, port string, estimated_flows bigint"
     )

@@ -41,6 +41,13 @@ def test_top_ports_when_nearly_all_are_equally_rare(spark):
     )
 
 
+def test_ports_that_fill_the_list_have_their_true_counts_in_any_row_order(spark):
+    flows = spark.range(120_000).selectExpr("string(id % 40000) as src_port")
+    listed = rows(sketches.approx_top_ports(flows))
+    assert [count for *_, count in listed] == [3] * 15
+    assert rows(sketches.approx_top_ports(flows.orderBy(F.rand(1)))) == listed
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_distinct_counts_are_close(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
