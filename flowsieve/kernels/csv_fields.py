@@ -1,11 +1,6 @@
-"""Cutting a batch of CSV lines into fields and reading numbers from them.
+"""Cutting a batch of CSV lines into fields and reading numbers from them, a whole batch at a time."""
 
-Arrow handles lines without quotes and numbers of plain digits. Python only sees the others.
-"""
-
-import re
 from collections.abc import Callable
-from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +12,54 @@ MISSING_MARKERS = ("", "NaN")
 # What a field can hold, each kind including the ones before it.
 FIELD_KINDS = ("empty", "integer", "float", "text")
 
-_FIELD_AFTER_COMMA = re.compile(r',(?:"((?:[^"]++|"")*+)"?)?([^,]*+)')
-_INTEGER = re.compile(r"[+-]?\d++", re.ASCII)
-_NUMBER = re.compile(r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)", re.ASCII)
-_MODEST_NUMBER = re.compile(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?", re.ASCII)
+_INTEGER = r"^[+-]?\d+$"
+_NUMBER = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)$"
+_NUMBER_PARTS = r"^(?P<sign>[+-]?)(?P<whole>\d*)\.?(?P<fraction>\d*)(?:[eE](?P<power>[+-]?\d{1,3}))?$"
 
 # No number this short can overflow its type.
 _SAFE_INTEGER_LENGTH = 18
 _SAFE_FLOAT_LENGTH = 300
 
-
-def _split_quoted(line: str) -> list[str]:
-    parts = _FIELD_AFTER_COMMA.findall(f",{line}")
-    return [inside.replace('""', '"') + outside for inside, outside in parts]
+# A byte that UTF-8 never uses, and that can therefore stand for the commas between fields.
+_SEPARATOR = 0xFF
 
 
 def split(lines: pa.Array) -> pa.ListArray:
-    """The unquoted fields of each line."""
-    fields, has_quote = pc.split_pattern(lines, ","), pc.match_substring(lines, '"')
-    if not has_quote.true_count:
-        return fields
-    quoted = pa.array(map(_split_quoted, lines.filter(has_quote).to_pylist()), fields.type)
-    order = np.arange(len(lines))
-    order[pc.indices_nonzero(has_quote)] = len(lines) + np.arange(len(quoted))
-    return pa.concat_arrays([fields, quoted]).take(order)
+    """The unquoted fields of each line. A quote opens only at the start of a field."""
+    lengths = pc.binary_length(lines).to_numpy()
+    offsets = np.r_[0, np.cumsum(lengths)]
+    data = np.frombuffer(pa.concat_arrays([lines]).buffers()[2] or b"", np.uint8, offsets[-1])
+    quotes = np.flatnonzero(data == ord('"'))
+    if not len(quotes):
+        return pc.split_pattern(lines, ",")
+    is_quoted, dropped = _quoting(data, offsets, quotes)
+    separates = (data == ord(",")) & ~is_quoted
+    marked = np.delete(data | separates * np.uint8(_SEPARATOR), dropped)
+    buffers = [None, pa.py_buffer(np.int32(offsets - dropped.searchsorted(offsets))), pa.py_buffer(marked)]
+    fields = pc.split_pattern(pa.Array.from_buffers(pa.binary(), len(lines), buffers), bytes([_SEPARATOR]))
+    return fields.view(pa.list_(pa.string()))
+
+
+def _quoting(data: np.ndarray, offsets: np.ndarray, quotes: np.ndarray):
+    """Which bytes lie between quotes, and the places of the quotes that are only markup.
+
+    A run of an even number of quotes changes nothing. An odd one after a comma or at a line's start
+    opens or closes; any other odd one closes or, outside quotes, is plain text.
+    """
+    line = offsets.searchsorted(quotes, side="right") - 1
+    firsts = np.flatnonzero((np.diff(quotes, prepend=-2) > 1) | (quotes == offsets[line]))
+    starts, sizes, line = quotes[firsts], np.diff(firsts, append=len(quotes)), line[firsts]
+    may_open, is_odd = (starts == offsets[line]) | (data[starts - 1] == ord(",")), sizes % 2 == 1
+    is_fresh = np.r_[True, (np.diff(line) > 0) | (is_odd & ~may_open)[:-1]]
+    earlier = np.cumsum(is_odd) - is_odd
+    was_inside = (earlier - np.maximum.accumulate(earlier * is_fresh)) % 2 == 1
+    is_inside = np.where(is_odd, may_open & ~was_inside, was_inside)
+
+    ends = np.minimum(np.r_[starts[1:], len(data)], offsets[line + 1])
+    bounds = np.r_[0, np.c_[starts, ends][is_inside].ravel(), len(data)]
+    is_quoted = np.repeat(np.arange(len(bounds) - 1) % 2 == 1, np.diff(bounds))
+    kept = np.select([was_inside, may_open], [sizes // 2, (sizes - 1) // 2], sizes)
+    return is_quoted, quotes[quotes >= np.repeat(starts + kept, sizes)]
 
 
 def _missing_as_null(texts: pa.Array) -> pa.Array:
@@ -59,48 +78,61 @@ def _is_digits(texts: pa.Array, max_length: int) -> pa.Array:
     return pc.and_(pc.ascii_is_decimal(texts), pc.less_equal(pc.binary_length(texts), max_length))
 
 
-def _read(texts: pa.Array, is_plain: pa.Array, kind: pa.DataType, read_one: Callable) -> pa.Array:
-    """Cast the plain texts, and give each distinct other one to ``read_one``."""
+def _read(texts: pa.Array, is_plain: pa.Array, kind: pa.DataType, read_odd: Callable) -> pa.Array:
+    """Cast the plain texts, and give only the others to the slower ``read_odd``."""
     is_odd = pc.invert(is_plain).fill_null(False)
-    odd = texts.filter(is_odd).dictionary_encode()
-    odd_values = pa.array(map(read_one, odd.dictionary.to_pylist()), kind).take(odd.indices)
+    odd_values = read_odd(pc.ascii_trim(texts.filter(is_odd), " "))
     return pc.replace_with_mask(pc.if_else(is_odd, None, texts).cast(kind), is_odd, odd_values)
 
 
-def _whole_number(text: str, spelling: re.Pattern) -> int | None:
-    if not spelling.fullmatch(text):
-        return None
-    value = Decimal(text)
-    return int(value) if -(2**63) <= value < 2**63 and value == int(value) else None
+def _odd_whole_numbers(texts: pa.Array) -> pa.Array:
+    """A number is its significant digits times a power of ten, and whole unless that is negative."""
 
+    def length(part: pa.Array) -> np.ndarray:
+        return pc.binary_length(part).to_numpy()
 
-def _float(text: str) -> float | None:
-    return float(text) if _NUMBER.fullmatch(text) else None
+    parts = pc.extract_regex(texts, _NUMBER_PARTS).flatten()
+    sign, whole, fraction, power = (part.fill_null("") for part in parts)
+    digits = pc.binary_join_element_wise(whole, fraction, "")
+    significant = pc.ascii_trim(digits, "0")
+    power = pc.if_else(length(power) > 0, pc.ascii_ltrim(power, "+"), "0").cast(pa.int64()).to_numpy()
+    power = power - length(fraction) + length(digits) - length(pc.ascii_rtrim(digits, "0"))
+    is_small = (length(significant) > 0) & (power >= 0) & (length(significant) + power <= 19)
+    size = pc.if_else(is_small, significant, "0").cast(pa.uint64()).to_numpy()
+    size, is_negative = size * 10 ** np.uint64(power * is_small), np.array(pc.equal(sign, "-"))
+    is_zero = (length(digits) > 0) & (length(significant) == 0)
+    fits = is_zero | is_small & (size - is_negative < 2**63)
+    return pa.array(np.where(is_negative, -size, size).view(np.int64), mask=~fits)
 
 
-def _is_plain_float(texts: pa.Array) -> pa.Array:
-    return _is_digits(pc.replace_substring(texts, ".", "", max_replacements=1), _SAFE_FLOAT_LENGTH)
+def _odd_floats(texts: pa.Array) -> pa.Array:
+    return pc.if_else(pc.match_substring_regex(texts, _NUMBER), texts, None).cast(pa.float64())
 
 
 def whole_numbers(texts: pa.Array) -> pa.Array:
     """Read ``6``, ``6.0`` or ``1.5E+04`` without losing a digit; ``6.5`` gives null."""
-    is_plain = _is_digits(texts, _SAFE_INTEGER_LENGTH)
-    return _read(texts, is_plain, pa.int64(), lambda t: _whole_number(t.strip(" "), _MODEST_NUMBER))
+    return _read(texts, _is_digits(texts, _SAFE_INTEGER_LENGTH), pa.int64(), _odd_whole_numbers)
 
 
 def floats(texts: pa.Array) -> pa.Array:
     """Read decimal numbers and ``Infinity``; anything else gives null."""
-    return _read(texts, _is_plain_float(texts), pa.float64(), lambda t: _float(t.strip(" ")))
+    digits = pc.replace_substring(texts, ".", "", max_replacements=1)
+    return _read(texts, _is_digits(digits, _SAFE_FLOAT_LENGTH), pa.float64(), _odd_floats)
 
 
 def kinds(texts: pa.Array) -> np.ndarray:
     """The position in ``FIELD_KINDS`` of the narrowest kind that holds each text as written."""
+
+    def odd_kinds(odd: pa.Array) -> np.ndarray:
+        integers = whole_numbers(pc.if_else(pc.match_substring_regex(odd, _INTEGER), odd, None))
+        fits = [integers.is_valid(), pc.match_substring_regex(odd, _NUMBER)]
+        return np.select([np.asarray(condition) for condition in fits], [1, 2], 3)
+
     texts = _missing_as_null(texts)
-    is_plain = _is_digits(texts, _SAFE_INTEGER_LENGTH)
-    as_integer = _read(texts, is_plain, pa.int64(), lambda text: _whole_number(text, _INTEGER))
-    as_float = _read(texts, _is_plain_float(texts), pa.float64(), _float)
-    fits = [texts.is_null(), as_integer.is_valid(), as_float.is_valid()]
-    return np.select([np.asarray(condition) for condition in fits], [0, 1, 2], 3)
+    found = np.asarray(texts.is_valid()).astype(np.int64)
+    is_odd = np.asarray(pc.invert(_is_digits(texts, _SAFE_INTEGER_LENGTH)).fill_null(False))
+    found[is_odd] = odd_kinds(texts.filter(is_odd))
+    return found
 
 
 def read_columns(lines: pa.Array, positions: np.ndarray, counts: tuple[int, int]) -> pa.StructArray:

@@ -3,12 +3,14 @@ import io
 import math
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from flowsieve.functions import csv_text, labels, names, timestamps
+from flowsieve.kernels import csv_fields
 from flowsieve.runtime import small_frame
 from flowsieve.sources import csv_flows
 from flowsieve.sources.csv_delivery import archived_delivery
@@ -97,6 +99,22 @@ def test_splitting_undoes_a_csv_writer(spark, records, quoting):
     assert evaluate(spark, csv_text.split_fields, text.getvalue().splitlines()) == records
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text(alphabet='é,"', min_size=1, max_size=14), min_size=1, max_size=4))
+def test_stray_quotes_are_read_as_by_the_standard_library(lines):
+    expected = [next(csv.reader([line])) for line in lines]
+    assert csv_fields.split(pa.array(lines)).to_pylist() == expected
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.from_regex(r"[+-]?[0-9]{1,21}(\.[05]{0,3})?(e[+-]?[0-9]{1,2})?", fullmatch=True)))
+def test_numbers_are_read_as_by_exact_arithmetic(texts):
+    exact = [Decimal(text) for text in texts]
+    whole = [int(n) if n == int(n) and -(2**63) <= n < 2**63 else None for n in exact]
+    assert csv_fields.whole_numbers(pa.array(texts, pa.string())).to_pylist() == whole
+    assert csv_fields.floats(pa.array(texts, pa.string())).to_pylist() == list(map(float, texts))
+
+
 def test_splitting_copes_with_long_and_cut_off_fields(spark):
     long_field = 'a "quoted", word ' * 5_000
     lines = ['1,"' + long_field.replace('"', '""') + '",2', '1,"cut, o', ",,"]
