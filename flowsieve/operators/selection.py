@@ -133,12 +133,14 @@ class KeyRanks:
             self._stratum.alias("stratum"), bucket.alias("bucket"), self._key.alias("key")
         )
         counts = (
-            keys.where(F.col("bucket").isNotNull())
+            keys.where(F.col("bucket").isNotNull() | F.col("key").isNull())
             .groupBy("stratum", "bucket")
             .agg(F.min("key"), F.max("key"), F.count("*"))
         )
         histograms = defaultdict(list)
-        for stratum, _, *extent in counts.take(MAX_STRATA * MAX_LISTED_KEYS + 1):
+        for stratum, number, *extent in counts.take(MAX_STRATA * MAX_LISTED_KEYS + 1):
+            if number is None:
+                raise ValueError("Rows are selected by their id, but some have none")
             histograms[stratum].append(_Bucket(*extent))
         if len(histograms) > MAX_STRATA:
             raise ValueError(f"Rows can be selected from at most {MAX_STRATA} strata")

@@ -78,21 +78,16 @@ def load_folder(folder: str, target: Table) -> DataFrame:
 
 
 def load_unfinished(
-    folder: str,
-    target: FlowsByFile,
-    ledger: ParquetTable,
-    entries: Sequence[FileEntry] | None = None,
-    files_per_step: int = FILES_PER_STEP,
+    folder: str, target: FlowsByFile, ledger: ParquetTable, files_per_step: int = FILES_PER_STEP
 ) -> None:
-    """Load the files, of the folder or of ``entries``, that the ledger does not list as finished.
+    """Load the files of the folder that the ledger does not list as finished.
 
     The ledger keeps each file's status and reason, and is written after the file's rows. A run that
     stops between the two loads those files again, which replaces their rows and doubles nothing.
     A file that has changed since it was finished, say to mend it, counts as unfinished.
     """
     spark, schema = target.spark, load_schema(target)
-    entries = csv_files_in(spark, folder) if entries is None else entries
-    listed = small_frame(spark, entries, _ENTRY_COLUMNS)
+    listed = small_frame(spark, csv_files_in(spark, folder), _ENTRY_COLUMNS)
     unfinished = listed.join(ledger.read_as(listed.schema), listed.columns, "left_anti")
     pending = sorted(FileEntry(*row) for row in unfinished.collect())
     for step in filter(None, _steps(spark, pending, files_per_step)):
@@ -111,10 +106,18 @@ def reload_files(folder: str, target: FlowsByFile) -> DataFrame:
     return _store_sound_files(target.spark, folder, schema, partial(_replace_files, target))
 
 
-def reload_and_reconcile(folder: str, target: FlowsByFile) -> DataFrame:
-    """Run ``reload_files``, and say of every stored file whether it was replaced, added or kept."""
+def reload_and_reconcile(
+    folder: str, target: FlowsByFile, statuses: Table | None = None
+) -> DataFrame:
+    """Run ``reload_files``, and say of every stored file whether it was replaced, added or kept.
+
+    Every failed file is logged, and ``statuses`` is replaced by the status of every delivered one.
+    """
     before = materialize(target.read().select("source_file").distinct())
-    loaded = _loaded(reload_files(folder, target)).select(F.col("file_path").alias("source_file"))
+    report = reload_files(folder, target)
+    if statuses is not None:
+        statuses.replace(report)
+    loaded = _loaded(report).select(F.col("file_path").alias("source_file"))
     measures = ("flows", "dated_flows", "fwd_packets")
     facts = stack(
         [

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ from flowsieve.functions.arrays import text_array
 from flowsieve.functions.csv_text import split_fields, without_line_ending
 from flowsieve.functions.names import clean_column_name
 from flowsieve.operators.joins import join_lookup
-from flowsieve.runtime import materialize, new_folder, small_frame, spread
-from flowsieve.sources.folders import FileEntry, copy_file, list_files, literal_path
+from flowsieve.runtime import new_folder, small_frame, spread
+from flowsieve.sources.folders import FileEntry, copy_files, first_lines, list_files, literal_path
 
 CSV_SUFFIX = ".csv"
 BYTE_ORDER_MARK = "\ufeff"
@@ -70,7 +69,7 @@ def csv_files_in(spark: SparkSession, folder: str) -> list[FileEntry]:
     return [entry for entry in list_files(spark, folder) if entry.name.endswith(CSV_SUFFIX)]
 
 
-def scanned_file_name() -> Column:
+def _scanned_file_name() -> Column:
     """The exact name of the file that a row was read from. Spark gives it percent-encoded."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
@@ -88,26 +87,23 @@ def archived_delivery(files: DataFrame, lines: DataFrame) -> CsvDelivery:
     return CsvDelivery(files, spread(_data_lines(lines)), files.count())
 
 
-def is_scanned(entry: FileEntry) -> bool:
-    """Spark skips empty files and names that start with ``_`` or ``.``; Hadoop rejects colons."""
-    return entry.size > 0 and not entry.name.startswith(("_", ".")) and ":" not in entry.name
+def _is_hidden(name: str) -> bool:
+    """Spark skips names that start with ``_`` or ``.``, and Hadoop rejects colons."""
+    return name.startswith(("_", ".")) or ":" in name
 
 
-def _scannable_paths(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> list[str]:
+def _scannable_paths(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, str]:
     """Where to read each file. One whose name Spark cannot open is copied to the shared folder."""
-    paths = []
-    for entry in entries:
-        paths.append(f"{folder}/{entry.name}")
-        if entry.size > 0 and not is_scanned(entry):
-            paths[-1] = copy_file(spark, paths[-1], new_folder(spark, "renamed"))
-    return paths
+    copies = {name: new_folder(spark, "renamed") for name in names if _is_hidden(name)}
+    copy_files(spark, {f"{folder}/{name}": copy for name, copy in copies.items()})
+    return {name: copies.get(name, f"{folder}/{name}") for name in names}
 
 
 def _text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return small_frame(spark, [], "file_id string, line_text string, first_split boolean")
     return spark.read.text([*map(literal_path, paths)], lineSep="\n").select(
-        scanned_file_name().alias("file_id"),
+        _scanned_file_name().alias("file_id"),
         F.col("value").alias("line_text"),
         (F.col("_metadata.file_block_start") == 0).alias("first_split"),
     )
@@ -116,33 +112,28 @@ def _text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _after_first_lines(text: DataFrame) -> DataFrame:
     """Drop the line that a file's first split begins with. A later copy of it is a data line."""
 
-    def skip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begun = {None}
+    @F.arrow_udf("boolean")
+    def continues(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = [0]
         for batch in batches:
-            opening = pc.if_else(batch["first_split"], batch["file_id"], None)
-            is_data = np.ones(len(batch), dtype=bool)
-            for file_id in set(opening.unique().to_pylist()) - begun:
-                is_data[opening.index(file_id).as_py()] = False
-                begun.add(file_id)
-            yield batch.filter(is_data)
+            files = np.r_[previous, batch]
+            yield pa.array((files[1:] == 0) | (files[1:] == files[:-1]))
+            previous = files[-1:]
 
-    return text.mapInArrow(skip, text.schema)
+    # Only a number per line is sent to Python. The function depends on the order of the rows, and is
+    # marked so that no later filter is moved ahead of it.
+    opening_file = F.when(F.col("first_split"), F.xxhash64("file_id")).otherwise(0)
+    return text.where(continues.asNondeterministic()(opening_file))
 
 
 def read_delivery(spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> CsvDelivery:
     """The listed files of a folder, read as splittable text in one scan for all layouts."""
-    located = dict(zip(_scannable_paths(spark, folder, entries), entries))
-    text = _text_lines(spark, [path for path, entry in located.items() if entry.size > 0])
-    names = [(path.rpartition("/")[2], entry.name) for path, entry in located.items()]
-    first_lines = (
-        text.where("first_split")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_id")
-        .agg(F.min_by("line_text", "position").alias("header_line"))
-    )
-    listed = small_frame(spark, names, "file_id string, file_path string")
-    files = materialize(listed.join(first_lines, "file_id", "left"))
-    return CsvDelivery(files, _data_lines(_after_first_lines(text)), len(names))
+    paths = _scannable_paths(spark, folder, [entry.name for entry in entries if entry.size > 0])
+    headers = dict(zip(paths, first_lines(spark, list(paths.values()))))
+    listed = [(paths.get(name, name).rpartition("/")[2], name, headers.get(name)) for name, *_ in entries]
+    files = small_frame(spark, listed, "file_id string, file_path string, header_line string")
+    text = _text_lines(spark, list(paths.values()))
+    return CsvDelivery(files, _data_lines(_after_first_lines(text)), len(listed))
 
 
 def read_folder(spark: SparkSession, folder: str) -> CsvDelivery:

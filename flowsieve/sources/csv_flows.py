@@ -23,7 +23,6 @@ from flowsieve.sources.csv_delivery import CsvDelivery, is_csv_file
 log = logging.getLogger(__name__)
 
 SOURCE_COLUMN = "source_file"
-MAX_LOGGED_FAILURES = 100
 
 # A value that is no time is only lost. One that does not fit any other type spoils its line.
 _TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
@@ -132,9 +131,8 @@ def file_status(delivery: CsvDelivery, parsed: DataFrame) -> DataFrame:
 
 
 def _log_failures(report: DataFrame) -> None:
-    """Warn about the first failed files. The report itself names them all."""
     failed = report.where(F.col("status") == "failed").select("file_path", "reason")
-    for file_path, reason in failed.orderBy("file_path").take(MAX_LOGGED_FAILURES):
+    for file_path, reason in failed.coalesce(1).toLocalIterator():
         log.warning("Skipping %s: %s", file_path, reason)
 
 

@@ -1,11 +1,18 @@
 """Looking into folders on whatever file system the session is configured for."""
 
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from typing import NamedTuple
-from urllib.parse import unquote, urlparse
 
-from pyspark.sql import SparkSession
+import pyarrow.fs
+from pyspark.sql import Row, SparkSession
+
+from flowsieve.runtime import small_frame
+
+FILES_AT_ONCE = 16
 
 
 class FileEntry(NamedTuple):
@@ -38,11 +45,10 @@ def has_entry(spark: SparkSession, folder: str, prefix: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
-def holds_any(spark: SparkSession, folder: str, file_uris: Iterable[str]) -> bool:
-    """Whether any of some files lies in a folder or below it."""
-    file_system, location = _locate(spark, folder)
-    inside = file_system.makeQualified(location).toUri().getPath() + "/"
-    return any(f"{unquote(urlparse(uri).path)}/".startswith(inside) for uri in file_uris)
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything that Spark's scans do not skip."""
+    file_system, pattern = _locate(spark, literal_path(folder) + "/[!._]*")
+    return bool(file_system.globStatus(pattern))
 
 
 def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
@@ -55,12 +61,54 @@ def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
     )
 
 
-def copy_file(spark: SparkSession, source: str, destination: str) -> str:
-    """Stream a file to a new path, and give that path."""
-    (reading, origin), (writing, copy) = _locate(spark, source), _locate(spark, destination)
-    if reading.getUri().getScheme() == "file":
-        # Looking for a local file's checksum fails if its name holds a colon.
-        reading = reading.getRawFileSystem()
-    streams = reading.open(origin), writing.create(copy, False)
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, reading.getConf())
-    return destination
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The first line of each file, as Spark's text reader gives it. Nothing more is read."""
+    hadoop = spark._jvm.org.apache.hadoop
+    path_of, reader_of, new_text = hadoop.fs.Path, hadoop.util.LineReader, hadoop.io.Text
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def first_line(path: str) -> str:
+        location, line = path_of(path), new_text()
+        with closing(reader_of(location.getFileSystem(settings).open(location), b"\n")) as reader:
+            reader.readLine(line)
+        return line.toString()
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return list(pool.map(first_line, paths))
+
+
+def copy_files(spark: SparkSession, destinations: Mapping[str, str]) -> None:
+    """Have the executors stream files to new paths, whatever characters their names hold."""
+
+    def uri(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return file_system.makeQualified(location).toUri().toASCIIString()
+
+    def copy(pair: Row) -> None:
+        pyarrow.fs.copy_files(pair.source, pair.destination)
+
+    pairs = [tuple(map(uri, pair)) for pair in destinations.items()]
+    if pairs:
+        small_frame(spark, pairs, "source string, destination string").foreach(copy)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """A new hidden folder next to a path, which is removed again when the block ends."""
+    file_system, location = _locate(spark, beside)
+    parent = file_system.makeQualified(location).getParent().toString()
+    path = f"{parent}/.staging-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system.delete(_locate(spark, path)[1], True)
+
+
+def move_contents(spark: SparkSession, source: str, destination: str) -> None:
+    """Move the data files and subfolders that Spark wrote to one folder into another."""
+    file_system, origin = _locate(spark, source)
+    for status in file_system.listStatus(origin):
+        name = status.getPath().getName()
+        moved = spark._jvm.org.apache.hadoop.fs.Path(f"{destination}/{name}")
+        if name != "_SUCCESS" and not file_system.rename(status.getPath(), moved):
+            raise OSError(f"Could not move {name} into {destination}")

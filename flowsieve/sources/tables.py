@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve.operators.cleaning import conform
-from flowsieve.runtime import materialize
+from flowsieve.operators.row_ids import with_new_row_ids
 from flowsieve.sources import folders
 
 
@@ -24,9 +24,11 @@ class Table(Protocol):
     def read_with_row_ids(self) -> DataFrame:
         """All rows, with a ``row_id`` that stays the same each time the result is scanned."""
 
-    def append(self, rows: DataFrame) -> None: ...
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. If the table has a ``row_id`` and they do not, they get unused ones."""
 
-    def replace(self, rows: DataFrame) -> None: ...
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows and the schema. If the new rows cannot be written, the old ones stay."""
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -63,20 +65,26 @@ class ParquetTable:
         _no_rows(self.spark, schema).write.mode("ignore").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(self._with_new_row_ids(rows)).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows, and the schema with them.
-
-        Spark empties the folder first, so rows that come from this very table are saved beforehand.
-        """
-        if folders.holds_any(self.spark, self.path, rows.inputFiles()):
-            rows = materialize(rows)
-        self._overwrite(rows, "static")
+        """Spark's overwrite empties a table first, so it runs only when the new files are complete."""
+        if not folders.exists(self.spark, self.path):
+            self._overwrite(rows, "static")
+            return
+        with folders.staging_folder(self.spark, beside=self.path) as staging:
+            self._writer(rows).parquet(staging)
+            self._overwrite(rows.limit(0), "static")
+            folders.move_contents(self.spark, staging, self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others untouched."""
-        self._overwrite(rows, "dynamic")
+        self._overwrite(self._with_new_row_ids(rows), "dynamic")
+
+    def _with_new_row_ids(self, rows: DataFrame) -> DataFrame:
+        if "row_id" in rows.columns or not folders.holds_data(self.spark, self.path):
+            return rows
+        return with_new_row_ids(rows, self.read())
 
     def _overwrite(self, rows: DataFrame, extent: str) -> None:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", extent)
@@ -118,6 +126,7 @@ class FlowsByFile(ParquetTable):
 
     def replace_files(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
         """Replace the stored rows of each file in ``rows``, and those of ``emptied`` by nothing."""
+        rows = self._with_new_row_ids(rows)
         self.replace_partitions(rows)
         for name in emptied:
             if folders.exists(self.spark, self._folder_of(name)):

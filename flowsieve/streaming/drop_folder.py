@@ -1,50 +1,22 @@
 """Loading meter exports as they land in a drop folder."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowsieve.plans.loading import FILES_PER_STEP, load_unfinished
-from flowsieve.sources.csv_delivery import CSV_SUFFIX, csv_files_in, is_scanned, scanned_file_name
-from flowsieve.sources.folders import literal_path
+from flowsieve.plans.loading import load_unfinished
 from flowsieve.sources.tables import FlowsByFile, ParquetTable
 from flowsieve.streaming.sinks import each_batch
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def watch(
-    folder: str,
-    progress_dir: str,
-    target: FlowsByFile,
-    ledger: ParquetTable,
-    files_per_batch: int = FILES_PER_STEP,
+    folder: str, progress_dir: str, target: FlowsByFile, ledger: ParquetTable
 ) -> DataStreamWriter:
     """Load each file once and whole; failed files go into the ledger and the stream goes on.
 
-    Files must appear complete, for instance by being renamed into the folder. The stream carries
-    only their names, because each file has its own header and is judged as a whole.
+    Files must appear complete, for instance by being renamed into the folder. Spark's file source
+    would miss empty files, names that start with ``_`` or ``.``, and files that are mended in place.
+    So the stream is a clock, and every trigger, by default one a minute, checks the folder against
+    the ledger.
     """
-    spark = target.spark
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_COLUMNS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        .option("maxFileAge", "36500d")
-        .option("pathGlobFilter", f"*{CSV_SUFFIX}")
-        # Without this a subfolder named like a partition would hide the top-level files.
-        .option("recursiveFileLookup", True)
-        .load(literal_path(folder))
-        .select(scanned_file_name())
-    )
-
-    def load(batch: DataFrame, _: int) -> None:
-        arrived = {name for (name,) in batch.collect()}
-        entries = [
-            entry
-            for entry in csv_files_in(spark, folder)
-            if entry.name in arrived or not is_scanned(entry)
-        ]
-        load_unfinished(folder, target, ledger, entries)
-
-    return each_batch(arrivals, progress_dir, load)
+    ticks = target.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = each_batch(ticks, progress_dir, lambda *_: load_unfinished(folder, target, ledger))
+    return writer.trigger(processingTime="1 minute")

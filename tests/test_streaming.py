@@ -148,3 +148,13 @@ def test_a_watched_folder_copes_with_odd_names_and_subfolders(spark, tmp_path):
     writer = drop_folder.watch(folder, str(tmp_path / "progress"), table, ledger)
     writer.trigger(availableNow=True).start().awaitTermination()
     assert rows(table.read().groupBy("source_file").count()) == [(name, 6) for name in names]
+
+
+def test_a_hidden_name_or_a_mended_file_is_loaded_when_it_arrives_alone(spark, tmp_path, run):
+    table = test_loading.new_table(spark, FlowsByFile, tmp_path / "flows")
+    ledger = ParquetTable(spark, str(tmp_path / "ledger"))
+    arrivals = [("a.csv", "many", []), ("a.csv", "1", [1]), ("_late.csv", "2", [1, 2])]
+    for name, port, expected in arrivals:
+        folder = write_files(tmp_path / "drop", {name: f"Dst Port\n{port}\n"})
+        run(lambda: drop_folder.watch(folder, str(tmp_path / "progress"), table, ledger))
+        assert [port for (port,) in rows(table.read(), "dst_port")] == expected
