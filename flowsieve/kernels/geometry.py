@@ -45,7 +45,10 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def choose_centres(sample: pa.Table, min_rows: int) -> pa.Table:
-    """Cluster the sample of one ``cell`` into at most its ``parts``, of ``min_rows`` or more."""
+    """Cluster the sample of one ``cell`` into at most its ``parts``, of ``min_rows`` or more.
+
+    Each part's share of the sample gives an estimate of its ``cell_rows``.
+    """
     points = matrix(sample.sort_by("draw")["features"])
     centres = points[: sample["parts"][0].as_py()]
     for _ in range(CLUSTERING_PASSES):
@@ -53,8 +56,28 @@ def choose_centres(sample: pa.Table, min_rows: int) -> pa.Table:
         centres = np.array([points[nearest == part].mean(axis=0) for part in np.unique(nearest)])
     rows = np.bincount(_nearest(points, centres), minlength=len(centres))
     centres = centres[rows >= min(min_rows, rows.max())]
-    columns = [sample["cell"][: len(centres)], np.arange(len(centres)), list(centres)]
-    return pa.table(columns, names=["cell", "part", "centre"])
+    shares = np.bincount(_nearest(points, centres), minlength=len(centres)) / len(points)
+    cell_rows = np.int64(shares * sample["cell_rows"][0].as_py()) + 1
+    columns = [sample["cell"][: len(centres)], np.arange(len(centres)), list(centres), cell_rows]
+    return pa.table(columns, names=["cell", "part", "centre", "cell_rows"])
+
+
+def enclose(part: pa.Table) -> pa.Table:
+    """From a part's own row and those of its blocks, its row with a ``box`` around all blocks."""
+    own, boxes = part.filter(part["centre"].is_valid()), part["box"].drop_null()
+    if not len(boxes):
+        return own
+    return own.drop_columns("box").append_column("box", [[matrix(boxes).max(axis=0)]])
+
+
+def _box(points: np.ndarray) -> np.ndarray:
+    """The negated lower corner and the upper one, so that boxes are merged by a maximum."""
+    return np.r_[-points.min(axis=0), points.max(axis=0)]
+
+
+def _reaches(points: np.ndarray, limits: np.ndarray, box: np.ndarray) -> np.ndarray:
+    low, high = np.split(box, 2)
+    return np.linalg.norm(points - points.clip(-low, high), axis=1) <= limits
 
 
 def enter_parts(visitors: pa.Table, parts: pa.Table, max_parts: int) -> pa.Table:
@@ -62,9 +85,11 @@ def enter_parts(visitors: pa.Table, parts: pa.Table, max_parts: int) -> pa.Table
 
     A point belongs to the part with the nearest centre. Any other part lies behind the plane midway
     between the two centres, so the distance to that plane bounds the distance to all its points.
-    A null radius asks for the nearest part alone.
+    An outlier is near all those planes, so its ``limit`` must also reach the part's ``box``, once
+    that is known. A null radius asks for the nearest part alone.
     """
-    centres, points = matrix(parts.sort_by("part")["centre"]), matrix(visitors["features"])
+    parts = parts.sort_by("part")
+    centres, points = matrix(parts["centre"]), matrix(visitors["features"])
     gaps = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
     radius = visitors["radius"].to_numpy()[:, None]
     entered = np.empty((len(points), len(centres)), dtype=bool)
@@ -73,10 +98,13 @@ def enter_parts(visitors: pa.Table, parts: pa.Table, max_parts: int) -> pa.Table
         farther = squared - squared.min(axis=1, keepdims=True)
         entered[chunk] = farther <= 2 * gaps[nearest] * radius[chunk] + slack
         entered[chunk][np.arange(len(nearest)), nearest] = True
+    for part, box in enumerate(parts["box"].to_pylist() if "box" in parts.column_names else ()):
+        rows, limits = np.flatnonzero(entered[:, part]), visitors["limit"].to_numpy()
+        entered[rows, part] = box is not None and _reaches(points[rows], limits[rows], np.array(box))
     rows, part = np.nonzero(entered)
-    cells = visitors["cell"].to_numpy()[rows] * max_parts + part
-    position = visitors.column_names.index("cell")
-    return visitors.take(rows).set_column(position, visitors.field(position), [cells])
+    moved = dict(zip(visitors.column_names, visitors.take(rows).columns))
+    moved |= {"cell": moved["cell"].to_numpy() * max_parts + part, "cell_rows": parts["cell_rows"].take(part)}
+    return pa.table(moved, schema=visitors.schema)
 
 
 def closest_members(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
@@ -106,14 +134,16 @@ def search_other_block(visitors: pa.Table, block: pa.Table, count: int) -> pa.Ta
     """``closest_members`` for the visitors whose ``limit`` reaches the box around a block."""
     if not len(block):
         return _PAIRS.empty_table()
-    points, others = matrix(visitors["features"]), matrix(block["features"])
-    to_box = np.linalg.norm(points - points.clip(others.min(axis=0), others.max(axis=0)), axis=1)
-    near = visitors.filter(to_box <= visitors["limit"].to_numpy())
+    points, box = matrix(visitors["features"]), _box(matrix(block["features"]))
+    near = visitors.filter(_reaches(points, visitors["limit"].to_numpy(), box))
     return closest_members(near, block, count) if len(near) else _PAIRS.empty_table()
 
 
 def search_own_block(block: pa.Table, count: int) -> pa.Table:
-    """Add what each point has ``found`` in its own block, and lower its ``limit`` to match."""
+    """Add what each point has ``found`` in its own block, and lower its ``limit`` to match.
+
+    The first point also gets the ``box`` around the block.
+    """
     pairs = closest_members(block, block, count).drop_columns("row_id")
     each = len(pairs) // len(block)
     if each == count:
@@ -121,4 +151,5 @@ def search_own_block(block: pa.Table, count: int) -> pa.Table:
         block = block.set_column(block.column_names.index("limit"), "limit", [limits])
     entries = pa.StructArray.from_arrays([c.combine_chunks() for c in pairs], pairs.column_names)
     found = pa.ListArray.from_arrays(np.arange(len(block) + 1) * each, entries)
-    return block.append_column("found", found)
+    boxes = pa.array([_box(matrix(block["features"]))] + [None] * (len(block) - 1))
+    return block.append_column("found", found).append_column("box", boxes)

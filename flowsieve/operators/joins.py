@@ -42,11 +42,14 @@ def join_lookup(
 
 
 def in_lanes(
-    visitors: DataFrame, hosts: DataFrame, key: str, identity: str, lane_rows: int
+    visitors: DataFrame, hosts: DataFrame, key: str, identity: str, lane_rows: int, most_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """Salt each key with as many values of ``lane`` as its visitors fill, and repeat its hosts in
-    each. The column ``identity`` tells the visitors of a key apart.
+    each. The column ``identity`` tells the visitors of a key apart, of which there are at most
+    ``most_rows``.
     """
+    if most_rows <= lane_rows:
+        return visitors.withColumn("lane", F.lit(0)), hosts.withColumn("lane", F.lit(0))
     lanes = F.ceil(F.count("*") / lane_rows).alias("lanes")
     crowded = materialize(visitors.groupBy(key).agg(lanes).where(F.col("lanes") > 1))
     crowded_keys, lanes = crowded.count(), F.coalesce("lanes", F.lit(1))

@@ -3,7 +3,8 @@
 1. The points are divided into cells around cluster centres, in as many levels as their number
    needs. A cell that is still too large is cut into blocks, so no task holds more than a block.
 2. Every point is compared with its own block. Its k-th neighbour there limits its search.
-3. It then visits only the other blocks whose cell comes within that limit.
+3. It then visits only the other blocks whose cell, and the box around whose points, come within
+   that limit.
 
 The result is exact. See Lu et al., "Efficient Processing of k Nearest Neighbor Joins using
 MapReduce", VLDB 2012.
@@ -12,7 +13,6 @@ MapReduce", VLDB 2012.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from flowsieve.functions.draws import DEFAULT_SEED, fingerprint, random_below, random_fraction
 from flowsieve.kernels import geometry
+from flowsieve.operators.cleaning import stack
 from flowsieve.operators.joins import each_below, in_lanes, join_lookup, meet
 from flowsieve.operators.ranking import top_per_group
 from flowsieve.runtime import materialize, small_frame, task_count
@@ -33,6 +34,8 @@ EXACT_REACH = 1.0
 QUICK_REACH = 0.5
 
 _PAIR = "neighbour_row_id bigint, distance double"
+_PART = "cell bigint, part bigint, centre array<double>, cell_rows bigint"
+_BOX = "box array<double>"
 _FARTHEST = 1e150
 
 
@@ -48,97 +51,82 @@ class CellSizes:
     sample_rows_per_part: int = 32
 
 
-@dataclass(frozen=True)
-class _Level:
-    """One division of cells into parts, which are the cells of the next level."""
-
-    centres: DataFrame
-    parent_cells: int
-
-    @cached_property
-    def local_centres(self) -> pa.Table | None:
-        """The centres of a single cell, which are at most ``max_parts``; None for more cells."""
-        return self.centres.toArrow() if self.parent_cells == 1 else None
-
-    @cached_property
-    def cells(self) -> int:
-        return self.centres.count() if self.local_centres is None else len(self.local_centres)
-
-
-def _with_cell_rows(points: DataFrame, cells: int, rows: int) -> DataFrame:
-    if cells == 1:
-        return points.withColumn("cell_rows", F.lit(rows))
-    cell_rows = points.groupBy("cell").agg(F.count("*").alias("cell_rows"))
-    return join_lookup(points, cell_rows, "cell", cells, spread_by="row_id")
-
+def _descend(
+    points: DataFrame, rows: int, parts: DataFrame, is_top: bool, sizes: CellSizes
+) -> DataFrame:
+    """Move points from their ``cell`` into those of its ``parts`` that their ``radius`` reaches."""
+    max_parts = sizes.max_parts
+    if is_top:
+        # The top cell has at most max_parts. They travel with the tasks, so nothing is shuffled.
+        few = parts.toArrow()
 
-def _descend(points: DataFrame, level: _Level, sizes: CellSizes) -> DataFrame:
-    """Move points from their ``cell`` into those of its parts that their ``radius`` reaches."""
-    max_parts, centres = sizes.max_parts, level.local_centres
-    if centres is not None:
-        # These few centres travel with the tasks, so nothing is shuffled.
         def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from geometry.enter_parts(pa.table(batch), centres, max_parts).to_batches()
+                yield from geometry.enter_parts(pa.table(batch), few, max_parts).to_batches()
 
         return points.mapInArrow(enter, points.schema)
 
-    def enter_lane(lane: pa.Table, parts: pa.Table) -> pa.Table:
-        return geometry.enter_parts(lane.drop_columns("lane"), parts, max_parts)
+    def enter_lane(lane: pa.Table, own: pa.Table) -> pa.Table:
+        return geometry.enter_parts(lane.drop_columns("lane"), own, max_parts)
 
-    visitors, hosts = in_lanes(points, level.centres, "cell", "row_id", sizes.visitors_per_lane)
-    return meet(visitors, hosts, ["cell", "lane"], enter_lane, points.schema)
+    visitors, hosts = in_lanes(points, parts, "cell", "row_id", sizes.visitors_per_lane, rows)
+    return materialize(meet(visitors, hosts, ["cell", "lane"], enter_lane, points.schema))
 
 
 def _divide(
     points: DataFrame, rows: int, min_rows: int, sizes: CellSizes
-) -> tuple[DataFrame, list[_Level]]:
-    """Give each point its ``cell``. Every cell's centres are learnt from a sample of its own."""
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Give each point its ``cell`` and that cell's estimated ``cell_rows``; also each level's parts.
+
+    Every cell's centres are learnt from a sample of its own.
+    """
     depth = max(math.ceil(math.log(rows / sizes.cell_rows, sizes.max_parts)), 1)
-    members = points.withColumns(
-        {"cell": F.lit(0).cast("bigint"), "radius": F.lit(None).cast("double")}
-    )
-    levels, cells = [], 1
+    top = {"cell": F.lit(0).cast("bigint"), "cell_rows": F.lit(rows).cast("bigint")}
+    members, levels = points.withColumns({**top, "radius": F.lit(None).cast("double")}), []
     for remaining in range(depth, 0, -1):
         wanted = F.ceil(F.pow(F.col("cell_rows") / sizes.cell_rows, 1 / remaining))
         fewest = 1 if levels else sizes.min_parts
         parts = F.least(F.greatest(wanted, F.lit(fewest)), F.lit(sizes.max_parts))
         draw = random_fraction("row_id", f"centres {remaining}", DEFAULT_SEED)
         centres = materialize(
-            _with_cell_rows(members, cells, rows)
-            .where(draw * F.col("cell_rows") < parts * sizes.sample_rows_per_part)
-            .select("cell", "features", parts.alias("parts"), draw.alias("draw"))
-            .repartition(task_count(points.sparkSession), "cell")
+            members.where(draw * F.col("cell_rows") < parts * sizes.sample_rows_per_part)
+            .select("cell", "cell_rows", "features", parts.alias("parts"), draw.alias("draw"))
+            .repartition(task_count(points.sparkSession) if levels else 1, "cell")
             .groupBy("cell")
-            .applyInArrow(
-                lambda sample: geometry.choose_centres(sample, min_rows),
-                "cell bigint, part bigint, centre array<double>",
-            )
+            .applyInArrow(lambda sample: geometry.choose_centres(sample, min_rows), _PART)
         )
-        levels.append(_Level(centres, parent_cells=cells))
-        members, cells = materialize(_descend(members, levels[-1], sizes)), levels[-1].cells
+        members = _descend(members, rows, centres, not levels, sizes)
+        levels.append(centres)
+        if remaining > 1:
+            # A cell that is divided further is counted, so that its sample cannot come out empty.
+            members = materialize(members.drop("cell_rows"))
+            counted = members.groupBy("cell").agg(F.count("*").alias("cell_rows"))
+            members = join_lookup(members, counted, "cell", centres.count(), spread_by="row_id")
     return members.drop("radius"), levels
 
 
+def _with_boxes(parts: DataFrame, at_home: DataFrame, levels_below: int, max_parts: int) -> DataFrame:
+    """Give the parts of one level the ``box`` around all their points."""
+    ancestor = f"cell div {max_parts**levels_below}"
+    blocks = at_home.where(F.col("box").isNotNull()).selectExpr(
+        f"{ancestor} div {max_parts} as cell", f"{ancestor} % {max_parts} as part", "box"
+    )
+    grouped = stack([parts, blocks]).groupBy("cell", "part")
+    return grouped.applyInArrow(geometry.enclose, f"{_PART}, {_BOX}")
+
+
 def _search(points: DataFrame, rows: int, count: int, reach: float, sizes: CellSizes) -> DataFrame:
     """Pairs of points that include each point's ``count`` nearest."""
     members, levels = _divide(points, rows, count + 1, sizes)
-    cells = levels[-1].cells
     blocks = F.ceil(F.col("cell_rows") / sizes.block_rows)
-    members = _with_cell_rows(members, cells, rows).select(
-        "row_id",
-        "features",
-        "cell",
-        blocks.alias("blocks"),
-        random_below(blocks, "row_id", "block", DEFAULT_SEED).alias("block"),
-        F.lit(math.inf).alias("limit"),
-    )
+    block = random_below(blocks, "row_id", "block", DEFAULT_SEED)
+    members = members.withColumns({"block": block, "limit": F.lit(math.inf)})
     at_home = materialize(
         members.repartition(task_count(points.sparkSession), "cell", "block")
         .groupBy("cell", "block")
         .applyInArrow(
-            lambda block: geometry.search_own_block(block, count),
-            f"{members.schema.toNullable().toDDL()}, found array<struct<{_PAIR}>>",
+            lambda own: geometry.search_own_block(own, count),
+            f"{members.schema.toNullable().toDDL()}, found array<struct<{_PAIR}>>, {_BOX}",
         )
     )
 
@@ -146,20 +134,19 @@ def _search(points: DataFrame, rows: int, count: int, reach: float, sizes: CellS
         "row_id",
         "features",
         "limit",
-        F.struct("cell", "block", "blocks").alias("home"),
+        "cell_rows",
+        F.struct("cell", "block").alias("home"),
         F.lit(0).cast("bigint").alias("cell"),
         F.least(F.col("limit") * reach, F.lit(_FARTHEST)).alias("radius"),
     )
-    for level in levels[:-1]:
-        visitors = materialize(_descend(visitors, level, sizes))
-    has_unseen_block = (F.col("cell") != F.col("home.cell")) | (F.col("home.blocks") > 1)
-    visitors = materialize(_descend(visitors, levels[-1], sizes).where(has_unseen_block))
+    for depth, parts in enumerate(levels, start=1):
+        boxed = _with_boxes(parts, at_home, len(levels) - depth, sizes.max_parts)
+        visitors = _descend(visitors, rows, boxed, depth == 1, sizes)
 
     hosts = at_home.select("cell", "block", "row_id", "features")
-    visitors, hosts = in_lanes(visitors, hosts, "cell", "row_id", sizes.visitors_per_lane)
+    visitors, hosts = in_lanes(visitors, hosts, "cell", "row_id", sizes.visitors_per_lane, rows)
     visitors = (
-        join_lookup(visitors, at_home.select("cell", "blocks").distinct(), "cell", cells, "row_id")
-        .withColumn("block", each_below(F.col("blocks")))
+        visitors.withColumn("block", each_below(blocks))
         .where((F.col("cell") != F.col("home.cell")) | (F.col("block") != F.col("home.block")))
         .select("cell", "block", "lane", "row_id", "features", "limit")
     )
@@ -167,7 +154,7 @@ def _search(points: DataFrame, rows: int, count: int, reach: float, sizes: CellS
         visitors,
         hosts,
         ["cell", "block", "lane"],
-        lambda guests, block: geometry.search_other_block(guests, block, count),
+        lambda guests, own: geometry.search_other_block(guests, own, count),
         StructType.fromDDL(f"row_id bigint, {_PAIR}"),
     )
     return at_home.select("row_id", F.inline("found")).unionByName(abroad)
@@ -203,7 +190,7 @@ def nearest_neighbours(
         .where(F.size("ids") > count)
     )
     further_copies = (
-        points.join(first_copies, "fingerprint")
+        join_lookup(points, first_copies, "fingerprint", rows // (count + 1), spread_by="row_id")
         .where(F.col("row_id") > F.array_max("ids"))
         .select("row_id", F.posexplode(F.slice("ids", 1, count)).alias("index", "neighbour_row_id"))
         .withColumns({"place": F.col("index") + 1, "distance": F.lit(0.0)})

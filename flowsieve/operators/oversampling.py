@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.draws import DEFAULT_SEED, random_below, random_fraction
 from flowsieve.operators.cleaning import stack
+from flowsieve.operators.joins import MAX_BROADCAST_ROWS
 from flowsieve.operators.neighbours import NEIGHBOURS, QUICK_REACH, nearest_neighbours
 from flowsieve.operators.sampling import lottery
 from flowsieve.runtime import materialize, small_frame
@@ -66,8 +67,8 @@ def synthetic_examples(
     # of a great many copies from becoming hot keys.
     far_end = F.when(F.col("distance") > 0, F.col("neighbour_row_id")).otherwise(F.col("row_id"))
     segments = nearest_neighbours(minority.points, neighbours, reach).join(numbers, "row_id")
-    # Spark takes an array for one number when it estimates sizes, and would broadcast too much.
-    points = minority.points.hint("merge")
+    # Spark takes an array for one number when it estimates sizes, so the rows decide instead.
+    points = minority.points.hint("broadcast" if minority.rows <= MAX_BROADCAST_ROWS else "merge")
     drawn = (
         draws.join(segments.withColumn("far_end", far_end), ["number", "place"])
         .join(points.toDF("far_end", "neighbour"), "far_end")

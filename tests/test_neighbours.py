@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowsieve.operators import oversampling
+from flowsieve.operators import neighbours, oversampling
 from flowsieve.operators.features import FeatureSet, feature_table
-from flowsieve.operators.neighbours import CellSizes, nearest_neighbours
+from flowsieve.operators.neighbours import QUICK_REACH, CellSizes, nearest_neighbours
 from flowsieve.plans import preparation
 from flowsieve.runtime import small_frame
 from flowsieve.sources.catalog import network_flows
@@ -90,6 +90,27 @@ def test_the_quick_search_finds_nearly_all_neighbours(spark, data_dir):
     assert np.mean(found[:, 3] <= np.sort(distances)[row, 4] + 1e-9) > 0.95
 
 
+def test_the_quick_search_holds_up_with_two_levels_of_cells(spark, data_dir):
+    _, points, _ = scaled_minority(spark, data_dir)
+    sizes = CellSizes(cell_rows=40, block_rows=80, min_parts=2, max_parts=8)
+    found = np.array(rows(nearest_neighbours(as_points(spark, points), 5, QUICK_REACH, sizes)))
+    fifth = np.sort(distances_between(points))[found[:, 0].astype(int), 4]
+    assert len(found) == 5 * len(points) and np.mean(found[:, 3] <= fifth + 1e-9) >= 0.9
+
+
+def test_an_outlier_is_not_copied_to_cells_that_it_cannot_reach(spark, monkeypatch):
+    line = np.c_[np.arange(2_000.0), np.zeros(2_000)]
+    meet, visits = neighbours.meet, []
+
+    def count_visits(visitors, *arguments):
+        visits.append(visitors.where("row_id = 2000").count())
+        return meet(visitors, *arguments)
+
+    monkeypatch.setattr(neighbours, "meet", count_visits)
+    nearest_neighbours(as_points(spark, np.r_[line, [[1_000, 1e6]]]))
+    assert visits in ([0], [1])
+
+
 def test_synthetic_flows_even_out_the_classes_between_near_neighbours(spark, data_dir, tmp_path):
     ids, points, shortfall = scaled_minority(spark, data_dir)
     made_up = rows(preparation.oversample_minority(spark, data_dir, str(tmp_path)))
