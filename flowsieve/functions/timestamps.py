@@ -4,6 +4,8 @@ Flow times carry no zone. Nothing here passes through a zoned timestamp, so the
 and its daylight-saving gaps never move a value.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,14 +13,9 @@ _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _ISO_TIME_WITH_T = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 _SLASHED_TIME = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d(?::\d\d)?)\z"
 
-_PERIOD_LENGTHS = {
-    "minute": "INTERVAL '1' MINUTE",
-    "hour": "INTERVAL '1' HOUR",
-    "day": "INTERVAL '1' DAY",
-    "week": "INTERVAL '7' DAY",
-    "month": "INTERVAL '1' MONTH",
-}
-GRAINS = tuple(_PERIOD_LENGTHS)
+SECONDS_PER_DAY = 86_400
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3_600, "day": SECONDS_PER_DAY}
+_CALENDAR_LENGTHS = {"week": "INTERVAL '7' DAY", "month": "INTERVAL '1' MONTH"}
 
 
 def _parse(text: Column, iso_pattern: str, slashed_as_iso: str) -> Column:
@@ -38,29 +35,35 @@ def parse_month_first(text: Column) -> Column:
     return _parse(text, _ISO_TIME_WITH_T, "$3-$1-$2 $4")
 
 
-def _check_grain(grain: str) -> None:
-    if grain not in GRAINS:
-        raise ValueError(f"Unknown grain {grain!r}; choose one of {', '.join(GRAINS)}")
+def width_seconds(grain: str) -> int | None:
+    """The width of a grain such as ``hour`` or ``50 minutes``; None for ``week`` and ``month``."""
+    if grain in _CALENDAR_LENGTHS:
+        return None
+    width = re.fullmatch(rf"(?:([1-9][0-9]*) )?({'|'.join(_UNIT_SECONDS)})s?", grain)
+    if width is None:
+        raise ValueError(f"Unknown grain {grain!r}; give week, month or a width such as '6 hours'")
+    return int(width[1] or 1) * _UNIT_SECONDS[width[2]]
 
 
 def period_length(grain: str) -> Column:
     """The interval from the start of one period to the start of the next."""
-    _check_grain(grain)
-    return F.expr(_PERIOD_LENGTHS[grain])
-
-
-def period_start(time: Column | str, grain: str) -> Column:
-    """The first instant of the minute, hour, day, week (from Monday) or month that holds a time."""
-    _check_grain(grain)
-    day = F.to_date(time)
-    if grain in ("week", "month"):
-        day = F.trunc(day, grain)
-    midnight = day.cast("timestamp_ntz")
-    if grain == "hour":
-        return F.timestamp_add("HOUR", F.hour(time), midnight)
-    if grain == "minute":
-        return F.timestamp_add("MINUTE", F.hour(time) * 60 + F.minute(time), midnight)
-    return midnight
+    return F.expr(_CALENDAR_LENGTHS.get(grain) or f"INTERVAL '{width_seconds(grain)}' SECOND")
+
+
+def period_start(time: Column | str, grain: str, first_day: Column | None = None) -> Column:
+    """The first instant of the period that holds a time. Weeks start on Monday.
+
+    Periods of a fixed width lie end to end from the midnight that starts ``first_day``. That is only
+    needed for a width that does not divide a day.
+    """
+    seconds, day = width_seconds(grain), F.to_date(time)
+    if seconds is None:
+        return F.trunc(day, grain).cast("timestamp_ntz")
+    if first_day is None and SECONDS_PER_DAY % seconds:
+        raise ValueError(f"Periods of {grain} need a day to start from")
+    origin = (day if first_day is None else first_day).cast("timestamp_ntz")
+    elapsed = (F.to_timestamp_ntz(time) - origin).cast("bigint")
+    return origin + period_length(grain) * F.floor(elapsed / seconds)
 
 
 def hours_between(earlier: Column, later: Column) -> Column:

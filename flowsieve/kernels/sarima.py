@@ -18,6 +18,8 @@ DERIVATIVE_STEP = 1e-3
 STEP_LENGTHS = np.array([2.0, 1.0, 0.4, 0.1, 0.02])[:, None]
 START_VALUES = (-1.0, 0.1, 1.2)
 MAX_STARTS = 81
+# A candidate takes a row of lags for each value, so a long series has few rated at a time.
+VALUES_AT_ONCE = 2**16
 # Autoregressive roots may come this close to the unit circle, where the likelihood is undefined.
 MAX_AUTOCORRELATION = 1 - 1e-6
 
@@ -160,8 +162,13 @@ def _fit_and_forecast(series: np.ndarray, model: Sarima, steps: int):
     dimensions = sum(model.parameter_counts)
     values = np.convolve(series, differencing, "valid")
     best = np.zeros(dimensions)
+
+    def deviance(free: np.ndarray) -> np.ndarray:
+        chunks = np.array_split(free, min(len(free) * len(values) // VALUES_AT_ONCE + 1, len(free)))
+        return np.concatenate([_evaluate(values, *model.polynomials(own))[0] for own in chunks])
+
     if values.any():
-        best = _minimise(lambda free: _evaluate(values, *model.polynomials(free))[0], dimensions)
+        best = _minimise(deviance, dimensions)
     ar, ma = model.polynomials(best[None])
     _, (variance,), (innovations,) = _evaluate(values, ar, ma)
     ar, ma = np.convolve(ar[0], differencing), ma[0]

@@ -36,6 +36,8 @@ class Outlook:
 
 TWO_DAYS = Outlook(Sarima((1, 1, 1), (0, 1, 1, HOURS_PER_DAY)), steps=48, coverage=0.95)
 ONE_WEEK = Outlook(Sarima((1, 0, 1), (1, 0, 1, HOURS_PER_DAY)), steps=168, coverage=0.8)
+WEEK_BY_DAY = Outlook(Sarima((1, 0, 1), (1, 0, 1, 7)), steps=7, coverage=0.8, grain="day")
+WEEK_BY_SHIFT = Outlook(Sarima((1, 0, 1), (1, 0, 1, 4)), steps=28, coverage=0.8, grain="6 hours")
 
 
 def _histories(series: DataFrame, keys: Sequence[str], min_periods: int) -> DataFrame:

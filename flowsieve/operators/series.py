@@ -4,6 +4,7 @@ A series is a table of (keys..., ``period``, ``flows``, ``attacks``). Flows are
 every later window holds at most one row per period, however many flows a key has.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,13 @@ from pyspark.sql import functions as F
 from flowsieve.functions.draws import DEFAULT_SEED, random_fraction
 from flowsieve.functions.labels import attack_type, is_attack
 from flowsieve.functions.numbers import population_deviation
-from flowsieve.functions.timestamps import hours_between, period_length, period_start
+from flowsieve.functions.timestamps import (
+    SECONDS_PER_DAY,
+    hours_between,
+    period_length,
+    period_start,
+    width_seconds,
+)
 from flowsieve.operators.cleaning import dated, stack
 from flowsieve.runtime import materialize
 
@@ -22,27 +29,46 @@ MIN_FORECAST_PERIODS = 48
 SPIKE_FACTOR = 2.0
 
 _MEASURES = ("flows", "attacks")
+_STRETCH = 1_024
 
 
-def _flow_period(grain: str) -> Column:
-    """A dated flow's ``period``. Short ones need no calendar, and a window finds them faster."""
-    if grain in ("minute", "hour", "day"):
-        return F.window("timestamp", f"1 {grain}").start.alias("period")
-    return period_start("timestamp", grain).alias("period")
+def _with_period(flows: DataFrame, grain: str) -> DataFrame:
+    """The dated flows with their ``period``. One that divides a day is found faster by a window."""
+    flows, seconds = dated(flows), width_seconds(grain)
+    if seconds and SECONDS_PER_DAY % seconds == 0:
+        return flows.withColumn("period", F.window("timestamp", f"{seconds} seconds").start)
+    first_day = flows.select(F.to_date(F.min("timestamp"))).scalar()
+    return flows.withColumn("period", period_start("timestamp", grain, first_day))
 
 
 def period_counts(flows: DataFrame, grain: str = "hour", keys: Sequence[str] = ()) -> DataFrame:
-    """Flows and attacks per key and period, for the periods that have a flow."""
+    """Flows and attacks per key and period, for the periods that have a flow.
+
+    ``grain`` is ``week``, ``month`` or any width such as ``hour`` or ``50 minutes``. Periods of a
+    width lie end to end from the midnight before the earliest flow.
+    """
     return (
-        dated(flows)
-        .groupBy(*keys, _flow_period(grain))
+        _with_period(flows, grain)
+        .groupBy(*keys, "period")
         .agg(F.count("*").alias("flows"), F.count_if(is_attack()).alias("attacks"))
     )
 
 
+def within(flows: DataFrame, since: str | None = None, before: str | None = None) -> DataFrame:
+    """The flows between two optional ISO times. One stray date can stretch a series by decades."""
+    time = F.col("timestamp")
+    if since is not None:
+        flows = flows.where(time >= F.lit(since).cast("timestamp_ntz"))
+    return flows if before is None else flows.where(time < F.lit(before).cast("timestamp_ntz"))
+
+
 def _fill_single_series(counts: DataFrame, grain: str) -> DataFrame:
-    periods = F.sequence(F.min("period"), F.max("period"), period_length(grain))
-    calendar = counts.agg(periods.alias("periods")).select(F.explode("periods").alias("period"))
+    """The calendar is laid out in stretches, so that no row holds all of a long one."""
+    step, start = period_length(grain), F.col("start")
+    span = counts.agg(F.min("period").alias("first"), F.max("period").alias("last"))
+    stretches = span.withColumn("start", F.explode(F.sequence("first", "last", step * _STRETCH)))
+    periods = F.sequence(start, F.least(start + step * (_STRETCH - 1), "last"), step)
+    calendar = stretches.select(F.explode(periods).alias("period"))
     return calendar.join(counts, "period", "left").fillna(0, subset=_MEASURES)
 
 
@@ -108,9 +134,20 @@ def series_by_host(flows: DataFrame, grain: str = "hour") -> DataFrame:
 
 def coarsen(counts: DataFrame, grain: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add up the counts of short periods into longer ones."""
-    return counts.groupBy(*keys, period_start("period", grain).alias("period")).agg(
-        *(F.sum(name).alias(name) for name in _MEASURES)
-    )
+    first_day = counts.select(F.to_date(F.min("period"))).scalar()
+    longer = counts.withColumn("period", period_start("period", grain, first_day))
+    return longer.groupBy(*keys, "period").agg(*(F.sum(name).alias(name) for name in _MEASURES))
+
+
+def series_per_width(flows: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """A gap-free series for each ``width_minutes``, all from one count at their common divisor."""
+    fine = materialize(period_counts(flows, f"{math.gcd(SECONDS_PER_DAY // 60, *minutes)} minutes"))
+
+    def of_width(width: int) -> DataFrame:
+        grain = f"{width} minutes"
+        return fill_gaps(coarsen(fine, grain), grain).withColumn("width_minutes", F.lit(width))
+
+    return stack([of_width(width) for width in minutes])
 
 
 def calendar_series(
@@ -190,8 +227,8 @@ def estimate_daily_attacks(
     """
     kept = random_fraction("row_id", "daily estimate", seed) < 1 / one_in
     counts = (
-        dated(flows)
-        .groupBy(_flow_period("day"))
+        _with_period(flows, "day")
+        .groupBy("period")
         .agg(F.count_if(kept).alias("flows"), F.count_if(kept & is_attack()).alias("attacks"))
     )
     sampled = F.col("attacks")

@@ -1,12 +1,13 @@
-"""Forecasts of hourly attack volume."""
+"""Forecasts of attack volume."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsieve.operators import forecasting, series
-from flowsieve.operators.forecasting import ONE_WEEK, TWO_DAYS, Outlook
+from flowsieve.operators.forecasting import ONE_WEEK, TWO_DAYS, WEEK_BY_DAY, WEEK_BY_SHIFT, Outlook
 from flowsieve.runtime import materialize, output_folder
 from flowsieve.sources import exports
-from flowsieve.sources.catalog import network_flows
+from flowsieve.sources.catalog import flow_history, network_flows
 
 BOUNDS = ("lower_ci", "upper_ci")
 SHORT_BOUNDS = ("lo", "hi")
@@ -16,10 +17,11 @@ def export_forecast(
     attack_series: DataFrame, outlook: Outlook, path: str, bound_names: tuple[str, str] = BOUNDS
 ) -> DataFrame:
     """Forecast a single series and write it as CSV. A series that is too short gives no rows."""
+    period = f"{outlook.grain}_start" if outlook.grain.isalpha() else "bucket_start"
     rows = materialize(
         forecasting.forecast(attack_series, outlook)
         .select("step", "period", "forecast", *BOUNDS)
-        .toDF("step", f"{outlook.grain}_start", "forecast", *bound_names)
+        .toDF("step", period, "forecast", *bound_names)
     )
     exports.write_report(rows, path, ["step"])
     return rows
@@ -38,6 +40,30 @@ def forecast_week(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return export_forecast(hourly, ONE_WEEK, path, SHORT_BOUNDS)
 
 
+def export_series_and_forecast(flows: DataFrame, outlook: Outlook, out_dir: str) -> DataFrame:
+    """Write the ``attack_series`` at the outlook's grain and its ``forecast``, and give the latter."""
+    attack_series = series.attack_series(flows, outlook.grain)
+    exports.write_report(attack_series, f"{out_dir}/attack_series", ["period"])
+    return export_forecast(attack_series, outlook, f"{out_dir}/forecast", SHORT_BOUNDS)
+
+
+def forecast_daily(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, outlook: Outlook = WEEK_BY_DAY
+) -> DataFrame:
+    """Attacks on each of the next seven days with 80% bounds, from months of flow history."""
+    history = flow_history(spark, data_dir)
+    rows = export_series_and_forecast(history, outlook, output_folder(spark, out_dir))
+    if outlook.grain != "day":
+        return rows
+    return rows.select("step", F.to_date("day_start").alias("flow_date"), "forecast", *SHORT_BOUNDS)
+
+
+def forecast_six_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Attacks in each six-hour shift of the next seven days with 80% bounds, for staffing."""
+    flows = network_flows(spark, data_dir)
+    return export_series_and_forecast(flows, WEEK_BY_SHIFT, output_folder(spark, out_dir))
+
+
 def _two_days_per_key(hourly: DataFrame, key: str) -> DataFrame:
     forecasts = forecasting.forecast(hourly, TWO_DAYS, [key])
     return forecasts.withColumnRenamed("period", "hour_start").drop("std_error")

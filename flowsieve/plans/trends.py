@@ -1,5 +1,7 @@
 """Reports on attacks over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from flowsieve.operators import series
 from flowsieve.sources import sensors
 from flowsieve.sources.catalog import network_flows, sensor_flows
 
+BUCKET_MINUTES = (15, 50, 360)
+
 
 def attacks_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacks in every hour from the first flow to the last, quiet hours as zero."""
@@ -15,6 +19,14 @@ def attacks_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.select(F.col("period").alias("hour_start"), "attacks")
 
 
+def attacks_per_bucket(
+    spark: SparkSession, data_dir: str, widths: Sequence[int] = BUCKET_MINUTES
+) -> DataFrame:
+    """Attacks in buckets of any widths in minutes, by default 15, 50 and 360, quiet ones as zero."""
+    buckets = series.series_per_width(network_flows(spark, data_dir), widths)
+    return buckets.select("width_minutes", F.col("period").alias("bucket_start"), "attacks")
+
+
 def attacks_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows and attacks per day, week and month, quiet periods as zero."""
     periods = series.calendar_series(network_flows(spark, data_dir))

@@ -22,6 +22,21 @@ WITH {FLOWS}, {_HOURS}
 SELECT hour_start, count(*) FILTER (is_attack) AS attacks
 FROM hours LEFT JOIN flows USING (hour_start) GROUP BY hour_start"""
 
+ATTACKS_PER_BUCKET = f"""
+WITH {FLOWS},
+bucketed AS (
+    SELECT width_minutes, is_attack,
+           time_bucket(to_minutes(width_minutes), timestamp, min(flow_date) OVER ()::TIMESTAMP)
+               AS bucket_start
+    FROM (SELECT *, unnest([15, 50, 360]) AS width_minutes FROM flows)),
+buckets AS (
+    SELECT width_minutes,
+           unnest(generate_series(min(bucket_start), max(bucket_start), to_minutes(width_minutes)))
+               AS bucket_start
+    FROM bucketed GROUP BY width_minutes)
+SELECT width_minutes, bucket_start, count(*) FILTER (is_attack) AS attacks
+FROM buckets LEFT JOIN bucketed USING (width_minutes, bucket_start) GROUP BY 1, 2"""
+
 ATTACKS_PER_PERIOD = f"""
 WITH {FLOWS}, {_DAYS}
 SELECT grain, date_trunc(grain, flow_date)::DATE AS period_start,

@@ -20,6 +20,11 @@ def flow_schema(spark: SparkSession, data_dir: str) -> StructType:
     return network_flows(spark, data_dir).drop("row_id").schema
 
 
+def flow_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of older flows, of which only the time, port, protocol and label are kept."""
+    return _read(spark, data_dir, "flow_history")
+
+
 def sensor_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows sent live by sensors, in their short layout. A record can arrive more than once."""
     return _read(spark, data_dir, "sensor_flows")

@@ -185,6 +185,7 @@ def write_tables(folder, schemas_from, empty=False):
     files, lines = _csv_tables()
     tables = {
         "network_flows": _flows(draw, schema("network_flows")),
+        "flow_history": [{"history_id": 1, "timestamp": START}, {"history_id": 2}],
         "sensor_flows": _sensor_records(draw, schema("sensor_flows")),
         "detector_scores": _scores(draw),
         "detectors": _detectors(),

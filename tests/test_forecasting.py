@@ -1,17 +1,21 @@
 import math
+import tracemalloc
+from collections import Counter
 from datetime import timedelta
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from flowsieve.operators import forecasting
-from flowsieve.operators.forecasting import ONE_WEEK, TWO_DAYS, Outlook
+from flowsieve.operators.forecasting import ONE_WEEK, TWO_DAYS, WEEK_BY_DAY, WEEK_BY_SHIFT, Outlook
 from flowsieve.kernels.sarima import Sarima, fit_and_forecast
 from flowsieve.plans import forecasts
-from flowsieve.plans.trends_sql import ATTACKS_PER_HOUR, ATTACKS_PER_HOUR_BY_TYPE
+from flowsieve.plans.shared_sql import FLOWS, IS_ATTACK
+from flowsieve.plans.trends_sql import ATTACKS_PER_HOUR
 from flowsieve.runtime import small_frame
-from tests.helpers import at, exported_text, rows, sql_rows
+from tests.helpers import at, duckdb_table, exported_text, rows, sql_rows
 
 START = at("2024-03-08")
 
@@ -164,13 +168,51 @@ def test_total_forecasts_and_their_exports(spark, request, tmp_path, report, out
     assert [int(line.split(",")[0]) for line in lines] == list(steps)
 
 
-def test_every_attack_type_and_host_is_forecast(spark, data_dir):
-    types = {name for name, *_ in sql_rows(ATTACKS_PER_HOUR_BY_TYPE, data_dir)}
-    by_type = forecasts.forecast_by_attack_type(spark, data_dir)
-    expected = sorted(product(types, range(1, 49), ["ok"]))
-    assert rows(by_type, "attack_type", "step", "status") == expected
-    by_host = forecasts.forecast_by_host(spark, data_dir)
-    assert set(rows(by_host.groupBy("dst_ip", "status").count(), "status", "count")) == {("ok", 48)}
+@pytest.mark.parametrize(
+    ("report", "key"),
+    [(forecasts.forecast_by_attack_type, "attack_type"), (forecasts.forecast_by_host, "dst_ip")],
+)
+def test_every_attack_type_and_host_is_forecast_from_its_own_hours(spark, data_dir, report, key):
+    hours = [hour for hour, _ in sql_rows(ATTACKS_PER_HOUR, data_dir)]
+    attacks = f"""WITH {FLOWS} SELECT {key}, hour_start FROM flows
+        WHERE is_attack AND {key} IS NOT NULL AND timestamp IS NOT NULL"""
+    counts = Counter(sql_rows(attacks, data_dir))
+    names = sorted({name for name, _ in counts})
+    found = rows(report(spark, data_dir), key, "step", "status", "forecast", "upper_ci")
+    assert [row[:3] for row in found] == list(product(names, range(1, 49), ["ok"]))
+    for name in names[:: len(names) // 12]:
+        mean, error = fit_and_forecast([counts[name, hour] for hour in hours], TWO_DAYS.model, 48)
+        own = [row[3:] for row in found if row[0] == name]
+        assert np.allclose(own, np.c_[mean, mean + 1.959964 * error], atol=0.02)
+
+
+@pytest.mark.parametrize(
+    ("report", "table", "outlook", "width"),
+    [
+        (forecasts.forecast_daily, "flow_history", WEEK_BY_DAY, "1D"),
+        (forecasts.forecast_six_hourly, "network_flows", WEEK_BY_SHIFT, "6h"),
+    ],
+    ids=["daily", "six-hourly"],
+)
+def test_forecasts_at_other_widths(spark, data_dir, tmp_path, report, table, outlook, width):
+    flows = duckdb_table(f"SELECT timestamp, {IS_ATTACK} AS attack FROM {table}", data_dir).to_pandas()
+    counts = flows.dropna().resample(width, on="timestamp").attack.sum()
+    mean, error = fit_and_forecast(counts, outlook.model, outlook.steps)
+    steps, times, *values = zip(*rows(report(spark, data_dir, str(tmp_path))))
+    assert list(map(pd.Timestamp, times)) == [counts.index[-1] + n * pd.Timedelta(width) for n in steps]
+    assert np.allclose(values, [mean, mean - 1.281552 * error, mean + 1.281552 * error], atol=0.02)
+    written = exported_text(tmp_path / "attack_series").splitlines()[1:]
+    assert [int(line.split(",")[-1]) for line in written] == list(counts)
+
+
+def test_a_long_series_is_fitted_in_little_memory():
+    counts = np.r_[1, np.zeros(3 * 365 * 24), np.random.default_rng(0).poisson(20, 504)]
+    tracemalloc.start()
+    try:
+        assert fit_and_forecast(counts, ONE_WEEK.model, 168) is not None
+        assert tracemalloc.get_traced_memory()[1] < 40 * 2**20
+    finally:
+        tracemalloc.stop()
 
 
 def test_the_backtest_sees_only_the_earlier_hours(spark, data_dir):
@@ -190,5 +232,5 @@ def test_the_backtest_sees_only_the_earlier_hours(spark, data_dir):
 
 def test_no_flows_give_no_forecast(spark, empty_dir):
     reports = forecasts.forecast_week, forecasts.forecast_by_host, forecasts.forecast_backtest
-    for report in reports:
+    for report in (*reports, forecasts.forecast_daily):
         assert report(spark, empty_dir).count() == 0
