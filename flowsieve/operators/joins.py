@@ -14,6 +14,9 @@ from flowsieve.runtime import materialize, task_count
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_KEYS = 1_000_000
 SALTS = 256
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 4_096
+ONE_SAMPLED_IN = 200
 
 
 def each_below(limit: Column | int) -> Column:
@@ -41,6 +44,21 @@ def join_lookup(
     return salted.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
 
 
+def join_large_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join of a scan with a table of any size that has one row per key.
+
+    A sample finds the hottest keys. Only these are salted, by the rows' positions in the scan.
+    """
+    sampled = rows.select(key).sample(1 / ONE_SAMPLED_IN, DEFAULT_SEED).dropna().groupBy(key).count()
+    is_hot = F.col("count") * ONE_SAMPLED_IN > HOT_KEY_ROWS
+    hot = sampled.where(is_hot).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hot:
+        return rows.join(lookup, key)
+    salts = F.when(F.col(key).isin([value for value, _ in hot]), SALTS).otherwise(1)
+    salted = rows.withColumn("salt", F.monotonically_increasing_id() % salts)
+    return salted.join(lookup.withColumn("salt", each_below(salts)), [key, "salt"]).drop("salt")
+
+
 def in_lanes(
     visitors: DataFrame, hosts: DataFrame, key: str, identity: str, lane_rows: int, most_rows: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.arrays import number_array
 from flowsieve.functions.labels import CLASSES, ClassNames, attack_type, is_attack
 from flowsieve.functions.numbers import finite_or_null, is_finite, ratio_or_zero
+from flowsieve.operators.joins import join_large_lookup
 from flowsieve.operators.ranking import top_per_group
 
 # The cells of a confusion matrix, as (is_attack, flagged).
@@ -35,12 +36,12 @@ SUMMARY_ACCURACY = 10_000
 def with_truth(scores: DataFrame, flows: DataFrame) -> DataFrame:
     """Join logged scores to their flows' class, type and time. Scores of unknown flows drop out.
 
-    A flow that is scored very often makes a skewed join, which adaptive execution splits.
+    The scores of a flow that is scored very often are spread over many tasks.
     """
     truth = flows.select(
         "row_id", "timestamp", is_attack().alias("is_attack"), attack_type().alias("attack_type")
     )
-    return scores.join(truth, "row_id")
+    return join_large_lookup(scores, truth, "row_id")
 
 
 def outcome_counts() -> list[Column]:
@@ -83,6 +84,19 @@ def confusion_matrix(counts: DataFrame, classes: ClassNames = CLASSES) -> DataFr
     return _unfold(counts, cells)
 
 
+def confusion_table(counts: DataFrame, classes: ClassNames = CLASSES) -> DataFrame:
+    """Two rows per row of ``outcomes``: each true ``label``, and its flows by predicted class."""
+    rows = {
+        classes.benign: ("true_negatives", "false_positives"),
+        classes.attack: ("false_negatives", "true_positives"),
+    }
+    cells = [
+        F.struct(F.lit(label).alias("label"), F.col(no).alias("pred_neg"), F.col(yes).alias("pred_pos"))
+        for label, (no, yes) in rows.items()
+    ]
+    return _unfold(counts, cells)
+
+
 def _class_measures(correct: str, false_alarms: str, missed: str) -> dict[str, Column]:
     predicted, actual = _total(correct, false_alarms), _total(correct, missed)
     return {

@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether a report holds up on a large table."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from flowsieve.operators import audits, classifiers, oversampling, sampling
+from flowsieve.operators import audits, classifiers, metrics, oversampling, sampling
 from flowsieve.operators.features import FeatureSet, feature_table
 from flowsieve.operators.forest import Forest
 from flowsieve.plans import (
@@ -116,3 +118,13 @@ def test_results_are_the_same_when_every_scan_fails_halfway_once(spark, tiny_dir
 
     flows = network_flows(spark, tiny_dir).select("row_id", "label", "dst_port", "flow_duration")
     assert scores(flows.mapInArrow(fail_once, flows.schema)) == scores(flows)
+
+
+def test_a_flow_with_a_third_of_all_scores_is_joined_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    flows = session.range(60_000).selectExpr("id row_id", "null timestamp", "'Flood' label")
+    scores = session.range(60_000).selectExpr("if(id % 3 = 0, 7, id) as row_id")
+    per_task = Counter(rows(metrics.with_truth(scores, flows), F.spark_partition_id()))
+    assert per_task.total() == 60_000 and max(per_task.values()) < 10_000
