@@ -10,14 +10,12 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
 from pathlib import Path
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowsieve.operators.cleaning import conform
 from flowsieve.plans import (
     analysis,
     deliveries,
@@ -32,10 +30,11 @@ from flowsieve.plans import (
     trends,
 )
 from flowsieve.session import build_session
-from flowsieve.sources import csv_flows, synthetic
+from flowsieve.sources import csv_flows
 from flowsieve.sources.csv_delivery import read_folder
 from flowsieve.sources.database import DatabaseTable
 from flowsieve.sources.folders import exists
+from flowsieve.sources.meter import meter_schema
 from flowsieve.sources.sensors import read_feed
 from flowsieve.sources.tables import FlowsByFile, ParquetTable, Table, open_parquet_table
 from flowsieve.streaming import drop_folder, flows, sensors
@@ -115,7 +114,7 @@ def report(spark, args):
 def create_table(spark, args):
     """Start an empty Parquet flow table with the 85 columns of the flow meter."""
     kind = FlowsByFile if args.by_file else ParquetTable
-    kind(spark, args.path).create(synthetic.meter_schema(spark))
+    kind(spark, args.path).create(meter_schema())
 
 
 def check(spark, args):
@@ -219,20 +218,22 @@ def copy(spark, args):
     _table(spark, args.target, args).replace(_table(spark, args.source, args).read_with_row_ids())
 
 
-def generate(spark, args):
-    """Append made-up flows for a range of days to a table."""
-    target = _table(spark, args.table, args)
-    days = synthetic.calendar(spark, args.first_day, args.last_day, args.per_day, args.spike_day)
-    target.append(conform(synthetic.generate_flows(days, args.seed), loading.load_schema(target)))
-
-
 def basic(spark, args):
     """Run the basic analysis of a table, and replace another by its labelled sample."""
     source, target = _table(spark, args.source, args), _table(spark, args.target, args)
     settings = _settings(analysis.BASIC, args)
+    if isinstance(source, DatabaseTable) and isinstance(target, DatabaseTable):
+        return analysis.analyse_database(source, args.out_dir, target, settings)
     return analysis.run_basic_analysis(source.read_with_row_ids(), args.out_dir, target, settings)
 
 
+def load_and_analyse(spark, args):
+    """Append a drop folder to a table, then run the basic analysis of old and new flows."""
+    table, target = _table(spark, args.table, args), _table(spark, args.target, args)
+    settings = _settings(analysis.BASIC, args)
+    return analysis.load_and_analyse(args.folder, table, args.out_dir, target, settings)
+
+
 def full(spark, args):
     """Run the full analysis of a table."""
     source = _table(spark, args.source, args).read_with_row_ids()
@@ -243,7 +244,7 @@ def screen(spark, args):
     """Score the files of a drop folder with a saved model."""
     model, delivery = PipelineModel.load(args.model), read_folder(spark, args.folder)
     target = _table(spark, args.target, args)
-    return models.screen_delivery(model, delivery, synthetic.meter_schema(spark), target)
+    return models.screen_delivery(model, delivery, meter_schema(), target)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -282,15 +283,9 @@ def _parser() -> argparse.ArgumentParser:
     command(train_sensor_model, "source", "model")
     command(screen, "model", "folder", "target")
 
-    made_up = command(generate, "table")
-    made_up.add_argument("first_day", type=date.fromisoformat)
-    made_up.add_argument("last_day", type=date.fromisoformat)
-    made_up.add_argument("--per-day", type=int, default=synthetic.FLOWS_PER_DAY)
-    made_up.add_argument("--spike-day", type=date.fromisoformat, action="append", default=[])
-    made_up.add_argument("--seed", type=int, default=analysis.BASIC.seed)
-
     for study in (
         command(basic, "source", "out_dir", "target"),
+        command(load_and_analyse, "folder", "table", "out_dir", "target"),
         command(full, "source", "out_dir"),
     ):
         study.add_argument("--settings", type=Path, help="JSON file of settings to change")

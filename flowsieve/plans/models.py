@@ -1,6 +1,7 @@
 """Training attack classifiers and seeing how they do."""
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,24 +35,33 @@ LATER_DAYS = 7
 def held_out_scores(model: PipelineModel, split: DataFrame) -> DataFrame:
     """A model's scores on the test side, materialized so that no later task carries the model."""
     scored = classifiers.score(model, held_out_rows(split))
-    return materialize(scored.select("is_attack", "flagged", "probability"))
+    return materialize(scored.select("row_id", "is_attack", "flagged", "probability"))
+
+
+class Evaluation(NamedTuple):
+    """A model's ``held_out_scores`` and its classification report."""
+
+    scores: DataFrame
+    report: DataFrame
+
+
+def write_confusion(counts: DataFrame, path: str, classes: ClassNames) -> None:
+    """Write ``outcomes`` as a labelled two-by-two table, benign first."""
+    table = metrics.confusion_table(counts, classes)
+    exports.write_report(table, path, [F.col("label") == classes.attack])
 
 
 def evaluate_and_save(
     model: PipelineModel, name: str, split: DataFrame, out_dir: str, classes: ClassNames = CLASSES
-) -> DataFrame:
-    """Write ``<name>_model``, ``<name>_report`` and ``<name>_confusion_matrix``.
-
-    Returns the report.
-    """
+) -> Evaluation:
+    """Write ``<name>_model``, ``<name>_report`` and ``<name>_confusion_matrix``."""
 
-    def evaluate() -> DataFrame:
-        counts = metrics.outcomes(held_out_scores(model, split))
-        report = metrics.classification_report(counts, classes)
+    def evaluate() -> Evaluation:
+        scores = held_out_scores(model, split)
+        report = metrics.classification_report(metrics.outcomes(scores), classes)
         exports.write_report(report, f"{out_dir}/{name}_report")
-        confusion = metrics.confusion_matrix(counts, classes)
-        exports.write_report(confusion, f"{out_dir}/{name}_confusion_matrix")
-        return report
+        write_confusion(metrics.outcomes(scores), f"{out_dir}/{name}_confusion_matrix", classes)
+        return Evaluation(scores, report)
 
     def save() -> None:
         model.write().overwrite().save(f"{out_dir}/{name}_model")
@@ -137,7 +147,7 @@ def train_and_evaluate(
     split = stratified_split(network_flows(spark, data_dir))
     classifier = classifier or classifiers.screening_forest()
     model = classifiers.fit_detector(classifier, training_rows(split))
-    return evaluate_and_save(model, name, split, output_folder(spark, out_dir))
+    return evaluate_and_save(model, name, split, output_folder(spark, out_dir)).report
 
 
 def attack_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

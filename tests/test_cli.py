@@ -4,6 +4,7 @@ import shutil
 import pytest
 
 from flowsieve.cli import main, reports
+from flowsieve.sources.catalog import sensor_flows
 from tests.awkward_data import CSV_FILES
 from tests.helpers import exported_text, rows, write_files
 
@@ -20,16 +21,17 @@ def test_a_report_is_printed_or_saved(spark, tiny_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "hours")).count() == 504
 
 
-def test_from_an_empty_table_to_an_analysis(spark, tmp_path, capsys):
+def test_from_an_empty_table_to_an_analysis(spark, tiny_dir, tmp_path, capsys):
     table, folder = str(tmp_path / "flows"), write_files(tmp_path / "drop", CSV_FILES)
     main(["create-table", table, "--by-file"])
-    main(["generate", table, "2024-03-05", "2024-03-08", "--per-day", "50"])
-    generated = spark.read.parquet(table).count()
+    sensor_flows(spark, tiny_dir).where("timestamp not like '%1970%'").write.parquet(f"{table}-in")
+    main(["append-sensors", f"{table}-in", table])
+    appended = spark.read.parquet(table).count()
     main(["check", folder, table])
     assert "no_header" in capsys.readouterr().out
     main(["watch", folder, table, str(tmp_path / "ledger"), str(tmp_path / "progress"), "--once"])
     main(["resume", folder, table, str(tmp_path / "ledger")])
-    assert spark.read.parquet(table).count() == generated + 13
+    assert spark.read.parquet(table).count() == appended + 13
 
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps({"trees": 2, "max_depth": 3, "outlook": {"steps": 5}}))

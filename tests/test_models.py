@@ -5,9 +5,10 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.sql import functions as F
 
+from flowsieve.kernels import trees
 from flowsieve.operators import classifiers
 from flowsieve.operators.features import FeatureSet, feature_table
 from flowsieve.operators.forest import Forest
@@ -37,9 +38,8 @@ def probabilities(model, flows):
 
 def test_a_forest_has_distinct_trees_and_ranks_its_features(spark, flows):
     model = classifiers.fit_detector(Forest(trees=60), flows)
-    (layer,) = model.stages[-1].layers
-    numbers, nodes = zip(*rows(layer.table, "number", "nodes"))
-    assert numbers == tuple(range(60)) and len(set(nodes)) == 60
+    nodes, (_, points) = model.stages[-1].nodes, matrix(feature_table(flows, FeatureSet.of(flows)))
+    assert len(np.unique(nodes["value"][trees.reached(nodes, points, range(60))], axis=0)) == 60
     ranking = rows(classifiers.top_features(spark, model))
     assert [feature for _, feature, _ in ranking] == ["packets", "noise", "constant"]
     assert sum(share for *_, share in ranking) == pytest.approx(1) and ranking[-1][2] == 0
@@ -82,7 +82,11 @@ def test_any_mllib_classifier_can_be_evaluated_on_awkward_flows(spark, awkward_d
     report = models.train_and_evaluate(spark, awkward_dir, str(tmp_path), classifier, "svm")
     entries = [line.split(",")[0] for line in exported_text(tmp_path / "svm_report").splitlines()]
     assert entries == ["entry", "ATTACK", "BENIGN", "accuracy", "macro avg", "weighted avg"]
-    assert len(exported_text(tmp_path / "svm_confusion_matrix").splitlines()) == 5
+    header, *cells = (line.split(",") for line in exported_text(tmp_path / "svm_confusion_matrix").split())
+    assert header == ["label", "pred_neg", "pred_pos"]
+    supports = dict(rows(report, "entry", "support"))
+    totals = [(label, int(passed) + int(flagged)) for label, passed, flagged in cells]
+    assert totals == [(label, supports[label]) for label in ("BENIGN", "ATTACK")]
     flows = network_flows(spark, awkward_dir)
     assert dict(rows(report, "entry", "support"))["accuracy"] == math.ceil(flows.count() / 5)
     scored = classifiers.score(PipelineModel.load(str(tmp_path / "svm_model")), flows)
@@ -132,8 +136,9 @@ def test_coefficients_minimise_the_penalised_log_loss(spark, request, folder):
     assert (weights[:-1][~raw.any(axis=0)] == 0).all()
 
 
-def test_top_features_are_ranked_and_exported(spark, tiny_dir, tmp_path):
-    ranking = rows(models.forest_top_features(spark, tiny_dir, str(tmp_path)))
+def test_top_features_are_ranked_and_exported(spark, data_dir, tmp_path):
+    ranking = rows(models.forest_top_features(spark, data_dir, str(tmp_path)))
+    assert {"dst_port", "fwd_seg_size_min"} <= {feature for _, feature, _ in ranking}
     assert [place for place, *_ in ranking] == list(range(1, 21))
     assert ranking == sorted(ranking, key=lambda row: -row[2]) and ranking[-1][2] > 0
     header, first, *_ = exported_text(tmp_path / "top_features").splitlines()
@@ -149,6 +154,36 @@ def test_attack_types_are_told_apart(spark, request, folder, least_accuracy):
     assert (held_out.attack_type == held_out.predicted_type).mean() >= least_accuracy
 
 
+def test_every_one_of_300_attack_types_is_learnt(spark):
+    attacks = spark.range(600).selectExpr(
+        "id as row_id", "id div 2 + id % 2 / 100 as size", "concat('TYPE ', id div 2) as label"
+    )
+    model = classifiers.fit_attack_types(attacks, NaiveBayes(modelType="gaussian"))
+    assert all(label == named for label, named in rows(model.transform(attacks), "label", "predicted_type"))
+    assert classifiers.fit_attack_types(attacks).stages[1].numClasses == 300
+
+
+@pytest.mark.parametrize(
+    ("report", "answer", "other_label"),
+    [
+        (models.forest_holdout_scores, "probability", "if(label = 'Benign', 'Flood', 'Benign')"),
+        (models.attack_type_classifier, "predicted_type", "'Something else'"),
+        (models.logistic_holdout_scores, "probability", "label"),
+    ],
+    ids=["forest", "attack types", "logistic"],
+)
+def test_held_out_rows_never_influence_a_model(spark, tiny_dir, tmp_path, report, answer, other_label):
+    """The split of the last report follows the classes, so there only the measures are changed."""
+    before = rows(report(spark, tiny_dir), "row_id", "split", answer)
+    is_held_out = F.col("row_id").isin([row_id for row_id, split, _ in before if split == "test"])
+    changes = {"label": F.expr(other_label), "flow_duration": F.lit(10**15), "dst_port": F.lit(1)}
+    changed = {name: F.when(is_held_out, new).otherwise(F.col(name)) for name, new in changes.items()}
+    flows = network_flows(spark, tiny_dir).withColumns(changed)
+    flows.write.parquet(str(tmp_path / "network_flows.parquet"))
+    after = rows(report(spark, str(tmp_path)).where("split = 'train'"), "row_id", "split", answer)
+    assert after == [pytest.approx(row, abs=1e-9) for row in before if row[1] == "train"]
+
+
 def test_oversampling_raises_recall(spark, data_dir):
     oversampled, plain = models.rebalancing_comparison(spark, data_dir).orderBy("variant").collect()
     assert plain.train_benign + plain.train_attacks + plain.test_rows == 6_000

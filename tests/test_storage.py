@@ -2,20 +2,21 @@ import math
 import uuid
 from datetime import date
 from pathlib import Path
-from statistics import median
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from flowsieve.operators import sampling
+from flowsieve.operators.row_ids import with_new_row_ids
 from flowsieve.plans import loading, storage
-from flowsieve.plans.trends_sql import ATTACKS_PER_PERIOD
 from flowsieve.runtime import small_frame
-from flowsieve.sources import exports, synthetic
+from flowsieve.sources import exports
 from flowsieve.sources.catalog import flow_schema, network_flows, sensor_flows
 from flowsieve.sources.database import DatabaseTable, postgres_url
+from flowsieve.sources.meter import meter_schema
 from flowsieve.sources.tables import FlowsByDay, FlowsByFile, ParquetTable, open_parquet_table
-from tests.helpers import at, rows, sql_rows, write_files
+from tests.helpers import at, rows, write_files
 
 
 @pytest.fixture
@@ -113,6 +114,57 @@ def test_sensor_records_take_the_columns_of_the_target(spark, awkward_dir, tmp_p
     assert rows(target.read()) == rows(small_frame(spark, [earlier, *expected], columns))
 
 
+@pytest.mark.parametrize("layout", [ParquetTable, FlowsByDay, FlowsByFile])
+def test_appended_rows_get_ids_and_their_share_of_a_sample(spark, tiny_dir, tmp_path, layout):
+    stored, target = network_flows(spark, tiny_dir), layout(spark, str(tmp_path / "flows"))
+    target.replace(stored)
+    schema, text = target.read().schema, "Label,Timestamp\n" + "Benign,1/3/2024 8:00\n" * 600
+    storage.append_sensor_records(sensor_flows(spark, tiny_dir), target)
+    load = loading.reload_files if layout is FlowsByFile else loading.load_folder
+    load(write_files(tmp_path / "drop", {"new.csv": text}), target)
+
+    grown = target.read()
+    ids = {row_id for (row_id,) in rows(grown, "row_id")}
+    merged = spark.read.option("mergeSchema", True).parquet(target.path).drop("file_key")
+    assert grown.schema == merged.schema == schema
+    assert None not in ids and len(ids) == grown.count() == 600 + 200 + 600
+    assert {row_id for (row_id,) in rows(stored, "row_id")} <= ids
+    assert sampling.held_out_rows(sampling.random_split(grown)).count() == 420
+    assert 260 <= sampling.working_sample(grown, 700).where("source_file = 'new.csv'").count() <= 340
+
+
+@pytest.mark.parametrize(
+    ("used", "first"), [([], 1), ([3, None, 9], 10), ([5, 2**63 - 2], 6), ([2**63 - 1], -(2**63))]
+)
+def test_new_ids_follow_the_highest_or_fill_a_gap(spark, used, first):
+    stored = small_frame(spark, [(row_id, 0) for row_id in used], "row_id bigint, id bigint")
+    added = with_new_row_ids(spark.range(20).where("id % 7 = 6"), stored)
+    assert rows(added) == [(first, 6), (first + 1, 13)]
+
+
+def test_flows_without_an_id_are_refused_by_a_draw(spark):
+    with pytest.raises(ValueError, match="some have none"):
+        sampling.random_split(spark.range(9).selectExpr("nullif(id, 3) as row_id"))
+
+
+@pytest.mark.parametrize("numbering", ["", "GENERATED ALWAYS AS IDENTITY"])
+def test_rows_appended_to_a_database_get_ids(spark, database, numbering):
+    database._execute(f'CREATE TABLE flows ("row_id" BIGINT {numbering}, "id" BIGINT)')
+    for _ in range(2):
+        database.append(spark.range(3))
+    assert rows(database.read(), "row_id") == rows(spark.range(1, 7))
+
+
+@pytest.mark.parametrize("store", ["files", "database"])
+def test_a_replace_that_fails_midway_leaves_the_old_rows(spark, database, tmp_path, store):
+    table = database if store == "database" else ParquetTable(spark, str(tmp_path / "flows"))
+    table.replace(spark.range(5))
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(spark.range(99).selectExpr("if(id = 90, raise_error('disk full'), id) as id"))
+    assert rows(table.read()) == rows(spark.range(5))
+    assert not list(tmp_path.glob(".staging*"))
+
+
 def test_the_labelled_table_replaces_rows_and_schema(spark, tmp_path):
     target, noon = ParquetTable(spark, str(tmp_path / "labelled")), at("2024-03-01 12:00")
     target.replace(spark.range(5))
@@ -158,40 +210,5 @@ def test_csv_exports_keep_every_character_and_digit(spark, tmp_path):
     assert rows(exports.read_csv(spark, str(tmp_path / "export"), frame.schema)) == rows(frame)
 
 
-def test_generated_flows_fill_the_flow_table_within_their_ranges(spark, tiny_dir, monkeypatch):
-    first, spike, last = (date(2024, 3, day) for day in (9, 10, 11))
-    days = synthetic.calendar(spark, first, last, 1_000, [spike])
-    generated = synthetic.generate_flows(days)
-    stored = flow_schema(spark, tiny_dir)
-    assert dict(generated.dtypes) == {field.name: field.dataType.simpleString() for field in stored}
-
-    flows = generated.toArrow().to_pandas()
-    attacks = (flows.label != "Benign").groupby(flows.timestamp.dt.day)
-    assert attacks.size().between(1_000, 1_200).all()
-    assert list(attacks.mean()) == [pytest.approx(0.1, abs=0.03), 1, pytest.approx(0.1, abs=0.03)]
-    assert set(flows.label) == {"Benign", *synthetic.ATTACK_LABELS}
-    assert set(flows.protocol) == {6, 17} and set(flows.syn_flag_cnt) == {0, 1, 2}
-    for template, (low, high) in synthetic.MEASURE_RANGES.items():
-        assert flows[template.format(way="bwd")].between(low, high).all()
-    per_second = flows.tot_fwd_pkts * 1e6 / flows.flow_duration
-    assert list(flows.fwd_pkts_s) == pytest.approx(list(per_second))
-
-    monkeypatch.setattr(synthetic, "FLOWS_PER_CHUNK", 70)
-    assert rows(synthetic.generate_flows(days), "flow_id") == rows(generated, "flow_id")
-    assert rows(synthetic.generate_flows(days, seed=1), "flow_id") != rows(generated, "flow_id")
-
-
-def test_stand_in_flows_follow_the_real_daily_volume(spark, awkward_dir, tmp_path):
-    periods = sql_rows(ATTACKS_PER_PERIOD, awkward_dir)
-    real = {day: flows for grain, day, flows, _ in periods if grain == "day" and flows}
-    made_up = rows(storage.generate_stand_in_flows(spark, awkward_dir, str(tmp_path)))
-    assert [day for day, *_ in made_up] == list(real)
-    assert all(real[day] <= flows <= 1.2 * real[day] for day, flows, _ in made_up)
-
-
-def test_the_days_of_real_surges_hold_only_made_up_attacks(spark, data_dir, tmp_path):
-    periods = sql_rows(ATTACKS_PER_PERIOD, data_dir)
-    real = {day: attacks for grain, day, _, attacks in periods if grain == "day"}
-    surges = [day for day in real if real[day] > 2 * median(real.values())]
-    made_up = rows(storage.inject_attack_days(spark, data_dir, str(tmp_path)))
-    assert surges and [day for day, flows, attacks in made_up if attacks == flows] == surges
+def test_the_meter_s_columns_are_those_of_the_stored_flows_in_order(spark, tiny_dir):
+    assert meter_schema() == flow_schema(spark, tiny_dir)
