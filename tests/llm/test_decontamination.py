@@ -63,7 +63,7 @@ def test_verbatim_items_of_any_size_are_found_at_any_place(spark, monkeypatch, f
     monkeypatch.setattr(decontamination, "MAX_FILTER_ORDER", filter_order)
     items = [(n, comparable(prose(n, 400))[:n]) for n in (12, 23, 24, 48, 95, 96, 200, 384, 1_500)]
     table = [(100 * n + at, "0" * at + item.upper()) for n, item in items for at in range(0, 60, 3)]
-    table += [(-n, prose(-n, 80) + item[: n // 2]) for n, item in items]
+    table += [(-n, prose(n + 5_000, 80) + item[: n // 2]) for n, item in items]
     found = find_leaks(documents(spark, table), benchmark(spark, items), LeakSearch(0))
     assert leaks_of(found) == {(i, i // 100): 0 for i, _ in table if i > 0}
 
@@ -76,7 +76,7 @@ def test_recall_at_the_edit_limit(spark, data_dir, search):
         item = comparable(text)
         allowed = len(item) * search.max_edit_percent // 100
         copy = edited(item, allowed if doc_id < 15 * len(items) else 2 * allowed, chance)
-        table.append((doc_id, f"{prose(doc_id, doc_id % 37)} {copy} {prose(-doc_id, 9)}"))
+        table.append((doc_id, f"{prose(doc_id, doc_id % 37)} {copy} {prose(doc_id + 5_000, 9)}"))
         if (edits := fewest_edits(item, comparable(table[-1][1]))) <= allowed:
             expected[doc_id, item_id] = edits
     found = leaks_of(find_leaks(documents(spark, table), benchmark(spark, items), search))

@@ -108,7 +108,16 @@ def test_disguised_data_is_redacted_and_look_alikes_are_not(spark, model):
     assert dict(rows(found.select("text", redacted_text()))) == cases
 
 
-def test_the_report_holds_all_pattern_spans_and_adds_only_secrets(spark, data_dir):
+def planted_spans(text):
+    """The corpus's secrets, and its valid cards, which patterns miss next to another number."""
+    for match in re.finditer(r'(?i)(?<=token = ")\w+', text):
+        yield f"secret:{match.start()}:{match.end()}"
+    for match in re.finditer(r"\b\d{16}\b", text):
+        if plain_spans(match[0]):
+            yield f"card:{match.start()}:{match.end()}"
+
+
+def test_the_report_holds_all_pattern_spans_and_adds_what_they_miss(spark, data_dir):
     texts = dict(corpus.table_rows(data_dir, "documents", "doc_id", "text"))
     found, added = rows(queries.personal_data(spark, data_dir)), []
     assert [row[0] for row in found] == sorted(texts)
@@ -117,9 +126,9 @@ def test_the_report_holds_all_pattern_spans_and_adds_only_secrets(spark, data_di
         assert counts == [sum(span.startswith(kind) for span in base) for kind in PLAIN_PATTERNS]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [span for span in spans.split(",") if span in base] == base
-        added += [(doc_id, span) for span in spans.split(",") if span and span not in base]
-    secrets = ((i, m) for i in sorted(texts) for m in re.finditer('(?i)token = "(\\w+)"', texts[i]))
-    assert added == [(i, f"secret:{m.start(1)}:{m.end(1)}") for i, m in secrets] != []
+        assert set(filter(None, spans.split(","))) == {*base, *planted_spans(texts[doc_id])}
+        added += [span.split(":")[0] for span in spans.split(",") if span and span not in base]
+    assert {"secret", "card"} <= set(added)
 
 
 def test_odd_rows(spark, model):
