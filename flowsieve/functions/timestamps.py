@@ -53,8 +53,8 @@ def period_length(grain: str) -> Column:
 def period_start(time: Column | str, grain: str, first_day: Column | None = None) -> Column:
     """The first instant of the period that holds a time. Weeks start on Monday.
 
-    Periods of a fixed width lie end to end from the midnight that starts ``first_day``. That is only
-    needed for a width that does not divide a day.
+    Periods of a fixed width lie end to end from the midnight that starts ``first_day``. That is
+    only needed for a width that does not divide a day.
     """
     seconds, day = width_seconds(grain), F.to_date(time)
     if seconds is None:

@@ -1,4 +1,4 @@
-"""Cutting a batch of CSV lines into fields and reading numbers from them, a whole batch at a time."""
+"""Cutting CSV lines into fields and reading numbers from them, a whole batch at a time."""
 
 from collections.abc import Callable
 
@@ -14,7 +14,9 @@ FIELD_KINDS = ("empty", "integer", "float", "text")
 
 _INTEGER = r"^[+-]?\d+$"
 _NUMBER = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)$"
-_NUMBER_PARTS = r"^(?P<sign>[+-]?)(?P<whole>\d*)\.?(?P<fraction>\d*)(?:[eE](?P<power>[+-]?\d{1,3}))?$"
+_NUMBER_PARTS = (
+    r"^(?P<sign>[+-]?)(?P<whole>\d*)\.?(?P<fraction>\d*)(?:[eE](?P<power>[+-]?\d{1,3}))?$"
+)
 
 # No number this short can overflow its type.
 _SAFE_INTEGER_LENGTH = 18
@@ -35,9 +37,10 @@ def split(lines: pa.Array) -> pa.ListArray:
     is_quoted, dropped = _quoting(data, offsets, quotes)
     separates = (data == ord(",")) & ~is_quoted
     marked = np.delete(data | separates * np.uint8(_SEPARATOR), dropped)
-    buffers = [None, pa.py_buffer(np.int32(offsets - dropped.searchsorted(offsets))), pa.py_buffer(marked)]
-    fields = pc.split_pattern(pa.Array.from_buffers(pa.binary(), len(lines), buffers), bytes([_SEPARATOR]))
-    return fields.view(pa.list_(pa.string()))
+    offsets = np.int32(offsets - dropped.searchsorted(offsets))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(marked)]
+    unquoted = pa.Array.from_buffers(pa.binary(), len(lines), buffers)
+    return pc.split_pattern(unquoted, bytes([_SEPARATOR])).view(pa.list_(pa.string()))
 
 
 def _quoting(data: np.ndarray, offsets: np.ndarray, quotes: np.ndarray):
@@ -86,7 +89,7 @@ def _read(texts: pa.Array, is_plain: pa.Array, kind: pa.DataType, read_odd: Call
 
 
 def _odd_whole_numbers(texts: pa.Array) -> pa.Array:
-    """A number is its significant digits times a power of ten, and whole unless that is negative."""
+    """A number is its significant digits times a power of ten, which must not be negative."""
 
     def length(part: pa.Array) -> np.ndarray:
         return pc.binary_length(part).to_numpy()
@@ -95,8 +98,9 @@ def _odd_whole_numbers(texts: pa.Array) -> pa.Array:
     sign, whole, fraction, power = (part.fill_null("") for part in parts)
     digits = pc.binary_join_element_wise(whole, fraction, "")
     significant = pc.ascii_trim(digits, "0")
-    power = pc.if_else(length(power) > 0, pc.ascii_ltrim(power, "+"), "0").cast(pa.int64()).to_numpy()
-    power = power - length(fraction) + length(digits) - length(pc.ascii_rtrim(digits, "0"))
+    power = pc.if_else(length(power) > 0, pc.ascii_ltrim(power, "+"), "0").cast(pa.int64())
+    trailing_zeros = length(digits) - length(pc.ascii_rtrim(digits, "0"))
+    power = power.to_numpy() - length(fraction) + trailing_zeros
     is_small = (length(significant) > 0) & (power >= 0) & (length(significant) + power <= 19)
     size = pc.if_else(is_small, significant, "0").cast(pa.uint64()).to_numpy()
     size, is_negative = size * 10 ** np.uint64(power * is_small), np.array(pc.equal(sign, "-"))

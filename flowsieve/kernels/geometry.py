@@ -98,12 +98,15 @@ def enter_parts(visitors: pa.Table, parts: pa.Table, max_parts: int) -> pa.Table
         farther = squared - squared.min(axis=1, keepdims=True)
         entered[chunk] = farther <= 2 * gaps[nearest] * radius[chunk] + slack
         entered[chunk][np.arange(len(nearest)), nearest] = True
-    for part, box in enumerate(parts["box"].to_pylist() if "box" in parts.column_names else ()):
-        rows, limits = np.flatnonzero(entered[:, part]), visitors["limit"].to_numpy()
-        entered[rows, part] = box is not None and _reaches(points[rows], limits[rows], np.array(box))
+    if "box" in parts.column_names:
+        limits = visitors["limit"].to_numpy()
+        for part, box in enumerate(parts["box"].to_numpy()):
+            rows = np.flatnonzero(entered[:, part])
+            entered[rows, part] = box is not None and _reaches(points[rows], limits[rows], box)
     rows, part = np.nonzero(entered)
     moved = dict(zip(visitors.column_names, visitors.take(rows).columns))
-    moved |= {"cell": moved["cell"].to_numpy() * max_parts + part, "cell_rows": parts["cell_rows"].take(part)}
+    moved["cell"] = moved["cell"].to_numpy() * max_parts + part
+    moved["cell_rows"] = parts["cell_rows"].take(part)
     return pa.table(moved, schema=visitors.schema)
 
 

@@ -49,9 +49,9 @@ def join_large_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame
 
     A sample finds the hottest keys. Only these are salted, by the rows' positions in the scan.
     """
-    sampled = rows.select(key).sample(1 / ONE_SAMPLED_IN, DEFAULT_SEED).dropna().groupBy(key).count()
+    sampled = rows.select(key).sample(1 / ONE_SAMPLED_IN, DEFAULT_SEED).dropna()
     is_hot = F.col("count") * ONE_SAMPLED_IN > HOT_KEY_ROWS
-    hot = sampled.where(is_hot).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hot = sampled.groupBy(key).count().where(is_hot).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
         return rows.join(lookup, key)
     salts = F.when(F.col(key).isin([value for value, _ in hot]), SALTS).otherwise(1)

@@ -91,7 +91,9 @@ def confusion_table(counts: DataFrame, classes: ClassNames = CLASSES) -> DataFra
         classes.attack: ("false_negatives", "true_positives"),
     }
     cells = [
-        F.struct(F.lit(label).alias("label"), F.col(no).alias("pred_neg"), F.col(yes).alias("pred_pos"))
+        F.struct(
+            F.lit(label).alias("label"), F.col(no).alias("pred_neg"), F.col(yes).alias("pred_pos")
+        )
         for label, (no, yes) in rows.items()
     ]
     return _unfold(counts, cells)

@@ -76,7 +76,7 @@ def _descend(
 def _divide(
     points: DataFrame, rows: int, min_rows: int, sizes: CellSizes
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each point its ``cell`` and that cell's estimated ``cell_rows``; also each level's parts.
+    """The points with their ``cell`` and its estimated ``cell_rows``, and each level's parts.
 
     Every cell's centres are learnt from a sample of its own.
     """
@@ -105,7 +105,9 @@ def _divide(
     return members.drop("radius"), levels
 
 
-def _with_boxes(parts: DataFrame, at_home: DataFrame, levels_below: int, max_parts: int) -> DataFrame:
+def _with_boxes(
+    parts: DataFrame, at_home: DataFrame, levels_below: int, max_parts: int
+) -> DataFrame:
     """Give the parts of one level the ``box`` around all their points."""
     ancestor = f"cell div {max_parts**levels_below}"
     blocks = at_home.where(F.col("box").isNotNull()).selectExpr(

@@ -36,7 +36,9 @@ def with_new_row_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
 def _first_unused(stored: DataFrame, count: int) -> int:
     """Where ``count`` unused ids begin: after the highest one or, without room there, in a gap."""
     row_id = F.col("row_id").cast("bigint")
-    stretches = stored.groupBy(F.shiftright(row_id, _STRETCH_BITS)).agg(F.min(row_id), F.max(row_id))
+    stretches = stored.groupBy(F.shiftright(row_id, _STRETCH_BITS)).agg(
+        F.min(row_id), F.max(row_id)
+    )
     used = sorted((low, high) for _, low, high in stretches.dropna().collect()) or [(0, 0)]
     bounded = [(None, -(2**63) - 1), *used, (2**63, None)]
     return max(high + 1 for (_, high), (low, _) in pairwise(bounded) if low - high > count)

@@ -47,7 +47,7 @@ def apportion(sizes: Sizes, places: int) -> dict[Hashable, int]:
 
 
 def lottery(flows: DataFrame, stratum: Column, purpose: str, seed: int = DEFAULT_SEED) -> KeyRanks:
-    """Put the flows of each stratum into a random order. A flow without a ``row_id`` is an error."""
+    """Put the flows of each stratum into a random order. A null ``row_id`` is an error."""
     require_columns(flows, "row_id")
     key = F.when(F.col("row_id").isNotNull(), random_bits("row_id", purpose, seed))
     return KeyRanks(flows, key, stratum)

@@ -41,7 +41,7 @@ def forecast_week(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def export_series_and_forecast(flows: DataFrame, outlook: Outlook, out_dir: str) -> DataFrame:
-    """Write the ``attack_series`` at the outlook's grain and its ``forecast``, and give the latter."""
+    """Write the outlook's ``attack_series`` and its ``forecast``, and give the latter."""
     attack_series = series.attack_series(flows, outlook.grain)
     exports.write_report(attack_series, f"{out_dir}/attack_series", ["period"])
     return export_forecast(attack_series, outlook, f"{out_dir}/forecast", SHORT_BOUNDS)
@@ -58,7 +58,9 @@ def forecast_daily(
     return rows.select("step", F.to_date("day_start").alias("flow_date"), "forecast", *SHORT_BOUNDS)
 
 
-def forecast_six_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_six_hourly(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Attacks in each six-hour shift of the next seven days with 80% bounds, for staffing."""
     flows = network_flows(spark, data_dir)
     return export_series_and_forecast(flows, WEEK_BY_SHIFT, output_folder(spark, out_dir))

@@ -22,7 +22,7 @@ def attacks_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def attacks_per_bucket(
     spark: SparkSession, data_dir: str, widths: Sequence[int] = BUCKET_MINUTES
 ) -> DataFrame:
-    """Attacks in buckets of any widths in minutes, by default 15, 50 and 360, quiet ones as zero."""
+    """Attacks in buckets of 15, 50 and 360 minutes or any other widths, quiet ones as zero."""
     buckets = series.series_per_width(network_flows(spark, data_dir), widths)
     return buckets.select("width_minutes", F.col("period").alias("bucket_start"), "attacks")
 

@@ -120,8 +120,8 @@ def _after_first_lines(text: DataFrame) -> DataFrame:
             yield pa.array((files[1:] == 0) | (files[1:] == files[:-1]))
             previous = files[-1:]
 
-    # Only a number per line is sent to Python. The function depends on the order of the rows, and is
-    # marked so that no later filter is moved ahead of it.
+    # Only a number per line is sent to Python. The function depends on the order of the rows, and
+    # is marked so that no later filter is moved ahead of it.
     opening_file = F.when(F.col("first_split"), F.xxhash64("file_id")).otherwise(0)
     return text.where(continues.asNondeterministic()(opening_file))
 
@@ -130,7 +130,9 @@ def read_delivery(spark: SparkSession, folder: str, entries: Sequence[FileEntry]
     """The listed files of a folder, read as splittable text in one scan for all layouts."""
     paths = _scannable_paths(spark, folder, [entry.name for entry in entries if entry.size > 0])
     headers = dict(zip(paths, first_lines(spark, list(paths.values()))))
-    listed = [(paths.get(name, name).rpartition("/")[2], name, headers.get(name)) for name, *_ in entries]
+    listed = [
+        (paths.get(name, name).rpartition("/")[2], name, headers.get(name)) for name, *_ in entries
+    ]
     files = small_frame(spark, listed, "file_id string, file_path string, header_line string")
     text = _text_lines(spark, list(paths.values()))
     return CsvDelivery(files, _data_lines(_after_first_lines(text)), len(listed))

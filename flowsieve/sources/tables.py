@@ -68,7 +68,7 @@ class ParquetTable:
         self._writer(self._with_new_row_ids(rows)).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Spark's overwrite empties a table first, so it runs only when the new files are complete."""
+        """Spark's overwrite empties a table first, so the new files are written before it."""
         if not folders.exists(self.spark, self.path):
             self._overwrite(rows, "static")
             return

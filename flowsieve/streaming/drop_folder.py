@@ -13,9 +13,9 @@ def watch(
     """Load each file once and whole; failed files go into the ledger and the stream goes on.
 
     Files must appear complete, for instance by being renamed into the folder. Spark's file source
-    would miss empty files, names that start with ``_`` or ``.``, and files that are mended in place.
-    So the stream is a clock, and every trigger, by default one a minute, checks the folder against
-    the ledger.
+    would miss empty files, names that start with ``_`` or ``.``, and files that are mended in
+    place. So the stream is a clock, and every trigger, by default one a minute, checks the folder
+    against the ledger.
     """
     ticks = target.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     writer = each_batch(ticks, progress_dir, lambda *_: load_unfinished(folder, target, ledger))

@@ -9,7 +9,15 @@ import numpy as np
 
 from flowsieve.runtime import small_frame
 
-TABLES = "network_flows flow_history sensor_flows detectors detector_scores csv_files csv_lines".split()
+TABLES = (
+    "network_flows",
+    "flow_history",
+    "sensor_flows",
+    "detectors",
+    "detector_scores",
+    "csv_files",
+    "csv_lines",
+)
 
 
 def duckdb_table(sql, data_dir):

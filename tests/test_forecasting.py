@@ -195,11 +195,13 @@ def test_every_attack_type_and_host_is_forecast_from_its_own_hours(spark, data_d
     ids=["daily", "six-hourly"],
 )
 def test_forecasts_at_other_widths(spark, data_dir, tmp_path, report, table, outlook, width):
-    flows = duckdb_table(f"SELECT timestamp, {IS_ATTACK} AS attack FROM {table}", data_dir).to_pandas()
-    counts = flows.dropna().resample(width, on="timestamp").attack.sum()
+    flows = duckdb_table(f"SELECT timestamp, {IS_ATTACK} AS attack FROM {table}", data_dir)
+    counts = flows.to_pandas().dropna().resample(width, on="timestamp").attack.sum()
     mean, error = fit_and_forecast(counts, outlook.model, outlook.steps)
     steps, times, *values = zip(*rows(report(spark, data_dir, str(tmp_path))))
-    assert list(map(pd.Timestamp, times)) == [counts.index[-1] + n * pd.Timedelta(width) for n in steps]
+    assert list(map(pd.Timestamp, times)) == [
+        counts.index[-1] + n * pd.Timedelta(width) for n in steps
+    ]
     assert np.allclose(values, [mean, mean - 1.281552 * error, mean + 1.281552 * error], atol=0.02)
     written = exported_text(tmp_path / "attack_series").splitlines()[1:]
     assert [int(line.split(",")[-1]) for line in written] == list(counts)

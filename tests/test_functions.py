@@ -107,7 +107,9 @@ def test_stray_quotes_are_read_as_by_the_standard_library(lines):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.from_regex(r"[+-]?[0-9]{1,21}(\.[05]{0,3})?(e[+-]?[0-9]{1,2})?", fullmatch=True)))
+@given(
+    st.lists(st.from_regex(r"[+-]?[0-9]{1,21}(\.[05]{0,3})?(e[+-]?[0-9]{1,2})?", fullmatch=True))
+)
 def test_numbers_are_read_as_by_exact_arithmetic(texts):
     exact = [Decimal(text) for text in texts]
     whole = [int(n) if n == int(n) and -(2**63) <= n < 2**63 else None for n in exact]

@@ -167,7 +167,9 @@ def test_a_reload_reports_every_failed_file(spark, tmp_path, caplog):
     names = [f"bad-{number:03}.csv" for number in range(150)]
     folder = write_files(tmp_path / "drop", dict.fromkeys(names, "Dst Port\nmany\n"))
     statuses = ParquetTable(spark, str(tmp_path / "statuses"))
-    loading.reload_and_reconcile(folder, new_table(spark, FlowsByFile, tmp_path / "flows"), statuses)
+    loading.reload_and_reconcile(
+        folder, new_table(spark, FlowsByFile, tmp_path / "flows"), statuses
+    )
     assert rows(statuses.read(), "file_path", "status") == [(name, "failed") for name in names]
     assert all(f"Skipping {name}" in caplog.text for name in names)
 

@@ -82,7 +82,9 @@ def test_any_mllib_classifier_can_be_evaluated_on_awkward_flows(spark, awkward_d
     report = models.train_and_evaluate(spark, awkward_dir, str(tmp_path), classifier, "svm")
     entries = [line.split(",")[0] for line in exported_text(tmp_path / "svm_report").splitlines()]
     assert entries == ["entry", "ATTACK", "BENIGN", "accuracy", "macro avg", "weighted avg"]
-    header, *cells = (line.split(",") for line in exported_text(tmp_path / "svm_confusion_matrix").split())
+    header, *cells = (
+        line.split(",") for line in exported_text(tmp_path / "svm_confusion_matrix").split()
+    )
     assert header == ["label", "pred_neg", "pred_pos"]
     supports = dict(rows(report, "entry", "support"))
     totals = [(label, int(passed) + int(flagged)) for label, passed, flagged in cells]
@@ -159,7 +161,9 @@ def test_every_one_of_300_attack_types_is_learnt(spark):
         "id as row_id", "id div 2 + id % 2 / 100 as size", "concat('TYPE ', id div 2) as label"
     )
     model = classifiers.fit_attack_types(attacks, NaiveBayes(modelType="gaussian"))
-    assert all(label == named for label, named in rows(model.transform(attacks), "label", "predicted_type"))
+    assert all(
+        label == named for label, named in rows(model.transform(attacks), "label", "predicted_type")
+    )
     assert classifiers.fit_attack_types(attacks).stages[1].numClasses == 300
 
 
@@ -172,12 +176,16 @@ def test_every_one_of_300_attack_types_is_learnt(spark):
     ],
     ids=["forest", "attack types", "logistic"],
 )
-def test_held_out_rows_never_influence_a_model(spark, tiny_dir, tmp_path, report, answer, other_label):
+def test_held_out_rows_never_influence_a_model(
+    spark, tiny_dir, tmp_path, report, answer, other_label
+):
     """The split of the last report follows the classes, so there only the measures are changed."""
     before = rows(report(spark, tiny_dir), "row_id", "split", answer)
     is_held_out = F.col("row_id").isin([row_id for row_id, split, _ in before if split == "test"])
     changes = {"label": F.expr(other_label), "flow_duration": F.lit(10**15), "dst_port": F.lit(1)}
-    changed = {name: F.when(is_held_out, new).otherwise(F.col(name)) for name, new in changes.items()}
+    changed = {
+        name: F.when(is_held_out, new).otherwise(F.col(name)) for name, new in changes.items()
+    }
     flows = network_flows(spark, tiny_dir).withColumns(changed)
     flows.write.parquet(str(tmp_path / "network_flows.parquet"))
     after = rows(report(spark, str(tmp_path)).where("split = 'train'"), "row_id", "split", answer)

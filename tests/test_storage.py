@@ -130,7 +130,8 @@ def test_appended_rows_get_ids_and_their_share_of_a_sample(spark, tiny_dir, tmp_
     assert None not in ids and len(ids) == grown.count() == 600 + 200 + 600
     assert {row_id for (row_id,) in rows(stored, "row_id")} <= ids
     assert sampling.held_out_rows(sampling.random_split(grown)).count() == 420
-    assert 260 <= sampling.working_sample(grown, 700).where("source_file = 'new.csv'").count() <= 340
+    sample = sampling.working_sample(grown, 700)
+    assert 260 <= sample.where("source_file = 'new.csv'").count() <= 340
 
 
 @pytest.mark.parametrize(
