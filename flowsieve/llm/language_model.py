@@ -19,7 +19,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +66,8 @@ def score_documents(docs: DataFrame, trains: Column, model: NgramModel = NgramMo
     corpus_bytes = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0]
     block_count = math.ceil((corpus_bytes or 1) / model.block_bytes)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count))
-    blocks = rows.withColumn("block", block).groupBy("block")
+    packing = {"block": block, "bytes": F.octet_length("text"), "text": _compressed("text")}
+    blocks = rows.withColumns(packing).groupBy("block")
     fields = arrow_schema(SCORES)
 
     def count_block(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +93,17 @@ def score_documents(docs: DataFrame, trains: Column, model: NgramModel = NgramMo
     return blocks.cogroup(answers).applyInArrow(score_block, SCORES)
 
 
+def _compressed(text: str) -> Column:
+    """Texts are shuffled in Zstandard, which is a third smaller than Spark's usual codec."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd")
+        return pa.array([codec.compress(own.as_buffer(), asbytes=True) for own in texts], pa.binary())
+
+    return compress(text)
+
+
 class Ngrams(NamedTuple):
     """A block's texts as one stream of tokens, after an end token that opens the first text.
 
@@ -120,7 +131,8 @@ class Automaton(NamedTuple):
 
 
 def _ngrams(block: pa.Table, order: int) -> Ngrams:
-    texts = pc.ascii_lower(block["text"].combine_chunks())
+    codec, packed = pa.Codec("zstd"), zip(block["text"].to_pylist(), block["bytes"].to_pylist())
+    texts = pa.array([codec.decompress(*own, asbytes=True).lower() for own in packed], pa.binary())
     pieces, lengths = [[END_KEY]], []
     for rows in block_slices(texts):
         words = split_words(texts[rows])
