@@ -33,6 +33,8 @@ class SpanRule:
 
     It takes more of them until it has ``min_words`` words, since short phrases recur by chance, and
     fewer if these already have ``enough_words``, so that a passage of long sentences is found too.
+    A run-on sentence of more words than that counts as several: one ends after each word with more
+    bytes than its two neighbours on either side. So text without punctuation has spans as well.
     """
 
     sentences: int = 3
@@ -87,17 +89,26 @@ class Spans(NamedTuple):
     is_first: np.ndarray
 
 
-def _sentences(texts: pa.Array) -> Sentences:
+def _sentences(texts: pa.Array, rule: SpanRule) -> Sentences:
     (data, _), words = utf8_bytes(texts), split_words(texts)
     opens = np.concatenate([[True], np.isin(data[words.ends - 1], list(SENTENCE_MARKS))])
     opens[words.offsets] = True
     opens[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
+    opens[_run_on_breaks(np.flatnonzero(opens), words.ends - words.starts, rule)] = True
     bounds = np.flatnonzero(opens)
     hashes = hash_slices(words.hashes, bounds[:-1], bounds[1:])
     offsets = np.searchsorted(bounds, words.offsets)
     return Sentences(hashes, words.starts[bounds[:-1]], np.diff(bounds), offsets)
 
 
+def _run_on_breaks(bounds: np.ndarray, lengths: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The words that start a part of a run-on sentence, wherever that sentence itself starts."""
+    sizes = np.diff(bounds)
+    sentence, position = expand(np.where(sizes > rule.enough_words, np.maximum(sizes - 4, 0), 0))
+    inner = bounds[sentence] + 2 + position
+    return inner[lengths[inner] > lengths[inner[:, None] + [-2, -1, 1, 2]].max(axis=1)] + 1
+
+
 def _spans(sentences: Sentences, rule: SpanRule) -> Spans:
     rows, _ = expand(np.diff(sentences.offsets))
     starts, words_before = np.arange(len(rows)), offsets_of(sentences.words)
@@ -116,7 +127,7 @@ def _spans(sentences: Sentences, rule: SpanRule) -> Spans:
 
 def _distinct_spans(block: pa.RecordBatch, rule: SpanRule) -> list:
     """Each text's spans, once each. 64 bits are too few for trillions of spans, so 32 are added."""
-    sentences = _sentences(block["text"])
+    sentences = _sentences(block["text"], rule)
     spans = _spans(sentences, rule)
     rows, starts, ends, hashes, _ = (column[spans.is_first] for column in spans)
     checks = hash_slices(sentences.hashes, starts, ends, seed=1).astype(np.int32)
@@ -124,7 +135,7 @@ def _distinct_spans(block: pa.RecordBatch, rule: SpanRule) -> list:
 
 
 def _clean(block: pa.RecordBatch, rule: SpanRule) -> list:
-    sentences = _sentences(block["text"])
+    sentences = _sentences(block["text"], rule)
     spans = _spans(sentences, rule)
     seen, seen_offsets = from_lists(block["seen_before"])
     seen = hash_columns(expand(np.diff(seen_offsets))[0], seen)
