@@ -31,6 +31,8 @@ MAX_SLABS = 4
 SLACK = 1e-9
 PAIRS_AT_ONCE = 1 << 16
 VECTORS_AT_ONCE = 2_048
+# A tile takes fewer vectors if they have more coordinates than this.
+TILE_DIMS = 64
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ def _links(distinct: DataFrame, join: Pigeonhole) -> DataFrame:
     rows = materialize(placed).select(*vectors.columns, F.inline("stays"))
     rows = rows.withColumns({"visits": F.lit(True), "hosts": F.col("at_home")})
     schema = "leader bigint, digest bigint, links bigint, root bigint"
-    load = F.lit(1 / join.tile_rows)
+    load = F.greatest(F.size("embedding") / TILE_DIMS, F.lit(1.0)) / join.tile_rows
     return meet_in_tiles(rows, "digest", load, partial(_link_tile, join=join), schema)
 
 
