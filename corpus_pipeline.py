@@ -6,6 +6,9 @@ ones included. Null and empty texts, repeated rows and empty tables are treated
 operator describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,9 @@ from flowsieve.llm.minhash import drop_near_duplicates
 from flowsieve.llm.mixing import mix_sources
 from flowsieve.llm.quality import fit_classifier
 from flowsieve.llm.queries import MIN_QUALITY, MIX, SHARDS, read_table
-from flowsieve.llm.sharding import assign_shards
+from flowsieve.llm.sharding import assign_shards, write_shards
 from flowsieve.runtime import new_folder, spread
+from flowsieve.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a data folder and write its shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("shards_dir", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session(), args.data_dir), args.shards_dir)
+
+
+if __name__ == "__main__":
+    main()

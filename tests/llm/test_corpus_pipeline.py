@@ -57,7 +57,8 @@ def test_each_stage_takes_odd_and_empty_tables(spark, tiny_dir, name, table):
     assert wordless == (0 if name in ("quality_classifier", "source_mixing") or not table else 4)
 
 
-def test_the_whole_run_fills_the_shards(spark, tiny_dir):
-    places = rows(corpus_pipeline.run(spark, tiny_dir), "shard", "slot")
+def test_the_whole_run_fills_the_shards(spark, tiny_dir, tmp_path):
+    corpus_pipeline.main([tiny_dir, str(tmp_path / "shards")])
+    places = rows(spark.read.parquet(str(tmp_path / "shards")), "shard", "slot")
     assert len(set(places)) == len(places) > 100
     assert len({shard for shard, _ in places}) >= 23
