@@ -76,8 +76,7 @@ def screen_delivery(
 
     Returns per file how many flows were flagged and how many verdicts agree with the file's labels.
     """
-    with csv_flows.checked(delivery, schema) as checked:
-        target.replace(classifiers.score(model, checked.flows))
+    target.replace(classifiers.score(model, csv_flows.check(delivery, schema).flows))
     return (
         target.read()
         .groupBy("source_file")

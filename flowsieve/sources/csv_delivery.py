@@ -56,7 +56,8 @@ class CsvDelivery:
 
     def attach(self, per_file: DataFrame, rows: DataFrame) -> DataFrame:
         """Join one short row per file to the lines, or to ``rows`` derived from them."""
-        return join_lookup(rows, per_file, "file_id", self.file_count, spread_by=F.struct("*"))
+        position = F.monotonically_increasing_id()
+        return join_lookup(rows, per_file, "file_id", self.file_count, spread_by=position)
 
 
 def is_csv_file(file_path: Column) -> Column:

@@ -144,12 +144,21 @@ class CheckedDelivery:
     flows: DataFrame
 
 
+def _judge(delivery: CsvDelivery, parsed: DataFrame, schema: T.StructType) -> CheckedDelivery:
+    report = materialize(file_status(delivery, parsed))
+    _log_failures(report)
+    sound = report.where(F.col("status") == "loaded").select("file_id")
+    flows = table_rows(delivery.attach(sound, rows=parsed), schema)
+    return CheckedDelivery(report.drop("file_id"), flows)
+
+
+def check(delivery: CsvDelivery, schema: T.StructType) -> CheckedDelivery:
+    """Validate whole files before any of their rows is used. Reading those parses them again."""
+    return _judge(delivery, parse_lines(delivery, schema), schema)
+
+
 @contextmanager
 def checked(delivery: CsvDelivery, schema: T.StructType) -> Iterator[CheckedDelivery]:
-    """Validate whole files before any of their rows is used. Lines are parsed once."""
+    """As ``check``, for a delivery small enough for the executors to keep once it is parsed."""
     with cached(parse_lines(delivery, schema).drop("line_text", "bad_column")) as parsed:
-        report = materialize(file_status(delivery, parsed))
-        _log_failures(report)
-        sound = report.where(F.col("status") == "loaded").select("file_id")
-        flows = table_rows(delivery.attach(sound, rows=parsed), schema)
-        yield CheckedDelivery(report.drop("file_id"), flows)
+        yield _judge(delivery, parsed, schema)
