@@ -36,7 +36,9 @@ from flowsieve.llm.arrays import (
 from flowsieve.llm.components import connected_components, with_component
 from flowsieve.llm.joins import count_groups, filter_by_keys, join_groups, meet_in_tiles
 from flowsieve.llm.texts import block_slices, id_and_text, map_blocks, split_words, unused_name
-from flowsieve.runtime import materialize
+from flowsieve.runtime import materialize, task_count
+
+MIN_TILE_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -151,7 +153,7 @@ def _links_to_pivots(suspects: DataFrame, pivots: DataFrame, banding: Banding) -
     leads = F.col("doc_id") == F.col("group")
     rows = followers.union(leaders).join(suspects.hint("merge"), "doc_id")
     roles = {"visits": leads, "hosts": ~leads, "component": F.col("doc_id")}
-    return _confirm(rows.withColumns(roles), banding)
+    return _confirm(rows.withColumns(roles), pivots.count(), banding)
 
 
 def _remaining_links(suspects: DataFrame, banding: Banding) -> DataFrame:
@@ -163,10 +165,11 @@ def _remaining_links(suspects: DataFrame, banding: Banding) -> DataFrame:
     members = materialize(suspects.select("doc_id", "component", F.explode("lefts").alias("group")))
     unsettled = _in_mixed_groups(members).select("doc_id").distinct()
     viable = _viable(suspects.join(unsettled.hint("merge"), "doc_id", "semi"), banding)
-    members = _in_mixed_groups(materialize(members.join(viable.hint("merge"), "doc_id", "semi")))
-    rows = materialize(members).join(suspects.drop("component").hint("merge"), "doc_id")
+    members = materialize(members.join(viable.hint("merge"), "doc_id", "semi"))
+    members = materialize(_in_mixed_groups(members))
+    rows = members.join(suspects.drop("component").hint("merge"), "doc_id")
     roles = {"visits": F.col("component") != F.col("largest"), "hosts": F.lit(True)}
-    return _confirm(rows.withColumns(roles), banding)
+    return _confirm(rows.withColumns(roles), members.count(), banding)
 
 
 def _in_mixed_groups(members: DataFrame) -> DataFrame:
@@ -193,25 +196,23 @@ def _viable(suspects: DataFrame, banding: Banding) -> DataFrame:
     def shingles_of(block: pa.RecordBatch) -> list:
         shingles, offsets = _shingle_sets(block["text"], banding)
         rows, _ = expand(np.diff(offsets))
-        return [shingles.view(np.int64), block["doc_id"].take(rows)]
-
-    def sizes_of(block: pa.RecordBatch) -> list:
-        return [block["doc_id"], np.diff(_shingle_sets(block["text"], banding)[1])]
+        return [shingles.view(np.int64), block["owner"].take(rows), np.diff(offsets)[rows]]
 
-    texts = materialize(suspects.select("doc_id", "text"))
-    shingles = map_blocks(texts, shingles_of, "shingle bigint, doc_id bigint")
-    owners = count_groups(shingles, ["shingle"], F.min("doc_id").alias("doc_id"))
-    private = owners.where(F.col("members") == 1).groupBy("doc_id").count()
-    sizes = map_blocks(texts, sizes_of, "doc_id bigint, size bigint")
-    sizes = sizes.groupBy("doc_id").agg(F.sum("size").alias("all"), F.min("size").alias("least"))
-    shared = F.col("all") - F.coalesce("count", F.lit(0))
-    sizes = sizes.join(private.hint("merge"), "doc_id", "left")
-    return sizes.where(100 * shared >= banding.min_percent * F.col("least")).select("doc_id")
+    texts = suspects.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("owner"))
+    shingles = map_blocks(texts, shingles_of, "shingle bigint, owner bigint, size bigint")
+    owner = (F.min(column).alias(column) for column in ("owner", "size"))
+    private = count_groups(shingles, ["shingle"], *owner).where(F.col("members") == 1)
+    shares_too_few = 100 * (F.col("size") - F.col("members")) < banding.min_percent * F.col("size")
+    hopeless = count_groups(private, ["owner", "size"]).where(shares_too_few)
+    return texts.join(hopeless.hint("merge"), "owner", "anti").select("doc_id")
 
 
-def _confirm(rows: DataFrame, banding: Banding) -> DataFrame:
+def _confirm(rows: DataFrame, row_count: int, banding: Banding) -> DataFrame:
+    """A tile holds neither more than ``tile_bytes`` a side nor much over one task's share of rows."""
     rows = rows.select("group", "visits", "hosts", "doc_id", "component", "rights", "text")
-    load = (F.octet_length("text") + 8 * banding.halves) / banding.tile_bytes
+    tile_rows = max(row_count / task_count(rows.sparkSession), MIN_TILE_ROWS)
+    row_bytes = F.octet_length("text") + 8 * banding.halves
+    load = F.greatest(row_bytes / banding.tile_bytes, F.lit(1 / tile_rows))
     work = partial(_link_tile, banding=banding)
     return meet_in_tiles(rows, "doc_id", load, work, "node bigint, component bigint")
 
