@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 Each document gets two small collections of half keys, and every pair of a left and a right half is
-the key of one hash table. So 160 minhashes serve 400 tables of eight, where plain banding would
-compute 3,200 (Christiani, "Fast Locality-Sensitive Hashing Frameworks", SISAP 2019).
+the key of one hash table. So 224 minhashes serve 784 tables of eight, where plain banding would
+compute 6,272 (Christiani, "Fast Locality-Sensitive Hashing Frameworks", SISAP 2019).
 
 Documents that share a bucket are candidates. Each candidate pair is either confirmed on the full
 shingle sets, ruled out by an exact bound, or already connected, but pairs are never listed:
@@ -52,13 +52,13 @@ class Banding:
 
     shingle_words: int = 5
     min_percent: int = 80
-    halves: int = 20
+    halves: int = 28
     hashes_per_half: int = 4
     tile_bytes: int = 4 << 20
     seed: int = 42
 
     def recall(self, similarity: float) -> float:
-        """The chance that a pair shares a bucket: by default 99.995% at a similarity of 0.8."""
+        """The chance that a pair shares a bucket: by default 99.9999% at a similarity of 0.8."""
         return (1 - (1 - similarity**self.hashes_per_half) ** self.halves) ** 2
 
 

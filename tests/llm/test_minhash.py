@@ -68,7 +68,7 @@ def test_half_keys_collide_as_often_as_theory_says():
     block = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
     halves = np.array(minhash._sign(block, Banding(shingle_words=4))[3].to_pylist())
     assert (halves[::2] == halves[1::2]).mean() == pytest.approx(0.8**4, abs=0.02)
-    assert Banding().recall(0.8) > 0.9999
+    assert Banding().recall(0.8) > 0.999999
 
 
 def test_odd_rows(spark):
