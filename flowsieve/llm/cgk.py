@@ -20,7 +20,7 @@ from flowsieve.llm.texts import code_points
 
 WINDOW_SIZES = (12, 24, 48, 96, 192, 384)
 BAND_STEPS = 36
-SAMPLED_STEPS = 16
+SAMPLED_STEPS = 20
 TABLE_EVERY = 8
 WINDOWS_AT_ONCE = 16_384
 MAX_WALKS = 32

@@ -5,14 +5,14 @@ Windows are CGK-embedded and hashed by bit sampling, with as many independent wa
 recall takes. Items are indexed from every character, so a copy may lie anywhere in a window. Each
 collision names a stretch of a document, which is then verified by exact edit distance.
 
-The index is a table, so the benchmark may be large. Only a Bloom filter of bounded size travels to
-the tasks, where it spares the join nearly all keys that match nothing.
+The index is a table, so the benchmark may be large. Only Bloom filters of bounded size travel to the
+tasks, where they spare the join nearly all keys that match nothing.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.cgk import WINDOW_SIZES, Windows, calibrate, table_keys
 from flowsieve.llm.joins import count_groups, filter_by_keys, join_groups
 from flowsieve.llm.texts import id_and_text, map_blocks, whole_text
-from flowsieve.runtime import materialize, task_count
+from flowsieve.runtime import materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ PROBE_BLOCK_BYTES = 1 << 21
 # A filter has at least 32 bits for each key until it reaches 2^28 bits, which are 32 MiB.
 FILTER_BITS_PER_KEY = 32
 MAX_FILTER_ORDER = 28
+MAX_FILTER_KEYS = 1 << 24
 # Odd multipliers, one for each probe of the filter.
 PROBES = (1, 0x2C1B3C6D, 0x297A2D39, 0x7FEB352D, 0x31848BAB)
 
@@ -128,12 +129,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     make_index, schema = partial(_index, classes=classes), "key bigint, item bigint, shift bigint"
     index = materialize(map_blocks(items, make_index, schema, INDEX_BLOCK_BYTES).distinct())
 
-    probe = partial(_probe, classes=classes, bloom=_bloom_filter(index))
-    schema = "key bigint, row bigint, place bigint"
-    probes = materialize(map_blocks(docs, probe, schema, PROBE_BLOCK_BYTES))
+    probes = _probes(docs, index, classes)
     entries = index.groupBy("key").agg(F.collect_list(F.struct("item", "shift")).alias("entries"))
     hit = materialize(count_groups(probes, ["key"]).join(entries.hint("merge"), "key"))
-    collisions = join_groups(probes, hit, ["key"], "row").select("row", "place", F.inline("entries"))
+    matched = join_groups(probes, hit, ["key"], "row")
+    collisions = matched.select("row", "place", F.inline("entries"))
     start = (F.col("place") - F.col("shift")).alias("start")
     return _verify(materialize(collisions.select("row", "item", start).distinct()), docs, items)
 
@@ -180,6 +180,16 @@ def _index(block: pa.RecordBatch, classes: Sequence[Windows]) -> list:
     return list(np.hstack(found))
 
 
+def _probes(docs: DataFrame, index: DataFrame, classes: Sequence[Windows]) -> DataFrame:
+    """The documents' keys that may be in the index: one pass for each filter that the index fills."""
+    passes, found = index.count() // MAX_FILTER_KEYS + 1, []
+    for number in range(passes):
+        bloom = _bloom_filter(index.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number))
+        probe = partial(_probe, classes=classes, bloom=bloom)
+        found.append(map_blocks(docs, probe, "key long, row long, place long", PROBE_BLOCK_BYTES))
+    return materialize(reduce(DataFrame.union, found))
+
+
 def _bloom_filter(index: DataFrame) -> np.ndarray:
     """A bit array, of a power of two in length, over the low 32 bits of the index's keys."""
     order = min((64 + index.count() * FILTER_BITS_PER_KEY).bit_length(), MAX_FILTER_ORDER)
@@ -227,13 +237,12 @@ def _verify(collisions: DataFrame, docs: DataFrame, items: DataFrame) -> DataFra
         return pa.array(map(edits_within, *(own.to_pylist() for own in columns)), pa.int64())
 
     suspects = filter_by_keys(docs, F.col("row"), materialize(collisions.select("row").distinct()))
-    suspects = suspects.distinct().select("row", _comparable("text").alias("document"))
+    suspects = suspects.dropDuplicates(["row"]).select("row", _comparable("text").alias("document"))
     wanted = materialize(count_groups(collisions, ["item"]).join(items.hint("merge"), "item"))
     first = F.greatest(F.col("start") - F.col("allowed"), F.lit(0)) + 1
     length = F.length("text") + 2 * F.col("allowed")
     stretches = (
         join_groups(collisions, wanted, ["item"], "row")
-        .repartition(task_count(docs.sparkSession), "row")
         .join(suspects.hint("merge"), "row")
         .withColumn("stretch", F.substring("document", first.cast("int"), length.cast("int")))
     )

@@ -58,9 +58,11 @@ def test_the_embedding_recovers_from_a_shift():
     assert np.median(distances) < 25
 
 
-@pytest.mark.parametrize("filter_order", [8, 28], ids=["full filter", "roomy filter"])
-def test_verbatim_items_of_any_size_are_found_at_any_place(spark, monkeypatch, filter_order):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_ORDER", filter_order)
+@pytest.mark.parametrize(
+    "limit", [("MAX_FILTER_ORDER", 8), ("MAX_FILTER_KEYS", 8_000)], ids=["full", "several filters"]
+)
+def test_verbatim_items_of_any_size_are_found_at_any_place(spark, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, *limit)
     items = [(n, comparable(prose(n, 400))[:n]) for n in (12, 23, 24, 48, 95, 96, 200, 384, 1_500)]
     table = [(100 * n + at, "0" * at + item.upper()) for n, item in items for at in range(0, 60, 3)]
     table += [(-n, prose(n + 5_000, 80) + item[: n // 2]) for n, item in items]
