@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.pii_patterns import Span, pattern_spans
+from flowsieve.llm.samples import sample_rows
 from flowsieve.llm.span_features import ANCHOR_PATTERN
 from flowsieve.llm.span_model import SpanModel, fit_span_model
 from flowsieve.llm.texts import arrow_schema, block_slices, whole_text
@@ -21,7 +22,7 @@ BLOCK_BYTES = 1 << 17
 
 
 def fit_pii_model(
-    examples: DataFrame, max_examples: int = 4_000, max_characters: int = 1_000
+    examples: DataFrame, max_examples: int = 4_000, max_characters: int = 1_000, seed: int = 42
 ) -> SpanModel:
     """Learn from rows of ``text`` and ``spans``, an array of ``(kind, start, end)``.
 
@@ -31,9 +32,9 @@ def fit_pii_model(
     """
     rows = examples.select(whole_text(), F.array_compact("spans").alias("spans"))
     rows = rows.where(F.length("text") <= max_characters)
-    sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
+    sample = sample_rows(rows, F.struct("text", "spans"), max_examples, seed).collect()
     spans = [[Span(*span) for span in row.spans or () if None not in span] for row in sample]
-    return fit_span_model([row.text for row in sample], spans)
+    return fit_span_model([row.text for row in sample], spans, seed=seed)
 
 
 def find_pii(docs: DataFrame, model: SpanModel) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.pii_patterns import Span, luhn_sum
+from flowsieve.llm.samples import sample_rows
 from flowsieve.llm.texts import id_and_text, map_blocks
+from flowsieve.runtime import materialize
 
 CONTEXT_CHARACTERS = 400
 EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -70,12 +72,12 @@ ENDINGS = ("", "", "", "", ".", ",", ")", ";", "!", '"', "'")
 
 
 def made_up_examples(docs: DataFrame, count: int = 4_000, seed: int = 42) -> DataFrame:
-    """About ``count`` short rows of ``text`` and ``spans``, on prose from that many documents at most."""
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    """About ``count`` short rows of ``text`` and ``spans``, from at most as many documents."""
     room = F.greatest(F.length("text") - CONTEXT_CHARACTERS, F.lit(1))
-    stretch = F.substring("text", F.pmod(draw, room).cast("int") + 1, F.lit(CONTEXT_CHARACTERS))
-    contexts = id_and_text(docs).select(draw.alias("draw"), stretch.alias("text"))
-    each = -(-count // max(docs.limit(count).count(), 1))
+    first = F.pmod(F.hash("text"), room) + 1
+    stretches = id_and_text(docs).withColumn("text", F.substring("text", first, CONTEXT_CHARACTERS))
+    contexts = sample_rows(stretches, F.coalesce("doc_id", F.xxhash64("text")), count, seed)
+    each = -(-count // max(docs.count(), 1))
 
     def make_up(block: pa.RecordBatch) -> list:
         examples = []
@@ -85,7 +87,7 @@ def made_up_examples(docs: DataFrame, count: int = 4_000, seed: int = 42) -> Dat
             examples += [_example(prose, chance) for _ in range(each)]
         return [list(column) for column in zip(*examples)]
 
-    return map_blocks(contexts.orderBy("draw").limit(count), make_up, EXAMPLES)
+    return materialize(map_blocks(contexts, make_up, EXAMPLES))
 
 
 def _example(prose: Sequence[str], chance: random.Random) -> tuple[str, list[Span]]:
@@ -115,4 +117,5 @@ def _spell(spelling: str, chance: random.Random) -> str:
     }
     value = "".join(fillers[mark]() if mark in fillers else mark for mark in spelling)
     check = -luhn_sum(re.sub("[^0-9]", "", value) + "0")
-    return value.replace("!", str(check % 10)).replace("?", str((check + chance.randint(1, 9)) % 10))
+    wrong = check + chance.randint(1, 9)
+    return value.replace("!", str(check % 10)).replace("?", str(wrong % 10))
