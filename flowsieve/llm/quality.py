@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.llm.arrays import GOLDEN, mix, run_sums
+from flowsieve.llm.samples import sample_rows
 from flowsieve.llm.texts import (
     Words,
     block_slices,
@@ -93,23 +94,17 @@ def fit_classifier(
 
 def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> pa.Table:
     docs, value = id_and_text(docs), F.col(label).cast("double")
-    order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id", "label"]
-    chosen = (
-        labels.where(value.isin(0, 1))
-        .select("doc_id", value.cast("int").alias("label"))
-        .distinct()
-        .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(*order)
-        .limit(training.max_examples)
-    )
+    usable = labels.where(value.isin(0, 1)).select("doc_id", value.cast("int").alias("label"))
+    usable = materialize(usable.distinct().join(docs.select("doc_id").distinct(), "doc_id", "semi"))
+    chosen = sample_rows(usable, F.struct("doc_id", "label"), training.max_examples, training.seed)
     examples = docs.join(F.broadcast(chosen), "doc_id").distinct()
     examples = materialize(examples.withColumn("example", F.xxhash64("*")))
-    size, in_order = F.col("size"), Window.orderBy(*order, "example")
+    size, order = F.col("size"), ["draw", "example"]
     affordable = (
-        examples.select("doc_id", "label", "example", F.octet_length("text").alias("size"))
-        .orderBy(*order, "example")
+        examples.select(*order, F.octet_length("text").alias("size"))
+        .orderBy(order)
         .limit(training.max_examples)
-        .select("example", (F.sum(size).over(in_order) - size).alias("bytes_before"))
+        .select("example", (F.sum(size).over(Window.orderBy(order)) - size).alias("bytes_before"))
         .where(F.col("bytes_before") < training.max_bytes)
     )
     return examples.join(F.broadcast(affordable), "example").toArrow().sort_by("example")
