@@ -12,6 +12,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Flow rows are wide, and the JVM does not compile generated methods above this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs of many short steps run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
