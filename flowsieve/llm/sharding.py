@@ -23,6 +23,8 @@ ID_BITS = 24
 # An overfull range is cut into parts of about 2/5 of the limit, each on the evidence of 16 samples.
 SAMPLES_PER_LIMIT = 40
 SAMPLES_PER_PART = 16
+# The sample is sorted in slices of this many key bits, 64 slices in all.
+SLICE_BITS = 56
 
 
 def assign_shards(
@@ -113,19 +115,13 @@ def _subdivide(
 ) -> list[int]:
     """The starts of the ranges, with splitters added at sampled quantiles of the overfull ones."""
     starts = [own.low for own in ranges]
-    samples = {number: [] for number in overfull}
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / 2.0**53
-    drawn = (
-        records.withColumn("times", F.floor(F.col("size") * (SAMPLES_PER_LIMIT / limit) + draw))
-        .where(F.col("times") > 0)
-        .groupBy(_range_of(F.col("key"), starts).alias("range"), "key")
-        .agg(F.sum("times"))
-        .where(F.array_contains(_constants(overfull), F.col("range")))
-    )
-    for number, key, times in sorted(drawn.collect()):
-        samples[number] += [key] * times
-    for number, keys in samples.items():
-        splitters = [*keys[SAMPLES_PER_PART::SAMPLES_PER_PART], ranges[number].high]
+    chosen = {number: [ranges[number].high] for number in overfull}
+    crowd = records.withColumn("range", _range_of(F.col("key"), starts))
+    is_overfull = _constants([int(number in chosen) for number in range(len(ranges))])
+    crowd = crowd.where(is_overfull[F.col("range")] == 1)
+    for number, key in _sampled_quantiles(crowd, limit, seed).collect():
+        chosen[number].append(key)
+    for number, splitters in chosen.items():
         if _is_one_text(ranges[number]):
             starts += splitters
         else:
@@ -134,6 +130,17 @@ def _subdivide(
     return sorted(set(starts))
 
 
+def _sampled_quantiles(records: DataFrame, limit: float, seed: int) -> DataFrame:
+    """Of each ``range``, evenly spaced ``key``s of a sample that is drawn in proportion to size."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / 2.0**53
+    times = F.floor(F.col("size") * (SAMPLES_PER_LIMIT / limit) + draw)
+    sample = records.where(times > 0).groupBy("range", "key").agg(F.sum(times).alias("times"))
+    in_order = Window.partitionBy("range", F.shiftright("key", SLICE_BITS)).orderBy("key")
+    drawn = F.sum("times").over(in_order)
+    passed = F.ceil(drawn / SAMPLES_PER_PART) - F.ceil((drawn - F.col("times")) / SAMPLES_PER_PART)
+    return sample.withColumn("passed", passed).where(F.col("passed") > 0).select("range", "key")
+
+
 def _deal(ranges: Sequence[Row], shards: int) -> tuple[list[int], list[int]]:
     """The shard in which the middle of each range falls, and the range's first slot there."""
     total, before = sum(own.bytes for own in ranges), 0
