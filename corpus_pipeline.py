@@ -1,9 +1,9 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder that
-holds ``labels`` and ``benchmark``. All but the last return the columns that they were given, further
-ones included. Null and empty texts, repeated rows and empty tables are treated as the stage's
-operator describes.
+holds ``labels`` and ``benchmark``. All but the last return the columns that they were given,
+further ones included. Null and empty texts, repeated rows and empty tables are treated as the
+stage's operator describes.
 """
 
 import argparse

@@ -45,7 +45,7 @@ class Windows:
 def embed(
     characters: np.ndarray, starts: np.ndarray, steps: int, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Walk from all ``starts`` with the same coins. Gives each step's characters and their places."""
+    """Walk from all ``starts`` with the same coins. Gives each step's characters and places."""
     places = starts.copy()
     for factor, shift in random.integers(256, size=(steps, 2), dtype=np.uint8):
         read = characters.take(places, mode="clip")
@@ -104,10 +104,10 @@ def _sample(
 def calibrate(size: int, length: int, edits: int, target_recall: float) -> tuple[Windows, float]:
     """The windows for items of ``length`` characters or more, with just enough walks.
 
-    Walks are added until ``target_recall`` of trial copies collide with their originals.
-    The trials are random strings of ``length`` letters. Each copy has ``edits`` scattered edits,
-    the hardest case, and lies at a random place in other text. Also gives the recall that was
-    reached, which falls short only if ``MAX_WALKS`` do not suffice.
+    Walks are added until ``target_recall`` of trial copies collide with their originals. The trials
+    are random strings of ``length`` letters. Each copy has ``edits`` scattered edits and lies at a
+    random place in other text. Also gives the recall that was reached, which falls short only if
+    ``MAX_WALKS`` do not suffice.
     """
     random = np.random.default_rng([size, length])
 

@@ -47,8 +47,9 @@ def count_in_corpus(
 ) -> GroupedData:
     """The answers for each block, to be cogrouped with ``blocks`` and given to ``read_answers``.
 
-    ``blocks`` is grouped by a bigint below ``block_count``. ``count_block`` gives a block's distinct
-    keys, unsigned, ascending and below ``KEY_LIMIT``, and its count of each, which may be 0.
+    ``blocks`` is grouped by a bigint below ``block_count``. ``count_block`` gives a block's
+    distinct keys, unsigned, ascending and below ``KEY_LIMIT``, and its count of each, which may be
+    0.
     """
     levels = 1
     while fan_out**levels < block_count:

@@ -5,8 +5,8 @@ Windows are CGK-embedded and hashed by bit sampling, with as many independent wa
 recall takes. Items are indexed from every character, so a copy may lie anywhere in a window. Each
 collision names a stretch of a document, which is then verified by exact edit distance.
 
-The index is a table, so the benchmark may be large. Only Bloom filters of bounded size travel to the
-tasks, where they spare the join nearly all keys that match nothing.
+The index is a table, so the benchmark may be large. Only Bloom filters of bounded size travel to
+the tasks, where they spare the join nearly all keys that match nothing.
 """
 
 import logging
@@ -50,7 +50,9 @@ class LeakSearch:
     target_recall: float = 0.9
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """For each row: ``doc_id``, whether it is ``contaminated``, and its ``leaks``.
 
     ``benchmark`` has ``item_id`` and ``text``, and ``leaks`` lists each ``item_id`` found with its
@@ -181,7 +183,7 @@ def _index(block: pa.RecordBatch, classes: Sequence[Windows]) -> list:
 
 
 def _probes(docs: DataFrame, index: DataFrame, classes: Sequence[Windows]) -> DataFrame:
-    """The documents' keys that may be in the index: one pass for each filter that the index fills."""
+    """The documents' keys that may be in the index: one pass per filter that the index fills."""
     passes, found = index.count() // MAX_FILTER_KEYS + 1, []
     for number in range(passes):
         bloom = _bloom_filter(index.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number))

@@ -152,7 +152,7 @@ def _stays(vectors: np.ndarray, join: Pigeonhole, cells: float) -> pa.ListArray:
 
 
 def _grid(axes: int, dims: int, cells: float) -> list[np.ndarray]:
-    """Cuts per axis for at least ``cells`` cells, at quantiles of a random direction's coordinate."""
+    """Cuts per axis for about ``cells`` cells that random directions would fill evenly."""
     slabs = [1] * axes
     while math.prod(slabs) < cells and min(slabs) < MAX_SLABS:
         slabs[slabs.index(min(slabs))] += 1
@@ -200,8 +200,8 @@ def _link_tile(tile: pa.RecordBatch, join: Pigeonhole) -> list:
         np.add.at(links, left, members[right])
         np.add.at(links, right, members[left])
         roots = _unite(roots, left, right)
-    leaders, touched = np.array(tile["leader"]), links > 0
-    return [leaders[touched], tile["digest"].filter(touched), links[touched], leaders[roots[touched]]]
+    leaders, digests = np.array(tile["leader"]), np.array(tile["digest"])
+    return [column[links > 0] for column in (leaders, digests, links, leaders[roots])]
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

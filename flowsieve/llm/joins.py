@@ -42,7 +42,8 @@ def join_groups(
         .select(*keys, F.ceil(F.col("members") / lane_rows).alias("lanes"))
     )
     lanes = F.coalesce("lanes", F.lit(1))
-    dealt = rows.join(crowded, keys, "left").withColumn("lane", F.pmod(F.xxhash64(spread_by), lanes))
+    own_lane = F.pmod(F.xxhash64(spread_by), lanes)
+    dealt = rows.join(crowded, keys, "left").withColumn("lane", own_lane)
     repeated = groups.join(crowded, keys, "left").withColumn("lane", each_below(lanes))
     joined = dealt.drop("lanes").join(repeated.drop("lanes").hint("merge"), [*keys, "lane"], how)
     return joined.drop("lane")

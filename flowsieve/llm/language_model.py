@@ -53,12 +53,12 @@ class NgramModel:
 def score_documents(docs: DataFrame, trains: Column, model: NgramModel = NgramModel()) -> DataFrame:
     """Learn from the rows for which ``trains`` is true, and score every row.
 
-    A text's tokens are its words, with A to Z lower-cased, and one end token; an empty text has only
-    that. The result has ``doc_id``, ``trains``, ``n_tokens``, the ``n_known`` of them that occur in
-    training, the number of all ``train_tokens``, and two log10 probabilities: ``base_score`` under
-    the add-one word model and ``score`` under the automaton. Unknown words share one word's mass.
-    Every row counts and is scored by itself, also with a null or repeated id. Without any training
-    row both scores are 0.
+    A text's tokens are its words, with A to Z lower-cased, and one end token; an empty text has
+    only that. The result has ``doc_id``, ``trains``, ``n_tokens``, the ``n_known`` of them that
+    occur in training, the number of all ``train_tokens``, and two log10 probabilities:
+    ``base_score`` under the add-one word model and ``score`` under the automaton. Unknown words
+    share one word's mass. Every row counts and is scored by itself, also with a null or repeated
+    id. Without any training row both scores are 0.
     """
     if model.order < 2:
         raise ValueError("A backoff model needs an order of at least 2")
@@ -99,7 +99,9 @@ def _compressed(text: str) -> Column:
     @F.arrow_udf("binary")
     def compress(texts: pa.Array) -> pa.Array:
         codec = pa.Codec("zstd")
-        return pa.array([codec.compress(own.as_buffer(), asbytes=True) for own in texts], pa.binary())
+        return pa.array(
+            [codec.compress(own.as_buffer(), asbytes=True) for own in texts], pa.binary()
+        )
 
     return compress(text)
 

@@ -46,8 +46,9 @@ class Banding:
     """What counts as a near duplicate, and how candidates are found.
 
     Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity
-    of ``min_percent`` or more. Each collection has ``halves`` keys of ``hashes_per_half`` minhashes.
-    A task compares about ``tile_bytes`` of text with as much again; this affects no result.
+    of ``min_percent`` or more. Each collection has ``halves`` keys of ``hashes_per_half``
+    minhashes. A task compares about ``tile_bytes`` of text with as much again; this affects no
+    result.
     """
 
     shingle_words: int = 5
@@ -74,9 +75,8 @@ def near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     schema = "doc_id bigint, n_shingles bigint, digest binary, halves array<bigint>"
     signed = materialize(map_blocks(docs, partial(_sign, banding=banding), schema))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    leader = F.min("doc_id").alias("leader")
-    sets = count_groups(signed.where(linkable), ["digest"], leader, F.first("halves").alias("halves"))
-    sets = materialize(sets)
+    leader, halves = F.min("doc_id").alias("leader"), F.first("halves").alias("halves")
+    sets = materialize(count_groups(signed.where(linkable), ["digest"], leader, halves))
 
     keyed = _shared_halves(sets.select(F.col("leader").alias("doc_id"), "halves"))
     pivots = _pivots(keyed)
@@ -133,7 +133,7 @@ def _shared_halves(sets: DataFrame) -> DataFrame:
 
 
 def _pivots(keyed: DataFrame) -> DataFrame:
-    """Each set that shares a bucket, and its ``pivot``: the other that leads most of them, if any."""
+    """Each set that shares a bucket, and as its ``pivot`` the other that leads most of them."""
     entries = (
         keyed.withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
@@ -208,7 +208,7 @@ def _viable(suspects: DataFrame, banding: Banding) -> DataFrame:
 
 
 def _confirm(rows: DataFrame, row_count: int, banding: Banding) -> DataFrame:
-    """A tile holds neither more than ``tile_bytes`` a side nor much over one task's share of rows."""
+    """Each side of a tile holds about ``tile_bytes`` or one task's share of rows at most."""
     rows = rows.select("group", "visits", "hosts", "doc_id", "component", "rights", "text")
     tile_rows = max(row_count / task_count(rows.sparkSession), MIN_TILE_ROWS)
     row_bytes = F.octet_length("text") + 8 * banding.halves
@@ -243,7 +243,7 @@ def _sign(block: pa.RecordBatch, banding: Banding) -> list:
     for half, own in enumerate(permutations):
         minhashes = [np.minimum.reduceat((values ^ b) * (a | 1), starts) for a, b in own]
         halves[sizes > 0, half] = hash_columns(*minhashes, seed=half) << 1 | half % 2
-    digests = [hashlib.sha256(shingles[start:end]).digest()[:16] for start, end in pairwise(offsets)]
+    digests = [hashlib.sha256(own).digest()[:16] for own in np.split(shingles, offsets[1:-1])]
     lists = to_lists(halves.view(np.int64).ravel(), np.arange(len(block) + 1) * halves.shape[1])
     return [block["doc_id"], sizes, digests, lists]
 

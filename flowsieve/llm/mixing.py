@@ -26,9 +26,9 @@ Weights = Mapping[Source, float]
 class Recipe:
     """What a mix is to hold.
 
-    ``weights`` maps sources to weights, or makes that mapping from the list of all sources, which is
-    in code point order with null last. A source without a weight is left out. The mix has ``share``
-    times the words of the corpus, and takes no source more than ``max_epochs`` times.
+    ``weights`` maps sources to weights, or makes that mapping from the list of all sources, which
+    is in code point order with null last. A source without a weight is left out. The mix has
+    ``share`` times the words of the corpus, and takes no source more than ``max_epochs`` times.
     """
 
     weights: Weights | Callable[[Sequence[Source]], Weights]
@@ -40,7 +40,9 @@ class Recipe:
         """Words per source. What a capped source cannot give is shared by weight among the rest."""
         sources = sorted(sizes, key=lambda source: (source is None, source))
         given = self.weights(sources) if callable(self.weights) else self.weights
-        weights = {source: Fraction(given[source]) for source in sources if given.get(source, 0) > 0}
+        weights = {
+            source: Fraction(given[source]) for source in sources if given.get(source, 0) > 0
+        }
         words, weight = Fraction(self.share) * sum(sizes.values()), sum(weights.values())
         targets = dict.fromkeys(sources, Fraction(0))
         for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):

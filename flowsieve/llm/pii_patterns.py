@@ -45,7 +45,8 @@ class Rule(NamedTuple):
 
 
 # So that a long run of letters or digits is not tried again from each of its characters, the first
-# pattern also consumes runs that lead to no address, and the second starts only where a number does.
+# pattern also consumes runs that lead to no address, and the second starts only where a number
+# does.
 RULES = {
     "email": Rule(
         "@",
@@ -63,7 +64,7 @@ RULES = {
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """The leftmost non-overlapping matches of each kind. One that fails its check is not retried."""
+    """Each kind's leftmost non-overlapping matches. One that fails its check is not retried."""
     return [
         Span(kind, *match.span())
         for kind, rule in RULES.items()

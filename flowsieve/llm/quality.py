@@ -1,9 +1,10 @@
 """A document classifier on supervised subword embeddings.
 
-Runs of up to three words, and the character n-grams inside words, are hashed into a table of learned
-vectors. A document is the mean of its vectors, and a softmax over that mean gives its class (Joulin
-et al., "Bag of Tricks for Efficient Text Classification", EACL 2017). Word triples that recur within
-a text all share one vector, so that the model can learn repetition whatever is repeated.
+Runs of up to three words, and the character n-grams inside words, are hashed into a table of
+learned vectors. A document is the mean of its vectors, and a softmax over that mean gives its class
+(Joulin et al., "Bag of Tricks for Efficient Text Classification", EACL 2017). Word triples that
+recur within a text all share one vector, so that the model can learn repetition whatever is
+repeated.
 
 The model is fitted by stochastic gradient descent on a bounded sample. Scoring is one pass over the
 corpus without a shuffle, with a table of fixed size.
@@ -40,8 +41,8 @@ ROLLING_FACTOR = np.uint32(0x9E3779B1)
 class Training:
     """How a classifier is fitted.
 
-    The sample is a hash-random choice of at most ``max_examples`` whole documents, and ends with the
-    document that reaches ``max_bytes``. Each of the ``steps`` learns from one of them.
+    The sample is a hash-random choice of at most ``max_examples`` whole documents, and ends with
+    the document that reaches ``max_bytes``. Each of the ``steps`` learns from one of them.
     """
 
     max_examples: int = 5_000
@@ -111,7 +112,7 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training)
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each family of features, the buckets of all texts back to back, and the texts' offsets."""
+    """Per family of features: the buckets of all texts back to back, and the texts' offsets."""
     words = split_words(texts)
     pairs = _extend(words.hashes, words)
     for hashes in words.hashes, pairs, _mark_repeats(_extend(pairs, words), words.offsets):

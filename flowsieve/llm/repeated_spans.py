@@ -47,9 +47,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     removed (``n_sentences``, ``removed_sentences``, ``n_words``, ``removed_words``).
 
     A sentence ends at a line break or with a word that ends in ``.``, ``!`` or ``?``. Sentences are
-    equal if their words are. A removed sentence takes the white space after it along, and everything
-    else stays as it was. Rows that share an id are equally early, so none loses text to another. A
-    row without an id is compared only with itself.
+    equal if their words are. A removed sentence takes the white space after it along, and
+    everything else stays as it was. Rows that share an id are equally early, so none loses text to
+    another. A row without an id is compared only with itself.
     """
     docs = id_and_text(docs)
     keys = ["span", "check"]
@@ -71,7 +71,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 class Sentences(NamedTuple):
-    """The sentences of a block: their hashes, first bytes and word counts, and the texts' offsets."""
+    """A block's sentences: their hashes, first bytes and word counts, and the texts' offsets."""
 
     hashes: np.ndarray
     starts: np.ndarray

@@ -90,7 +90,10 @@ def _ranges(
     def is_overfull(own: Row) -> bool:
         return own.bytes > (limit_for_one_text if _is_one_text(own) else limit)
 
-    while overfull := [i for i, own in enumerate(ranges) if is_overfull(own) and own.low < own.high]:
+    def can_be_relieved(own: Row) -> bool:
+        return is_overfull(own) and own.low < own.high
+
+    while overfull := [number for number, own in enumerate(ranges) if can_be_relieved(own)]:
         ranges = _weigh(records, _subdivide(records, ranges, overfull, limit, seed))
     return ranges if allow_ties or not any(map(is_overfull, ranges)) else None
 
@@ -126,12 +129,13 @@ def _subdivide(
             starts += splitters
         else:
             # Cut around a splitter's text. It is cut through only if it proves overfull by itself.
-            starts += [(key >> ID_BITS) + after << ID_BITS for key in splitters for after in (0, 1)]
+            texts = [key >> ID_BITS for key in splitters]
+            starts += [edge << ID_BITS for text in texts for edge in (text, text + 1)]
     return sorted(set(starts))
 
 
 def _sampled_quantiles(records: DataFrame, limit: float, seed: int) -> DataFrame:
-    """Of each ``range``, evenly spaced ``key``s of a sample that is drawn in proportion to size."""
+    """Per ``range``, evenly spaced keys of a sample that is drawn in proportion to size."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / 2.0**53
     times = F.floor(F.col("size") * (SAMPLES_PER_LIMIT / limit) + draw)
     sample = records.where(times > 0).groupBy("range", "key").agg(F.sum(times).alias("times"))

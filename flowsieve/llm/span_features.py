@@ -64,7 +64,9 @@ class Tokens:
             characters[starts].astype(np.int64),
         )
         is_number, is_word = self.classes == NUMBER, self.classes == WORD
-        detail = np.where(is_number, np.minimum(lengths, 20), (digits > 0) * np.minimum(lengths // 10, 3))
+        detail = np.where(
+            is_number, np.minimum(lengths, 20), (digits > 0) * np.minimum(lengths // 10, 3)
+        )
         self.shapes = hash_columns(self.classes, detail)
 
         leading = sum(characters.take(starts + i, mode="clip") << 8 * (2 - i) for i in range(3))
@@ -85,7 +87,9 @@ class Tokens:
         self._before = {name: offsets_of(values) for name, values in tallies.items()}
         values = characters[digit_places] - ord("0")
         doubled, odd = np.array(LUHN_DOUBLES)[values], np.arange(len(values)) % 2
-        self._luhn_before = np.array([offsets_of(np.where(odd == i, doubled, values)) for i in (0, 1)])
+        self._luhn_before = np.array(
+            [offsets_of(np.where(odd == i, doubled, values)) for i in (0, 1)]
+        )
 
     def __len__(self) -> int:
         return len(self.rows)
@@ -93,8 +97,8 @@ class Tokens:
     def candidates(self, length: int) -> np.ndarray:
         """The first token of every candidate segment of ``length`` tokens."""
         anchors, breaks = self._before["anchors"], self._before["breaks"]
-        anchored, unbroken = anchors[length:] > anchors[:-length], breaks[length:] == breaks[:-length]
-        return np.flatnonzero(anchored & unbroken)
+        is_anchored = anchors[length:] > anchors[:-length]
+        return np.flatnonzero(is_anchored & (breaks[length:] == breaks[:-length]))
 
     def features(self, first: np.ndarray, length: int) -> np.ndarray:
         """The hashed features of segments of one length, with a column for each segment."""

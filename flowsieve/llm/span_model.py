@@ -50,7 +50,7 @@ class SpanModel:
 
 
 def best_segments(segments: list[tuple], transitions: np.ndarray) -> list[tuple[int, int, int]]:
-    """Viterbi over ``(end, first, kind, score)`` segments: the best ``(first, end, kind)`` in order.
+    """Viterbi over ``(end, first, kind, score)`` segments; gives ``(first, end, kind)`` ones.
 
     Path 0 is empty, and path ``i`` is the best that ends with segment ``i``.
     """
@@ -60,7 +60,9 @@ def best_segments(segments: list[tuple], transitions: np.ndarray) -> list[tuple[
     for path, (_, first, kind, score) in enumerate(segments[1:], start=1):
         apart, touching = ends.searchsorted([first, first + 1])
         options = [(totals[leaders[apart - 1]], leaders[apart - 1])]
-        options += [(totals[i] + transitions[segments[i][2], kind], i) for i in range(apart, touching)]
+        options += [
+            (totals[i] + transitions[segments[i][2], kind], i) for i in range(apart, touching)
+        ]
         total, parent = max(options)
         totals.append(total + score)
         parents.append(parent)
@@ -148,7 +150,8 @@ def _lattice(texts: Sequence[str], spans: Sequence[Sequence[Span]], kinds: list[
     true_segments = np.zeros((len(first), len(kinds)), bool)
     for row, own in enumerate(spans):
         for kind, start, end in own:
-            true_segments[(rows == row) & (starts == start) & (ends == end), kinds.index(kind)] = True
+            is_span = (rows == row) & (starts == start) & (ends == end)
+            true_segments[is_span, kinds.index(kind)] = True
     entity, kind = np.nonzero(true_segments)
     before, behind = np.nonzero((first + more + 1)[entity, None] == first[entity])
     true_transitions = np.zeros((len(kinds), len(kinds)))

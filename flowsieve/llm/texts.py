@@ -52,8 +52,8 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut texts into blocks of about ``block_bytes``. No text is cut, so a block can be larger."""
-    # Once it has freed an array this large, the C allocator reuses the memory of smaller ones rather
-    # than mapping it afresh for every block, which would take as long as the work itself.
+    # Once it has freed an array this large, the C allocator reuses the memory of smaller ones
+    # rather than mapping it afresh for every block, which would take as long as the work itself.
     np.empty(REUSED_BYTES, np.uint8)
     blocks = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // block_bytes
     firsts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()

@@ -56,7 +56,9 @@ def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
     token_bytes[list(ranks.values())] = [len(token) for token in ranks]
-    encoding = tiktoken.Encoding(file.stem, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        file.stem, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     return Vocabulary(encoding, token_bytes)
 
 
@@ -90,9 +92,12 @@ def join_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n"
     start, sections = F.lit(0), []
     for field, value in zip(fields, values):
         end = start + F.length(value)
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        sections.append(
+            F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end"))
+        )
         start = end + len(separator)
-    return records.withColumns({"text": F.concat_ws(separator, *values), "sections": F.array(sections)})
+    text = F.concat_ws(separator, *values)
+    return records.withColumns({"text": text, "sections": F.array(sections)})
 
 
 def _in_order(sections: str) -> Column:
@@ -154,7 +159,11 @@ def _given_sections(sections: pa.ListArray, text_offsets: np.ndarray) -> tuple:
 
 
 def _allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The section of each token that touches any, and how many sections each token touches."""
     filled = np.flatnonzero(ends > starts)

@@ -27,7 +27,7 @@ def benchmark(spark, items):
 
 
 def leaks_of(found):
-    return {(i, leak["item_id"]): leak["edits"] for i, own in found.select("doc_id", "leaks").collect() for leak in own}
+    return {(row.doc_id, item): edits for row in found.collect() for item, edits in row.leaks}
 
 
 def edited(text, edits, chance):
@@ -70,7 +70,9 @@ def test_verbatim_items_of_any_size_are_found_at_any_place(spark, monkeypatch, l
     assert leaks_of(found) == {(i, i // 100): 0 for i, _ in table if i > 0}
 
 
-@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(max_edit_percent=5, target_recall=0.99)])
+@pytest.mark.parametrize(
+    "search", [LeakSearch(), LeakSearch(max_edit_percent=5, target_recall=0.99)]
+)
 def test_recall_at_the_edit_limit(spark, data_dir, search):
     chance, items = random.Random(0), corpus.table_rows(data_dir, "benchmark", "item_id", "text")
     table, expected = [], {}
@@ -91,18 +93,21 @@ def test_the_report_equals_brute_force(spark, data_dir):
         [(key, comparable(text)) for key, text in corpus.table_rows(data_dir, name, column, "text")]
         for name, column in (("documents", "doc_id"), ("benchmark", "item_id"))
     )
-    edits = {(i, j): edits_within(item, text, len(item) // 10) for i, text in texts for j, item in items}
+    edits = {
+        (i, j): edits_within(item, text, len(item) // 10) for i, text in texts for j, item in items
+    }
     expected = {pair: own for pair, own in edits.items() if own is not None}
     assert leaks_of(queries.benchmark_leaks(spark, data_dir)) == expected != {}
 
 
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
-    items = [(1, None), (2, ""), (3, "Word"), (None, prose(7, 40)), (5, prose(8, 60_000)[-200:])] * 2
-    items = with_clashing_columns(benchmark(spark, items))
+    items = [(1, None), (2, ""), (3, "Word"), (None, prose(7, 40)), (5, prose(8, 60_000)[-200:])]
+    items = with_clashing_columns(benchmark(spark, items * 2))
     found = find_leaks(docs, items)
     assert found.count() == len(ODD_ROWS)
-    assert rows(found.where("contaminated"), "doc_id", "leaks.item_id") == [(None, [None]), (2**63 - 1, [5])]
+    leaks = rows(found.where("contaminated"), "doc_id", "leaks.item_id")
+    assert leaks == [(None, [None]), (2**63 - 1, [5])]
     clean = drop_contaminated(docs, items)
     assert (clean.columns, clean.count()) == (docs.columns, len(ODD_ROWS) - 2)
 

@@ -63,7 +63,9 @@ def test_each_visitor_meets_each_host_once_in_small_tiles(spark):
     frame = small_frame(spark, table, "id long, group long, visits boolean, hosts boolean")
 
     def meetings(tile):
-        visitors, hosts = (tile["id"].filter(tile[role]).to_pylist() for role in ("visits", "hosts"))
+        visitors, hosts = (
+            tile["id"].filter(tile[role]).to_pylist() for role in ("visits", "hosts")
+        )
         pairs = [100 * visitor + host for visitor in visitors for host in hosts]
         return [pairs, [len(tile)] * len(pairs)]
 
@@ -78,6 +80,8 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
     path = chance.sample(range(-50, 50), 100)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(900, 999)), (7_000, 7_000)]
     links += [(chance.randrange(100, 500), chance.randrange(500, 800)) for _ in range(300)]
-    expected = components({node for link in links for node in link} - {7_000}, links[:198] + links[199:])
+    expected = components(
+        {node for link in links for node in link} - {7_000}, links[:198] + links[199:]
+    )
     found = connected_components(small_frame(spark, links * 2, "a long, b long"))
     assert dict(rows(found)) == expected

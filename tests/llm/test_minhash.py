@@ -19,7 +19,9 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns,
 def brute_force(table, width):
     def shingles(text):
         words = words_of(text, lower=True)
-        return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+        return {
+            tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))
+        }
 
     sets = {doc_id: shingles(text) for doc_id, text in table}
     pairs = combinations(sets.items(), 2)

@@ -12,7 +12,8 @@ from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 
 SKEWED = [
-    (i, prose(i, i % 40), "hot" if i % 10 else (None, "Z", "é", "a")[i // 10 % 4]) for i in range(400)
+    (i, prose(i, i % 40), "hot" if i % 10 else (None, "Z", "é", "a")[i // 10 % 4])
+    for i in range(400)
 ] + [(400, None, "wordless"), (401, prose(401, 2_000), "b")]
 
 
@@ -22,7 +23,9 @@ def reshared_targets(sizes):
     while True:
         left = sum(sizes.values()) - sum(capped.values())
         targets = {source: left * own / sum(weights.values()) for source, own in weights.items()}
-        over = {source: 3 * sizes[source] for source in targets if targets[source] > 3 * sizes[source]}
+        over = {
+            source: 3 * sizes[source] for source in targets if targets[source] > 3 * sizes[source]
+        }
         if not over:
             return targets | capped
         capped |= over

@@ -35,7 +35,9 @@ def plain_spans(text):
             return 13 <= len(digits) <= 19 and luhn % 10 == 0
         return kind == "email" or 9 <= len(digits) <= 15
 
-    matches = ((kind, m) for kind, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text))
+    matches = (
+        (kind, m) for kind, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text)
+    )
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
 
 
@@ -50,7 +52,9 @@ def model(prose_docs):
 
 
 @settings(deadline=None, max_examples=2_000)
-@given(st.lists(st.sampled_from([*"a_@.+- (é٣0", "a@b.c", "1.2", "255.", "256", "0000000", "4111"])))
+@given(
+    st.lists(st.sampled_from([*"a_@.+- (é٣0", "a@b.c", "1.2", "255.", "256", "0000000", "4111"]))
+)
 def test_the_fast_patterns_equal_the_plain_ones(pieces):
     assert pattern_spans("".join(pieces)) == plain_spans("".join(pieces))
 
@@ -61,7 +65,9 @@ def labellings(scores, transitions, first=0, previous=None):
         yield 0.0, []
     for more, label in np.ndindex(scores.shape[1:]):
         if first + more < len(scores) and scores[first, more, label] > IMPOSSIBLE:
-            own = scores[first, more, label] + (0 if previous is None else transitions[previous, label])
+            own = scores[first, more, label] + (
+                0 if previous is None else transitions[previous, label]
+            )
             for rest, segments in labellings(scores, transitions, first + more + 1, label):
                 yield own + rest, [(first, first + more + 1, label), *segments]
 
@@ -69,7 +75,8 @@ def labellings(scores, transitions, first=0, previous=None):
 @pytest.mark.parametrize("seed", range(8))
 def test_dynamic_programming_equals_enumeration(seed):
     random = np.random.default_rng(seed)
-    scores, transitions = random.normal(-0.7, 1, (6, 3, 3)), np.pad(random.normal(size=(2, 2)), (0, 1))
+    scores = random.normal(-0.7, 1, (6, 3, 3))
+    transitions = np.pad(random.normal(size=(2, 2)), (0, 1))
     scores[:, :, 2] = [0, IMPOSSIBLE, IMPOSSIBLE]
     every = list(labellings(scores, transitions))
     total = sum(np.exp(score) for score, _ in every)
@@ -96,11 +103,12 @@ def test_the_model_is_accurate_on_fresh_examples(prose_docs, model):
 
 def test_disguised_data_is_redacted_and_look_alikes_are_not(spark, model):
     harmless = "In 1999 v2.10.3 cost $1,250.00 on 2024-03-01 at 12:30:45, see 4111111111111112 now"
+    secret = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"
     cases = {
         "😀 ask jane.roe [at] example [dot] org today": "😀 ask [EMAIL] today",
         "ring (202) 555-0143, or +1 202 555 0143.": "ring [PHONE], or [PHONE].",
         "seen from 192[.]0[.]2[.]17 and 192.0.2.18": "seen from [IP] and [IP]",
-        'set token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567" first': 'set token = "[SECRET]" first',
+        f'set token = "{secret}" first': 'set token = "[SECRET]" first',
         "paid 4111.1111.1111.1111 by 4111111111111111@example.com": "paid [CARD] by [CARD]",
         harmless: harmless,
     }

@@ -55,7 +55,9 @@ def test_the_report_is_accurate_and_blind_to_held_out_labels(spark, data_dir, tm
     found = rows(queries.quality_scores(spark, data_dir))
     assert all(held == (zlib.crc32(str(i).encode()) % 4 == 2) for i, held, *_ in found)
     truth = dict(corpus.table_rows(data_dir, "labels", "doc_id", "quality"))
-    tested = [(truth[i], score, predicted) for i, held, score, predicted in found if held and i in truth]
+    tested = [
+        (truth[i], score, predicted) for i, held, score, predicted in found if held and i in truth
+    ]
     actual, scores, predicted = map(np.array, zip(*tested))
     assert (actual == predicted).mean() >= 0.97
     assert pairwise_auc(actual, scores) >= 0.98
@@ -71,7 +73,9 @@ def test_odd_rows_are_scored_each_by_itself(spark, classifier):
     docs = documents(spark, ODD_ROWS)
     together = rows(docs.coalesce(1).select("text", classifier.score()))
     assert together == rows(docs.repartition(11).select("text", classifier.score()))
-    assert all(0 <= score <= 1 and (corpus.words_of(text) or score == 0.5) for text, score in together)
+    assert all(
+        0 <= score <= 1 and (corpus.words_of(text) or score == 0.5) for text, score in together
+    )
 
 
 def test_without_examples_every_text_is_undecided(spark, labels):

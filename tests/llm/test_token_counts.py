@@ -38,7 +38,9 @@ def characters_of_tokens():
 
 
 def brute_force(tokens, sections, rule):
-    section_of = {place: i for i, (_, start, end) in enumerate(sections) for place in range(start, end)}
+    section_of = {
+        place: i for i, (_, start, end) in enumerate(sections) for place in range(start, end)
+    }
     counts, crossing, outside = [0] * len(sections), 0, 0
     for token in tokens:
         touched = Counter(section_of[place] for place in token if place in section_of)
@@ -61,8 +63,12 @@ def test_sections_that_cut_through_tokens(spark, vocabulary, characters_of_token
         cuts = sorted(chance.sample(range(len(text) + 1), 40))
         sections = [("part", *ends) for ends in zip(cuts, cuts[1:]) if chance.random() < 0.8]
         table.append((doc_id, text, sections))
-    found = counts_of(attribute_tokens(small_frame(spark, table, SECTIONED), vocabulary, "parts", rule))
-    assert found == [(i, *brute_force(characters_of_tokens(text), own, rule)) for i, text, own in table]
+    found = counts_of(
+        attribute_tokens(small_frame(spark, table, SECTIONED), vocabulary, "parts", rule)
+    )
+    assert found == [
+        (i, *brute_force(characters_of_tokens(text), own, rule)) for i, text, own in table
+    ]
     assert all(crossing for _, _, crossing, *_ in found)
 
 
@@ -75,9 +81,12 @@ def test_the_report_counts_every_paragraph(spark, tiny_dir, characters_of_tokens
 
 
 def test_fields_are_counted_within_one_encoding(spark, vocabulary):
-    records = small_frame(spark, [(1, "in", None, "formation")], "doc_id long, z string, y string, x string")
+    records = small_frame(
+        spark, [(1, "in", None, "formation")], "doc_id long, z string, y string, x string"
+    )
     found = attribute_tokens(join_fields(records, ["z", "y", "x"], ""), vocabulary, "sections")
-    assert rows(found, "n_tokens", "sections.name", "sections.tokens") == [(1, ["z", "y", "x"], [0, 0, 1])]
+    counted = rows(found, "n_tokens", "sections.name", "sections.tokens")
+    assert counted == [(1, ["z", "y", "x"], [0, 0, 1])]
 
 
 def test_untidy_sections(spark, vocabulary):
