@@ -153,14 +153,16 @@ def _links_to_pivots(suspects: DataFrame, pivots: DataFrame, banding: Banding) -
     leads = F.col("doc_id") == F.col("group")
     rows = followers.union(leaders).join(suspects.hint("merge"), "doc_id")
     roles = {"visits": leads, "hosts": ~leads, "component": F.col("doc_id")}
-    return _confirm(rows.withColumns(roles), pivots.count(), banding)
+    rows = rows.withColumns(roles).withColumn("elsewhere", F.array().cast("array<bigint>"))
+    return _confirm(rows, pivots.count(), banding)
 
 
 def _remaining_links(suspects: DataFrame, banding: Banding) -> DataFrame:
     """Links between the components of documents that share a bucket.
 
     All buckets of one left half are settled together. Members of its largest component only host,
-    so a huge group of copies is not compared with itself for the sake of a few strays.
+    so a huge group of copies is not compared with itself for the sake of a few strays. A pair that
+    shares several left halves is compared under the smallest, and is ``elsewhere`` for the others.
     """
     members = materialize(suspects.select("doc_id", "component", F.explode("lefts").alias("group")))
     unsettled = _in_mixed_groups(members).select("doc_id").distinct()
@@ -169,7 +171,9 @@ def _remaining_links(suspects: DataFrame, banding: Banding) -> DataFrame:
     members = materialize(_in_mixed_groups(members))
     rows = members.join(suspects.drop("component").hint("merge"), "doc_id")
     roles = {"visits": F.col("component") != F.col("largest"), "hosts": F.lit(True)}
-    return _confirm(rows.withColumns(roles), members.count(), banding)
+    elsewhere = F.filter("lefts", lambda left: left < F.col("group"))
+    rows = rows.withColumns(roles).withColumn("elsewhere", elsewhere)
+    return _confirm(rows, members.count(), banding)
 
 
 def _in_mixed_groups(members: DataFrame) -> DataFrame:
@@ -209,7 +213,8 @@ def _viable(suspects: DataFrame, banding: Banding) -> DataFrame:
 
 def _confirm(rows: DataFrame, row_count: int, banding: Banding) -> DataFrame:
     """Each side of a tile holds about ``tile_bytes`` or one task's share of rows at most."""
-    rows = rows.select("group", "visits", "hosts", "doc_id", "component", "rights", "text")
+    needed = ["doc_id", "component", "elsewhere", "rights", "text"]
+    rows = rows.select("group", "visits", "hosts", *needed)
     tile_rows = max(row_count / task_count(rows.sparkSession), MIN_TILE_ROWS)
     row_bytes = F.octet_length("text") + 8 * banding.halves
     load = F.greatest(row_bytes / banding.tile_bytes, F.lit(1 / tile_rows))
@@ -248,28 +253,42 @@ def _sign(block: pa.RecordBatch, banding: Banding) -> list:
     return [block["doc_id"], sizes, digests, lists]
 
 
+class _Sets:
+    """Sets of hashes that lie back to back, ready for intersecting one with many others."""
+
+    def __init__(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        distinct, self._codes = np.unique(values, return_inverse=True)
+        self._offsets, self._marked = offsets, np.zeros(len(distinct), bool)
+
+    def shared(self, row: int, others: np.ndarray) -> np.ndarray:
+        """How many values one set has in common with each of some others."""
+        own = self._codes[self._offsets[row] : self._offsets[row + 1]]
+        starts, ends = self._offsets[others], self._offsets[others + 1]
+        offsets = offsets_of(ends - starts)
+        places = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
+        self._marked[own] = True
+        found = self._marked[self._codes[places]]
+        self._marked[own] = False
+        return run_sums(found, offsets, np.int64)
+
+
 def _link_tile(tile: pa.RecordBatch, banding: Banding) -> list:
     """Confirm the candidates of a tile on their full sets. Gives one link per merged component."""
     blocks = [_shingle_sets(tile["text"][rows], banding) for rows in block_slices(tile["text"])]
     sizes = np.concatenate([np.diff(offsets) for _, offsets in blocks])
-    distinct, shingles = np.unique(np.concatenate([own for own, _ in blocks]), return_inverse=True)
-    offsets, in_visitor = offsets_of(sizes), np.zeros(len(distinct), bool)
-    rights, right_offsets = from_lists(tile["rights"])
+    shingles = _Sets(np.concatenate([own for own, _ in blocks]), offsets_of(sizes))
+    elsewhere, rights = (_Sets(*from_lists(tile[name])) for name in ("elsewhere", "rights"))
     hosts, components = np.array(tile["hosts"]), np.array(tile["component"])
     merged, into = [], []
     for row in np.flatnonzero(tile["visits"]):
-        same_key = np.isin(rights, rights[right_offsets[row] : right_offsets[row + 1]])
-        collides = run_sums(same_key, right_offsets, np.int64) > 0
-        partners = np.flatnonzero(hosts & collides & (components != components[row]))
-        own = shingles[offsets[row] : offsets[row + 1]]
-        partner, position = expand(sizes[partners])
-        in_visitor[own] = True
-        found = in_visitor[shingles[offsets[partners][partner] + position]]
-        in_visitor[own] = False
-        shared = np.bincount(partner[found], minlength=len(partners))
+        partners = np.flatnonzero(hosts & (components != components[row]))
+        partners = partners[elsewhere.shared(row, partners) == 0]
+        partners = partners[rights.shared(row, partners) > 0]
+        shared = shingles.shared(row, partners)
         similar = 100 * shared >= banding.min_percent * (sizes[row] + sizes[partners] - shared)
-        reached = np.unique(components[partners[similar]])
-        components[np.isin(components, reached)] = components[row]
-        merged += reached.tolist()
-        into += [components[row]] * len(reached)
+        if similar.any():
+            reached = np.unique(components[partners[similar]])
+            components[np.isin(components, reached)] = components[row]
+            merged += reached.tolist()
+            into += [components[row]] * len(reached)
     return [merged, into]
