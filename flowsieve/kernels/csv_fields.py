@@ -34,7 +34,7 @@ def split(lines: pa.Array) -> pa.ListArray:
     quotes = np.flatnonzero(data == ord('"'))
     if not len(quotes):
         return pc.split_pattern(lines, ",")
-    is_quoted, dropped = _quoting(data, offsets, quotes)
+    is_quoted, dropped = _simple_quoting(data, offsets, quotes) or _quoting(data, offsets, quotes)
     separates = (data == ord(",")) & ~is_quoted
     marked = np.delete(data | separates * np.uint8(_SEPARATOR), dropped)
     offsets = np.int32(offsets - dropped.searchsorted(offsets))
@@ -43,13 +43,29 @@ def split(lines: pa.Array) -> pa.ListArray:
     return pc.split_pattern(unquoted, bytes([_SEPARATOR])).view(pa.list_(pa.string()))
 
 
+def _between(bounds: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie between the first two bounds, the next two, and so on."""
+    is_inside = np.zeros(len(bounds) + 1, bool)
+    is_inside[1::2] = True
+    return np.repeat(is_inside, np.diff(bounds, prepend=0, append=size))
+
+
+def _simple_quoting(data: np.ndarray, offsets: np.ndarray, quotes: np.ndarray):
+    """``_quoting`` if every other quote opens a field that the next one closes; else None."""
+    may_open = np.r_[True, data == ord(",")]
+    may_open[offsets] = True
+    is_paired = not (quotes.searchsorted(offsets) % 2).any()
+    is_simple = is_paired and may_open[quotes[::2]].all()
+    return (_between(quotes, len(data)), quotes) if is_simple else None
+
+
 def _quoting(data: np.ndarray, offsets: np.ndarray, quotes: np.ndarray):
     """Which bytes lie between quotes, and the places of the quotes that are only markup.
 
     A run of an even number of quotes changes nothing. An odd one after a comma or at a line's start
     opens or closes; any other odd one closes or, outside quotes, is plain text.
     """
-    line = offsets.searchsorted(quotes, side="right") - 1
+    line = np.repeat(np.arange(len(offsets) - 1), np.diff(quotes.searchsorted(offsets)))
     firsts = np.flatnonzero((np.diff(quotes, prepend=-2) > 1) | (quotes == offsets[line]))
     starts, sizes, line = quotes[firsts], np.diff(firsts, append=len(quotes)), line[firsts]
     may_open, is_odd = (starts == offsets[line]) | (data[starts - 1] == ord(",")), sizes % 2 == 1
@@ -59,8 +75,7 @@ def _quoting(data: np.ndarray, offsets: np.ndarray, quotes: np.ndarray):
     is_inside = np.where(is_odd, may_open & ~was_inside, was_inside)
 
     ends = np.minimum(np.r_[starts[1:], len(data)], offsets[line + 1])
-    bounds = np.r_[0, np.c_[starts, ends][is_inside].ravel(), len(data)]
-    is_quoted = np.repeat(np.arange(len(bounds) - 1) % 2 == 1, np.diff(bounds))
+    is_quoted = _between(np.c_[starts, ends][is_inside].ravel(), len(data))
     kept = np.select([was_inside, may_open], [sizes // 2, (sizes - 1) // 2], sizes)
     return is_quoted, quotes[quotes >= np.repeat(starts + kept, sizes)]
 
