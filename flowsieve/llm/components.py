@@ -7,8 +7,7 @@ and in practice the number of steps grows with the logarithm of the longest path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.joins import count_groups, join_groups
-from flowsieve.runtime import materialize
+from flowsieve.llm.joins import count_groups, join_groups, store_narrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,10 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(node, other), F.least(node, other))
     large_star = True
     while True:
-        edges = materialize(edges.toDF("node", "other").distinct())
+        edges = store_narrow(edges.toDF("node", "other").distinct())
         ends = edges.union(edges.select("other", "node"))
         smallest = F.min(F.least(node, other)).alias("component")
-        nodes = materialize(count_groups(ends, ["node"], smallest))
+        nodes = store_narrow(count_groups(ends, ["node"], smallest))
         if not nodes.where((least < node) & (F.col("members") > 1)).count():
             return nodes.select("node", "component")
         ends = join_groups(ends, nodes, ["node"], spread_by="other")

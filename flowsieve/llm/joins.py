@@ -11,10 +11,17 @@ from flowsieve.operators.joins import each_below, join_lookup
 from flowsieve.runtime import materialize, task_count
 
 LANE_ROWS = 100_000
+NARROW_ROWS_PER_TASK = 100_000
 MAX_SALTED_KEYS = 20_000
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def store_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` short rows, and have them read by no more tasks than they keep busy."""
+    stored, cores = materialize(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, stored.count() // NARROW_ROWS_PER_TASK))
+
+
 def count_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key with the number of its ``members`` and any further aggregates."""
     return rows.groupBy(*keys).agg(F.count("*").alias("members"), *aggregates)
@@ -75,7 +82,7 @@ def meet_in_tiles(
     """
     lanes, parts = (F.ceil(F.sum(F.when(F.col(role), load))) for role in ("visits", "hosts"))
     shapes = rows.groupBy("group").agg(lanes.alias("lanes"), parts.alias("parts"))
-    crowded = materialize(shapes.where(F.greatest("lanes", "parts") > 1))
+    crowded = store_narrow(shapes.where(F.greatest("lanes", "parts") > 1))
     rows = join_lookup(rows, crowded, "group", crowded.count(), spread_by, "left")
 
     lanes, parts = (F.coalesce(side, F.lit(1)) for side in ("lanes", "parts"))

@@ -34,7 +34,13 @@ from flowsieve.llm.arrays import (
     to_lists,
 )
 from flowsieve.llm.components import connected_components, with_component
-from flowsieve.llm.joins import count_groups, filter_by_keys, join_groups, meet_in_tiles
+from flowsieve.llm.joins import (
+    count_groups,
+    filter_by_keys,
+    join_groups,
+    meet_in_tiles,
+    store_narrow,
+)
 from flowsieve.llm.texts import block_slices, id_and_text, map_blocks, split_words, unused_name
 from flowsieve.runtime import materialize, task_count
 
@@ -76,7 +82,7 @@ def near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     signed = materialize(map_blocks(docs, partial(_sign, banding=banding), schema))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     leader, halves = F.min("doc_id").alias("leader"), F.first("halves").alias("halves")
-    sets = materialize(count_groups(signed.where(linkable), ["digest"], leader, halves))
+    sets = store_narrow(count_groups(signed.where(linkable), ["digest"], leader, halves))
 
     keyed = _shared_halves(sets.select(F.col("leader").alias("doc_id"), "halves"))
     pivots = _pivots(keyed)
@@ -84,11 +90,12 @@ def near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     suspects = materialize(suspects.join(keyed.hint("merge"), "doc_id"))
     components = connected_components(_links_to_pivots(suspects, pivots, banding))
     missed = _remaining_links(with_component(suspects, "doc_id", components), banding)
-    components = connected_components(components.union(missed))
 
     classes = with_component(sets.select("digest", "members", "leader"), "leader", components)
+    classes = classes.withColumnRenamed("component", "part")
+    classes = with_component(classes, "part", connected_components(missed))
     rows = signed.drop("halves")
-    labelled = join_groups(rows.where(linkable), materialize(classes), ["digest"], "doc_id")
+    labelled = join_groups(rows.where(linkable), store_narrow(classes), ["digest"], "doc_id")
     alone = rows.where(~linkable).withColumn("component", F.col("doc_id"))
     return labelled.unionByName(alone, allowMissingColumns=True).select(
         "doc_id",
@@ -104,7 +111,7 @@ def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataF
     Of rows that share an id, only one with the smallest text stays. Rows without an id all stay.
     """
     verdicts = count_groups(near_duplicates(docs, banding), ["doc_id"], F.min("kept").alias("kept"))
-    affected = materialize(verdicts.where(~F.col("kept") | (F.col("members") > 1)))
+    affected = store_narrow(verdicts.where(~F.col("kept") | (F.col("members") > 1)))
     untouched = filter_by_keys(docs, F.col("doc_id"), affected.select("doc_id"), "anti")
     repeated = filter_by_keys(docs, F.col("doc_id"), affected.where("kept").select("doc_id"))
     copy = unused_name(docs, "copy")
@@ -119,7 +126,7 @@ def _shared_halves(sets: DataFrame) -> DataFrame:
     A table key can only be shared if both its halves are, so most sets never form any.
     """
     halves = sets.select("doc_id", F.explode("halves").alias("half"))
-    shared = materialize(count_groups(halves, ["half"]).where(F.col("members") > 1))
+    shared = store_narrow(count_groups(halves, ["half"]).where(F.col("members") > 1))
     is_left = F.col("half") % 2 == 0
     keyed = (
         join_groups(halves, shared, ["half"], "doc_id")
@@ -129,7 +136,7 @@ def _shared_halves(sets: DataFrame) -> DataFrame:
             F.collect_set(F.when(~is_left, F.col("half"))).alias("rights"),
         )
     )
-    return materialize(keyed.where((F.size("lefts") > 0) & (F.size("rights") > 0)))
+    return store_narrow(keyed.where((F.size("lefts") > 0) & (F.size("rights") > 0)))
 
 
 def _pivots(keyed: DataFrame) -> DataFrame:
@@ -140,11 +147,11 @@ def _pivots(keyed: DataFrame) -> DataFrame:
         .select("doc_id", F.xxhash64("left", "right").alias("bucket"))
     )
     buckets = count_groups(entries, ["bucket"], F.min("doc_id").alias("leader"))
-    buckets = materialize(buckets.where(F.col("members") > 1))
+    buckets = store_narrow(buckets.where(F.col("members") > 1))
     votes = count_groups(join_groups(entries, buckets, ["bucket"], "doc_id"), ["doc_id", "leader"])
     ranked = F.struct((-F.col("members")).alias("rank"), "leader")
     best = F.min(F.when(F.col("leader") != F.col("doc_id"), ranked))["leader"]
-    return materialize(votes.groupBy("doc_id").agg(best.alias("pivot")))
+    return store_narrow(votes.groupBy("doc_id").agg(best.alias("pivot")))
 
 
 def _links_to_pivots(suspects: DataFrame, pivots: DataFrame, banding: Banding) -> DataFrame:
@@ -154,7 +161,7 @@ def _links_to_pivots(suspects: DataFrame, pivots: DataFrame, banding: Banding) -
     rows = followers.union(leaders).join(suspects.hint("merge"), "doc_id")
     roles = {"visits": leads, "hosts": ~leads, "component": F.col("doc_id")}
     rows = rows.withColumns(roles).withColumn("elsewhere", F.array().cast("array<bigint>"))
-    return _confirm(rows, pivots.count(), banding)
+    return _confirm(rows, banding)
 
 
 def _remaining_links(suspects: DataFrame, banding: Banding) -> DataFrame:
@@ -164,16 +171,17 @@ def _remaining_links(suspects: DataFrame, banding: Banding) -> DataFrame:
     so a huge group of copies is not compared with itself for the sake of a few strays. A pair that
     shares several left halves is compared under the smallest, and is ``elsewhere`` for the others.
     """
-    members = materialize(suspects.select("doc_id", "component", F.explode("lefts").alias("group")))
+    members = store_narrow(
+        suspects.select("doc_id", "component", F.explode("lefts").alias("group"))
+    )
     unsettled = _in_mixed_groups(members).select("doc_id").distinct()
     viable = _viable(suspects.join(unsettled.hint("merge"), "doc_id", "semi"), banding)
-    members = materialize(members.join(viable.hint("merge"), "doc_id", "semi"))
-    members = materialize(_in_mixed_groups(members))
-    rows = members.join(suspects.drop("component").hint("merge"), "doc_id")
+    members = store_narrow(members.join(viable.hint("merge"), "doc_id", "semi"))
+    rows = _in_mixed_groups(members).join(suspects.drop("component").hint("merge"), "doc_id")
     roles = {"visits": F.col("component") != F.col("largest"), "hosts": F.lit(True)}
     elsewhere = F.filter("lefts", lambda left: left < F.col("group"))
     rows = rows.withColumns(roles).withColumn("elsewhere", elsewhere)
-    return _confirm(rows, members.count(), banding)
+    return _confirm(rows, banding)
 
 
 def _in_mixed_groups(members: DataFrame) -> DataFrame:
@@ -187,7 +195,7 @@ def _in_mixed_groups(members: DataFrame) -> DataFrame:
             F.count("*").alias("components"),
         )
     )
-    mixed = materialize(groups.where(F.col("components") > 1).drop("components"))
+    mixed = store_narrow(groups.where(F.col("components") > 1).drop("components"))
     return join_groups(members, mixed, ["group"], "doc_id")
 
 
@@ -211,11 +219,11 @@ def _viable(suspects: DataFrame, banding: Banding) -> DataFrame:
     return texts.join(hopeless.hint("merge"), "owner", "anti").select("doc_id")
 
 
-def _confirm(rows: DataFrame, row_count: int, banding: Banding) -> DataFrame:
+def _confirm(rows: DataFrame, banding: Banding) -> DataFrame:
     """Each side of a tile holds about ``tile_bytes`` or one task's share of rows at most."""
     needed = ["doc_id", "component", "elsewhere", "rights", "text"]
-    rows = rows.select("group", "visits", "hosts", *needed)
-    tile_rows = max(row_count / task_count(rows.sparkSession), MIN_TILE_ROWS)
+    rows = materialize(rows.select("group", "visits", "hosts", *needed))
+    tile_rows = max(rows.count() / task_count(rows.sparkSession), MIN_TILE_ROWS)
     row_bytes = F.octet_length("text") + 8 * banding.halves
     load = F.greatest(row_bytes / banding.tile_bytes, F.lit(1 / tile_rows))
     work = partial(_link_tile, banding=banding)
