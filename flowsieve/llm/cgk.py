@@ -25,6 +25,7 @@ TABLE_EVERY = 8
 WINDOWS_AT_ONCE = 16_384
 MAX_WALKS = 32
 TRIALS = 400
+TRIALS_AT_ONCE = 25
 # The 32-bit golden ratio, an odd multiplier that spreads a character over the high bits.
 KEY_FACTOR = np.uint32(0x9E3779B1)
 
@@ -126,11 +127,16 @@ def calibrate(size: int, length: int, edits: int, target_recall: float) -> tuple
     band = min(BAND_STEPS, length - length // 4)
     windows = Windows(size, min(size // 2, length - band), band, walks=0)
     while True:
-        originals, copies = zip(*missed)
-        indexed = hash_columns(*table_keys(originals, windows, windows.walks, 1)[:2])
-        keys, rows, _ = table_keys(copies, windows, windows.walks, windows.stride)
-        hits = set(rows[np.isin(hash_columns(keys, rows), indexed)].tolist())
-        missed = [trial for row, trial in enumerate(missed) if row not in hits]
+        batches = (missed[i : i + TRIALS_AT_ONCE] for i in range(0, len(missed), TRIALS_AT_ONCE))
+        missed = [trial for batch in batches for trial in _missed_by_next_walk(batch, windows)]
         windows, recall = replace(windows, walks=windows.walks + 1), 1 - len(missed) / TRIALS
         if recall >= target_recall or windows.walks == MAX_WALKS:
             return windows, recall
+
+
+def _missed_by_next_walk(trials: list[tuple[str, str]], windows: Windows) -> list[tuple[str, str]]:
+    originals, copies = zip(*trials)
+    indexed = hash_columns(*table_keys(originals, windows, windows.walks, 1)[:2])
+    keys, rows, _ = table_keys(copies, windows, windows.walks, windows.stride)
+    hits = set(rows[np.isin(hash_columns(keys, rows), indexed)].tolist())
+    return [trial for row, trial in enumerate(trials) if row not in hits]

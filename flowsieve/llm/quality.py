@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,9 +89,7 @@ def fit_classifier(
     once. Without any example every text scores 0.5.
     """
     sample = _sample(docs, labels, label, training)
-    texts = sample["text"].combine_chunks()
-    bags = [_bag(texts[row : row + 1]) for row in range(len(texts))]
-    return _descend(bags, sample["label"].to_pylist(), training)
+    return _descend(_bags(sample["text"]), sample["label"].to_pylist(), training)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> pa.Table:
@@ -108,7 +107,8 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training)
         .select("example", (F.sum(size).over(Window.orderBy(order)) - size).alias("bytes_before"))
         .where(F.col("bytes_before") < training.max_bytes)
     )
-    return examples.join(F.broadcast(affordable), "example").toArrow().sort_by("example")
+    sample = examples.join(F.broadcast(affordable), "example").orderBy("example")
+    return sample.select("text", "label").toArrow()
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -146,11 +146,20 @@ def _mark_repeats(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _bag(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of one text, and the share of its features in each."""
-    features = np.concatenate([buckets.astype(np.int32) for buckets, _ in _features(text)])
-    buckets, counts = np.unique(features, return_counts=True)
-    return buckets, (counts / max(len(features), 1)).astype(np.float32)
+def _bags(texts: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct buckets of each text, and the share of its features in each.
+
+    All are views of two large arrays. Unlike many small ones, these are given back to the system.
+    """
+    room = (len(CHARACTER_NGRAMS) + 3) * pc.sum(pc.binary_length(texts), min_count=0).as_py()
+    buckets, shares, bags, used = np.empty(room, np.int32), np.empty(room, np.float32), [], 0
+    for text in texts:
+        features = np.concatenate([own.astype(np.int32) for own, _ in _features(pa.array([text]))])
+        distinct, counts = np.unique(features, return_counts=True)
+        own = slice(used, used + len(distinct))
+        buckets[own], shares[own], used = distinct, counts / max(len(features), 1), own.stop
+        bags.append((buckets[own], shares[own]))
+    return bags
 
 
 def _descend(
