@@ -4,13 +4,14 @@ Runs of up to three words, and the character n-grams inside words, are hashed in
 learned vectors. A document is the mean of its vectors, and a softmax over that mean gives its class
 (Joulin et al., "Bag of Tricks for Efficient Text Classification", EACL 2017). Word triples that
 recur within a text all share one vector, so that the model can learn repetition whatever is
-repeated.
+repeated. Plain words, without case and punctuation, have a part of the table to themselves.
 
-The model is fitted by stochastic gradient descent on a bounded sample. Scoring is one pass over the
-corpus without a shuffle, with a table of fixed size.
+The model is fitted by stochastic gradient descent on a bounded sample, with larger steps for the
+vectors that tell the classes apart. So it also learns labels that hang on a few words of a long
+text. Scoring is one pass over the corpus without a shuffle, with a table of fixed size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flowsieve.llm.arrays import GOLDEN, mix, run_sums
 from flowsieve.llm.samples import sample_rows
@@ -33,9 +35,19 @@ from flowsieve.llm.texts import (
 from flowsieve.runtime import materialize
 
 BUCKET_BITS = 18
+# The buckets of n-grams come first, and as many for plain words follow.
+NGRAM_BUCKETS = 1 << BUCKET_BITS
+BUCKETS = 2 * NGRAM_BUCKETS
 CHARACTER_NGRAMS = (2, 3, 4)
 # The 32-bit golden ratio, an odd multiplier that spreads a character over the high bits.
 ROLLING_FACTOR = np.uint32(0x9E3779B1)
+# A bucket counts as seen in so many further texts, shared between the classes by their sizes.
+PRIOR_TEXTS = 10
+MIN_PACE = 1e-6
+# A word is outnumbered by its n-grams, and shares these with unrelated words.
+PLAIN_WORD_PACE = 64
+
+Bag = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -63,21 +75,27 @@ class Classifier:
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text has label 1. A text without words gets 0.5."""
-        # Averaging commutes with the output layer, so tasks need only one number per bucket.
-        log_odds = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
+        return score_together({"score": self}, text)["score"]
+
 
-        @F.arrow_udf("double")
-        def probability(texts: pa.Array) -> pa.Array:
-            means = np.zeros(len(texts))
-            for rows in block_slices(texts):
-                totals, counts = 0.0, 0
-                for buckets, offsets in _features(texts[rows]):
-                    totals += run_sums(log_odds.take(buckets), offsets, np.float64)
-                    counts += np.diff(offsets)
-                means[rows] = totals / np.maximum(counts, 1)
-            return pa.array((1 + np.tanh(means / 2)) / 2)
+def score_together(classifiers: Mapping[str, Classifier], text: Column | str = "text") -> Column:
+    """A struct of each named classifier's ``score``, for which a text is hashed only once."""
+    names = list(classifiers)
+    # Averaging commutes with the output layer, so tasks need only one number per bucket.
+    tables = [own.embeddings @ np.diff(own.output)[:, 0] for own in classifiers.values()]
 
-        return probability(whole_text(text))
+    @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in names]))
+    def probabilities(texts: pa.Array) -> pa.Array:
+        log_odds, counts = np.zeros((len(tables), len(texts))), np.zeros(len(texts))
+        for rows in block_slices(texts):
+            for buckets, offsets in _features(texts[rows]):
+                counts[rows] += np.diff(offsets)
+                for totals, table in zip(log_odds, tables):
+                    totals[rows] += run_sums(table.take(buckets), offsets, np.float64)
+        means = log_odds / np.maximum(counts, 1)
+        return pa.StructArray.from_arrays(list((1 + np.tanh(means / 2)) / 2), names)
+
+    return probabilities(whole_text(text))
 
 
 def fit_classifier(
@@ -116,7 +134,9 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = split_words(texts)
     pairs = _extend(words.hashes, words)
     for hashes in words.hashes, pairs, _mark_repeats(_extend(pairs, words), words.offsets):
-        yield (hashes % (1 << BUCKET_BITS)).view(np.int64), words.offsets
+        yield (hashes % NGRAM_BUCKETS).view(np.int64), words.offsets
+    plain = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), "[[:punct:]]+", " "))
+    yield (plain.hashes % NGRAM_BUCKETS).view(np.int64) + NGRAM_BUCKETS, plain.offsets
 
     # A space marks a word's edges. An n-gram may start or end with one, but holds none inside.
     characters, offsets = code_points([f" {text} " for text in texts.to_pylist()])
@@ -146,12 +166,12 @@ def _mark_repeats(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _bags(texts: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _bags(texts: pa.ChunkedArray) -> list[Bag]:
     """The distinct buckets of each text, and the share of its features in each.
 
     All are views of two large arrays. Unlike many small ones, these are given back to the system.
     """
-    room = (len(CHARACTER_NGRAMS) + 3) * pc.sum(pc.binary_length(texts), min_count=0).as_py()
+    room = (len(CHARACTER_NGRAMS) + 4) * pc.sum(pc.binary_length(texts), min_count=0).as_py()
     buckets, shares, bags, used = np.empty(room, np.int32), np.empty(room, np.float32), [], 0
     for text in texts:
         features = np.concatenate([own.astype(np.int32) for own, _ in _features(pa.array([text]))])
@@ -162,12 +182,26 @@ def _bags(texts: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
     return bags
 
 
-def _descend(
-    bags: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequence[int], training: Training
-) -> Classifier:
+def _paces(bags: Sequence[Bag], labels: Sequence[int]) -> np.ndarray:
+    """Each bucket's relative step size: the square of its log-count ratio between the classes.
+
+    This has the effect of the feature scaling in Wang and Manning, "Baselines and Bigrams", ACL
+    2012, but leaves a document the plain mean of its vectors.
+    """
+    texts = np.zeros((2, BUCKETS), np.float32)
+    for (buckets, _), label in zip(bags, labels):
+        texts[label, buckets] += 1
+    totals = texts.sum(axis=1, keepdims=True) + 1
+    rates = np.log(texts / totals + PRIOR_TEXTS / totals.sum())
+    paces = (rates[1] - rates[0]) ** 2 + MIN_PACE
+    paces[NGRAM_BUCKETS:] *= PLAIN_WORD_PACE
+    return paces
+
+
+def _descend(bags: Sequence[Bag], labels: Sequence[int], training: Training) -> Classifier:
     """Minimise the softmax's cross entropy, with a learning rate that falls linearly to zero."""
-    random = np.random.default_rng(training.seed)
-    embeddings = np.zeros((1 << BUCKET_BITS, training.dimensions), np.float32)
+    random, paces = np.random.default_rng(training.seed), _paces(bags, labels)
+    embeddings = np.zeros((BUCKETS, training.dimensions), np.float32)
     output = random.normal(size=(training.dimensions, 2)).astype(np.float32)
     examples = [row for row, (buckets, _) in enumerate(bags) if len(buckets)]
     epochs = -(-training.steps // len(examples)) if examples else 0
@@ -181,6 +215,7 @@ def _descend(
         error[labels[row]] -= 1
         error *= training.learning_rate * (1 - step / training.steps)
         # Scaled so that the mean moves equally far for a short and for a long document.
-        embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), output @ error)
+        moves = shares * paces.take(buckets)
+        embeddings[buckets] = vectors - np.outer(moves / (moves @ shares), output @ error)
         output -= np.outer(mean, error) / (1 + mean @ mean)
     return Classifier(embeddings, output)

@@ -24,6 +24,7 @@ from flowsieve.llm.token_counts import attribute_tokens, load_vocabulary
 from flowsieve.runtime import spread
 
 MIN_QUALITY = 0.7
+TOXIC_FROM = 0.7
 SHARDS = 24
 
 

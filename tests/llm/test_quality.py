@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.llm import quality, queries
-from flowsieve.llm.quality import Training, fit_classifier
+from flowsieve.llm.quality import Training, fit_classifier, score_together
 from flowsieve.runtime import small_frame
 from tests.helpers import pairwise_auc, rows
 from tests.llm import corpus
@@ -37,6 +37,32 @@ def test_subwords_carry_over_to_unseen_words(spark, classifier):
     assert all((score >= 0.7) == (doc_id % 3 > 0) for doc_id, score in scores)
 
 
+def test_a_label_that_hangs_on_a_few_words_is_learnt_in_any_spelling(spark):
+    def with_marker(doc_id, spell):
+        # Made-up insults, which are one word in a hundred of every fifth text.
+        marker = spell(("grumblewort", "snarfle", "blatherskite")[doc_id % 3])
+        parts = (prose(3 * doc_id + part, 66) for part in range(3))
+        return doc_id, (" " if doc_id % 5 else f" {marker} ").join(parts)
+
+    seen = [with_marker(i, str) for i in range(400)]
+    unseen = [with_marker(i, lambda word: f"**{word.upper()}**") for i in range(400, 500)]
+    marked = labels_of(spark, [(i, int(i % 5 == 0)) for i, _ in seen])
+    model = fit_classifier(documents(spark, seen), marked, training=QUICK)
+    scores = rows(documents(spark, unseen).select("doc_id", model.score()))
+    assert all((score >= 0.5) == (doc_id % 5 == 0) for doc_id, score in scores)
+
+
+def test_classifiers_score_together_as_alone_and_one_class_is_enough(spark, classifier):
+    docs = documents(spark, TABLE)
+    never = fit_classifier(docs, labels_of(spark, [(i, 0) for i in range(50)]), training=QUICK)
+    both = score_together({"good": classifier, "never": never})
+    together = rows(docs.select("doc_id", both["good"], both["never"]))
+    assert together == rows(docs.select("doc_id", classifier.score(), never.score().alias("n")))
+    assert all(score < 0.5 for *_, score in together)
+    filtered = docs.repartition(2).where((both["good"] > 0.5) & (both["never"] < 0.5))
+    assert corpus.physical_plan(filtered).count("probabilities(") == 1
+
+
 def test_the_model_ignores_partitioning_and_useless_labels(spark, labels, classifier):
     useless = labels_of(spark, [(None, 1), (250, None), (251, 7), (9_999, 0), (1, 1)])
     docs = with_clashing_columns(documents(spark, TABLE[::-1] + TABLE[:9])).repartition(3)
