@@ -15,20 +15,24 @@ from pyspark.sql import functions as F
 from flowsieve.llm.decontamination import drop_contaminated
 from flowsieve.llm.minhash import drop_near_duplicates
 from flowsieve.llm.mixing import mix_sources
-from flowsieve.llm.quality import fit_classifier
-from flowsieve.llm.queries import MIN_QUALITY, MIX, SHARDS, read_table
+from flowsieve.llm.quality import fit_classifier, score_together
+from flowsieve.llm.queries import MIN_QUALITY, MIX, SHARDS, TOXIC_FROM, read_table
 from flowsieve.llm.sharding import assign_shards, write_shards
 from flowsieve.runtime import new_folder, spread
 from flowsieve.session import build_session
 
+LABELS = ("quality", "toxic")
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier trained on the quality labels accepts.
+    """Keep what the classifier, fitted once for each label, finds good and not toxic.
 
-    Texts without words are rejected, and so is everything if no document has a label.
+    Texts without words are rejected, and so is everything if no document has a quality label.
+    Nothing counts as toxic if no document is labelled so.
     """
-    classifier = fit_classifier(docs, read_table(spark, sf_dir, "labels"))
-    return spread(docs).where(classifier.score() >= MIN_QUALITY)
+    labels = read_table(spark, sf_dir, "labels")
+    scores = score_together({own: fit_classifier(docs, labels, own) for own in LABELS})
+    return spread(docs).where((scores["quality"] >= MIN_QUALITY) & (scores["toxic"] < TOXIC_FROM))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
