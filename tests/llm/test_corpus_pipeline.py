@@ -23,7 +23,9 @@ def run_stages(spark, docs, data_dir, folder):
 def test_each_stage_catches_what_was_planted_for_it(spark, data_dir, tmp_path):
     texts = dict(corpus.table_rows(data_dir, "documents", "doc_id", "text"))
     items = [text for (text,) in corpus.table_rows(data_dir, "benchmark", "text")]
-    good = {i for i, label in corpus.table_rows(data_dir, "labels", "doc_id", "quality") if label}
+    labels = corpus.table_rows(data_dir, "labels", "doc_id", "quality", "toxic")
+    toxic = {i for i, _, is_toxic in labels if is_toxic}
+    good = {i for i, is_good, _ in labels if is_good} - toxic
     original, host = [texts[i] for i in sorted(good) if len(texts[i]) > 3_000][:2]
     # Made-up junk, copies and a leak with one character dropped.
     junk, copy, near_copy, leak = planted = range(10**6, 10**6 + 4)
@@ -35,6 +37,7 @@ def test_each_stage_catches_what_was_planted_for_it(spark, data_dir, tmp_path):
     accepted_ids, unique_ids, clean_ids = (dict(own).keys() for own in (accepted, unique, clean))
     assert accepted_ids & set(planted) == {copy, near_copy, leak} and junk not in accepted_ids
     assert len(good & accepted_ids) >= 0.99 * len(good)
+    assert len(toxic & accepted_ids) <= 0.05 * len(toxic)
     assert unique_ids & set(planted) == {leak}
     assert len({text for _, text in unique}) == len(unique) > 0.85 * len(accepted)
     leaking = {i for i, text in unique if any(item in text for item in items)}
