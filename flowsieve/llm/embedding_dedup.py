@@ -7,22 +7,29 @@ budget. A random rotation first spreads the variance evenly over the blocks.
 Each block is range-joined on a grid: a vector hosts its own cell and visits the cells that its
 budget reaches. A candidate pair is verified on the whole vectors, and counted by the first block
 that finds it. Tasks return link counts and spanning edges, never the pairs.
+
+A large group of near copies would fill the same cells in every block. Vectors within half the
+linking angle of its centre form a crowd: all of them are linked, by the triangle inequality, so
+they are counted and then joined only with the vectors outside it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.arrays import hash_columns, offsets_of, to_lists
 from flowsieve.llm.components import connected_components, with_component
-from flowsieve.llm.joins import count_groups, join_groups, meet_in_tiles
+from flowsieve.llm.joins import count_groups, join_groups, meet_in_tiles, store_narrow
+from flowsieve.llm.samples import sample_rows
+from flowsieve.operators.joins import join_lookup
 from flowsieve.runtime import materialize
 
 # Cells much narrower than the search radius would only multiply the visits.
@@ -33,6 +40,8 @@ PAIRS_AT_ONCE = 1 << 16
 VECTORS_AT_ONCE = 2_048
 # A tile takes fewer vectors if they have more coordinates than this.
 TILE_DIMS = 64
+MIN_SAMPLED_MEMBERS = 8
+NO_CROWD = -1
 
 
 @dataclass(frozen=True)
@@ -40,7 +49,8 @@ class Pigeonhole:
     """Vectors are linked from a cosine of ``min_cosine``. The other settings affect only the work.
 
     Blocks have about ``block_dims`` coordinates, the grid aims at ``cell_rows`` vectors to a cell,
-    and a task compares about ``tile_rows`` vectors with as many again at most.
+    and a task compares about ``tile_rows`` vectors with as many again at most. The centres of
+    crowds are looked for among ``crowd_sample`` vectors.
     """
 
     min_cosine: float = 0.95
@@ -48,6 +58,7 @@ class Pigeonhole:
     cell_rows: int = 4_096
     tile_rows: int = 16_384
     seed: int = 42
+    crowd_sample: int = 2_048
     _rotations: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def blocks(self, vectors: np.ndarray) -> list[tuple[np.ndarray, float]]:
@@ -56,7 +67,7 @@ class Pigeonhole:
         if dims not in self._rotations:
             gaussian = np.random.default_rng(self.seed).normal(size=(dims, dims))
             self._rotations[dims] = np.linalg.qr(gaussian).Q
-        rotated = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self._rotations[dims]
+        rotated = _units(vectors) @ self._rotations[dims]
         per_dim = (2 - 2 * self.min_cosine) / dims
         blocks = np.array_split(rotated, math.ceil(dims / self.block_dims), axis=1)
         return [(block.copy(), per_dim * block.shape[1] + SLACK) for block in blocks]
@@ -99,16 +110,81 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _links(distinct: DataFrame, join: Pigeonhole) -> DataFrame:
-    """Per tile and linked vector: the rows it ``links`` to there, and a ``root`` it reaches."""
+    """Per vector and tile or crowd: the rows it ``links`` to there, and a ``root`` it reaches."""
     vectors = distinct.select("leader", "digest", "members", "embedding")
-    place = partial(_place, join=join, cells=distinct.count() / join.cell_rows)
-    stay = "struct<group: bigint, block: int, at_home: boolean>"
-    placed = vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, stays array<{stay}>")
-    rows = materialize(placed).select(*vectors.columns, F.inline("stays"))
-    rows = rows.withColumns({"visits": F.lit(True), "hosts": F.col("at_home")})
+    cells, centres = distinct.count() / join.cell_rows, _centres(vectors, join)
+    place = partial(_place, join=join, cells=cells, centres=centres)
+    added = "crowd bigint, stays array<struct<group: bigint, block: int, at_home: boolean>>"
+    placed = materialize(vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, {added}"))
+    rows = _with_roles(placed.select(*vectors.columns, "crowd", F.inline("stays")))
     schema = "leader bigint, digest bigint, links bigint, root bigint"
     load = F.greatest(F.size("embedding") / TILE_DIMS, F.lit(1.0)) / join.tile_rows
-    return meet_in_tiles(rows, "digest", load, partial(_link_tile, join=join), schema)
+    compared = meet_in_tiles(rows, "digest", load, partial(_link_tile, join=join), schema)
+    return compared.unionByName(_links_within_crowds(placed))
+
+
+def _centres(vectors: DataFrame, join: Pigeonhole) -> dict[int, np.ndarray]:
+    """Per length of vector: the mean directions of the groups that stand out in a sample."""
+    sample = sample_rows(vectors, F.col("digest"), join.crowd_sample, join.seed)
+    centres = {}
+    for dims, alike in _by_length(sample.select("embedding").toArrow()):
+        left, sums = _units(_matrix(alike["embedding"].combine_chunks())), []
+        while len(left):
+            near = np.append(True, left[1:] @ left[0] >= join.min_cosine)
+            if near.sum() >= MIN_SAMPLED_MEMBERS:
+                sums.append(left[near].sum(axis=0))
+            left = left[~near]
+        if sums:
+            centres[dims] = _units(np.array(sums))
+    return centres
+
+
+def _crowds(vectors: np.ndarray, centres: np.ndarray | None, join: Pigeonhole) -> np.ndarray:
+    """The number of each vector's crowd. Vectors of different lengths never share one."""
+    if centres is None:
+        return np.full(len(vectors), NO_CROWD)
+    inside = _units(vectors) @ centres.T >= math.sqrt((1 + join.min_cosine) / 2) + SLACK
+    numbers = vectors.shape[1] * join.crowd_sample + inside.argmax(axis=1)
+    return np.where(inside.any(axis=1), numbers, NO_CROWD)
+
+
+def _links_within_crowds(placed: DataFrame) -> DataFrame:
+    """There are fewer crowds than sampled vectors, so their totals can be broadcast."""
+    members = placed.where(F.col("crowd") != NO_CROWD)
+    size, root = F.sum("members").alias("size"), F.min("leader").alias("root")
+    counted = members.join(F.broadcast(members.groupBy("crowd").agg(size, root)), "crowd")
+    links = (F.col("size") - F.col("members")).alias("links")
+    return counted.select("leader", "digest", links, "root")
+
+
+def _with_roles(stays: DataFrame) -> DataFrame:
+    """Say who ``visits`` and who ``hosts``, so that a cell's largest crowd never meets itself.
+
+    Such a cell becomes two groups. In one the outsiders visit all hosts, and in the other the crowd
+    visits the outsiders. Both grow only linearly with the crowd.
+    """
+    crowds = count_groups(stays.where(F.col("crowd") != NO_CROWD), ["group", "crowd"])
+    largest = F.max(F.struct("members", "crowd"))["crowd"].alias("largest")
+    cells = store_narrow(crowds.groupBy("group").agg(largest))
+    stays = join_lookup(stays, cells, "group", cells.count(), "digest", "left")
+    turns = F.when(F.col("largest").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
+    inside, crowd_visits = F.col("crowd").eqNullSafe(F.col("largest")), F.col("crowd_visits")
+    roles = {
+        "group": F.xxhash64("group", crowd_visits),
+        "visits": inside == crowd_visits,
+        "hosts": F.col("at_home") & ~(inside & crowd_visits),
+    }
+    cast = stays.withColumn("crowd_visits", F.explode(turns)).withColumns(roles)
+    return cast.where(F.col("visits") | F.col("hosts")).drop("largest", "crowd_visits")
+
+
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    lengths = np.array(pc.list_value_length(rows["embedding"]))
+    return ((dims, rows.filter(lengths == dims)) for dims in np.unique(lengths).tolist())
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
@@ -119,15 +195,19 @@ def _matrix(embeddings: pa.ListArray) -> np.ndarray:
 
 
 def _place(
-    batches: Iterator[pa.RecordBatch], join: Pigeonhole, cells: float
+    batches: Iterator[pa.RecordBatch],
+    join: Pigeonhole,
+    cells: float,
+    centres: Mapping[int, np.ndarray],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = batch["embedding"].value_lengths().to_numpy()
-        for dims in np.unique(lengths):
-            alike = batch.filter(lengths == dims)
+        for dims, alike in _by_length(batch):
             for first in range(0, len(alike), VECTORS_AT_ONCE):
                 rows = alike.slice(first, VECTORS_AT_ONCE)
-                yield rows.append_column("stays", _stays(_matrix(rows["embedding"]), join, cells))
+                vectors = _matrix(rows["embedding"])
+                crowds = pa.array(_crowds(vectors, centres.get(dims), join))
+                rows = rows.append_column("crowd", crowds)
+                yield rows.append_column("stays", _stays(vectors, join, cells))
 
 
 def _stays(vectors: np.ndarray, join: Pigeonhole, cells: float) -> pa.ListArray:
@@ -184,12 +264,13 @@ def _link_tile(tile: pa.RecordBatch, join: Pigeonhole) -> list:
     tile = tile.sort_by([("leader", "ascending"), ("digest", "ascending")])
     vectors, number = _matrix(tile["embedding"]), tile["block"][0].as_py()
     blocks, norms = join.blocks(vectors), np.linalg.norm(vectors, axis=1)
-    members, at_home = np.array(tile["members"]), np.array(tile["at_home"])
+    members, at_home, crowds = (np.array(tile[name]) for name in ("members", "at_home", "crowd"))
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     sides = np.flatnonzero(tile["visits"]), np.flatnonzero(tile["hosts"])
     for left, right in _range_join(*blocks[number], *sides):
         # Two vectors of one cell visit each other, and only one of these visits counts.
         counts = (left < right) | ~at_home[left]
+        counts &= (crowds[left] != crowds[right]) | (crowds[left] == NO_CROWD)
         for earlier, (block, budget) in enumerate(blocks[: number + 1]):
             left, right = left[counts], right[counts]
             within = ((block[left] - block[right]) ** 2).sum(axis=1) <= budget
