@@ -46,6 +46,7 @@ PRIOR_TEXTS = 10
 MIN_PACE = 1e-6
 # A word is outnumbered by its n-grams, and shares these with unrelated words.
 PLAIN_WORD_PACE = 64
+UNLABELLED = -1
 
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -106,13 +107,28 @@ def fit_classifier(
     Labels that are null, are neither 0 nor 1, or name no document are ignored, and repeats count
     once. Without any example every text scores 0.5.
     """
-    sample = _sample(docs, labels, label, training)
-    return _descend(_bags(sample["text"]), sample["label"].to_pylist(), training)
-
-
-def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> pa.Table:
-    docs, value = id_and_text(docs), F.col(label).cast("double")
-    usable = labels.where(value.isin(0, 1)).select("doc_id", value.cast("int").alias("label"))
+    return fit_classifiers(docs, labels, [label], training)[label]
+
+
+def fit_classifiers(
+    docs: DataFrame, labels: DataFrame, names: Sequence[str], training: Training = Training()
+) -> dict[str, Classifier]:
+    """``fit_classifier`` for several columns, on one sample of the rows that have any of them."""
+    sample = _sample(docs, labels, names, training)
+    bags, classifiers = _bags(sample["text"]), {}
+    columns = np.array(sample["label"].to_pylist(), int).reshape(-1, len(names)).T
+    for name, values in zip(names, columns):
+        known = np.flatnonzero(values != UNLABELLED)
+        classifiers[name] = _descend([bags[row] for row in known], values[known], training)
+    return classifiers
+
+
+def _sample(
+    docs: DataFrame, labels: DataFrame, names: Sequence[str], training: Training
+) -> pa.Table:
+    docs, values = id_and_text(docs), (F.col(name).cast("double") for name in names)
+    label = F.array([F.when(own == 0, 0).when(own == 1, 1).otherwise(UNLABELLED) for own in values])
+    usable = labels.select("doc_id", label.alias("label")).where(F.array_max("label") > UNLABELLED)
     usable = materialize(usable.distinct().join(docs.select("doc_id").distinct(), "doc_id", "semi"))
     chosen = sample_rows(usable, F.struct("doc_id", "label"), training.max_examples, training.seed)
     examples = docs.join(F.broadcast(chosen), "doc_id").distinct()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.llm import quality, queries
-from flowsieve.llm.quality import Training, fit_classifier, score_together
+from flowsieve.llm.quality import Training, fit_classifier, fit_classifiers, score_together
 from flowsieve.runtime import small_frame
 from tests.helpers import pairwise_auc, rows
 from tests.llm import corpus
@@ -63,6 +63,16 @@ def test_classifiers_score_together_as_alone_and_one_class_is_enough(spark, clas
     assert corpus.physical_plan(filtered).count("probabilities(") == 1
 
 
+def test_each_column_of_a_shared_sample_is_learnt_from_its_own_rows(spark):
+    table = [(i, *((int(i % 3 > 0), None) if i % 2 else (7, int(i % 3 == 0)))) for i in range(200)]
+    labels = small_frame(spark, table, "doc_id long, good int, junk int")
+    labels, names = labels.withColumn("unset", F.lit(None)), ["good", "junk", "unset"]
+    scores = score_together(fit_classifiers(documents(spark, TABLE), labels, names, QUICK))
+    found = rows(documents(spark, TABLE[200:]).select("doc_id", *(scores[own] for own in names)))
+    assert all((good > 0.5) == (junk < 0.5) == (i % 3 > 0) for i, good, junk, _ in found)
+    assert {unset for *_, unset in found} == {0.5}
+
+
 def test_the_model_ignores_partitioning_and_useless_labels(spark, labels, classifier):
     useless = labels_of(spark, [(None, 1), (250, None), (251, 7), (9_999, 0), (1, 1)])
     docs = with_clashing_columns(documents(spark, TABLE[::-1] + TABLE[:9])).repartition(3)
@@ -71,9 +81,9 @@ def test_the_model_ignores_partitioning_and_useless_labels(spark, labels, classi
 
 
 def test_the_sample_is_bounded_in_rows_and_bytes(spark, labels):
-    docs = documents(spark, TABLE)
-    assert len(quality._sample(docs, labels, "quality", Training(max_examples=10))) == 10
-    texts = quality._sample(docs, labels, "quality", Training(max_bytes=2_000))["text"].to_pylist()
+    docs, names = documents(spark, TABLE), ["quality"]
+    assert len(quality._sample(docs, labels, names, Training(max_examples=10))) == 10
+    texts = quality._sample(docs, labels, names, Training(max_bytes=2_000))["text"].to_pylist()
     assert 2_000 <= len("".join(texts).encode()) < 2_400
 
 
