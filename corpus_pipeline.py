@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.decontamination import drop_contaminated
 from flowsieve.llm.minhash import drop_near_duplicates
 from flowsieve.llm.mixing import mix_sources
-from flowsieve.llm.quality import fit_classifier, score_together
+from flowsieve.llm.quality import fit_classifiers, score_together
 from flowsieve.llm.queries import MIN_QUALITY, MIX, SHARDS, TOXIC_FROM, read_table
 from flowsieve.llm.sharding import assign_shards, write_shards
 from flowsieve.runtime import new_folder, spread
@@ -30,8 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Texts without words are rejected, and so is everything if no document has a quality label.
     Nothing counts as toxic if no document is labelled so.
     """
-    labels = read_table(spark, sf_dir, "labels")
-    scores = score_together({own: fit_classifier(docs, labels, own) for own in LABELS})
+    scores = score_together(fit_classifiers(docs, read_table(spark, sf_dir, "labels"), LABELS))
     return spread(docs).where((scores["quality"] >= MIN_QUALITY) & (scores["toxic"] < TOXIC_FROM))
 
 
