@@ -1,9 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from flowsieve.kernels import geometry
 from flowsieve.operators import neighbours, oversampling
 from flowsieve.operators.features import FeatureSet, feature_table
 from flowsieve.operators.neighbours import QUICK_REACH, CellSizes, nearest_neighbours
@@ -150,3 +152,36 @@ def test_oversampling_is_repeatable_for_any_layout(spark):
     examples = make_examples(spark, 60, 15)
     reshuffled = examples.repartition(3)
     assert rows(oversampling.balance(examples)) == rows(oversampling.balance(reshuffled))
+
+
+def test_points_are_not_sent_to_ever_more_cells_as_their_number_grows(spark, monkeypatch):
+    meet, visits = neighbours.meet, []
+
+    def count_visits(visitors, *arguments):
+        visits.append(visitors.count())
+        return meet(visitors, *arguments)
+
+    monkeypatch.setattr(neighbours, "meet", count_visits)
+    features = F.array(*(F.hash("id", F.lit(axis)) / 2**31 for axis in range(10))).alias("features")
+    for size in 30_000, 150_000:
+        nearest_neighbours(spark.range(size).select(F.col("id").alias("row_id"), features))
+    assert visits[1] <= 5 * visits[0]
+
+
+def test_skipping_the_leaves_of_a_large_block_loses_no_neighbour():
+    random = np.random.default_rng(5)
+    points = np.vstack(
+        [
+            random.normal(size=(1_800, 4)),
+            random.integers(0, 5, size=(900, 4)),
+            1_000 + random.normal(size=(400, 4)) * 1e-9,
+            [[1e6, 0, 0, 0], [0, -1e7, 0, 0]],
+        ]
+    )
+    ids = np.arange(len(points))
+    block = pa.table({"row_id": ids, "features": list(points), "limit": np.full(len(ids), np.inf)})
+    expected = [(other, distance) for _, _, other, distance in brute_force(ids, points)]
+    at_home = geometry.search_own_block(block, 5)["found"].to_pylist()
+    abroad = geometry.search_other_block(map(pa.table, block.to_batches(1_000)), block, 5)
+    assert [tuple(pair.values()) for pairs in at_home for pair in pairs] == expected
+    assert [tuple(pair.values())[1:] for pair in pa.concat_tables(abroad).to_pylist()] == expected
